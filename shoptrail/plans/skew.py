@@ -65,16 +65,11 @@ def salted_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return skew.salt_keys(keyed, "search_keyword")
 
 
-def searches_per_salted_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The searches under each prefixed keyword."""
-    searches = read_table(spark, data_dir, ACTIONS).where(is_kind("search"))
-    return skew.count_salted(searches, "search_keyword")
-
-
 def salted_key_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each keyword's searches, totalled from the table ``salted_counts`` that this writes."""
     output = output or new_run_folder(spark, "salted-counts")
-    partial = replace_table(searches_per_salted_key(spark, data_dir), output, "salted_counts")
+    searches = read_table(spark, data_dir, ACTIONS).where(is_kind("search"))
+    partial = replace_table(skew.count_salted(searches, "search_keyword"), output, "salted_counts")
     return skew.total_salted(partial, "search_keyword").withColumnRenamed("count", "searches")
 
 

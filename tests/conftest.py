@@ -9,8 +9,9 @@ from pathlib import Path
 import pytest
 
 from shoptrail import build_session
-from shoptrail.operators.skew import MIN_HOT_ROWS_SETTING
-from tests.support import settings
+from shoptrail.sources.schemas import TASKS
+from tests.awkward import awkward_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +24,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
@@ -38,8 +40,25 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {TASKS: awkward_tables()[TASKS]})
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_dir(request, spark, data_root, awkward_dir, empty_dir):
+    """Each kind of data folder in turn; the awkward one with the hot-key paths switched on."""
+    folders = {"sample": str(data_root / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+    with settings(spark, AS_IF_LARGE if request.param == "awkward" else {}):
+        yield folders[request.param]
+
+
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: heavy keys are hot and joins shuffle."""
-    with settings(spark, {MIN_HOT_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_IF_LARGE):
         yield

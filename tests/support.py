@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail import files
+from shoptrail.operators.skew import MIN_HOT_ROWS_SETTING
 from shoptrail.sources.schemas import ACTIONS, SCHEMAS
 
 NOON = datetime(2016, 10, 18, 12)
+# Makes small inputs take the paths of large ones: heavy keys are hot, and joins shuffle.
+AS_IF_LARGE = {MIN_HOT_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64()}
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
@@ -63,7 +69,7 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable]) -> str:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is not None, value) for value in row if not isinstance(value, float)]
-    return (repr(exact), [value for value in row if isinstance(value, float)])
+    return (repr(exact), [f"{value:.10g}" for value in row if isinstance(value, float)])
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -101,7 +107,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> Non
 
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-12)
+        return math.isclose(got, wanted, rel_tol=1e-12) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted
 
 
@@ -118,3 +124,17 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def stopping_at_commit(number: int):
+    """Break off the ``number``-th table update after its rows are written, before it counts."""
+    create, calls = files.create_text, itertools.count(1)
+
+    def create_or_stop(*args):
+        if next(calls) == number:
+            raise InterruptedError("a stop made up for the test")
+        create(*args)
+
+    with mock.patch.object(files, "create_text", create_or_stop):
+        yield
