@@ -38,7 +38,7 @@ def unpack_records(records: DataFrame) -> DataFrame:
 def refresh_field(records: DataFrame, users: DataFrame, key: str = "city") -> DataFrame:
     """Set one profile field of every record to the user's current value, if that is known."""
     current = users.select("user_id", F.col(RECORD_FIELDS[key]).cast("string").alias("value"))
-    joined = skew_join(records, current, HotKeys.find(records, "user_id"), "left")
+    joined = skew_join(records, current, HotKeys(records, "user_id"), "left")
     refreshed = joined.withColumn("refreshed", set_field("packed_text", key, F.col("value")))
     return refreshed.select(
         "record_id",
@@ -49,6 +49,6 @@ def refresh_field(records: DataFrame, users: DataFrame, key: str = "city") -> Da
 
 def pack_sessions(actions: DataFrame, users: DataFrame) -> DataFrame:
     """Every session of a known user as one record, with that user's profile."""
-    sessions = skew_join(rollup(actions), profiles(users), HotKeys.find(actions, "user_id"))
+    sessions = skew_join(rollup(actions), profiles(users), HotKeys(actions, "user_id"))
     record = pack_fields({**RECORD_FIELDS, "startTime": format_time("start_time")})
     return sessions.select("session_id", "user_id", record.alias("packed_text"))

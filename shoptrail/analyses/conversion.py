@@ -13,14 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.analyses.sessions import hot_sessions, task_actions
+from shoptrail.analyses.sessions import task_actions
 from shoptrail.functions.columns import switch
 from shoptrail.functions.numbers import ratio_text, rounded_ratio
 from shoptrail.functions.text import concat_ordered
 from shoptrail.operators.ordered import previous, scan_groups
 from shoptrail.operators.skew import HotKeys
 from shoptrail.period import Period
-from shoptrail.sources.actions import loaded_in, session_actions
+from shoptrail.sources.actions import hot_sessions, loaded_in, session_actions
 from shoptrail.sources.tasks import Task, task_id_table
 
 # The order of a session's actions. Within one second, page ids decide.

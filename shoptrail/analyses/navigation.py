@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analyses.conversion import PATH_ORDER, page_views, transitions
-from shoptrail.analyses.sessions import hot_sessions
 from shoptrail.functions.text import comma_join, concat_ordered
 from shoptrail.functions.times import seconds_between
 from shoptrail.operators.graph import shortest_paths
@@ -27,7 +26,7 @@ from shoptrail.operators.sequences import frequent_sequences
 from shoptrail.operators.skew import skew_join
 from shoptrail.operators.walks import absorption_chances
 from shoptrail.runtime import materialize
-from shoptrail.sources.actions import is_kind, session_actions
+from shoptrail.sources.actions import hot_sessions, is_kind, session_actions
 
 HOME_PAGE = 1
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analyses.mentions import baskets
-from shoptrail.analyses.sessions import hot_sessions
 from shoptrail.functions.text import comma_join
 from shoptrail.operators.communities import find_communities
 from shoptrail.operators.graph import both_ways, connected_components
@@ -17,7 +16,7 @@ from shoptrail.operators.ordered import along, previous
 from shoptrail.operators.skew import HotKeys, skew_join
 from shoptrail.operators.walks import pagerank
 from shoptrail.runtime import materialize
-from shoptrail.sources.actions import session_actions, with_session, with_user
+from shoptrail.sources.actions import hot_sessions, session_actions, with_session, with_user
 
 
 def product_moves(actions: DataFrame) -> DataFrame:
@@ -60,10 +59,10 @@ def linked_accounts(actions: DataFrame) -> DataFrame:
         .agg(F.min("user_id").alias("target"), F.count("*").alias("accounts"))
         .where(F.col("accounts") > 1)
     )
-    links = skew_join(visits, shared, HotKeys.find(visits, "session_id"))
+    links = skew_join(visits, shared, HotKeys(visits, "session_id"))
     linked = connected_components(links.selectExpr("user_id AS source", "target"))
     sizes = linked.groupBy("component").count()
-    groups = skew_join(linked, sizes, HotKeys.find(linked, "component"))
+    groups = skew_join(linked, sizes, HotKeys(linked, "component"))
     accounts = visits.selectExpr("user_id AS node").distinct()
     return accounts.join(groups, "node", "left").selectExpr(
         "node AS user_id",

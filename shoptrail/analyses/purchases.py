@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analyses.mentions import STAGES, mentions
-from shoptrail.analyses.sessions import hot_sessions
 from shoptrail.functions.times import seconds_between, time_slot
 from shoptrail.operators.ordered import along, least_before
 from shoptrail.operators.skew import HotKeys
 from shoptrail.runtime import materialize
-from shoptrail.sources.actions import is_kind, session_actions, timed, with_user
+from shoptrail.sources.actions import hot_sessions, is_kind, session_actions, timed, with_user
 
 
 def search_attribution(actions: DataFrame) -> DataFrame:
@@ -70,7 +69,7 @@ def unpaid_orders(actions: DataFrame, grace_seconds: int = 86_400) -> DataFrame:
     )
     followed = along(
         moments,
-        HotKeys.find(moments, "user_id", "product_id"),
+        HotKeys(moments, "user_id", "product_id"),
         ["newest_first"],
         late_pay_time=least_before(F.when(F.col("paid"), F.col("action_time"))),
     )

@@ -19,15 +19,9 @@ from shoptrail.functions.text import concat_distinct, non_empty
 from shoptrail.functions.times import seconds_between
 from shoptrail.operators.buckets import Buckets
 from shoptrail.operators.sampling import sample_by_hour, sample_keys
-from shoptrail.operators.skew import (
-    HotKeys,
-    broadcast_if_small,
-    heaviest_keys,
-    salted_join,
-    skew_join,
-)
+from shoptrail.operators.skew import broadcast_if_small, heaviest_keys, salted_join, skew_join
 from shoptrail.period import Period
-from shoptrail.sources.actions import is_kind, loaded_in, session_actions, time_of, with_session
+from shoptrail.sources.actions import hot_sessions, hot_users, is_kind, loaded_in, session_actions, time_of
 from shoptrail.sources.tasks import Task, for_each_task
 
 # The reporting buckets, in seconds and in actions. Some bounds differ from their labels, and a
@@ -67,6 +61,7 @@ DETAIL_SCHEMA = (
     "pay_product_ids string"
 )
 DETAIL_COLUMNS = tuple(column.split()[0] for column in DETAIL_SCHEMA.split(", "))
+SUMMARY_COLUMNS = ("session_id", "user_id", "start_time", "end_time", "visit_length", "step_length")
 PROFILE_COLUMNS = ("age", "professional", "city", "sex")
 SAMPLE_BUDGET = 100
 SAMPLE_SEED = 9
@@ -100,13 +95,10 @@ def rollup(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def select_cohort(actions: DataFrame, users: DataFrame, cohort: Cohort) -> DataFrame:
-    """The summaries of the cohort's sessions.
-
-    Both sides of the join are plain shuffles, so adaptive execution splits a busy account.
-    """
+    """The summaries of the cohort's sessions."""
     sessions = summarize(actions, accepted=cohort.accepts_actions()).where("accepted")
-    members = users.where(cohort.accepts_user())
-    return sessions.join(members, sessions.user_id == members.user_id, "left_semi").drop("accepted")
+    members = users.where(cohort.accepts_user()).select("user_id")
+    return skew_join(sessions, members, hot_users(actions), "left_semi").select(*SUMMARY_COLUMNS)
 
 
 def task_actions(actions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
@@ -120,16 +112,14 @@ def select_task_cohorts(actions: DataFrame, users: DataFrame, tasks: Sequence[Ta
     accepted = switch("task_id", {t.task_id: t.cohort.accepts_actions() for t in tasks})
     is_member = switch("task_id", {t.task_id: t.cohort.accepts_user() for t in tasks})
     sessions = summarize(task_actions(actions, tasks), ["task_id"], accepted=accepted)
-    sessions = sessions.where("accepted").drop("accepted")
-    return sessions.join(users, (sessions.user_id == users.user_id) & is_member, "left_semi")
+    known = skew_join(sessions.where("accepted"), profiles(users), hot_users(actions))
+    return known.where(is_member).select("task_id", *SUMMARY_COLUMNS)
 
 
 def bucket_counts(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``session_count`` and the sessions in each duration and action-count bucket."""
-    counts = {**VISIT_LENGTHS.counts(), **STEP_LENGTHS.counts()}
-    return sessions.groupBy(*by).agg(
-        F.count("*").alias("session_count"), *[c.alias(name) for name, c in counts.items()]
-    )
+    total = F.count("*").alias("session_count")
+    return sessions.groupBy(*by).agg(total, *VISIT_LENGTHS.counts(), *STEP_LENGTHS.counts())
 
 
 def statistics(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -161,10 +151,6 @@ def actions_of_many(actions: DataFrame, sessions: DataFrame) -> DataFrame:
     return skew_join(session_actions(actions), ids, hot_sessions(actions), "left_semi")
 
 
-def hot_sessions(actions: DataFrame) -> HotKeys:
-    return HotKeys.find(with_session(actions), "session_id")
-
-
 def detail(actions: DataFrame, *leading: str) -> DataFrame:
     """Actions as analysts read them: without load date and city, and with id lists as text."""
     types = dict(actions.dtypes)

@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.analyses.user_rankings import hot_users, of_type, since_registration, total_spend
+from shoptrail.analyses.user_rankings import of_type, since_registration, total_spend
 from shoptrail.functions.times import seconds_between
 from shoptrail.operators.ranking import with_grades
 from shoptrail.operators.skew import skew_join
-from shoptrail.sources.actions import is_kind, session_actions, time_of, timed, with_user
+from shoptrail.sources.actions import hot_users, is_kind, session_actions, time_of, timed, with_user
 from shoptrail.sources.schemas import PURCHASE
 
 BROWSING_COUNTS = ("sessions", "search_count", "click_count", "order_count", "pay_count")
@@ -42,7 +42,7 @@ def cohort_retention(log: DataFrame, registrations: DataFrame) -> DataFrame:
     cohort_week = F.trunc("regist_time", "week").alias("cohort_week")
     sizes = timed(registrations, "regist_time").groupBy(cohort_week).count()
     weeks = (
-        since_registration(log, registrations, hot_users(log))
+        since_registration(log, registrations)
         .groupBy(cohort_week, F.floor(F.col("life_day") / 7).alias("week_number"))
         .agg(F.count_distinct("user_id").alias("active_users"), total_spend().alias("spend"))
     )

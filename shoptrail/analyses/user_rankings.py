@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import money
 from shoptrail.operators.ranking import top_k
-from shoptrail.operators.skew import HotKeys, skew_join
+from shoptrail.operators.skew import skew_join
 from shoptrail.period import Period
-from shoptrail.sources.actions import timed, timed_in, with_user
+from shoptrail.sources.actions import hot_users, timed, timed_in, with_user
 from shoptrail.sources.schemas import PURCHASE, VISIT
 
 TOP_COUNT = 10
@@ -106,13 +106,9 @@ def by_spend_growth(
     return _growth_leaders(purchases, F.col("sign") * money("purchase_money"), "spend_growth", k)
 
 
-def hot_users(log: DataFrame) -> HotKeys:
-    return HotKeys.find(log, "user_id")
-
-
-def since_registration(log: DataFrame, registrations: DataFrame, hot: HotKeys) -> DataFrame:
+def since_registration(log: DataFrame, registrations: DataFrame) -> DataFrame:
     """Log rows at or after their user's registration, with its columns and ``life_day`` from 0."""
-    joined = skew_join(timed(log), timed(registrations, "regist_time"), hot)
+    joined = skew_join(timed(log), timed(registrations, "regist_time"), hot_users(log))
     after = joined.where(F.col("action_time") >= F.col("regist_time"))
     return after.withColumn("life_day", F.datediff("action_time", "regist_time"))
 
@@ -127,11 +123,10 @@ def first_days(
 
     ``registered`` limits the users to those who registered in that period.
     """
-    hot = hot_users(log)
     if registered:
         registrations = timed_in(registrations, registered, "regist_time")
         log = timed_in(log, Period(registered.start, registered.end + timedelta(days - 1)))
-    return since_registration(log, registrations, hot).where(F.col("life_day") < days)
+    return since_registration(log, registrations).where(F.col("life_day") < days)
 
 
 def new_by_activity(

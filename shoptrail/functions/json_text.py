@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import ColumnOrName, as_column
+from shoptrail.functions.columns import ColumnOrName
 
 # Add a string field of this name to a struct schema to learn of broken text and mistyped fields.
 MISFIT_FIELD = "_misfit"
@@ -15,16 +15,16 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": MISFIT_FIELD,
 }
-_JSON_WHITE_SPACE = " \t\r\n"
 
 
 def parse_object(text: ColumnOrName, schema: str) -> Column:
     """``from_json`` for text that must be one standard JSON object and nothing more.
 
-    Spark stops reading at the object's closing brace and would accept ``{...}{...}``. Such text
-    still holds a whole object when its last character is taken away, which gives it away.
+    Spark stops reading at the object's closing brace and would accept ``{...}{...}``. Text is one
+    value only if it can stand in an array both alone and before another element.
     """
-    text = as_column(text)
-    trimmed = F.rtrim(text, F.lit(_JSON_WHITE_SPACE))
-    ends_with_object = F.json_object_keys(F.left(trimmed, F.length(trimmed) - 1)).isNull()
-    return F.when(ends_with_object, F.from_json(text, schema, _STRICT))
+
+    def elements(ending: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
+
+    return F.when((elements("]") == 1) & (elements(",0]") == 2), F.from_json(text, schema, _STRICT))

@@ -32,18 +32,19 @@ def floor_div(numerator: Column, denominator: Column) -> Column:
     return F.call_function("div", numerator, F.nullif(denominator, F.lit(0)))
 
 
-def hundredths(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
-    """A fraction of two counts in whole hundredths, halves going up; null for a zero divisor."""
-    numerator, denominator = as_column(numerator), as_column(denominator)
-    return floor_div(numerator * 200 + denominator, denominator * 2)
+def _hundredths(numerator: str, denominator: str) -> str:
+    return f"((200 * {numerator} + {denominator}) div if({denominator} = 0, NULL, 2 * {denominator}))"
 
 
-def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
-    """A fraction of two counts to two places. 29/200 is 0.15, where a double would give 0.14."""
-    return hundredths(numerator, denominator) / 100
+def rounded_ratio(numerator: str, denominator: str) -> Column:
+    """A fraction of two count columns to two places; null for a zero divisor.
 
+    Exact halves go up: 29/200 is 0.15, where a division of doubles would lead to 0.14.
+    """
+    return F.expr(f"{_hundredths(numerator, denominator)} / 100")
 
-def ratio_text(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
+
+def ratio_text(numerator: str, denominator: str) -> Column:
     """``rounded_ratio`` as text without a trailing second zero: 0.25, 1.5, 0.0 or null."""
-    two_places = (hundredths(numerator, denominator) * F.expr("0.01BD")).cast("string")
+    two_places = F.expr(f"string({_hundredths(numerator, denominator)} * 0.01BD)")
     return F.coalesce(F.regexp_replace(two_places, r"0\z", ""), F.lit("null"))

@@ -34,9 +34,9 @@ def concat_distinct(value: ColumnOrName) -> Column:
 
 
 def concat_ordered(value: Column, *order: ColumnOrName, separator: str = ",") -> Column:
-    """Aggregate: the values of a small group, joined in the given order."""
-    entries = F.sort_array(F.collect_list(F.struct(*order, value.cast("string").alias("text"))))
-    return F.array_join(entries["text"], separator)
+    """Aggregate: the few non-null values of a group, joined in the given order."""
+    entry = F.when(value.isNotNull(), F.struct(*order, value.cast("string").alias("text")))
+    return F.array_join(F.sort_array(F.collect_list(entry))["text"], separator)
 
 
 def id_label(identifier: ColumnOrName, name: ColumnOrName, separator: str = ":") -> Column:

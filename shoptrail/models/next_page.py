@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analyses.conversion import PATH_ORDER
-from shoptrail.analyses.sessions import hot_sessions
 from shoptrail.functions.times import midnight
 from shoptrail.operators.ordered import along, following, least_before, previous, rows_before
 from shoptrail.operators.skew import broadcast_if_small
 from shoptrail.runtime import materialize
-from shoptrail.sources.actions import session_actions
+from shoptrail.sources.actions import hot_sessions, session_actions
 
 MODEL_SCHEMA = "context int, from_page bigint, page_id bigint, guess bigint"
 # A rarer pair of pages says less about the next one than the current page alone.

@@ -63,7 +63,7 @@ def recommend(clicks: DataFrame, k: int = 10) -> DataFrame:
         .withColumn("block", F.expr(f"explode(sequence(0, (taste + {k}) div {_PLACES_PER_BLOCK}))"))
     )
     candidates = (
-        skew_join(requests, places, HotKeys.find(requests, "shelf", "block"))
+        skew_join(requests, places, HotKeys(requests, "shelf", "block"))
         .where(F.col("place") < F.col("taste") + k)
         .groupBy("user_id", "product_id")
         .agg(F.max(F.col("fans") * F.col("weight")).alias("score"))

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analyses.conversion import PATH_ORDER
-from shoptrail.analyses.sessions import hot_sessions, summarize
+from shoptrail.analyses.sessions import summarize
 from shoptrail.functions.times import midnight, seconds_between
 from shoptrail.models import classifier
 from shoptrail.operators.skew import skew_join
 from shoptrail.runtime import materialize
-from shoptrail.sources.actions import is_kind, session_actions
+from shoptrail.sources.actions import hot_sessions, is_kind, session_actions
 
 OPENING_SECONDS = 60
 _NUMERIC = ("actions", "searches", "clicks", "orders", "seconds")

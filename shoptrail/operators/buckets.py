@@ -18,23 +18,20 @@ class Buckets:
     column: str
     ranges: Mapping[str, tuple[int, int | None]]
 
-    def tests(self) -> dict[str, Column]:
-        value = F.col(self.column)
-        return {
-            label: value >= low if high is None else value.between(low, high)
-            for label, (low, high) in self.ranges.items()
-        }
-
     def label(self) -> Column:
         """The label of the row's bucket; null if it is in none."""
-        return F.coalesce(*[F.when(test, label) for label, test in self.tests().items()])
+        return F.coalesce(*[F.when(F.expr(self._test(label)), label) for label in self.ranges])
+
+    def counts(self) -> list[Column]:
+        """One counting aggregate per bucket, named ``<column>_<label>``."""
+        return [F.expr(f"count_if({self._test(n)}) AS `{self.column}_{n}`") for n in self.ranges]
 
-    def counts(self) -> dict[str, Column]:
-        """One counting aggregate per bucket, under the name ``<column>_<label>``."""
-        return {f"{self.column}_{label}": F.count_if(test) for label, test in self.tests().items()}
+    def _test(self, label: str) -> str:
+        low, high = self.ranges[label]
+        return f"{self.column} >= {low}" + ("" if high is None else f" AND {self.column} <= {high}")
 
 
 def with_shares(counts: DataFrame, count: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``share`` to a small table of counts: the row's part of its group, to two places."""
-    total = F.sum(count).over(Window.partitionBy(*by))
-    return counts.withColumn("share", rounded_ratio(count, total))
+    totalled = counts.withColumn("_total", F.sum(count).over(Window.partitionBy(*by)))
+    return totalled.withColumn("share", rounded_ratio(count, "_total")).drop("_total")

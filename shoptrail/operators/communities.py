@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.graph import both_ways
-from shoptrail.operators.skew import HotKeys, broadcast_if_small, skew_join
+from shoptrail.operators.skew import HotKeys, skew_join
 from shoptrail.runtime import materialize, materialize_with
 
 
@@ -41,18 +41,15 @@ def _relabel(rows: DataFrame, column: str, division: DataFrame) -> DataFrame:
 def _divide(graph: DataFrame, sweep_count: int) -> DataFrame:
     """Start every node in a community of its own and sweep."""
     degrees = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    state, totals = materialize_with(
-        degrees.withColumn("community", F.col("node")), weight=F.sum("degree"), nodes=F.count("*")
-    )
+    alone = degrees.withColumn("community", F.col("node"))
+    state, totals = materialize_with(alone, weight=F.sum("degree"))
     between = graph.where(F.col("source") != F.col("target"))
-    for sweep in range(sweep_count if totals["nodes"] else 0):
-        state = materialize(_sweep(between, state, sweep, totals["weight"], totals["nodes"]))
+    for sweep in range(sweep_count if totals["weight"] else 0):
+        state = materialize(_sweep(between, state, sweep, totals["weight"]))
     return state.select("node", "community")
 
 
-def _sweep(
-    graph: DataFrame, state: DataFrame, sweep: int, total_weight: int, node_count: int
-) -> DataFrame:
+def _sweep(graph: DataFrame, state: DataFrame, sweep: int, total_weight: int) -> DataFrame:
     """Move nodes to the neighbouring community that gains most modularity."""
     pulls = _relabel(graph, "target", state).selectExpr(
         "source AS node", "target AS choice", "weight"
@@ -61,8 +58,7 @@ def _sweep(
     choices = pulls.unionByName(staying).groupBy("node", "choice").agg(F.sum("weight").alias("pull"))
     members = state.withColumnRenamed("community", "choice")
     volumes = members.groupBy("choice").agg(F.sum("degree").alias("volume"))
-    hot = HotKeys.find(members, "choice")
-    options = skew_join(choices.join(state, "node"), broadcast_if_small(volumes, node_count), hot)
+    options = skew_join(choices.join(state, "node"), volumes, HotKeys(members, "choice"))
 
     degree, volume = F.col("degree"), F.col("volume")
     stays = F.col("choice") == F.col("community")

@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if not totals["unsettled"]:
             return nodes.select(source.alias("node"), F.col("root").alias("component"))
-        hot = HotKeys.find(neighbours, "source")
+        hot = HotKeys(neighbours, "source")
         to_root = [target.alias("source"), F.col("root").alias("target")]
         # Large star: link a node's larger neighbours to the least node around it.
         large = skew_join(neighbours.where(target > source), nodes, hot).select(*to_root)

@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import ColumnOrName, as_column
-from shoptrail.operators.skew import HotKeys
+from shoptrail.operators.skew import HotKeys, broadcast_if_small
 from shoptrail.runtime import materialize, shuffle_width
 
 _SLICE = "_slice"
 _ORIGIN = "_origin"
+_IS_CUT = "_is_cut"
 
 
 @dataclass(frozen=True, eq=False)
@@ -88,7 +89,7 @@ def total_before(value: ColumnOrName) -> Lookup:
         as_column(value),
         lambda v, window: F.coalesce(F.sum(v).over(_earlier_rows(window)), F.lit(0)),
         lambda v, _: F.sum(v),
-        lambda inside, outside, _: inside + outside,
+        lambda inside, outside, _: inside + F.coalesce(outside, F.lit(0)),
     )
 
 
@@ -111,11 +112,12 @@ def scan_in_slices(
 
     With no keys, the whole table is one group.
     """
+    slices = shuffle_width(rows.sparkSession)
     # The partition that a row came from lets the ranges also cut through a mass of equal rows.
     # The ranges come from a sample, so they are stored before two branches rely on them.
     sliced = materialize(
         rows.withColumn(_ORIGIN, F.spark_partition_id())
-        .repartitionByRange(2 * shuffle_width(rows.sparkSession), *keys, *order, _ORIGIN)
+        .repartitionByRange(slices, *keys, *order, _ORIGIN)
         .withColumn(_SLICE, F.spark_partition_id())
         .drop(_ORIGIN)
     )
@@ -123,17 +125,19 @@ def scan_in_slices(
     summaries = sliced.groupBy(*keys, _SLICE).agg(
         *[it.summarize(it.value, F.struct(*order)).alias(outside[n]) for n, it in lookups.items()]
     )
-    across = Window.partitionBy(*keys).orderBy(_SLICE)
-    carried = summaries.withColumns(
-        {outside[n]: it.over(F.col(outside[n]), across) for n, it in lookups.items()}
-    )
+    group = Window.partitionBy(*keys)
+    across = {outside[n]: it.over(F.col(outside[n]), group.orderBy(_SLICE)) for n, it in lookups.items()}
+    # Only the first and the last group of a slice can be cut, which bounds what is carried.
+    carried = summaries.withColumns({**across, _IS_CUT: F.count("*").over(group) > 1}).where(_IS_CUT)
+    joined = sliced.join(broadcast_if_small(carried, 2 * slices), [*keys, _SLICE], "left")
+
     within = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     results = {
         name: it.merge(it.over(it.value, within), F.col(outside[name]), within)
         for name, it in lookups.items()
     }
-    joined = sliced.join(carried, [*keys, _SLICE])
-    return joined.withColumns(results).drop(_SLICE, *outside.values())
+    scanned = joined.repartitionById(slices, _SLICE).withColumns(results)
+    return scanned.drop(_SLICE, _IS_CUT, *outside.values())
 
 
 def scan_groups(

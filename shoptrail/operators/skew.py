@@ -3,64 +3,62 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.runtime import shuffle_width
+from shoptrail.runtime import fits_broadcast, shuffle_width
 
 # A key with fewer rows than this is cheap for one task, whatever its share of the table.
 MIN_HOT_ROWS_SETTING = "spark.shoptrail.hotKey.minRows"
-DEFAULT_MIN_HOT_ROWS = 50_000
+DEFAULT_MIN_HOT_ROWS = 25_000
 MAX_BROADCAST_ROWS = 500_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _SALT = "_salt"
 
 
-@dataclass(frozen=True)
 class HotKeys:
-    """The keys of a table that are too heavy for one task, held as hashes.
+    """The values of ``columns`` in ``rows`` that are too heavy for one task.
 
-    Results never depend on which keys are in here; only the spread of work does.
+    They are looked for once, and only when first needed. Results never depend on which keys are
+    found; only the spread of work does.
     """
 
-    columns: tuple[str, ...]
-    types: tuple[str, ...]
-    hashes: tuple[int, ...]
+    def __init__(self, rows: DataFrame, *columns: str):
+        self.rows = rows
+        self.columns = columns
 
-    @classmethod
-    def find(cls, rows: DataFrame, *columns: str) -> HotKeys:
-        """Sample ``rows`` for keys that would fill over half of an average shuffle partition.
+    @cached_property
+    def hashes(self) -> list[int]:
+        """The keys that a sample shows would fill over half of an average shuffle partition.
 
-        By that rule there are at most twice as many hot keys as partitions, at any data size.
+        By that rule there are at most twice as many of them as partitions, at any data size.
         """
-        spark = rows.sparkSession
+        spark = self.rows.sparkSession
         min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
         most = 2 * shuffle_width(spark)
-        sample = rows.select(*columns).sample(fraction, seed=0)
         heaviest = (
-            sample.select(F.xxhash64(*columns).alias("key"))
+            self.rows.sample(fraction, seed=0)
+            .select(F.xxhash64(*self.columns).alias("key"))
             .rollup("key")
             .count()
             .orderBy(F.desc("count"), "key")
             .limit(most + 1)
-            .collect()
         )
-        counts = dict(heaviest)
+        counts = dict(heaviest.collect())
         threshold = max(counts.pop(None, 0) / most, min_rows * fraction)
-        hashes = tuple(key for key, count in counts.items() if count >= threshold)
-        return cls(columns, tuple(kind for _, kind in sample.dtypes), hashes)
+        return [key for key, count in counts.items() if count >= threshold]
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
     def matches(self) -> Column:
         """Whether a row has a hot key, also in a table that stores the key in another type."""
-        keys = [F.col(name).try_cast(kind) for name, kind in zip(self.columns, self.types)]
-        return F.xxhash64(*keys).isin(list(self.hashes))
+        keys = [F.col(name).try_cast(self.rows.schema[name].dataType) for name in self.columns]
+        return F.xxhash64(*keys).isin(self.hashes)
 
 
 def heaviest_keys(rows: DataFrame, key: str, k: int = 1) -> DataFrame:
@@ -87,7 +85,7 @@ def salted_join(
     salts: int | None = None,
     only: Column | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which each key's facts go to ``salts`` tasks.
+    """An inner, left, semi or anti join in which each key's facts go to up to ``salts`` tasks.
 
     The dimension's rows are copied once per salt; by default there are enough salts to reach every
     partition. With ``only``, a condition on the keys, just those keys are spread and copied, and
@@ -95,15 +93,19 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the dimension's copies")
+    if how in ("inner", "left_semi"):
+        facts = facts.dropna(subset=list(keys))
     salts = salts or 4 * shuffle_width(facts.sparkSession)
     spread = F.lit(True) if only is None else only
-    left = facts.withColumn(_SALT, F.when(spread, salt(facts.columns, salts)).otherwise(0))
+    # A row's partition is its salt. Unlike a hash of the row it also spreads exact copies, and
+    # unlike a random number it is the same when a task is retried.
+    left = facts.withColumn(_SALT, F.when(spread, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(spread, salts - 1).otherwise(0)
     right = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return left.join(right, [*keys, _SALT], how).drop(_SALT)
 
 
-def skew_join(
+def split_join(
     facts: DataFrame, dimension: DataFrame, hot: HotKeys, how: str = "inner"
 ) -> DataFrame:
     """Join on the columns of ``hot``, salting its keys. Without hot keys it is a plain join."""
@@ -112,11 +114,13 @@ def skew_join(
     return salted_join(facts, dimension, hot.columns, how, only=hot.matches())
 
 
-def lookup_join(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Inner join by broadcast if a count shows the dimension is small, else by ``skew_join``."""
-    if dimension.count() <= MAX_BROADCAST_ROWS:
-        return facts.join(F.broadcast(dimension), key)
-    return skew_join(facts, dimension, HotKeys.find(facts, key))
+def skew_join(
+    facts: DataFrame, dimension: DataFrame, hot: HotKeys, how: str = "inner"
+) -> DataFrame:
+    """A broadcast join if the dimension's size allows it, and a ``split_join`` if not."""
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), list(hot.columns), how)
+    return split_join(facts, dimension, hot, how)
 
 
 def salt_keys(rows: DataFrame, key: str, salts: int = 10) -> DataFrame:

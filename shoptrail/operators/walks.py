@@ -26,7 +26,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     The walker follows an edge with probability ``damping``, and otherwise, or from a dead end,
     jumps to any node. Scores sum to 1; ``tolerance`` is the relative error aimed at for each.
     """
-    hot = HotKeys.find(edges, "source")
+    hot = HotKeys(edges, "source")
     nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
     scores, totals = materialize_with(nodes.withColumn("score", F.lit(1.0)), nodes=F.count("*"))
     node_count = totals["nodes"]
@@ -73,7 +73,7 @@ def absorption_chances(
     A small chain is squared, which doubles the steps covered in each iteration. That would fill a
     large, sparse chain with entries, so such a chain advances one step at a time.
     """
-    hot = HotKeys.find(moves, "source")
+    hot = HotKeys(moves, "source")
     target, success, chance = F.col("target"), F.col("success"), F.col("chance")
     # In a table of walks, a null success marks those that are still under way.
     one_step = materialize(

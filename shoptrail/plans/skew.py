@@ -15,31 +15,29 @@ from shoptrail.sources.actions import is_kind, session_actions
 from shoptrail.sources.schemas import ACTIONS, ACTIVITY_LOG, REGISTRATIONS, USERS
 from shoptrail.sources.tables import read_table, read_tables
 
-_SESSION_COLUMNS = ("session_id", "user_id", "step_length", "visit_length")
+_JOINED_COLUMNS = ("session_id", "user_id", "step_length", "visit_length", *PROFILE_COLUMNS)
 
 
-def _sessions_and_profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _join_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, HotKeys]:
+    """The sessions, the users' profiles, and the accounts that skew a join of the two."""
     actions, users = read_tables(spark, data_dir, ACTIONS, USERS)
-    return sessions.summarize(actions).select(*_SESSION_COLUMNS), sessions.profiles(users)
+    return sessions.summarize(actions), sessions.profiles(users), HotKeys(actions, "user_id")
 
 
 def sessions_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session with its user's profile. Only accounts found to be hot are salted."""
-    hot = HotKeys.find(read_table(spark, data_dir, ACTIONS), "user_id")
-    joined = skew.skew_join(*_sessions_and_profiles(spark, data_dir), hot)
-    return joined.select(*_SESSION_COLUMNS, *PROFILE_COLUMNS)
+    return skew.split_join(*_join_inputs(spark, data_dir)).select(*_JOINED_COLUMNS)
 
 
 def sessions_with_users_by_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """``sessions_with_users`` by broadcast, as long as the user table is small enough."""
-    joined = skew.lookup_join(*_sessions_and_profiles(spark, data_dir), "user_id")
-    return joined.select(*_SESSION_COLUMNS, *PROFILE_COLUMNS)
+    return skew.skew_join(*_join_inputs(spark, data_dir)).select(*_JOINED_COLUMNS)
 
 
 def sessions_with_users_salted(spark: SparkSession, data_dir: str, salts: int = 10) -> DataFrame:
     """``sessions_with_users`` with every account salted, which needs no look at the data first."""
-    joined = skew.salted_join(*_sessions_and_profiles(spark, data_dir), ["user_id"], salts=salts)
-    return joined.select(*_SESSION_COLUMNS, *PROFILE_COLUMNS)
+    summaries, profiles, _ = _join_inputs(spark, data_dir)
+    return skew.salted_join(summaries, profiles, ["user_id"], salts=salts).select(*_JOINED_COLUMNS)
 
 
 def actions_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +48,7 @@ def actions_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row of a registered user, with the registration."""
     log, registrations = read_tables(spark, data_dir, ACTIVITY_LOG, REGISTRATIONS)
-    return skew.skew_join(log, registrations, HotKeys.find(log, "user_id"))
+    return skew.skew_join(log, registrations, HotKeys(log, "user_id"))
 
 
 def busiest_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +69,11 @@ class ResultStore:
         rows = conform(self.spark.read.schema(schema).parquet(path), schema)
         return rows if task_ids is None else rows.where(F.col("task_id").isin(list(task_ids)))
 
+    def read_together(self, tables: Sequence[str], task_ids: Sequence[int] | None) -> DataFrame:
+        """The tasks' rows of several tables in one, with the name of each row's ``table``."""
+        named = [self.read(table, task_ids).withColumn("table", F.lit(table)) for table in tables]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+
     def publish(self, table: str, task_ids: Sequence[int], database: Database) -> None:
         """Append the tasks' rows to the database table of the same name."""
         database.append(self.read(table, task_ids), table)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType
 
 from shoptrail.functions.text import id_entries
 from shoptrail.functions.times import parse_date, parse_time
+from shoptrail.operators.skew import HotKeys
 from shoptrail.period import Period
 
 _MAX_LISTED_DAYS = 100
@@ -41,8 +42,8 @@ def entries_of(actions: DataFrame, column: str) -> Column:
 
 def loaded_on(actions: DataFrame, days: Iterable[date]) -> DataFrame:
     """Actions whose ``action_date`` is one of ``days``. The filter reaches the scan."""
-    typed = not _is_text(actions, "action_date")
-    return actions.where(F.col("action_date").isin([d if typed else d.isoformat() for d in days]))
+    listed = ", ".join(f"'{day.isoformat()}'" for day in days)
+    return actions.where(f"action_date IN ({listed or 'NULL'})")
 
 
 def loaded_in(actions: DataFrame, period: Period) -> DataFrame:
@@ -82,6 +83,14 @@ def session_actions(actions: DataFrame) -> DataFrame:
     return timed(with_session(actions))
 
 
+def hot_sessions(actions: DataFrame) -> HotKeys:
+    return HotKeys(with_session(actions), "session_id")
+
+
+def hot_users(rows: DataFrame) -> HotKeys:
+    return HotKeys(rows, "user_id")
+
+
 def is_kind(kind: str) -> Column:
     """Whether an action is a ``search``, ``click``, ``order`` or ``pay``. It may be several."""
     if kind == "search":

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.analyses import conversion
 from shoptrail.analyses.purchases import matched_orders, order_events, with_next_payment
-from shoptrail.analyses.sessions import hot_sessions, summarize
+from shoptrail.analyses.sessions import summarize
 from shoptrail.functions.times import hour_start
 from shoptrail.operators.skew import skew_join
 from shoptrail.sinks.versioned import by_days
-from shoptrail.sources.actions import session_actions
+from shoptrail.sources.actions import hot_sessions, session_actions
 from shoptrail.streaming.job import StreamJob, lacks
 
 _DAY_SECONDS = 86_400

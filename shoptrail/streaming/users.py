@@ -46,7 +46,8 @@ class FeedUserTotals(StreamJob):
         if not lacks(self.entries, batch_id):
             return
         parts = self.entries.parts_of(batch)
-        contested = self.entries.read(parts).join(batch, "log_id", "left_semi").unionByName(batch)
+        latest = latest_entries(batch)
+        contested = self.entries.read(parts).join(latest, "log_id", "left_semi").unionByName(latest)
         with cached(latest_entries(contested)) as winners:
 
             def merged(stored: DataFrame) -> DataFrame:

@@ -78,6 +78,10 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def sql_tables(data_dir: str | Path):
     """A DuckDB connection in which the folder's tables are views."""
     connection = duckdb.connect()

@@ -76,8 +76,8 @@ def test_money_goes_to_the_nearest_cent_and_invalid_amounts_add_nothing(evaluate
     ],
 )
 def test_ratios_take_exact_halves_up(spark, numerator, denominator, ratio, text):
-    counts = [F.lit(count).cast("bigint") for count in (numerator, denominator)]
-    assert spark.range(1).select(rounded_ratio(*counts), ratio_text(*counts)).first() == (ratio, text)
+    counts = spark.range(1).selectExpr(f"{numerator}L AS a", f"{denominator}L AS b")
+    assert counts.select(rounded_ratio("a", "b"), ratio_text("a", "b")).first() == (ratio, text)
 
 
 def test_small_repairs(evaluate):
@@ -104,6 +104,7 @@ def test_packing_gives_nulls_an_empty_value(evaluate):
 def test_json_must_be_one_standard_object(evaluate):
     expected = {'{"a": 1}': 1, ' {"b": {"a": 2}, "a": 1}\r\n': 1}
     expected |= dict.fromkeys(['{"a": 1}}', '{"a": 1}{"a": 1}', "{'a': 1}", '[{"a": 1}]', '{"a": 1'])
+    expected |= dict.fromkeys(['{"a": 1}] x', '{"a": 1}, 2'])
     assert evaluate(lambda text: parse_object(text, "a bigint")["a"], expected) == expected
 
 

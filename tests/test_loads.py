@@ -19,7 +19,7 @@ from shoptrail.sources.database import Database
 from shoptrail.sources.jsonlines import read_json_lines, write_json_lines
 from shoptrail.sources.schemas import ACTIONS, ACTIVITY_LOG, FEED_LINES, REGISTRATIONS, USERS
 from shoptrail.sources.tables import read_table, read_tables
-from tests.support import action, actions_frame, assert_matches_sql, frame, rows_of, stopping_at_commit
+from tests.support import action, actions_frame, assert_matches_sql, frame, plan_of, rows_of, stopping_at_commit
 
 
 @pytest.fixture
@@ -56,7 +56,7 @@ def test_analyses_read_the_loaded_table_and_prune_its_days(spark, awkward_dir, t
     action_load.run(raw, table_name, str(tmp_path))
     actions = loaded_in(spark.table(table_name), REPORT_DAYS)
     assert dict(actions.dtypes)["order_product_ids"] == "array<bigint>"
-    assert "PartitionFilters: [action_date" in actions._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [action_date" in plan_of(actions)
 
     activity = categories.cohort_activity(actions, sessions.select_cohort(actions, users, COHORT))
     assert_matches_sql(categories.top_categories(activity), awkward_dir, categories_sql.TOP_CATEGORIES)

@@ -7,7 +7,7 @@ from shoptrail.operators import ordered, skew
 from shoptrail.operators.ranking import rank_all, top_k, with_grades
 from shoptrail.operators.sampling import count_per_hour, hourly_quotas, sample_by_hour, sample_keys
 from shoptrail.operators.skew import HotKeys
-from tests.support import at, rows_of, settings
+from tests.support import at, plan_of, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -15,7 +15,7 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 @pytest.fixture
 def facts(spark):
     """Nine rows in ten have key 7; the rest have other keys, unknown ones or none."""
-    return spark.range(3000).selectExpr(
+    return spark.range(0, 3000, numPartitions=32).selectExpr(
         "id", "CASE WHEN id % 10 > 0 THEN 7 WHEN id % 70 > 0 THEN id div 10 END AS key"
     )
 
@@ -32,17 +32,17 @@ def largest_share(rows) -> float:
 
 
 def test_only_the_heavy_key_is_hot(facts):
-    hot = HotKeys.find(facts, "key")
+    hot = HotKeys(facts, "key")
     assert rows_of(facts.where(hot.matches()).select("key").distinct()) == [(7,)]
-    assert not HotKeys.find(facts, "id")
-    assert not HotKeys.find(facts.where("id * id < 0"), "key")
+    assert not HotKeys(facts, "id")
+    assert not HotKeys(facts.where("id * id < 0"), "key")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_joins_equal_the_plain_join(facts, dimension, how):
     plain = rows_of(facts.join(dimension, "key", how))
     assert rows_of(skew.salted_join(facts, dimension, ["key"], how)) == plain
-    assert rows_of(skew.skew_join(facts, dimension, HotKeys.find(facts, "key"), how)) == plain
+    assert rows_of(skew.skew_join(facts, dimension, HotKeys(facts, "key"), how)) == plain
 
 
 def test_salted_joins_refuse_to_return_copies(facts, dimension):
@@ -50,18 +50,18 @@ def test_salted_joins_refuse_to_return_copies(facts, dimension):
         skew.salted_join(facts, dimension, ["key"], "full")
 
 
-@pytest.mark.parametrize(("limit", "broadcasts"), [(200, True), (199, False)])
-def test_lookup_join_broadcasts_only_a_small_table(facts, dimension, monkeypatch, limit, broadcasts):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
-    joined = skew.lookup_join(facts, dimension, "key")
-    assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == broadcasts
-    assert rows_of(joined) == rows_of(facts.join(dimension, "key"))
+@pytest.mark.parametrize(("limit", "broadcasts"), [("1m", True), ("100", False)])
+def test_only_a_small_dimension_is_broadcast(spark, facts, dimension, limit, broadcasts):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        joined = skew.skew_join(facts, dimension, HotKeys(facts, "key"))
+        assert ("Broadcast" in plan_of(joined)) == broadcasts != ("_salt" in plan_of(joined))
+        assert rows_of(joined) == rows_of(facts.join(dimension, "key"))
 
 
 def test_skew_join_spreads_the_hot_key(spark, facts, dimension):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert largest_share(facts.join(dimension, "key")) > 0.9
-        assert largest_share(skew.skew_join(facts, dimension, HotKeys.find(facts, "key"))) < 0.3
+        assert largest_share(skew.skew_join(facts, dimension, HotKeys(facts, "key"))) < 0.3
 
 
 def test_unsalting_strips_only_the_prefix(spark):
@@ -84,7 +84,7 @@ def test_hot_groups_get_the_same_lookups_as_a_plain_window(spark):
         "total": ordered.total_before("value"),
         "place": ordered.rows_before(),
     }
-    hot = HotKeys.find(rows, "key")
+    hot = HotKeys(rows, "key")
     assert hot
     expected = rows_of(ordered.scan_whole(rows, ["key"], ["time", "value"], lookups))
     assert rows_of(ordered.along(rows, hot, ["time", "value"], **lookups)) == expected
@@ -93,7 +93,7 @@ def test_hot_groups_get_the_same_lookups_as_a_plain_window(spark):
 
 def test_top_k_is_limited_before_the_shuffle(facts):
     leaders = top_k(facts, 2, [F.desc("id")], by=["key"])
-    assert "Partial" in leaders._jdf.queryExecution().executedPlan().toString()
+    assert "Partial" in plan_of(leaders)
     assert rows_of(leaders.where("key = 7"), "rank", "id") == [(1, 2999), (2, 2998)]
 
 

@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from shoptrail.plans.catalog import reports
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, settings
 
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
@@ -28,7 +28,7 @@ def _check(spark, name: str, data_dir: str, overrides: dict) -> None:
     session = spark.newSession()
     with settings(session, overrides):
         result = reports()[name](session, data_dir)
-        plan = result._jdf.queryExecution().executedPlan().toString()
+        plan = plan_of(result)
         assert not [step for step in FORBIDDEN_STEPS if step in plan]
         assert_matches_sql(result, data_dir, _sql_of(name))
 

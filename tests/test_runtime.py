@@ -6,7 +6,7 @@ import pytest
 
 from shoptrail.plans import pages, products, sessions, sessions_sql, users
 from shoptrail.runtime import materialize, shared_folder
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, plan_of, settings
 
 
 def cluster_session(checkpoint_dir: str | None):
@@ -38,7 +38,7 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
 def test_filters_and_column_choices_reach_the_scan(spark, data_root, report, pushed, unread):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
         result = report(spark, str(data_root / "sf0.001"))
-        plan = result._jdf.queryExecution().executedPlan().toString()
+        plan = plan_of(result)
     assert pushed in plan and unread not in plan
 
 
