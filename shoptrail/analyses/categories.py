@@ -12,6 +12,7 @@ from shoptrail.functions.numbers import rounded_ratio
 from shoptrail.operators.ranking import rank_all, top_k
 from shoptrail.operators.skew import broadcast_if_small
 from shoptrail.sources.actions import session_actions
+from shoptrail.sources.tasks import Task, for_each_task, loaded_for
 
 COUNT_COLUMNS = tuple(f"{stage}_count" for stage in STAGES)
 TOP_COUNT = 10
@@ -32,10 +33,20 @@ def cohort_activity(actions: DataFrame, sessions: DataFrame, by: Sequence[str] =
     return category_counts(session_actions(actions), keys).join(sessions, keys, "left_semi")
 
 
+def task_activity(actions: DataFrame, cohorts: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+    """``cohort_activity`` for many tasks, from one count per session, category and load date."""
+    daily = category_counts(session_actions(loaded_for(actions, tasks)), ["session_id", "action_date"])
+    keys = ["task_id", "session_id"]
+    return _add_up(for_each_task(daily, tasks).join(cohorts, keys, "left_semi"), keys)
+
+
+def _add_up(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    return counts.groupBy(*by, "category_id").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+
+
 def top_categories(activity: DataFrame, k: int = TOP_COUNT, by: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` categories by clicks, then orders, then payments, then smallest id."""
-    totals = activity.groupBy(*by, "category_id").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
-    ranked = top_k(totals, k, [*map(F.desc, COUNT_COLUMNS), "category_id"], by)
+    ranked = top_k(_add_up(activity, by), k, [*map(F.desc, COUNT_COLUMNS), "category_id"], by)
     return ranked.select(*by, "rank", "category_id", *COUNT_COLUMNS)
 
 

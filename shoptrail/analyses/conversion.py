@@ -8,33 +8,50 @@ all views of the first page. This is not a strict funnel, so a rate can exceed 1
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.analyses.sessions import task_actions
 from shoptrail.functions.columns import switch
 from shoptrail.functions.numbers import ratio_text, rounded_ratio
 from shoptrail.functions.text import concat_ordered
-from shoptrail.operators.ordered import previous, scan_groups
-from shoptrail.operators.skew import HotKeys
-from shoptrail.period import Period
-from shoptrail.sources.actions import hot_sessions, loaded_in, session_actions
-from shoptrail.sources.tasks import Task, task_id_table
+from shoptrail.operators.ordered import along, greatest_before, previous
+from shoptrail.sources.actions import hot_sessions, session_actions
+from shoptrail.sources.tasks import Task, loaded_for, task_id_table
 
 # The order of a session's actions. Within one second, page ids decide.
 PATH_ORDER = ("action_time", "page_id")
 
 
-def page_views(actions: DataFrame, by: Sequence[str] = (), hot: HotKeys | None = None) -> DataFrame:
+def page_views(actions: DataFrame) -> DataFrame:
     """Every session action with the ``from_page`` and ``from_time`` of the one before it."""
-    views = session_actions(actions).select(*by, "session_id", *PATH_ORDER)
-    lookups = {"from_page": previous("page_id"), "from_time": previous("action_time")}
-    return scan_groups(
-        views,
-        hot_sessions(actions) if hot is None else hot,
-        lambda part, scan: scan(part, [*by, "session_id"], PATH_ORDER, lookups),
+    return along(
+        session_actions(actions).select("session_id", *PATH_ORDER),
+        hot_sessions(actions),
+        PATH_ORDER,
+        from_page=previous("page_id"),
+        from_time=previous("action_time"),
+    )
+
+
+def page_views_within(actions: DataFrame, label: str, subsets: Mapping[int, Column]) -> DataFrame:
+    """``page_views`` of each subset of the actions on its own, with the subset's key as ``label``.
+
+    However much the subsets overlap, the actions are shuffled and sorted once.
+    """
+    members = [condition.alias(f"in_{n}") for n, condition in enumerate(subsets.values())]
+    views = session_actions(actions).select("session_id", *PATH_ORDER, *members)
+    place = ", ".join(PATH_ORDER)
+    last_members = {
+        f"last_{n}": greatest_before(F.expr(f"if(in_{n}, struct({place}), NULL)"))
+        for n in range(len(subsets))
+    }
+    per_subset = ", ".join(f"{key}L, in_{n}, last_{n}.page_id" for n, key in enumerate(subsets))
+    return (
+        along(views, hot_sessions(actions), PATH_ORDER, **last_members)
+        .selectExpr(*PATH_ORDER, f"stack({len(subsets)}, {per_subset}) AS ({label}, member, from_page)")
+        .where("member")
     )
 
 
@@ -89,8 +106,8 @@ def page_conversion(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
 def task_conversions(actions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """``page_conversion`` for many tasks in one scan, each with its own dates and flow."""
     pages = switch("task_id", {task.task_id: flow_column(task.page_flow) for task in tasks})
-    hot = hot_sessions(loaded_in(actions, Period.covering(task.period for task in tasks)))
-    views = page_views(task_actions(actions, tasks), ["task_id"], hot)
+    days = {task.task_id: task.period.holds_date("action_date") for task in tasks}
+    views = page_views_within(loaded_for(actions, tasks), "task_id", days)
     counted = count_flow(views, pages, max(len(task.page_flow) for task in tasks), ["task_id"])
     every_task = task_id_table(actions.sparkSession, [task.task_id for task in tasks])
     return step_rates(every_task.join(counted, "task_id", "left"), pages, ["task_id"])

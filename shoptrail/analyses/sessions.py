@@ -13,16 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.cohort import Cohort
-from shoptrail.functions.columns import switch
+from shoptrail.functions.columns import all_of, switch
 from shoptrail.functions.numbers import rounded_ratio
 from shoptrail.functions.text import concat_distinct, non_empty
 from shoptrail.functions.times import seconds_between
 from shoptrail.operators.buckets import Buckets
 from shoptrail.operators.sampling import sample_by_hour, sample_keys
 from shoptrail.operators.skew import broadcast_if_small, heaviest_keys, salted_join, skew_join
-from shoptrail.period import Period
-from shoptrail.sources.actions import hot_sessions, hot_users, is_kind, loaded_in, session_actions, time_of
-from shoptrail.sources.tasks import Task, for_each_task
+from shoptrail.sources.actions import hot_sessions, hot_users, is_kind, session_actions, time_of
+from shoptrail.sources.tasks import Task, for_each_task, loaded_for
 
 # The reporting buckets, in seconds and in actions. Some bounds differ from their labels, and a
 # session of zero seconds is in no duration bucket.
@@ -69,18 +68,21 @@ SAMPLE_SEED = 9
 
 def summarize(actions: DataFrame, by: Sequence[str] = (), **extra: Column) -> DataFrame:
     """One row per session: its smallest user, its times and lengths, and ``extra`` aggregates."""
-    start, end = F.min("action_time"), F.max("action_time")
-    return (
-        session_actions(actions)
-        .groupBy(*by, "session_id")
-        .agg(
-            F.min("user_id").alias("user_id"),
-            start.alias("start_time"),
-            end.alias("end_time"),
-            seconds_between(start, end).alias("visit_length"),
-            F.count("*").alias("step_length"),
-            *[aggregate.alias(name) for name, aggregate in extra.items()],
-        )
+    single_steps = session_actions(actions).selectExpr(
+        "*", "action_time AS start_time", "action_time AS end_time", "1 AS step_length"
+    )
+    return merge_summaries(single_steps, by, **extra)
+
+
+def merge_summaries(pieces: DataFrame, by: Sequence[str] = (), **extra: Column) -> DataFrame:
+    """Merge the summaries of pieces of sessions, such as their days, into one row per session."""
+    return pieces.groupBy(*by, "session_id").agg(
+        F.expr("min(user_id) AS user_id"),
+        F.expr("min(start_time) AS start_time"),
+        F.expr("max(end_time) AS end_time"),
+        seconds_between(F.min("start_time"), F.max("end_time")).alias("visit_length"),
+        F.expr("sum(step_length) AS step_length"),
+        *[aggregate.alias(name) for name, aggregate in extra.items()],
     )
 
 
@@ -96,23 +98,26 @@ def rollup(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def select_cohort(actions: DataFrame, users: DataFrame, cohort: Cohort) -> DataFrame:
     """The summaries of the cohort's sessions."""
-    sessions = summarize(actions, accepted=cohort.accepts_actions()).where("accepted")
+    sessions = summarize(actions, accepted=all_of(cohort.session_tests())).where("accepted")
     members = users.where(cohort.accepts_user()).select("user_id")
     return skew_join(sessions, members, hot_users(actions), "left_semi").select(*SUMMARY_COLUMNS)
 
 
-def task_actions(actions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    """The session actions that each task's load dates cover, under its ``task_id``."""
-    covered = loaded_in(actions, Period.covering(task.period for task in tasks))
-    return for_each_task(session_actions(covered), tasks, "action_date")
-
-
 def select_task_cohorts(actions: DataFrame, users: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    """``select_cohort`` for many tasks in one scan, each with its own dates and filters."""
-    accepted = switch("task_id", {t.task_id: t.cohort.accepts_actions() for t in tasks})
-    is_member = switch("task_id", {t.task_id: t.cohort.accepts_user() for t in tasks})
-    sessions = summarize(task_actions(actions, tasks), ["task_id"], accepted=accepted)
+    """``select_cohort`` for many tasks, each with its own dates and filters.
+
+    The actions are summarized once per session and load date. Only those rows multiply by task.
+    """
+    actions = loaded_for(actions, tasks)
+    tests, accepted = {}, {}
+    for task in tasks:
+        own = {f"test_{len(tests) + n}": test for n, test in enumerate(task.cohort.session_tests())}
+        tests.update(own)
+        accepted[task.task_id] = all_of(F.bool_or(name) for name in own)
+    days = for_each_task(summarize(actions, ["action_date"], **tests), tasks)
+    sessions = merge_summaries(days, ["task_id"], accepted=switch("task_id", accepted))
     known = skew_join(sessions.where("accepted"), profiles(users), hot_users(actions))
+    is_member = switch("task_id", {task.task_id: task.cohort.accepts_user() for task in tasks})
     return known.where(is_member).select("task_id", *SUMMARY_COLUMNS)
 
 

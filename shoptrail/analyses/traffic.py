@@ -11,11 +11,11 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.analyses.sessions import summarize
+from shoptrail.analyses.sessions import actions_of_many, summarize
 from shoptrail.functions.text import non_empty
 from shoptrail.functions.times import hour_start, seconds_between, time_slot
 from shoptrail.runtime import materialize
-from shoptrail.sources.actions import load_date_of, loaded_on, session_actions, timed, with_user
+from shoptrail.sources.actions import load_date_of, loaded_on, timed, with_user
 
 
 def compare_with_yesterday(actions: DataFrame, today: date | None = None) -> DataFrame:
@@ -105,31 +105,41 @@ def peak_concurrency(actions: DataFrame) -> DataFrame:
 
 def rapid_fire_sessions(actions: DataFrame, limit: int = 30, seconds: int = 60) -> DataFrame:
     """Crawler-like sessions: those with ``limit`` or more actions within any ``seconds``."""
-    slot_seconds = 60 * seconds
-    second = F.col("second")
-    own_slot = F.floor(second / slot_seconds)
-    last_slot = F.floor((second + (seconds - 1)) / slot_seconds)
-    # The last seconds of a slot also go to the next one, whose first frames reach back to them.
-    slotted = (
-        session_actions(actions)
-        .groupBy("session_id", F.unix_seconds("action_time").alias("second"))
+    long_enough = summarize(actions).where(F.col("step_length") >= limit)
+    cells = materialize(
+        actions_of_many(actions, materialize(long_enough.select("session_id")))
+        .groupBy("session_id", "user_id", "page_id", F.unix_seconds("action_time").alias("second"))
         .count()
-        .withColumn("slot", F.explode(F.sequence(own_slot, last_slot)))
     )
-    frame = Window.partitionBy("session_id", "slot").orderBy("second").rangeBetween(1 - seconds, 0)
+    totals = cells.groupBy("session_id").agg(
+        F.min("user_id").alias("user_id"),
+        F.sum("count").alias("step_length"),
+        F.count_distinct("page_id").alias("distinct_pages"),
+    )
     peak_second = F.min_by("second", F.struct(-F.col("recent"), "second"))
     peaks = (
-        slotted.withColumn("recent", F.sum("count").over(frame))
-        .where((F.col("slot") == own_slot) & (F.col("recent") >= limit))
+        _with_recent_actions(cells, seconds)
+        .where(F.col("recent") >= limit)
         .groupBy("session_id")
         .agg(
             F.max("recent").alias("peak_actions"),
             F.timestamp_seconds(peak_second).alias("peak_time"),
         )
     )
-    long_sessions = summarize(actions, distinct_pages=F.count_distinct("page_id")).where(
-        F.col("step_length") >= limit
-    )
-    return long_sessions.join(peaks, "session_id").select(
-        "session_id", "user_id", "step_length", "distinct_pages", "peak_actions", "peak_time"
+    return totals.join(peaks, "session_id")
+
+
+def _with_recent_actions(cells: DataFrame, seconds: int) -> DataFrame:
+    """Each ``session_id, second`` with its session's actions in the ``seconds`` ending there."""
+    slot_seconds, second = 60 * seconds, F.col("second")
+    own_slot = F.floor(second / slot_seconds)
+    # The last seconds of a slot also go to the next one, whose first frames reach back to them.
+    slots = F.sequence(own_slot, F.floor((second + (seconds - 1)) / slot_seconds))
+    frame = Window.partitionBy("session_id", "slot").orderBy("second").rangeBetween(1 - seconds, 0)
+    return (
+        cells.groupBy("session_id", "second")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("slot", F.explode(slots))
+        .withColumn("recent", F.sum("count").over(frame))
+        .where(F.col("slot") == own_slot)
     )

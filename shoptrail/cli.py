@@ -139,8 +139,7 @@ def _export_detail(spark: SparkSession, args: Arguments) -> None:
         raise SystemExit("export-detail needs --database")
     tasks, actions, users = _inputs(spark, args, *session_analysis.INPUT_TABLES)
     (task,) = select_tasks(tasks, session_analysis.TASK_TYPE, [args.task_id])
-    detail = exports.cohort_detail(actions, users, task.period, task.cohort, task.task_id)
-    exports.export_detail(detail, args.database)
+    exports.export_detail(actions, users, task, args.database)
 
 
 def _export_records(spark: SparkSession, args: Arguments) -> None:
@@ -223,7 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     ):
         add = command(name, partial(_run_tasks, job), f"run {job.TASK_TYPE} tasks", inputs, output)
         add("task_ids", type=int, nargs="*", help="by default all runnable tasks")
-        add("--publish", action="store_true", help="also append the results to the database")
+        add("--publish", action="store_true", help="also copy the results to the database")
         if job is session_analysis:
             add("--sample-budget", type=int, default=SAMPLE_BUDGET)
 

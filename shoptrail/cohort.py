@@ -33,11 +33,10 @@ class Cohort:
             ]
         )
 
-    def accepts_actions(self) -> Column:
-        """An aggregate over a session's actions: it searched and clicked something wanted."""
-        return all_of(
-            [
-                any_among("search_keyword", self.keywords),
-                any_among("click_category_id", self.category_ids),
-            ]
-        )
+    def session_tests(self) -> list[Column]:
+        """Aggregates over a session's actions, each true if some action is a wanted one."""
+        tests = [
+            any_among("search_keyword", self.keywords),
+            any_among("click_category_id", self.category_ids),
+        ]
+        return [test for test in tests if test is not None]

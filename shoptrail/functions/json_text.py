@@ -20,11 +20,14 @@ _STRICT = {
 def parse_object(text: ColumnOrName, schema: str) -> Column:
     """``from_json`` for text that must be one standard JSON object and nothing more.
 
-    Spark stops reading at the object's closing brace and would accept ``{...}{...}``. Text is one
-    value only if it can stand in an array both alone and before another element.
+    Spark stops reading at the object's closing brace and would accept ``{...}{...}``. Nothing can
+    follow if the first closing brace is the last character. Other text is one value only if it can
+    stand in an array both alone and before another element.
     """
 
     def elements(ending: str) -> Column:
         return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
 
-    return F.when((elements("]") == 1) & (elements(",0]") == 2), F.from_json(text, schema, _STRICT))
+    is_flat = F.instr(text, "}") == F.length(text)
+    is_one_value = is_flat | ((elements("]") == 1) & (elements(",0]") == 2))
+    return F.when(is_one_value, F.from_json(text, schema, _STRICT))

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.analyses.sessions import summarize
+from shoptrail.analyses.sessions import merge_summaries, summarize
 from shoptrail.runtime import materialize_with
 from shoptrail.sinks.versioned import VersionedTable, by_days
 from shoptrail.sources.actions import load_date_of, loaded_on
@@ -52,18 +52,10 @@ def load_days(actions: DataFrame, table: VersionedTable, days: Iterable[date]) -
         days=F.collect_set(F.col("last_load_date").cast("string")),
     )
     parts = table.parts_of(table.read().join(arrivals, "session_id", "left_semi"))
-    merged = (
-        table.read(parts)
-        .unionByName(arrivals)
-        .groupBy("session_id")
-        .agg(
-            F.min("user_id").alias("user_id"),
-            F.min("start_time").alias("start_time"),
-            F.max("end_time").alias("end_time"),
-            F.sum("step_length").alias("step_length"),
-            F.sum("load_days").alias("load_days"),
-            F.max("last_load_date").alias("last_load_date"),
-        )
+    merged = merge_summaries(
+        table.read(parts).unionByName(arrivals),
+        load_days=F.sum("load_days"),
+        last_load_date=F.max("last_load_date"),
     )
     recorded = sorted([*table.notes.get("loaded_days", []), *totals["days"]])
     table.replace(parts, merged, loaded_days=recorded)

@@ -47,7 +47,7 @@ def train_and_score(
 ) -> DataFrame:
     """Learn from the month before, whose outcome is known when ``month`` ends, and score ``month``.
 
-    Nothing after the end of ``month`` reaches ``probability``; ``churned`` is there to judge it.
+    Nothing after the end of ``month`` reaches ``probability``; ``churned`` is there to check it.
     """
     past = month_examples(log, registrations, month.month_before())
     classifier.train(past, "churned", _FEATURES).save(model_path)

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.ordered import Scan, greatest_before, previous, rows_before, scan_groups
 from shoptrail.operators.skew import HotKeys, broadcast_if_small
-from shoptrail.runtime import materialize, materialize_with
+from shoptrail.runtime import materialize, materialize_with, shuffle_width
 
-# PrefixSpan keeps splitting a prefix's work until at most this many items are left for one task.
-_MAX_ITEMS_PER_TASK = 2_000_000
+# A group's first events are gathered as they are. The rest are first thinned out without loss.
+_HEAD_LENGTH = 32
 
 
 def frequent_sequences(
@@ -37,32 +37,53 @@ def frequent_sequences(
     relevant = events.join(broadcast_if_small(frequent, totals["items"]), item, "left_semi")
 
     def to_sequences(part: DataFrame, scan: Scan) -> DataFrame:
-        kept = _first_match_places(part, scan, group, time, item, max_length)
-        steps = F.sort_array(F.collect_list(F.struct("place", F.array(item).alias("step"))))
-        return kept.groupBy(group).agg(steps["step"].alias("sequence")).select("sequence")
-
-    sequences = materialize(scan_groups(relevant.select(group, time, item), hot, to_sequences))
-    # PrefixSpan takes the ceiling of a product of doubles; aim between two counts.
-    miner = PrefixSpan(
-        minSupport=(needed - 0.5) / max(sequences.count(), needed),
-        maxPatternLength=max_length,
-        maxLocalProjDBSize=_MAX_ITEMS_PER_TASK,
-    )
-    found = miner.findFrequentSequentialPatterns(sequences)
-    return found.select(F.flatten("sequence").alias("items"), F.col("freq").alias("count"))
+        placed = scan(part, [group], [time, item], {"place": rows_before()})
+        in_head = F.col("place") < _HEAD_LENGTH
+        tail = _first_match_places(placed.where(~in_head), scan, group, item, max_length)
+        kept = placed.where(in_head).union(tail.select(placed.columns))
+        steps = F.sort_array(F.collect_list(F.struct("place", item)))
+        return kept.groupBy(group).agg(steps[item].alias("rest"))
+
+    sequences = scan_groups(relevant.select(group, time, item), hot, to_sequences)
+    distinct = sequences.groupBy("rest").agg(F.count("*").alias("weight"))
+    # Matching multiplies the work per row, so the rows are spread however few bytes they take.
+    distinct = materialize(distinct.repartition(shuffle_width(events.sparkSession)))
+    return _grow_prefixes(distinct, needed, max_length)
+
+
+def _grow_prefixes(sequences: DataFrame, needed: int, max_length: int) -> DataFrame:
+    """Prefix projection (Pei et al., "PrefixSpan", 2001) over ``rest, weight`` rows, by levels.
+
+    A match is a prefix ``items`` with the ``rest`` of the sequence after its earliest occurrence.
+    Matches are made within the scan and never stored; only their counts are shuffled.
+    """
+    matches = sequences.withColumn("items", F.slice("rest", 1, 0))
+    levels = []
+    for _ in range(max_length):
+        matches = matches.withColumn("next", F.explode(F.array_distinct("rest"))).selectExpr(
+            "concat(items, array(next)) AS items", "next", "rest", "weight"
+        )
+        counts = matches.groupBy("items").agg(F.sum("weight").alias("count"))
+        level, totals = materialize_with(counts.where(F.col("count") >= needed), size=F.count("*"))
+        levels.append(level)
+        if not totals["size"]:
+            break
+        matches = matches.join(broadcast_if_small(level, totals["size"]), "items", "left_semi")
+        after_next = F.expr("slice(rest, int(array_position(rest, next)) + 1, size(rest))")
+        matches = matches.withColumn("rest", after_next)
+    return reduce(DataFrame.union, levels)
 
 
 def _first_match_places(
-    events: DataFrame, scan: Scan, group: str, time: str, item: str, max_length: int
+    events: DataFrame, scan: Scan, group: str, item: str, max_length: int
 ) -> DataFrame:
     """The events that the earliest match of some sequence of up to ``max_length`` items uses.
 
-    They contain the same such sequences as the whole group, and their number is bounded by the
-    distinct items, not by the group's length. A match reaches an event if the event is its item's
-    first, or the first since an event that a shorter match reaches.
+    They contain exactly the same such sequences as all the events, and their number is bounded by
+    the distinct items, not by the group's length. A match reaches an event if the event is its
+    item's first, or the first since an event that a shorter match reaches.
     """
-    rows = scan(events, [group], [time, item], {"place": rows_before()})
-    rows = scan(rows, [group, item], ["place"], {"same_before": previous("place")})
+    rows = scan(events, [group, item], ["place"], {"same_before": previous("place")})
     is_first = F.col("same_before").isNull()
     rows = rows.withColumn("reached", is_first)
     for _ in range(max_length - 1):

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import HotKeys, skew_join
-from shoptrail.runtime import materialize, materialize_with
+from shoptrail.operators.skew import HotKeys, broadcast_if_small, skew_join
+from shoptrail.runtime import materialize, materialize_with, shuffle_width
 
 _STEPS_PER_WRITE = 5
-# Squaring a matrix of n states joins up to n^3 rows.
-MAX_STATES_TO_SQUARE = 500
+# Multiplying two full matrices of n states joins n^3 rows.
+MAX_DENSE_STATES = 500
 
 
 def _with_chances(edges: DataFrame, hot: HotKeys) -> DataFrame:
@@ -62,7 +62,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
 
 
 def absorption_chances(
-    moves: DataFrame, tolerance: float = 1e-5, max_states_to_square: int = MAX_STATES_TO_SQUARE
+    moves: DataFrame, tolerance: float = 1e-5, max_dense_states: int = MAX_DENSE_STATES
 ) -> DataFrame:
     """``node, chance``: the probability that a walk from each source ends in success.
 
@@ -70,48 +70,52 @@ def absorption_chances(
     success or not, and an end must be reachable from every node. The result is exactly 0 where
     success cannot be reached and otherwise within the relative ``tolerance``.
 
-    A small chain is squared, which doubles the steps covered in each iteration. That would fill a
-    large, sparse chain with entries, so such a chain advances one step at a time.
+    A small chain is raised to its fourth power again and again, so even walks that loop a million
+    times take few iterations. That would fill a large, sparse chain with entries, so such a chain
+    advances by single steps and keeps only how each walk ends.
     """
-    hot = HotKeys(moves, "source")
     target, success, chance = F.col("target"), F.col("success"), F.col("chance")
     # In a table of walks, a null success marks those that are still under way.
     one_step = materialize(
-        _with_chances(moves, hot).withColumn("success", F.when(target.isNull(), success))
+        _with_chances(moves, HotKeys(moves, "source")).select(
+            "source", "target", F.when(target.isNull(), success).alias("success"), "chance"
+        )
     )
-    squaring = one_step.select("source").distinct().count() <= max_states_to_square
+    states = one_step.select("source").distinct().count()
+    is_dense = states <= max_dense_states
     no_target = F.lit(None).cast(moves.schema["target"].dataType)
-    walks = one_step if squaring else one_step.withColumn("target", no_target)
+    walks = one_step if is_dense else one_step.withColumn("target", no_target)
 
+    of_source = Window.partitionBy("source")
+    outcomes = {
+        "won": F.sum(F.when(success, chance).otherwise(0.0)).over(of_source),
+        "open": F.sum(F.when(success.isNull(), chance)).over(of_source),
+    }
     succeeding = None
     while True:
-        for _ in range(2):
-            walks = _followed_by(walks if squaring else one_step, walks)
-        walks = materialize(walks)
-        outcomes = walks.groupBy(F.col("source").alias("node")).agg(
-            F.sum(F.when(success, chance).otherwise(0.0)).alias("chance"),
-            F.sum(F.when(success.isNull(), chance)).alias("open"),
+        if is_dense:
+            onward = broadcast_if_small(walks, states * (states + 2))
+            walks = walks.repartition(min(shuffle_width(walks.sparkSession), states + 1), "source")
+        for _ in range(3):
+            walks = _followed_by(walks, onward) if is_dense else _followed_by(one_step, walks)
+        walks, totals = materialize_with(
+            walks.withColumns(outcomes),
+            succeeding=F.count_if(success),
+            unsettled=F.count_if(success & (F.col("open") > F.col("won") * tolerance)),
         )
-        progress = outcomes.where(chance > 0).agg(
-            F.count("*").alias("succeeding"),
-            F.count_if(F.col("open") > chance * tolerance).alias("unsettled"),
-        ).first()
         # If longer walks bring success to no further node, none ever will.
-        if progress.succeeding == succeeding and not progress.unsettled:
-            return outcomes.drop("open")
-        succeeding = progress.succeeding
+        if totals["succeeding"] == succeeding and not totals["unsettled"]:
+            return walks.selectExpr("source AS node", "won AS chance").distinct()
+        succeeding = totals["succeeding"]
 
 
 def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
     """The walks of ``first``, with those still under way continued by ``second``."""
-    ended = first.where(F.col("target").isNull())
-    arrived = first.selectExpr("source", "target AS middle", "chance AS arrival")
-    onward = second.selectExpr("source AS middle", "target", "success", "chance")
-    continued = arrived.join(onward, "middle").selectExpr(
-        "source", "target", "success", "arrival * chance AS chance"
+    onward = second.selectExpr(
+        "source AS target", "target AS end", "success AS end_success", "chance AS end_chance"
     )
     return (
-        continued.unionByName(ended)
-        .groupBy("source", "target", "success")
-        .agg(F.sum("chance").alias("chance"))
+        first.join(onward, "target", "left")
+        .groupBy("source", F.expr("end AS target"), F.expr("nvl(success, end_success) AS success"))
+        .agg(F.expr("sum(chance * nvl(end_chance, 1)) AS chance"))
     )

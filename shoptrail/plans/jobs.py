@@ -26,6 +26,7 @@ from shoptrail.sinks.results import AREA_PRODUCTS, PAGE_RATES, ResultStore
 from shoptrail.sources.database import Database
 from shoptrail.sources.schemas import ACTIONS, ACTIVITY_LOG, FEED_LINES, REGISTRATIONS, USERS
 from shoptrail.sources.tables import Warehouse, read_table, read_tables, table_path
+from shoptrail.sources.tasks import Task
 
 
 def result_store(spark: SparkSession, output: str | None) -> ResultStore:
@@ -130,7 +131,7 @@ def session_detail_database_export(
     """Export a cohort's actions to a database, by default one in this process, and read them back."""
     database = database or Database.in_process(spark)
     actions, users = read_tables(spark, data_dir, ACTIONS, USERS)
-    exports.export_detail(exports.cohort_detail(actions, users, SALE_DAYS, COHORT, TASK_ID), database)
+    exports.export_detail(actions, users, Task(TASK_ID, SALE_DAYS, COHORT), database)
     return exports.read_exported_detail(spark, database, SALE_DAYS)
 
 

@@ -13,7 +13,7 @@ from shoptrail.plans.defaults import COHORT, REPORT_DAYS, SALE_DAYS, TASK_ID
 from shoptrail.sources.actions import loaded_in
 from shoptrail.sources.schemas import ACTIONS, TASKS, USERS, no_rows
 from shoptrail.sources.tables import read_table, read_tables
-from shoptrail.sources.tasks import in_passes, select_tasks
+from shoptrail.sources.tasks import Task, in_passes, select_tasks
 
 
 def read_cohort(
@@ -165,4 +165,5 @@ def cohort_session_detail(
     spark: SparkSession, data_dir: str, period: Period = REPORT_DAYS, cohort: Cohort = COHORT
 ) -> DataFrame:
     """A cohort's actions in the shape of the ``session_detail`` table."""
-    return cohort_detail(*read_tables(spark, data_dir, ACTIONS, USERS), period, cohort, TASK_ID)
+    actions, users = read_tables(spark, data_dir, ACTIONS, USERS)
+    return cohort_detail(actions, users, Task(TASK_ID, period, cohort))

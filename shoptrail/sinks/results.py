@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.analyses.sessions import DETAIL_SCHEMA, STATS_SCHEMA
 from shoptrail import files
+from shoptrail.analyses.sessions import DETAIL_SCHEMA, STATS_SCHEMA
 from shoptrail.sinks.partitions import replace_folder_partitions
 from shoptrail.sources.database import Database
 from shoptrail.sources.schemas import conform, no_rows
@@ -64,10 +64,11 @@ class ResultStore:
     def read(self, table: str, task_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of these tasks, or of all. A table that was never written is empty."""
         path, schema = f"{self.folder}/{table}", result_schema(table)
-        if not files.exists(self.spark, path):
+        wanted = [path] if task_ids is None else [f"{path}/task_id={i}" for i in task_ids]
+        folders = [folder for folder in wanted if files.exists(self.spark, folder)]
+        if not folders:
             return no_rows(self.spark, schema)
-        rows = conform(self.spark.read.schema(schema).parquet(path), schema)
-        return rows if task_ids is None else rows.where(F.col("task_id").isin(list(task_ids)))
+        return conform(self.spark.read.schema(schema).option("basePath", path).parquet(*folders), schema)
 
     def read_together(self, tables: Sequence[str], task_ids: Sequence[int] | None) -> DataFrame:
         """The tasks' rows of several tables in one, with the name of each row's ``table``."""
@@ -75,5 +76,5 @@ class ResultStore:
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
 
     def publish(self, table: str, task_ids: Sequence[int], database: Database) -> None:
-        """Append the tasks' rows to the database table of the same name."""
-        database.append(self.read(table, task_ids), table)
+        """Copy the tasks' rows to the database table of the same name, in place of older ones."""
+        database.replace(self.read(table, task_ids), table, "task_id", task_ids)

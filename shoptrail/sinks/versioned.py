@@ -25,6 +25,7 @@ from shoptrail.sources.schemas import conform, no_rows
 
 ONE_PART = "0"
 _MAX_FOLDERS_PER_PART = 32
+_WRITE_LANES = 8
 
 
 def by_days(column: str, days: int = 1) -> str:
@@ -72,8 +73,10 @@ class VersionedTable:
         """Drop the stored rows of ``parts`` and add ``rows``, in one step."""
         update = f"{self.version + 1}-{uuid.uuid4().hex}"
         folder = f"{self.path}/data/{update}"
-        placed = conform(rows, self.schema).withColumn("part", F.expr(self.part_rule))
-        placed.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        # Rebalancing merges small parts' lanes into one task and splits large ones further.
+        lane = F.spark_partition_id() % max(1, _WRITE_LANES // max(1, len(parts)))
+        placed = conform(rows, self.schema).withColumns({"part": F.expr(self.part_rule), "lane": lane})
+        placed.hint("rebalance", "part", "lane").drop("lane").write.parquet(folder, partitionBy="part")
 
         dropped = set(parts)
         updates = {part: held for part, held in self._updates.items() if part not in dropped}

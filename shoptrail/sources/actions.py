@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,11 +48,13 @@ def loaded_on(actions: DataFrame, days: Iterable[date]) -> DataFrame:
     return actions.where(f"action_date IN ({listed or 'NULL'})")
 
 
-def loaded_in(actions: DataFrame, period: Period) -> DataFrame:
-    """Actions with a valid ``action_date`` in the period. The filter reaches the scan."""
-    if period.day_count <= _MAX_LISTED_DAYS:
-        return loaded_on(actions, period.days())
-    return actions.where(period.holds_date("action_date") & load_date_of(actions).isNotNull())
+def loaded_in(actions: DataFrame, *periods: Period) -> DataFrame:
+    """Actions with a valid ``action_date`` in any of the periods. The filter reaches the scan."""
+    if all(period.day_count <= _MAX_LISTED_DAYS for period in periods):
+        # A list of the days spares checking every row's date.
+        return loaded_on(actions, sorted({day for period in periods for day in period.days()}))
+    in_any = reduce(or_, [period.holds_date("action_date") for period in periods])
+    return actions.where(in_any & load_date_of(actions).isNotNull())
 
 
 def timed(rows: DataFrame, column: str = "action_time") -> DataFrame:

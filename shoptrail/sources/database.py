@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.period import Period
 from shoptrail.runtime import is_single_process
 from shoptrail.sources.schemas import conform
 
+_WRITE_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Split:
@@ -21,6 +25,11 @@ class Split:
     low: int | str
     high: int | str
 
+    @classmethod
+    def over_period(cls, time_column: str, period: Period) -> Split:
+        first, last = sorted([period.start, period.end])
+        return cls(time_column, f"{first} 00:00:00", f"{last} 23:59:59")
+
 
 @dataclass(frozen=True)
 class Database:
@@ -45,15 +54,15 @@ class Database:
         self, spark: SparkSession, table: str, schema: str, split: Split | None = None
     ) -> DataFrame:
         """The table's columns as ``schema`` declares them. Give large tables a ``split``."""
-        options = {**self.options, "url": self.url, "dbtable": table, "fetchsize": self.batch_size}
+        reader = spark.read.format("jdbc").options(**self._for(table), fetchsize=self.batch_size)
         if split:
-            options.update(
+            reader = reader.options(
                 partitionColumn=split.column,
                 lowerBound=split.low,
                 upperBound=split.high,
                 numPartitions=self.connections,
             )
-        return conform(spark.read.format("jdbc").options(**options).load(), schema)
+        return conform(reader.load(), schema)
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Append ``rows``, creating the table if need be. A failed write raises.
@@ -61,12 +70,41 @@ class Database:
         Each partition is sent in batches of ``batch_size`` within one transaction, so it arrives
         whole or not at all. At most ``connections`` are open at a time.
         """
-        options = {
-            **self.options,
-            "url": self.url,
-            "dbtable": table,
-            "batchsize": self.batch_size,
-            "numPartitions": self.connections,
-            "isolationLevel": "READ_COMMITTED",
-        }
-        rows.write.format("jdbc").options(**options).mode("append").save()
+        rows.write.format("jdbc").options(
+            **self._for(table),
+            batchsize=self.batch_size,
+            numPartitions=self.connections,
+            isolationLevel="READ_COMMITTED",
+        ).save(mode="append")
+
+    def replace(self, rows: DataFrame, table: str, column: str, ids: Sequence[int]) -> None:
+        """Make ``rows`` the table's only rows whose ``column`` is among ``ids``.
+
+        An executor that is lost just after its commit has its partition sent twice. A count shows
+        that, and the rows are then written anew. Pass stored rows, as they are read more than once.
+        """
+        expected = rows.count()
+        self.append(rows.limit(0), table)
+        with self._statement(rows.sparkSession, table) as (statement, quote):
+            listed = ", ".join(f"{value:d}" for value in ids)
+            own_rows = f"FROM {table} WHERE " + (f"{quote(column)} IN ({listed})" if ids else "1 = 0")
+            for _ in range(_WRITE_ATTEMPTS):
+                statement.executeUpdate(f"DELETE {own_rows}")
+                self.append(rows, table)
+                counted = statement.executeQuery(f"SELECT COUNT(*) {own_rows}")
+                if counted.next() and counted.getLong(1) == expected:
+                    return
+        raise RuntimeError(f"{table} does not hold the {expected} rows that were sent")
+
+    def _for(self, table: str) -> dict[str, str]:
+        return {**self.options, "url": self.url, "dbtable": table}
+
+    @contextmanager
+    def _statement(self, spark: SparkSession, table: str) -> Iterator[tuple]:
+        """A JDBC statement, connected as Spark would be, and the dialect's quoting of names."""
+        spark_sql = spark._jvm.org.apache.spark.sql
+        settings = spark._jvm.PythonUtils.toScalaMap(self._for(table))
+        dialect = spark_sql.jdbc.JdbcDialects.get(self.url)
+        connect = dialect.createConnectionFactory(spark_sql.execution.datasources.jdbc.JDBCOptions(settings))
+        with closing(connect.apply(-1)) as connection, closing(connection.createStatement()) as statement:
+            yield statement, dialect.quoteIdentifier

@@ -28,7 +28,6 @@ ENTRY_SCHEMA = (
     "log_id bigint, user_id bigint, action_time timestamp, action_type bigint, "
     "purchase_money double"
 )
-REJECTED_LINE_SCHEMA = "line_id bigint, line_text string, reject_reason string"
 
 
 def _json_schema(table: str) -> str:

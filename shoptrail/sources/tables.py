@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.runtime import use_utc
+from shoptrail.runtime import materialize, use_utc
 from shoptrail.sources.database import Database
 from shoptrail.sources.schemas import CITIES, SCHEMAS, TASKS
 
@@ -53,5 +53,6 @@ class Warehouse:
         use_utc(self.spark)
         name = self.names.get(table, table)
         if self.database and table in self.database_tables:
-            return self.database.read(self.spark, name, SCHEMAS[table])
+            # One read gives every step the same rows, and the optimizer a size to plan with.
+            return materialize(self.database.read(self.spark, name, SCHEMAS[table]))
         return self.spark.table(name)

@@ -104,12 +104,9 @@ class PageConversion(StreamJob):
         touched = batch.select("session_id").distinct()
         days = self.views.parts_of(self.session_days.read().join(touched, "session_id", "left_semi"))
         stored = self.views.read(days)
-        hot = hot_sessions(stored.unionByName(batch))
-        earlier = skew_join(stored, touched, hot, "left_semi")
-        signed = earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
-            batch.withColumn("sign", F.lit(1))
-        )
-        views = conversion.page_views(signed, ["sign"], hot)
+        earlier = skew_join(stored, touched, hot_sessions(stored), "left_semi")
+        together = earlier.withColumn("stored", F.lit(True)).unionByName(batch, True)
+        views = conversion.page_views_within(together, "sign", {-1: F.col("stored"), 1: F.lit(True)})
         changes = conversion.count_flow(
             views.withColumn("day", F.to_date("action_time")),
             conversion.flow_column(self.flow),
@@ -117,8 +114,8 @@ class PageConversion(StreamJob):
             by=["day", "sign"],
         )
         totals = [F.sum(F.expr(f"sign * counts[{index}]")) for index in range(len(self.flow))]
-        together = changes.unionByName(self.counts.read().withColumn("sign", F.lit(1)))
-        return together.groupBy("day").agg(F.array(*totals).alias("counts"))
+        terms = changes.unionByName(self.counts.read().withColumn("sign", F.lit(1)))
+        return terms.groupBy("day").agg(F.array(*totals).alias("counts"))
 
     def result(self) -> DataFrame:
         steps = conversion.step_rates(self.counts.read(), conversion.flow_column(self.flow), ["day"])

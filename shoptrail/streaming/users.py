@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analyses.user_rankings import FIRST_DAYS, first_days, is_purchase, total_spend
+from shoptrail.functions.numbers import money
 from shoptrail.runtime import cached
 from shoptrail.sinks.versioned import by_days, by_id_range
 from shoptrail.sources.actions import with_user
@@ -23,16 +26,22 @@ from shoptrail.streaming.job import StreamJob, lacks
 class FeedUserTotals(StreamJob):
     """Each user's visits, purchases, spend and last action, counting every log entry once.
 
-    A correction can take an entry away from a user, and a latest time cannot be taken back by
-    subtraction. So the winning entries are kept, and the users that a batch touches are recounted.
+    The winning entries are kept, so that a batch can subtract those it replaces and add its own.
+    A latest time cannot be subtracted. Only when a correction moves an entry to an earlier time or
+    to another user are all kept entries searched, for that user's last action.
     """
 
+    _SUMS = ("entries", "visits", "purchases", "spend")
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.entries = self.table("entries", f"{ENTRY_SCHEMA}, line_id bigint", by_id_range("log_id"))
+        self.entries = self.table(
+            "entries", f"{ENTRY_SCHEMA}, line_id bigint", by_id_range("log_id")
+        )
         self.totals = self.table(
             "user_totals",
-            "user_id bigint, visits bigint, purchases bigint, spend double, last_action timestamp",
+            "user_id bigint, entries bigint, visits bigint, purchases bigint, "
+            "spend decimal(28,2), last_action timestamp",
             by_id_range("user_id"),
         )
 
@@ -45,34 +54,48 @@ class FeedUserTotals(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not lacks(self.entries, batch_id):
             return
-        parts = self.entries.parts_of(batch)
-        latest = latest_entries(batch)
-        contested = self.entries.read(parts).join(latest, "log_id", "left_semi").unionByName(latest)
-        with cached(latest_entries(contested)) as winners:
+        parts, latest = self.entries.parts_of(batch), latest_entries(batch)
+        replaced = self.entries.read(parts).join(latest, "log_id", "left_semi")
+        winning = latest_entries(replaced.unionByName(latest)).withColumn("sign", F.lit(1))
+        with cached(winning.unionByName(replaced.withColumn("sign", F.lit(-1)))) as signed:
+            winners = signed.where("sign = 1").drop("sign")
 
             def merged(stored: DataFrame) -> DataFrame:
                 return stored.join(winners, "log_id", "left_anti").unionByName(winners)
 
-            # The totals go first: only the entries before this batch tell who loses one.
+            # The totals go first: only the entries before this batch tell what to subtract.
             if lacks(self.totals, batch_id):
-                users = contested.select("user_id").distinct()
-                self._recount(users, merged(self.entries.read()), batch_id)
+                self._add_to_totals(signed, lambda: merged(self.entries.read()), batch_id)
             self.entries.replace(parts, merged(self.entries.read(parts)), batch=batch_id)
 
-    def _recount(self, users: DataFrame, entries: DataFrame, batch_id: int) -> None:
-        totals = entries.groupBy("user_id").agg(
-            F.count_if(F.col("action_type") == VISIT).alias("visits"),
-            F.count_if(is_purchase()).alias("purchases"),
-            total_spend().cast("double").alias("spend"),
-            F.max("action_time").alias("last_action"),
+    def _add_to_totals(
+        self, signed: DataFrame, all_entries: Callable[[], DataFrame], batch_id: int
+    ) -> None:
+        sign, time = F.col("sign"), F.col("action_time")
+        changes = signed.groupBy("user_id").agg(
+            F.sum(sign).alias("entries"),
+            F.sum(F.when(F.col("action_type") == VISIT, sign).otherwise(0)).alias("visits"),
+            F.sum(F.when(is_purchase(), sign).otherwise(0)).alias("purchases"),
+            F.sum(money(F.when(is_purchase(), sign * F.col("purchase_money")))).alias("spend"),
+            F.max(F.when(sign > 0, time)).alias("last_action"),
+            F.max(time).alias("last_touched"),
+        )
+        parts = self.totals.parts_of(signed)
+        terms = self.totals.read(parts).unionByName(changes.drop("last_touched"))
+        last_action = F.max("last_action")
+        unsure = changes.where("NOT last_action <=> last_touched").select("user_id")
+        if not unsure.isEmpty():
+            found = all_entries().groupBy("user_id").agg(F.max(time).alias("found"))
+            found = found.join(unsure, "user_id", "left_semi")
+            terms = terms.unionByName(found, allowMissingColumns=True)
+            last_action = F.coalesce(F.max("found"), last_action)
+        totals = terms.groupBy("user_id").agg(
+            *[F.sum(name).alias(name) for name in self._SUMS], last_action.alias("last_action")
         )
-        parts = self.totals.parts_of(users)
-        others = self.totals.read(parts).join(users, "user_id", "left_anti")
-        recounted = totals.join(users, "user_id", "left_semi")
-        self.totals.replace(parts, others.unionByName(recounted), batch=batch_id)
+        self.totals.replace(parts, totals.where("entries > 0"), batch=batch_id)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().drop("entries").withColumn("spend", F.col("spend").cast("double"))
 
 
 class FirstWeekTotals(StreamJob):

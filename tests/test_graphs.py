@@ -81,12 +81,12 @@ def test_payment_probability_solves_the_chain(spark, any_dir):
     assert all(count == sum(m[3] for m in moves if m[0] == page) for page, count, _ in rows)
 
 
-@pytest.mark.parametrize(("loop_weight", "max_states_to_square"), [(1, 0), (10**6, 10)])
-def test_absorption_in_steps_and_by_squaring(spark, loop_weight, max_states_to_square):
+@pytest.mark.parametrize(("loop_weight", "max_dense_states"), [(1, 0), (10**6, 10)])
+def test_absorption_by_single_steps_and_by_powers(spark, loop_weight, max_dense_states):
     moves = [(1, 2, False, loop_weight), (2, 1, False, loop_weight), (1, None, False, 30)]
     moves += [(2, None, True, 10), (3, 3, False, 1), (3, None, False, 1), (4, 1, False, 1)]
     table = spark.createDataFrame(moves, "source long, target long, success boolean, weight long")
-    chances = dict(rows_of(absorption_chances(table, max_states_to_square=max_states_to_square)))
+    chances = dict(rows_of(absorption_chances(table, max_dense_states=max_dense_states)))
     assert chances == pytest.approx(exact_absorption(moves), rel=1e-4)
     assert chances[3] == 0
 

@@ -172,3 +172,19 @@ def test_a_failed_database_write_raises_and_leaves_no_half_partition(spark):
     with pytest.raises(Py4JJavaError):
         database.append(too_large_at_the_end, "numbers")
     assert derby.read(spark, "numbers", "id bigint").isEmpty()
+
+
+def test_a_partition_that_reaches_the_database_twice_is_repaired(spark, monkeypatch):
+    database, rows = Database.in_process(spark), spark.range(5).withColumn("task_id", F.lit(1))
+    database.append(rows.withColumn("task_id", F.col("id") % 2), "numbers")
+    append, resent = Database.append, [rows.where("id < 2")]
+
+    def append_with_one_retried_task(self, sent, table):
+        append(self, sent, table)
+        if resent and not sent.isEmpty():
+            append(self, resent.pop(), table)
+
+    monkeypatch.setattr(Database, "append", append_with_one_retried_task)
+    database.replace(rows, "numbers", "task_id", [1])
+    stored = rows_of(database.read(spark, "numbers", "task_id int, id bigint"))
+    assert not resent and stored == [(0, 0), (0, 2), (0, 4), *[(1, n) for n in range(5)]]

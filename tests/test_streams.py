@@ -97,11 +97,19 @@ def test_overdue_rows_are_set_aside_once(deliveries):
     assert rows_of(feed.quarantine(), "action_date") == [(None,), ("2016-10-20",)]
 
 
-def test_a_correction_takes_an_entry_from_its_former_user(deliveries):
-    def line(line_id: int, user: int, amount: float) -> tuple:
-        entry = {"logId": 1, "userId": user, "actionTime": str(at(0)), "actionType": 1}
-        return line_id, json.dumps({**entry, "purchaseMoney": amount})
+def line(line_id: int, user: int, amount: float, log_id: int = 1, seconds: int = 0) -> tuple:
+    entry = {"logId": log_id, "userId": user, "actionTime": str(at(seconds)), "actionType": 1}
+    return line_id, json.dumps({**entry, "purchaseMoney": amount})
+
+
+def test_a_corrected_time_brings_back_the_last_action_before_it(deliveries):
+    feed = deliveries(FEED_LINES, FeedUserTotals)
+    first = line(1, 7, 1.0, log_id=2**24, seconds=5), line(2, 7, 1.0, seconds=9)
+    assert feed.deliver(*first) == [(7, 0, 2, 2.0, at(9))]
+    assert feed.deliver(line(3, 7, 1.0), stop_at_commit=1) == [(7, 0, 2, 2.0, at(5))]
+
 
+def test_a_correction_takes_an_entry_from_its_former_user(deliveries):
     feed = deliveries(FEED_LINES, FeedUserTotals)
     assert feed.deliver(line(1, 7, 1.5), (2, "")) == [(7, 0, 1, 1.5, at(0))]
     assert feed.deliver(line(9, 8, 2.5), stop_at_commit=2) == [(8, 0, 1, 2.5, at(0))]
