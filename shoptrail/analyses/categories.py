@@ -35,7 +35,8 @@ def cohort_activity(actions: DataFrame, sessions: DataFrame, by: Sequence[str] =
 
 def task_activity(actions: DataFrame, cohorts: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """``cohort_activity`` for many tasks, from one count per session, category and load date."""
-    daily = category_counts(session_actions(loaded_for(actions, tasks)), ["session_id", "action_date"])
+    usable = session_actions(loaded_for(actions, tasks))
+    daily = category_counts(usable, ["session_id", "action_date"])
     keys = ["task_id", "session_id"]
     return _add_up(for_each_task(daily, tasks).join(cohorts, keys, "left_semi"), keys)
 

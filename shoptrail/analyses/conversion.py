@@ -47,10 +47,11 @@ def page_views_within(actions: DataFrame, label: str, subsets: Mapping[int, Colu
         f"last_{n}": greatest_before(F.expr(f"if(in_{n}, struct({place}), NULL)"))
         for n in range(len(subsets))
     }
-    per_subset = ", ".join(f"{key}L, in_{n}, last_{n}.page_id" for n, key in enumerate(subsets))
+    values = ", ".join(f"{key}L, in_{n}, last_{n}.page_id" for n, key in enumerate(subsets))
+    one_per_subset = f"stack({len(subsets)}, {values})"
     return (
         along(views, hot_sessions(actions), PATH_ORDER, **last_members)
-        .selectExpr(*PATH_ORDER, f"stack({len(subsets)}, {per_subset}) AS ({label}, member, from_page)")
+        .selectExpr(*PATH_ORDER, f"{one_per_subset} AS ({label}, member, from_page)")
         .where("member")
     )
 
@@ -116,4 +117,5 @@ def task_conversions(actions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
 def pack_rates(steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A flow's rates as one ``convert_rate`` text, such as ``1,2=0.25|2,3=1.5|3,4=null``."""
     entry = F.format_string("%d,%d=%s", "from_page", "to_page", ratio_text("transitions", "base"))
-    return steps.groupBy(*by).agg(concat_ordered(entry, "step", separator="|").alias("convert_rate"))
+    packed = concat_ordered(entry, "step", separator="|")
+    return steps.groupBy(*by).agg(packed.alias("convert_rate"))

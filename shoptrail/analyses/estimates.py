@@ -111,7 +111,8 @@ def audience_overlap(actions: DataFrame) -> DataFrame:
     first = audiences.toDF("category_a", "audience_a", "tile_row", "tile_column")
     second = audiences.toDF("category_b", "audience_b", "tile_column", "tile_row")
     pairs = first.join(second, ["tile_row", "tile_column"]).where("category_a < category_b")
-    either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", _AUDIENCE_SKETCH_BITS))
+    union = F.theta_union("audience_a", "audience_b", _AUDIENCE_SKETCH_BITS)
+    either = F.theta_sketch_estimate(union).alias("either_users")
     both = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))
-    sized = pairs.select("category_a", "category_b", either.alias("either_users"), both.alias("both"))
+    sized = pairs.select("category_a", "category_b", either, both.alias("both"))
     return sized.withColumn("overlap", F.expr("least(`both` / either_users, 1D)")).drop("both")

@@ -53,7 +53,8 @@ def linked_accounts(actions: DataFrame) -> DataFrame:
 
     Each account is linked only to its session's smallest, which connects them all without pairs.
     """
-    visits = materialize(with_session(with_user(actions)).select("session_id", "user_id").distinct())
+    signed_in = with_session(with_user(actions))
+    visits = materialize(signed_in.select("session_id", "user_id").distinct())
     shared = (
         visits.groupBy("session_id")
         .agg(F.min("user_id").alias("target"), F.count("*").alias("accounts"))

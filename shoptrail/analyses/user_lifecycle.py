@@ -123,7 +123,11 @@ def value_scores(log: DataFrame, grades: int = 5) -> DataFrame:
             total_spend().alias("spend"),
         )
     )
-    scores = {"recency_score": "last_purchase", "frequency_score": "purchases", "spend_score": "spend"}
+    scores = {
+        "recency_score": "last_purchase",
+        "frequency_score": "purchases",
+        "spend_score": "spend",
+    }
     return with_grades(buyers, scores, grades).withColumns(
         {
             "last_purchase": F.timestamp_seconds("last_purchase"),

@@ -61,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name}: {report.__doc__}")
         return 0
     try:
-        args.run(SparkSession.getActiveSession() or build_session(f"shoptrail {args.command}"), args)
+        args.run(SparkSession.getActiveSession() or build_session(args.command), args)
     except TaskError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -93,7 +93,8 @@ def _run_tasks(job: ModuleType, spark: SparkSession, args: Arguments) -> None:
         raise SystemExit("--publish needs --database")
     store = ResultStore(spark, args.output)
     options = {"sample_budget": args.sample_budget} if job is session_analysis else {}
-    done = job.run(_warehouse(spark, args, *job.INPUT_TABLES), store, args.task_ids or None, **options)
+    warehouse = _warehouse(spark, args, *job.INPUT_TABLES)
+    done = job.run(warehouse, store, args.task_ids or None, **options)
     if args.publish:
         for table in job.RESULT_TABLES:
             store.publish(table, done, args.database)
@@ -242,7 +243,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("load-feed", _load_feed, "type the raw activity feed", inputs, output, shown)
     command("merge-feed", _merge_feed, "merge the raw feed into the activity log", inputs, output)
-    add = command("upsert-sessions", _upsert_sessions, "add days to the session table", inputs, output)
+    add = command("upsert-sessions", _upsert_sessions, "update the session table", inputs, output)
     add("days", type=parse_day, nargs="+")
     add = command("export-detail", _export_detail, "send a cohort's actions to a database", inputs)
     add("task_id", type=int, help="the session task that defines the cohort")

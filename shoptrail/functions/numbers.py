@@ -33,7 +33,8 @@ def floor_div(numerator: Column, denominator: Column) -> Column:
 
 
 def _hundredths(numerator: str, denominator: str) -> str:
-    return f"((200 * {numerator} + {denominator}) div if({denominator} = 0, NULL, 2 * {denominator}))"
+    divisor = f"if({denominator} = 0, NULL, 2 * {denominator})"
+    return f"((200 * {numerator} + {denominator}) div {divisor})"
 
 
 def rounded_ratio(numerator: str, denominator: str) -> Column:

@@ -13,7 +13,9 @@ from shoptrail.functions.text import non_empty
 
 def get_field(record: ColumnOrName, key: str) -> Column:
     """The first value of ``key`` that is not empty and holds no ``=``; null if there is none."""
-    return non_empty(F.regexp_extract(record, rf"(?:\A|\|)\Q{key}\E=([^|=]+)(?:\||\z)", 1))
+    # With a separator at each end the pattern begins with plain text, which is found much faster.
+    fenced = F.concat(F.lit("|"), record, F.lit("|"))
+    return non_empty(F.regexp_extract(fenced, rf"\Q|{key}=\E([^|=]++)\|", 1))
 
 
 def set_field(record: ColumnOrName, key: str, value: Column) -> Column:

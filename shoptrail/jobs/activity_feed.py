@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.runtime import materialize
+from shoptrail.runtime import materialize, scratch_scope
 from shoptrail.sinks.partitions import replace_table
 from shoptrail.sinks.versioned import VersionedTable, by_id_range
 from shoptrail.sources.actions import time_of
@@ -22,6 +22,7 @@ from shoptrail.sources.jsonlines import (
 MERGED_LOG_SCHEMA = f"{ENTRY_SCHEMA}, origin string, line_id bigint"
 
 
+@scratch_scope()
 def load(lines: DataFrame, output: str) -> DataFrame:
     """Write ``<output>/feed_entries`` and ``<output>/feed_quarantine`` in place of a former run's.
 
@@ -49,6 +50,7 @@ def start_from(log: DataFrame, table: VersionedTable) -> None:
         table.append(log.withColumns(added))
 
 
+@scratch_scope()
 def merge(lines: DataFrame, table: VersionedTable) -> None:
     """Upsert the accepted lines by ``log_id``, all at once or not at all.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analyses.sessions import merge_summaries, summarize
-from shoptrail.runtime import materialize_with
+from shoptrail.runtime import materialize_with, scratch_scope
 from shoptrail.sinks.versioned import VersionedTable, by_days
 from shoptrail.sources.actions import load_date_of, loaded_on
 from shoptrail.sources.schemas import conform
@@ -34,6 +34,7 @@ def available_days(actions: DataFrame) -> list[date]:
     return sorted(row[0] for row in dates.select(load_date_of(dates)).dropna().collect())
 
 
+@scratch_scope()
 def load_days(actions: DataFrame, table: VersionedTable, days: Iterable[date]) -> None:
     """Merge the sessions of whole load ``days`` into the table, in any order of days.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.analyses import user_rankings as rank
 from shoptrail.period import Period
-from shoptrail.runtime import materialize
+from shoptrail.runtime import materialize, scratch_scope
 from shoptrail.sinks.partitions import replace_table
 from shoptrail.sources.actions import timed, with_user
 from shoptrail.sources.jsonlines import read_json_lines, write_json_lines
@@ -55,6 +55,7 @@ def all_rankings(log: DataFrame, registrations: DataFrame, periods: RankingPerio
     return conform(stacked, RANKINGS_SCHEMA)
 
 
+@scratch_scope()
 def run(
     spark: SparkSession,
     log_path: str,

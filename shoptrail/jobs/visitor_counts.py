@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analyses.estimates import visitor_sketches
-from shoptrail.runtime import materialize
+from shoptrail.runtime import materialize, scratch_scope
 from shoptrail.sinks.versioned import VersionedTable, by_days
 
 
 def sketch_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, "day date, page_id bigint, sketch binary", by_days("day", 28))
+    schema = "day date, page_id bigint, sketch binary"
+    return VersionedTable(spark, path, schema, by_days("day", 28))
 
 
+@scratch_scope()
 def add_actions(actions: DataFrame, table: VersionedTable) -> None:
     """Fold actions into the stored sketches. Late actions add users; repeated ones add none."""
     arrivals = materialize(visitor_sketches(actions))

@@ -55,7 +55,8 @@ def _sweep(graph: DataFrame, state: DataFrame, sweep: int, total_weight: int) ->
         "source AS node", "target AS choice", "weight"
     )
     staying = state.selectExpr("node", "community AS choice", "0 AS weight")
-    choices = pulls.unionByName(staying).groupBy("node", "choice").agg(F.sum("weight").alias("pull"))
+    pull = F.sum("weight").alias("pull")
+    choices = pulls.unionByName(staying).groupBy("node", "choice").agg(pull)
     members = state.withColumnRenamed("community", "choice")
     volumes = members.groupBy("choice").agg(F.sum("degree").alias("volume"))
     options = skew_join(choices.join(state, "node"), volumes, HotKeys(members, "choice"))

@@ -126,9 +126,13 @@ def scan_in_slices(
         *[it.summarize(it.value, F.struct(*order)).alias(outside[n]) for n, it in lookups.items()]
     )
     group = Window.partitionBy(*keys)
-    across = {outside[n]: it.over(F.col(outside[n]), group.orderBy(_SLICE)) for n, it in lookups.items()}
+    across = {
+        outside[name]: it.over(F.col(outside[name]), group.orderBy(_SLICE))
+        for name, it in lookups.items()
+    }
     # Only the first and the last group of a slice can be cut, which bounds what is carried.
-    carried = summaries.withColumns({**across, _IS_CUT: F.count("*").over(group) > 1}).where(_IS_CUT)
+    is_cut = F.count("*").over(group) > 1
+    carried = summaries.withColumns({**across, _IS_CUT: is_cut}).where(_IS_CUT)
     joined = sliced.join(broadcast_if_small(carried, 2 * slices), [*keys, _SLICE], "left")
 
     within = Window.partitionBy(*keys, _SLICE).orderBy(*order)

@@ -55,7 +55,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
             change=F.max(F.abs(score - before) / score),
         )
         if totals["change"] <= small_change:
-            return scores.select(F.col("source").alias("node"), (score / totals["now"]).alias("score"))
+            return scores.select("source", score / totals["now"]).toDF("node", "score")
         # Any constant jump leads to the same shares, so the steps need no total of the dead ends.
         # The jump that just replaces the score lost in a step gets there soonest.
         jump += (totals["before"] - totals["now"]) / node_count

@@ -60,7 +60,8 @@ FROM searches LEFT JOIN credits ON search_keyword = keyword GROUP BY search_keyw
 
 
 def _product_times(column: str, time: str) -> str:
-    return f"""SELECT DISTINCT user_id, unnest({as_ids(column)}) AS product_id, action_time AS {time}
+    return f"""
+    SELECT DISTINCT user_id, unnest({as_ids(column)}) AS product_id, action_time AS {time}
     FROM typed WHERE user_id IS NOT NULL AND action_time IS NOT NULL"""
 
 

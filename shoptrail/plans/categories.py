@@ -104,7 +104,8 @@ def top_category_clicks(
     k: int = TOP_COUNT,
 ) -> DataFrame:
     """The clicks of every session of a cohort in each of its top categories."""
-    activity = materialize(categories.cohort_activity(*read_cohort(spark, data_dir, period, cohort)))
+    actions, members = read_cohort(spark, data_dir, period, cohort)
+    activity = materialize(categories.cohort_activity(actions, members))
     leading = categories.top_categories(activity, k)
     return categories.session_clicks(categories.in_categories(activity, leading, k))
 

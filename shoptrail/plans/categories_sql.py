@@ -35,7 +35,8 @@ session_clicks AS (
     FROM {actions} WHERE click_category_id IS NOT NULL GROUP BY ALL),
 leaders AS (
     SELECT category_id,
-           row_number() OVER (PARTITION BY category_id ORDER BY click_count DESC, session_id) AS rank,
+           row_number() OVER (PARTITION BY category_id ORDER BY click_count DESC, session_id)
+               AS rank,
            session_id, click_count
     FROM session_clicks QUALIFY rank <= 10)"""
 

@@ -143,5 +143,6 @@ def stage_mentions(actions: str, subject: str) -> str:
 
 
 STAGE_COUNTS = """count(*) FILTER (stage = 'click') AS click_count,
-    count(*) FILTER (stage = 'order') AS order_count, count(*) FILTER (stage = 'pay') AS pay_count"""
+    count(*) FILTER (stage = 'order') AS order_count,
+    count(*) FILTER (stage = 'pay') AS pay_count"""
 CATEGORY_ORDER = "click_count DESC, order_count DESC, pay_count DESC, category_id"

@@ -19,5 +19,7 @@ RUN_DATE = date(2016, 10, 19)
 TRAINING_CUTOFF = date(2016, 10, 22)
 
 COHORT = Cohort(start_age=10, end_age=50)
+HOME_CITIES = ("Figlipe", "Sibragu", "Buplofa")
+CATEGORY_IDS = ("0", "7", "39")
 PAGE_FLOW = (1, 2, 3, 4, 5)
 TASK_ID = 1

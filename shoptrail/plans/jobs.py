@@ -128,14 +128,16 @@ def daily_session_upsert(
 def session_detail_database_export(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Export a cohort's actions to a database, by default one in this process, and read them back."""
+    """Export a cohort's actions to a database, by default one in this process, and read them."""
     database = database or Database.in_process(spark)
     actions, users = read_tables(spark, data_dir, ACTIONS, USERS)
     exports.export_detail(actions, users, Task(TASK_ID, SALE_DAYS, COHORT), database)
     return exports.read_exported_detail(spark, database, SALE_DAYS)
 
 
-def pack_session_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def pack_session_records(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export every session with its user's profile as one packed text record."""
     output = output or new_run_folder(spark, "session-records")
     return exports.export_records(*read_tables(spark, data_dir, ACTIONS, USERS), output)

@@ -49,7 +49,8 @@ FROM tasks t WHERE runnable AND task_type = 'session'"""
 PAGE_CONVERSION_JOB = f"""WITH {ALL_SESSIONS}, {TASK_TABLES},
 steps AS (
     SELECT task_id, flow, unnest(range(1, len(flow))) AS step
-    FROM (SELECT *, {as_ids("page_flow")} AS flow FROM tasks WHERE runnable AND task_type = 'page')),
+    FROM (SELECT *, {as_ids("page_flow")} AS flow FROM tasks)
+    WHERE runnable AND task_type = 'page'),
 views AS (
     SELECT task_id, page_id, lag(page_id) OVER (PARTITION BY task_id, session_id
                                                 ORDER BY action_time, page_id NULLS FIRST) AS before
@@ -59,7 +60,8 @@ counts AS (
            count(*) FILTER (before = flow[step] AND page_id = flow[step + 1]) AS taken,
            count(*) FILTER (page_id = flow[step] AND (step = 1 OR before = flow[step - 1])) AS base
     FROM steps LEFT JOIN views USING (task_id) GROUP BY task_id, step, flow)
-SELECT task_id, string_agg(pair || '=' || coalesce(({two_places("taken", "base")})::VARCHAR, 'null'),
+SELECT task_id, string_agg(pair || '='
+                           || coalesce(({two_places("taken", "base")})::VARCHAR, 'null'),
                            '|' ORDER BY step) AS convert_rate
 FROM counts GROUP BY task_id"""
 

@@ -26,7 +26,8 @@ def session_payment_model(
 ) -> DataFrame:
     """The chance that each later session pays, judged by its first minute."""
     path = output or new_run_folder(spark, "session-payment-model")
-    return session_payment.train_and_score(*read_tables(spark, data_dir, ACTIONS, USERS), cutoff, path)
+    actions, users = read_tables(spark, data_dir, ACTIONS, USERS)
+    return session_payment.train_and_score(actions, users, cutoff, path)
 
 
 def next_page_model(

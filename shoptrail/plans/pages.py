@@ -16,7 +16,10 @@ from shoptrail.sources.tables import read_table
 
 
 def page_conversion(
-    spark: SparkSession, data_dir: str, period: Period = REPORT_DAYS, flow: Sequence[int] = PAGE_FLOW
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = REPORT_DAYS,
+    flow: Sequence[int] = PAGE_FLOW,
 ) -> DataFrame:
     """The count and the conversion rate of each step of a page flow."""
     return conversion.page_conversion(loaded_in(read_table(spark, data_dir, ACTIONS), period), flow)

@@ -24,7 +24,7 @@ SELECT *, strftime(action_time, '%Y-%m-%d_%H') AS date_hour FROM typed"""
 _TEXTS = ("action_date", "session_id", "action_time", "search_keyword")
 _TIDIED = [
     *[f"nullif({name}, '') AS {name}" for name in _TEXTS],
-    *[f"nullif(regexp_replace({name}, '^,|,$', '', 'g'), '') AS {name}" for name in ID_LIST_COLUMNS],
+    *[f"nullif(regexp_replace({ids}, '^,|,$', '', 'g'), '') AS {ids}" for ids in ID_LIST_COLUMNS],
 ]
 TIDIED_TEXT = f"""SELECT * REPLACE ({", ".join(_TIDIED)}), printf('%02d', page_id) AS page_code
 FROM user_visit_action"""
@@ -64,7 +64,8 @@ located AS (
     FROM session_records LEFT JOIN user_info USING (user_id))
 SELECT record_id,
        array_to_string(list_transform(fields,
-           lambda f, i: if(i = place AND city IS NOT NULL, 'city=' || city, f)), '|') AS packed_text,
+           lambda f, i: if(i = place AND city IS NOT NULL, 'city=' || city, f)), '|')
+           AS packed_text,
        packed_text IS DISTINCT FROM before AS changed
 FROM located"""
 

@@ -9,7 +9,14 @@ from shoptrail.cohort import Cohort
 from shoptrail.jobs.exports import cohort_detail
 from shoptrail.operators import sampling
 from shoptrail.period import Period
-from shoptrail.plans.defaults import COHORT, REPORT_DAYS, SALE_DAYS, TASK_ID
+from shoptrail.plans.defaults import (
+    CATEGORY_IDS,
+    COHORT,
+    HOME_CITIES,
+    REPORT_DAYS,
+    SALE_DAYS,
+    TASK_ID,
+)
 from shoptrail.sources.actions import loaded_in
 from shoptrail.sources.schemas import ACTIONS, TASKS, USERS, no_rows
 from shoptrail.sources.tables import read_table, read_tables
@@ -50,14 +57,14 @@ def sessions_by_age(spark: SparkSession, data_dir: str, low: int = 10, high: int
 
 
 def sessions_by_home_city(
-    spark: SparkSession, data_dir: str, cities: tuple[str, ...] = ("Figlipe", "Sibragu", "Buplofa")
+    spark: SparkSession, data_dir: str, cities: tuple[str, ...] = HOME_CITIES
 ) -> DataFrame:
     """The sessions of users who live in one of the cities."""
     return read_cohort(spark, data_dir, cohort=Cohort(cities=cities))[1]
 
 
 def sessions_by_category(
-    spark: SparkSession, data_dir: str, category_ids: tuple[str, ...] = ("0", "7", "39")
+    spark: SparkSession, data_dir: str, category_ids: tuple[str, ...] = CATEGORY_IDS
 ) -> DataFrame:
     """The sessions that clicked any of the categories."""
     return read_cohort(spark, data_dir, cohort=Cohort(category_ids=category_ids))[1]
@@ -118,7 +125,8 @@ def sample_quotas(spark: SparkSession, data_dir: str, budget: int = 1000) -> Dat
 def sample_per_hour(spark: SparkSession, data_dir: str, budget: int = 1000) -> DataFrame:
     """The summaries of the sessions that fill ``sample_quotas``."""
     _, members = read_cohort(spark, data_dir)
-    return sampling.sample_by_hour(members, "session_id", "start_time", budget, sessions.SAMPLE_SEED)
+    seed = sessions.SAMPLE_SEED
+    return sampling.sample_by_hour(members, "session_id", "start_time", budget, seed)
 
 
 def session_sample_detail(

@@ -57,7 +57,8 @@ _BUCKET_ENDS = {
 
 
 def _bucket(column: str) -> str:
-    cases = " ".join(f"WHEN {column} <= {end} THEN '{n}'" for n, end in _BUCKET_ENDS[column].items())
+    ends = _BUCKET_ENDS[column]
+    cases = " ".join(f"WHEN {column} <= {end} THEN '{label}'" for label, end in ends.items())
     return f"CASE WHEN {column} = 0 THEN NULL {cases} END"
 
 

@@ -73,7 +73,7 @@ def log_rows_of_type(
 def both_periods(
     spark: SparkSession, data_dir: str, previous: Period = LAST_MONTH, current: Period = THIS_MONTH
 ) -> DataFrame:
-    """The log rows of two periods together, with ``sign`` -1 for the earlier and 1 for the later."""
+    """The log rows of two periods together, with ``sign`` -1 in the first and 1 in the second."""
     log = read_table(spark, data_dir, ACTIVITY_LOG)
     return user_rankings.signed_by_period(log, previous, current)
 

@@ -44,7 +44,8 @@ BOTH_PERIODS = f"""WITH {LOG_TABLES}
 SELECT * EXCLUDE (paid), -1 AS sign FROM entries
 WHERE {between("action_time", "2016-09-01", "2016-09-30")}
 UNION ALL
-SELECT * EXCLUDE (paid), 1 FROM entries WHERE {between("action_time", "2016-10-01", "2016-10-31")}"""
+SELECT * EXCLUDE (paid), 1 FROM entries
+WHERE {between("action_time", "2016-10-01", "2016-10-31")}"""
 
 SIGNED_PURCHASES = f"""WITH {LOG_TABLES}
 SELECT log_id, user_id, ({_SIGN} * paid)::DOUBLE AS change

@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -36,6 +37,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(
     app_name: str = "shoptrail",
@@ -92,12 +95,25 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder, which goes away when the application ends."""
+    """A new, empty folder in the shared folder.
+
+    It goes away when the application ends, or with the ``scratch_scope`` that it was made in.
+    """
     folder = new_run_folder(spark, "scratch")
-    files.create_temporary_folder(spark, folder)
+    remove = files.create_temporary_folder(spark, folder)
+    if scope := _scratch_scope.get():
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the block's intermediate tables when it ends. Its results must be written by then."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive a lost executor.
 
@@ -121,7 +137,8 @@ def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs. All of them end before an error is raised."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = [inheritable_thread_target(spark)(step) for step in steps]
+        runs = [pool.submit(copy_context().run, target) for target in targets]
     return [run.result() for run in runs]
 
 

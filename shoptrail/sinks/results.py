@@ -68,7 +68,8 @@ class ResultStore:
         folders = [folder for folder in wanted if files.exists(self.spark, folder)]
         if not folders:
             return no_rows(self.spark, schema)
-        return conform(self.spark.read.schema(schema).option("basePath", path).parquet(*folders), schema)
+        reader = self.spark.read.schema(schema).option("basePath", path)
+        return conform(reader.parquet(*folders), schema)
 
     def read_together(self, tables: Sequence[str], task_ids: Sequence[int] | None) -> DataFrame:
         """The tasks' rows of several tables in one, with the name of each row's ``table``."""

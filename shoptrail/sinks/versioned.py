@@ -53,7 +53,8 @@ class VersionedTable:
         names = files.list_names(spark, f"{path}/versions")
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self.version = max(versions, default=0)
-        state = json.loads(files.read_text(spark, self._version_file(self.version))) if versions else {}
+        latest = self._version_file(self.version)
+        state = json.loads(files.read_text(spark, latest)) if versions else {}
         self.notes: dict[str, Any] = state.get("notes", {})
         self._updates: dict[int, list[str]] = {int(p): u for p, u in state.get("parts", {}).items()}
 
@@ -75,8 +76,9 @@ class VersionedTable:
         folder = f"{self.path}/data/{update}"
         # Rebalancing merges small parts' lanes into one task and splits large ones further.
         lane = F.spark_partition_id() % max(1, _WRITE_LANES // max(1, len(parts)))
-        placed = conform(rows, self.schema).withColumns({"part": F.expr(self.part_rule), "lane": lane})
-        placed.hint("rebalance", "part", "lane").drop("lane").write.parquet(folder, partitionBy="part")
+        places = {"part": F.expr(self.part_rule), "lane": lane}
+        placed = conform(rows, self.schema).withColumns(places).hint("rebalance", *places)
+        placed.drop("lane").write.partitionBy("part").parquet(folder)
 
         dropped = set(parts)
         updates = {part: held for part, held in self._updates.items() if part not in dropped}

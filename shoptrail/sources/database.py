@@ -83,11 +83,13 @@ class Database:
         An executor that is lost just after its commit has its partition sent twice. A count shows
         that, and the rows are then written anew. Pass stored rows, as they are read more than once.
         """
+        if not ids:
+            return
         expected = rows.count()
         self.append(rows.limit(0), table)
         with self._statement(rows.sparkSession, table) as (statement, quote):
             listed = ", ".join(f"{value:d}" for value in ids)
-            own_rows = f"FROM {table} WHERE " + (f"{quote(column)} IN ({listed})" if ids else "1 = 0")
+            own_rows = f"FROM {table} WHERE {quote(column)} IN ({listed})"
             for _ in range(_WRITE_ATTEMPTS):
                 statement.executeUpdate(f"DELETE {own_rows}")
                 self.append(rows, table)
@@ -105,6 +107,7 @@ class Database:
         spark_sql = spark._jvm.org.apache.spark.sql
         settings = spark._jvm.PythonUtils.toScalaMap(self._for(table))
         dialect = spark_sql.jdbc.JdbcDialects.get(self.url)
-        connect = dialect.createConnectionFactory(spark_sql.execution.datasources.jdbc.JDBCOptions(settings))
-        with closing(connect.apply(-1)) as connection, closing(connection.createStatement()) as statement:
+        options = spark_sql.execution.datasources.jdbc.JDBCOptions(settings)
+        connection = dialect.createConnectionFactory(options).apply(-1)
+        with closing(connection), closing(connection.createStatement()) as statement:
             yield statement, dialect.quoteIdentifier

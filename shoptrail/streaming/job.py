@@ -12,7 +12,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoptrail.runtime import cached
+from shoptrail.runtime import cached, scratch_scope
 from shoptrail.sinks.versioned import ONE_PART, VersionedTable
 
 
@@ -82,7 +82,7 @@ class StreamJob(ABC):
         return f"{self.output}/quarantine"
 
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with scratch_scope(), cached(batch):
             # Spark saves a batch's state only as its rows are computed, so compute them all, even
             # if the tables have this batch already.
             if batch.count():

@@ -102,11 +102,13 @@ class PageConversion(StreamJob):
 
     def _recount(self, batch: DataFrame) -> DataFrame:
         touched = batch.select("session_id").distinct()
-        days = self.views.parts_of(self.session_days.read().join(touched, "session_id", "left_semi"))
+        known_days = self.session_days.read().join(touched, "session_id", "left_semi")
+        days = self.views.parts_of(known_days)
         stored = self.views.read(days)
         earlier = skew_join(stored, touched, hot_sessions(stored), "left_semi")
         together = earlier.withColumn("stored", F.lit(True)).unionByName(batch, True)
-        views = conversion.page_views_within(together, "sign", {-1: F.col("stored"), 1: F.lit(True)})
+        before_and_after = {-1: F.col("stored"), 1: F.lit(True)}
+        views = conversion.page_views_within(together, "sign", before_and_after)
         changes = conversion.count_flow(
             views.withColumn("day", F.to_date("action_time")),
             conversion.flow_column(self.flow),
@@ -118,7 +120,8 @@ class PageConversion(StreamJob):
         return terms.groupBy("day").agg(F.array(*totals).alias("counts"))
 
     def result(self) -> DataFrame:
-        steps = conversion.step_rates(self.counts.read(), conversion.flow_column(self.flow), ["day"])
+        pages = conversion.flow_column(self.flow)
+        steps = conversion.step_rates(self.counts.read(), pages, ["day"])
         return steps.drop("from_page", "to_page")
 
 

@@ -8,6 +8,7 @@ ties and exact boundaries are common.
 from __future__ import annotations
 
 import json
+import math
 import random
 from datetime import datetime, timedelta
 
@@ -19,11 +20,12 @@ PRODUCT_IDS = [0, BIG_ID, *range(1, 90)]
 KEYWORDS = ["kw1", "kw11", "KW1", " kw1", "", "a,b", "x=y|z", "3_a_b", "é", "é", "￮"]
 KEYWORDS += ["\U0001f6d2", "it's \"so\"\n", "long " * 1200]
 BAD_TIMES = [None, "", "NULL", "2016-09-31 10:00:00", "2016-10-18 24:00:00", "2016-10-18 10:00:60"]
-BAD_TIMES += ["2016-10-18T10:00:00", "2016-10-18 10:00", "2016-10-18 10:00:00\n", "0000-01-01 1:00:00"]
+BAD_TIMES += ["2016-10-18T10:00:00", "2016-10-18 10:00", "2016-10-18 10:00:00\n"]
+BAD_TIMES += ["0000-01-01 1:00:00"]
 BAD_TIMES += [" 2016-10-18 10:00:00", "2016-10-18 10:00:00.5", "2016-10-8 10:00:00"]
 BAD_DATES = [None, "", "20161018", "2016-10-1", "2016-10-18 ", "2016-09-31", "2016-10-1x"]
 JUNK_IDS = ["", " 3", "3 ", "x", "null", "+4", "-2", "007", "1.0", "1e1", "٣", "9" * 20, "5\n"]
-AMOUNTS = [None, 0.0, 1.005, 2.675, -3.335, 19.99, 1e12, 999999999999.99, float("nan"), float("inf")]
+AMOUNTS = [None, 0.0, 1.005, 2.675, -3.335, 19.99, 1e12, 999999999999.99, math.nan, math.inf]
 PAUSES = [0, 0, 0, 1, 1, 2, 3, 30, 59, 60, 61, 1800, 1801, 86_400]
 
 
@@ -90,7 +92,7 @@ def _actions(rng: random.Random) -> list[dict]:
     for _ in range(1100):
         rows.append(_action(rng, "crawler", -5, time))
         time += timedelta(seconds=_sometimes(rng, rng.randrange(3), PAUSES[:-1]))
-    copied = {**_action(rng, "crawler", -5, time), "action_time": "2016-10-18 0:01:00", "page_id": 3}
+    copied = _action(rng, "crawler", -5, time) | {"action_time": "2016-10-18 0:01:00", "page_id": 3}
     rows += [copied] * 400 + rng.sample(rows, 60) + [{}]
     rng.shuffle(rows)
     return rows

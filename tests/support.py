@@ -23,7 +23,7 @@ NOON = datetime(2016, 10, 18, 12)
 # Makes small inputs take the paths of large ones: heavy keys are hot, and joins shuffle.
 AS_IF_LARGE = {MIN_HOT_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64()}
+_ARROW_TYPES = {"string": "string", "bigint": "int64", "int": "int32", "double": "float64"}
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 

@@ -114,7 +114,8 @@ def test_a_funnel_allows_detours_but_needs_its_start(spark):
 def test_unknown_products_take_no_place_and_ties_go_to_small_ids(spark):
     clicks = [action(None, city_id=1, click_product_id=p) for p in (9, 9, 4, 3, 2, 1)]
     counts = products.area_click_counts(
-        products.product_clicks(actions_frame(spark, clicks)), frame(spark, CITIES, [(1, "Aa", None)])
+        products.product_clicks(actions_frame(spark, clicks)),
+        frame(spark, CITIES, [(1, "Aa", None)]),
     )
     infos = ['{"product_status": 0}', '{"product_status": 1}', '{"product_sta', None]
     catalogue = frame(spark, PRODUCTS, [(p, "item", info) for p, info in enumerate(infos, 1)])
@@ -135,7 +136,8 @@ def test_a_period_holds_its_whole_last_day(spark):
 
 
 def test_the_first_week_ends_at_the_seventh_midnight(spark):
-    times = ["2016-10-31 17:59:59", "2016-10-31 18:00:00", "2016-11-06 23:59:59", "2016-11-07 0:00:00"]
+    times = ["2016-10-31 17:59:59", "2016-10-31 18:00:00"]
+    times += ["2016-11-06 23:59:59", "2016-11-07 0:00:00"]
     registrations = frame(spark, REGISTRATIONS, [(1, "ann", "2016-10-31 18:00:00")])
     week = user_rankings.first_days(visits(spark, *times), registrations, OCTOBER)
     assert [str(row[0]) for row in rows_of(week, "action_time")] == times[1:3]
@@ -175,6 +177,7 @@ def test_the_run_date_defaults_to_the_current_one(spark):
 
 def test_a_payment_settles_orders_for_exactly_a_day(spark):
     rows = [action("a", 0, order_product_ids="1,2,3,4", pay_product_ids="4")]
-    rows += [action("b", time, pay_product_ids=p) for time, p in ((86_400, "1"), (86_401, "2"), (-1, "3"))]
+    payments = {"1": 86_400, "2": 86_401, "3": -1}
+    rows += [action("b", time, pay_product_ids=product) for product, time in payments.items()]
     unpaid = rows_of(purchases.unpaid_orders(actions_frame(spark, rows)))
     assert unpaid == [(1, 2, at(0), at(86_401)), (1, 3, at(0), None)]

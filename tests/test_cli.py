@@ -35,7 +35,7 @@ def run(spark, awkward_dir, tmp_path, capsys):
         ("report product_status {io}", "", "out/_SUCCESS"),
         ("session-analysis 0 --sample-budget 5 {io}", "[0]", "out/session_aggr_stat/task_id=0"),
         ("area-products {io}", "[12, 13]", "out/area_top_products/task_id=12"),
-        ("task-queue {io}", "bad_page_flow", "out/done_tasks"),
+        ("task-queue {io}", "bad_page_flow", "out/rejected_tasks"),
         ("load-feed {io}", "accepted", "out/feed_quarantine"),
         ("merge-feed {io}", "", "out/versions/2.json"),
         ("upsert-sessions 2016-10-18 2016-10-17 {io}", "2 days", "out/versions/1.json"),
@@ -70,7 +70,8 @@ def test_results_and_details_reach_the_database(spark, run, tmp_path):
 def test_user_activity_takes_files_and_refuses_impossible_dates(spark, run, awkward_dir, tmp_path):
     tables = read_tables(spark, awkward_dir, ACTIVITY_LOG, REGISTRATIONS)
     log, registrations = user_activity.lay_out(*tables, str(tmp_path))
-    command = f"user-activity --log {log} --registrations {registrations} --output {{tmp}} {PERIODS}"
+    paths = f"--log {log} --registrations {registrations} --output {tmp_path}"
+    command = f"user-activity {paths} {PERIODS}"
     assert "top_users_by_spend_growth" in run(f"{command} 2016-09-30")
     with pytest.raises(SystemExit):
         run(f"{command} 2016-09-31")

@@ -14,7 +14,8 @@ from shoptrail.plans import sessions, skew
 from shoptrail.plans.common_sql import ALL_SESSIONS
 from tests.support import action, actions_frame, query, rows_of
 
-SEARCHES = "SELECT search_keyword, count(*) FROM user_visit_action WHERE search_keyword <> '' GROUP BY 1"
+SEARCHES = """
+SELECT search_keyword, count(*) FROM user_visit_action WHERE search_keyword <> '' GROUP BY 1"""
 
 
 def near(estimate: float, truth: float) -> bool:
@@ -23,7 +24,8 @@ def near(estimate: float, truth: float) -> bool:
 
 def test_unique_visitors(spark, any_dir):
     daily = f"""WITH {ALL_SESSIONS} SELECT action_time::DATE, page_id, list(user_id) FROM typed
-        WHERE user_id IS NOT NULL AND page_id IS NOT NULL AND action_time IS NOT NULL GROUP BY ALL"""
+        WHERE user_id IS NOT NULL AND page_id IS NOT NULL AND action_time IS NOT NULL
+        GROUP BY ALL"""
     users = {(day, page): set(ids) for day, page, ids in query(any_dir, daily)}
     rows = rows_of(plans.unique_visitors(spark, any_dir))
     assert [row[:2] for row in rows] == sorted(users)
@@ -35,10 +37,12 @@ def test_unique_visitors(spark, any_dir):
 def test_stored_sketches_take_late_and_repeated_actions(spark, tmp_path):
     table = visitor_counts.sketch_table(spark, str(tmp_path))
     for users in ([1, 2], [1, 2], [2, 3]):
-        views = [action("s", day * 86_400, user_id=u + day, page_id=1) for u in users for day in (0, 1)]
+        views = [action("s", user_id=user, page_id=1) for user in users]
+        views += [action("s", 86_400, user_id=user + 1, page_id=1) for user in users]
         visitor_counts.add_actions(actions_frame(spark, views), table)
     for end, users in (("2016-10-18", 3), ("2016-10-30", 4)):
-        assert rows_of(estimates.visitors_in(table.read(), Period.parse("2016-10-01", end))) == [(1, users)]
+        period = Period.parse("2016-10-01", end)
+        assert rows_of(estimates.visitors_in(table.read(), period)) == [(1, users)]
 
 
 def test_session_quantiles(spark, any_dir):
@@ -70,7 +74,7 @@ def test_frequent_keywords(spark, any_dir):
 def test_frequent_keywords_with_more_rare_ones_than_counters(spark):
     keyword = "CASE WHEN id % 499 = 0 THEN 'in' WHEN id % 1009 = 1 THEN 'out' ELSE string(id) END"
     searches = spark.range(400_000).selectExpr(f"{keyword} AS search_keyword")
-    counts = Counter("in" if n % 499 == 0 else "out" if n % 1009 == 1 else n for n in range(400_000))
+    counts = Counter(searches.toArrow()["search_keyword"].to_pylist())
     check_keywords(rows_of(estimates.frequent_keywords(searches)), counts)
 
 
@@ -78,7 +82,8 @@ def check_overlaps(rows, audiences: dict) -> None:
     assert [row[:2] for row in rows] == list(combinations(sorted(audiences), 2))
     for a, b, either, overlap in rows:
         union = len(audiences[a] | audiences[b])
-        assert near(either, union) and abs(overlap - len(audiences[a] & audiences[b]) / union) <= 0.05
+        assert near(either, union)
+        assert abs(overlap - len(audiences[a] & audiences[b]) / union) <= 0.05
 
 
 def test_audience_overlap(spark, any_dir):
@@ -97,7 +102,8 @@ def test_audience_overlap_beyond_the_size_of_a_sketch(spark):
 
 
 def test_a_tenth_of_the_sessions_is_drawn_whole(spark, any_dir):
-    summaries = f"WITH {ALL_SESSIONS} SELECT session_id, user_id, start_time, step_length FROM sessions"
+    summaries = f"""WITH {ALL_SESSIONS}
+        SELECT session_id, user_id, start_time, step_length FROM sessions"""
     everything, drawn = query(any_dir, summaries), rows_of(sessions.sample_fraction(spark, any_dir))
     assert len(set(drawn)) == len(drawn) and set(drawn) <= set(everything)
     for stratum in (lambda s: "all", lambda s: s[1], lambda s: s[2].date()):

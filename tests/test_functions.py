@@ -103,7 +103,8 @@ def test_packing_gives_nulls_an_empty_value(evaluate):
 
 def test_json_must_be_one_standard_object(evaluate):
     expected = {'{"a": 1}': 1, ' {"b": {"a": 2}, "a": 1}\r\n': 1}
-    expected |= dict.fromkeys(['{"a": 1}}', '{"a": 1}{"a": 1}', "{'a': 1}", '[{"a": 1}]', '{"a": 1'])
+    expected |= dict.fromkeys(["{'a': 1}", '[{"a": 1}]', '{"a": 1'])
+    expected |= dict.fromkeys(['{"a": 1}}', '{"a": 1}{"a": 1}'])
     expected |= dict.fromkeys(['{"a": 1}] x', '{"a": 1}, 2'])
     assert evaluate(lambda text: parse_object(text, "a bigint")["a"], expected) == expected
 

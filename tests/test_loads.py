@@ -19,7 +19,15 @@ from shoptrail.sources.database import Database
 from shoptrail.sources.jsonlines import read_json_lines, write_json_lines
 from shoptrail.sources.schemas import ACTIONS, ACTIVITY_LOG, FEED_LINES, REGISTRATIONS, USERS
 from shoptrail.sources.tables import read_table, read_tables
-from tests.support import action, actions_frame, assert_matches_sql, frame, plan_of, rows_of, stopping_at_commit
+from tests.support import (
+    action,
+    actions_frame,
+    assert_matches_sql,
+    frame,
+    plan_of,
+    rows_of,
+    stopping_at_commit,
+)
 
 
 @pytest.fixture
@@ -51,7 +59,7 @@ def test_a_load_checks_its_input_first(spark, tmp_path, table_name):
     assert not spark.catalog.tableExists(table_name)
 
 
-def test_analyses_read_the_loaded_table_and_prune_its_days(spark, awkward_dir, tmp_path, table_name):
+def test_analyses_read_the_loaded_table_and_prune_days(spark, awkward_dir, tmp_path, table_name):
     raw, users = read_tables(spark, awkward_dir, ACTIONS, USERS)
     action_load.run(raw, table_name, str(tmp_path))
     actions = loaded_in(spark.table(table_name), REPORT_DAYS)
@@ -59,7 +67,8 @@ def test_analyses_read_the_loaded_table_and_prune_its_days(spark, awkward_dir, t
     assert "PartitionFilters: [action_date" in plan_of(actions)
 
     activity = categories.cohort_activity(actions, sessions.select_cohort(actions, users, COHORT))
-    assert_matches_sql(categories.top_categories(activity), awkward_dir, categories_sql.TOP_CATEGORIES)
+    leading = categories.top_categories(activity)
+    assert_matches_sql(leading, awkward_dir, categories_sql.TOP_CATEGORIES)
     steps = conversion.page_conversion(actions, PAGE_FLOW)
     assert_matches_sql(steps, awkward_dir, pages_sql.PAGE_CONVERSION)
 
@@ -159,7 +168,8 @@ def test_values_survive_json_lines(spark, awkward_dir, tmp_path, table):
 def test_rankings_and_exports_replace_an_earlier_run(spark, awkward_dir, empty_dir, tmp_path):
     files.create_text(spark, str(tmp_path / "other.txt"), "not the job's")
     for data_dir, has_rows in ((awkward_dir, True), (empty_dir, False)):
-        records = exports.export_records(*read_tables(spark, data_dir, ACTIONS, USERS), str(tmp_path))
+        actions, users = read_tables(spark, data_dir, ACTIONS, USERS)
+        records = exports.export_records(actions, users, str(tmp_path))
         rankings = jobs.user_activity_job(spark, data_dir, str(tmp_path))
         assert records.isEmpty() != has_rows and rankings.isEmpty() != has_rows
     assert (tmp_path / "other.txt").read_text() == "not the job's"

@@ -23,7 +23,8 @@ PATH_STEPS = f"""WITH {ALL_SESSIONS}
 SELECT session_id, row_number() OVER path, page_id, lead(page_id) OVER path AS next_page,
        min(action_time) OVER (PARTITION BY session_id) < {CUTOFF}
 FROM used WHERE page_id IS NOT NULL
-WINDOW path AS (PARTITION BY session_id ORDER BY action_time, page_id) QUALIFY next_page IS NOT NULL"""
+WINDOW path AS (PARTITION BY session_id ORDER BY action_time, page_id)
+QUALIFY next_page IS NOT NULL"""
 
 PRODUCT_CLICKS = f"""WITH {ALL_SESSIONS}
 SELECT DISTINCT user_id, product_id, action_time < {CUTOFF}
@@ -83,7 +84,8 @@ def test_next_page_model_is_no_worse_than_the_most_frequent_successor(spark, any
     assert [row[:4] for row in rows] == sorted(step[:4] for step in steps if not step[4])
     assert {row[4] for row in rows} <= set().union(*successors.values())
     if len(rows) >= 1000:
-        lead = np.mean([(guess == true) - (usual.get(page) == true) for *_, page, true, guess in rows])
+        right = np.mean([guess == actual for *_, actual, guess in rows])
+        lead = right - np.mean([usual.get(page) == actual for *_, page, actual, _ in rows])
         assert lead >= -0.005
 
 
@@ -141,7 +143,7 @@ def test_churn_model_does_not_see_the_next_month(spark, data_root, tmp_path):
     log, registrations = read_tables(spark, str(data_root / "sf0.01"), ACTIVITY_LOG, REGISTRATIONS)
     known = log.where("action_time < '2016-11'"), registrations.where("regist_time < '2016-11'")
     full, cut = (
-        churn.train_and_score(*tables, THIS_MONTH, str(tmp_path / name)).select("user_id", "probability")
+        churn.train_and_score(*tables, THIS_MONTH, str(tmp_path / name)).drop("actions", "churned")
         for name, tables in (("full", (log, registrations)), ("cut", known))
     )
     assert dict(rows_of(full)) == pytest.approx(dict(rows_of(cut)), abs=1e-9)
@@ -169,9 +171,11 @@ def test_forecast_beats_last_week(spark, any_dir):
     areas = {area for area, hour in traffic if hour.date() < TRAINING_CUTOFF}
     rows = rows_of(models.area_traffic_forecast(spark, any_dir))
     assert Counter(area for area, _ in {row[:2] for row in rows}) == dict.fromkeys(areas, 168)
-    assert all(actual == traffic[area, hour] and 0 <= f < math.inf for area, hour, actual, f in rows)
+    assert all(actual == traffic[area, hour] for area, hour, actual, _ in rows)
+    assert all(0 <= forecast < math.inf for *_, forecast in rows)
     if sum(row[2] for row in rows) >= 1000:
-        naive = sum(abs(actual - traffic[area, hour - timedelta(7)]) for area, hour, actual, _ in rows)
+        week = timedelta(7)
+        naive = sum(abs(actual - traffic[area, hour - week]) for area, hour, actual, _ in rows)
         assert sum(abs(actual - forecast) for *_, actual, forecast in rows) < 0.85 * naive
 
 

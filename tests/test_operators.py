@@ -118,7 +118,8 @@ def test_equal_values_get_equal_grades(spark):
     ],
 )
 def test_every_hour_gives_exactly_its_quota(spark, budget, per_hour, quotas):
-    starts = [(f"{hour}-{n}", at(hour * 3600)) for hour, size in per_hour.items() for n in range(size)]
+    hours = [hour for hour, size in per_hour.items() for _ in range(size)]
+    starts = [(str(number), at(hour * 3600)) for number, hour in enumerate(hours)]
     rows = spark.createDataFrame(starts, "key string, time timestamp")
     shared = hourly_quotas(count_per_hour(rows, "time"), budget)
     assert [row[-1] for row in rows_of(shared)] == quotas

@@ -37,10 +37,11 @@ def _check(spark, name: str, data_dir: str, overrides: dict) -> None:
 def checks(request, spark, data_root, awkward_dir):
     """The selected checks, a few at a time: on small tables one report leaves most cores idle."""
     inputs = {"sample": (str(data_root / "sf0.01"), {}), "awkward": (awkward_dir, AS_IF_LARGE)}
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {
-        (case["name"], case["tables"]): pool.submit(_check, spark, case["name"], *inputs[case["tables"]])
+        (name, tables): pool.submit(_check, spark, name, *inputs[tables]) for name, tables in cases
         for case in cases
     }
     pool.shutdown(cancel_futures=True)

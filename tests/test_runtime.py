@@ -4,8 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from shoptrail import files
 from shoptrail.plans import pages, products, sessions, sessions_sql, users
-from shoptrail.runtime import materialize, shared_folder
+from shoptrail.runtime import in_parallel, materialize, scratch_scope, shared_folder
 from tests.support import assert_matches_sql, plan_of, settings
 
 
@@ -26,6 +27,18 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert stored.count() == 5 and all(folder in path for path in stored.inputFiles())
 
 
+def test_a_scope_frees_its_own_intermediate_tables_and_no_others(spark):
+    def stored_file() -> str:
+        return materialize(spark.range(5)).inputFiles()[0]
+
+    before = stored_file()
+    with scratch_scope():
+        inside = [stored_file(), *in_parallel(spark, stored_file, stored_file)]
+        assert all(files.exists(spark, path) for path in inside)
+    assert not any(files.exists(spark, path) for path in inside)
+    assert files.exists(spark, before) and files.exists(spark, stored_file())
+
+
 @pytest.mark.parametrize(
     ("report", "pushed", "unread"),
     [

@@ -7,7 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shoptrail.sources.schemas import ACTIONS, ACTIVITY_LOG, CITIES, FEED_LINES, PRODUCTS, REGISTRATIONS
+from shoptrail.sources.schemas import (
+    ACTIONS,
+    ACTIVITY_LOG,
+    CITIES,
+    FEED_LINES,
+    PRODUCTS,
+    REGISTRATIONS,
+)
 from shoptrail.streaming.counts import AreaTopProducts, HourlyCategoryCounts, KeywordTrends
 from shoptrail.streaming.feeds import replay_table, watch_folder
 from shoptrail.streaming.sessions import OrderPaymentMatch, PageConversion, SessionStats
@@ -56,7 +63,8 @@ def test_a_late_action_cancels_a_transition(deliveries, commit):
     feed = deliveries(ACTIONS, PageConversion, (1, 2))
     later = date(2016, 10, 21)
     ends = action("s", 0, page_id=1), action("s", 3 * 86_400, page_id=2)
-    assert feed.deliver(*ends, stop_at_commit=commit) == [(DAY, 1, 0, 1, 0.0), (later, 1, 1, 0, None)]
+    adjacent = feed.deliver(*ends, stop_at_commit=commit)
+    assert adjacent == [(DAY, 1, 0, 1, 0.0), (later, 1, 1, 0, None)]
     assert feed.deliver(action("s", 5, page_id=2)) == [(DAY, 1, 1, 1, 1.0), (later, 1, 0, 0, None)]
 
 
@@ -65,7 +73,8 @@ def test_a_payment_may_arrive_before_or_after_its_order(deliveries):
     ordered = MIDNIGHT - 1
     order = action("s", ordered, order_category_ids="")
     assert feed.deliver(action("s", ordered + 1800, pay_category_ids="1")) == []
-    assert feed.deliver(order, order, stop_at_commit=1) == [("s", at(ordered), at(ordered + 1800), 1800)]
+    matched = feed.deliver(order, order, stop_at_commit=1)
+    assert matched == [("s", at(ordered), at(ordered + 1800), 1800)]
     sooner = action("s", MIDNIGHT, pay_category_ids="1")
     assert feed.deliver(sooner) == [("s", at(ordered), at(MIDNIGHT), 1)]
 

@@ -7,7 +7,13 @@ import pytest
 from pyspark.errors import PySparkRuntimeError
 
 from shoptrail.jobs import area_products, page_conversion, session_analysis, task_queue
-from shoptrail.sinks.results import AREA_PRODUCTS, DONE_TASKS, PAGE_RATES, ResultStore, result_schema
+from shoptrail.sinks.results import (
+    AREA_PRODUCTS,
+    DONE_TASKS,
+    PAGE_RATES,
+    ResultStore,
+    result_schema,
+)
 from shoptrail.sources import tasks as task_source
 from shoptrail.sources.database import Database
 from shoptrail.sources.schemas import ACTIONS, CITIES, PRODUCTS, SCHEMAS, TASKS, USERS
