@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -11,6 +10,7 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -67,11 +67,6 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable]) -> str:
     return str(folder)
 
 
-def _sort_key(row: tuple) -> tuple:
-    exact = [(value is not None, value) for value in row if not isinstance(value, float)]
-    return (repr(exact), [f"{value:.10g}" for value in row if isinstance(value, float)])
-
-
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The result as sorted tuples, nulls first."""
     rows = [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
@@ -102,17 +97,22 @@ def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> Non
     relation = connection.sql(sql)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
     assert dict(result.dtypes) == dict(zip(relation.columns, types))
-    actual = sorted(map(tuple, result.select(*relation.columns).collect()), key=_sort_key)
-    expected = sorted(relation.fetchall(), key=_sort_key)
-    assert len(actual) == len(expected)
-    for got, wanted in zip(actual, expected):
-        assert got == wanted or all(map(_same, got, wanted)), f"{got} is not {wanted}"
-
-
-def _same(got, wanted) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-12) or (math.isnan(got) and math.isnan(wanted))
-    return got == wanted
+    actual = _sorted_table(result.select(*relation.columns).toArrow())
+    expected = _sorted_table(relation.to_arrow_table())
+    assert actual.num_rows == expected.num_rows
+    for name, kind in result.dtypes:
+        got, wanted = actual[name], expected[name].cast(actual[name].type)
+        if kind == "double":
+            assert got.is_null().equals(wanted.is_null()), f"{name} differs in its nulls"
+            np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-12, err_msg=name)
+        elif not got.equals(wanted):
+            pairs = zip(got.to_pylist(), wanted.to_pylist())
+            raise AssertionError(f"{name} differs: {next(p for p in pairs if p[0] != p[1])}")
+
+
+def _sorted_table(table: pa.Table) -> pa.Table:
+    doubles_last = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in doubles_last])
 
 
 @contextmanager

@@ -42,7 +42,6 @@ def checks(request, spark, data_root, awkward_dir):
     pool = ThreadPoolExecutor(4)
     yield {
         (name, tables): pool.submit(_check, spark, name, *inputs[tables]) for name, tables in cases
-        for case in cases
     }
     pool.shutdown(cancel_futures=True)
 

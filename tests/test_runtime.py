@@ -59,3 +59,21 @@ def test_days_are_cut_in_utc_whatever_zone_the_session_had(spark, awkward_dir):
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
         result = sessions.session_sample(spark, awkward_dir)
         assert_matches_sql(result, awkward_dir, sessions_sql.SESSION_SAMPLE)
+
+
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "VALUES ('a', 1.5), ('c', NULL)",
+        "VALUES ('a', 1.5001), ('b', NULL)",
+        "VALUES ('a', 1.5), ('b', 'NaN'::DOUBLE)",
+        "VALUES ('a', NULL), ('b', 1.5)",
+        "VALUES ('a', 1.5), ('b', NULL), ('b', NULL)",
+    ],
+)
+def test_the_comparison_with_sql_notices_differences(spark, empty_dir, sql):
+    result = spark.sql("VALUES ('b', NULL), ('a', 1.5D) AS t(name, amount)")
+    typed = "SELECT name, amount::DOUBLE AS amount FROM ({}) t(name, amount)"
+    assert_matches_sql(result, empty_dir, typed.format("VALUES ('a', 1.5), ('b', NULL)"))
+    with pytest.raises(AssertionError):
+        assert_matches_sql(result, empty_dir, typed.format(sql))
