@@ -9,7 +9,8 @@ from shoptrail.analyses.sessions import profiles, rollup
 from shoptrail.functions.numbers import parse_integer
 from shoptrail.functions.records import get_field, pack_fields, set_field
 from shoptrail.functions.times import format_time, parse_time
-from shoptrail.operators.skew import HotKeys, skew_join
+from shoptrail.operators.skew import skew_join
+from shoptrail.sources.actions import hot_users
 
 # The keys of a record, in their order, and the columns that they stand for.
 RECORD_FIELDS = {
@@ -38,7 +39,7 @@ def unpack_records(records: DataFrame) -> DataFrame:
 def refresh_field(records: DataFrame, users: DataFrame, key: str = "city") -> DataFrame:
     """Set one profile field of every record to the user's current value, if that is known."""
     current = users.select("user_id", F.col(RECORD_FIELDS[key]).cast("string").alias("value"))
-    joined = skew_join(records, current, HotKeys(records, "user_id"), "left")
+    joined = skew_join(records, current, hot_users(records), "left")
     refreshed = joined.withColumn("refreshed", set_field("packed_text", key, F.col("value")))
     return refreshed.select(
         "record_id",
@@ -49,6 +50,6 @@ def refresh_field(records: DataFrame, users: DataFrame, key: str = "city") -> Da
 
 def pack_sessions(actions: DataFrame, users: DataFrame) -> DataFrame:
     """Every session of a known user as one record, with that user's profile."""
-    sessions = skew_join(rollup(actions), profiles(users), HotKeys(actions, "user_id"))
+    sessions = skew_join(rollup(actions), profiles(users), hot_users(actions))
     record = pack_fields({**RECORD_FIELDS, "startTime": format_time("start_time")})
     return sessions.select("session_id", "user_id", record.alias("packed_text"))

@@ -181,7 +181,7 @@ def with_profiles_and_hottest(actions: DataFrame, users: DataFrame) -> DataFrame
     hottest = [row.user_id for row in heaviest_keys(actions, "user_id").collect()]
     rows = actions.select("user_id", "session_id", "page_id", time_of(actions).alias("action_time"))
     is_hot = F.col("user_id").isin(hottest)
-    joined = salted_join(rows, profiles(users), ["user_id"], only=is_hot)
+    joined = salted_join(rows, profiles(users), ["user_id"], only=is_hot, spread_by=rows.columns)
     return joined.withColumn("is_hot", is_hot)
 
 

@@ -29,7 +29,7 @@ from shoptrail.period import Period, parse_day
 from shoptrail.plans.catalog import reports
 from shoptrail.plans.defaults import PAGE_FLOW
 from shoptrail.runtime import build_session
-from shoptrail.sinks.results import ResultStore
+from shoptrail.sinks.results import SESSION_DETAIL, ResultStore
 from shoptrail.sources import schemas
 from shoptrail.sources.database import Database
 from shoptrail.sources.tables import Warehouse
@@ -140,7 +140,7 @@ def _export_detail(spark: SparkSession, args: Arguments) -> None:
         raise SystemExit("export-detail needs --database")
     tasks, actions, users = _inputs(spark, args, *session_analysis.INPUT_TABLES)
     (task,) = select_tasks(tasks, session_analysis.TASK_TYPE, [args.task_id])
-    exports.export_detail(actions, users, task, args.database)
+    exports.export_detail(actions, users, task, args.database, args.into)
 
 
 def _export_records(spark: SparkSession, args: Arguments) -> None:
@@ -247,6 +247,7 @@ def _parser() -> argparse.ArgumentParser:
     add("days", type=parse_day, nargs="+")
     add = command("export-detail", _export_detail, "send a cohort's actions to a database", inputs)
     add("task_id", type=int, help="the session task that defines the cohort")
+    add("--into", default=SESSION_DETAIL, help="the database table")
     command("export-records", _export_records, "pack sessions for the archive", inputs, output)
     add = command("daily-traffic", _daily_traffic, "compare today with yesterday", inputs, shown)
     add("--date", type=parse_day, help="by default the current date")

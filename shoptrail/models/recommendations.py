@@ -32,13 +32,16 @@ _PLACES_PER_BLOCK = 16
 
 def training_clicks(actions: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
     """Each ``user_id, product_id`` clicked before ``cutoff``, with the category it was under."""
+    clicks = with_user(actions).withColumnRenamed("click_product_id", "product_id")
+    clicks = clicks.where(F.col("product_id").isNotNull())
     pairs = (
-        timed(with_user(actions).where(F.col("click_product_id").isNotNull()))
+        timed(clicks)
         .where(F.col("action_time") < midnight(cutoff))
-        .groupBy("user_id", F.col("click_product_id").alias("product_id"))
+        .groupBy("user_id", "product_id")
         .agg(F.min("click_category_id").alias("category"))
     )
-    return pairs.join(products, "product_id", "left_semi")
+    known = products.select("product_id")
+    return skew_join(pairs, known, HotKeys(clicks, "product_id"), "left_semi")
 
 
 def recommend(clicks: DataFrame, k: int = 10) -> DataFrame:
@@ -53,12 +56,14 @@ def recommend(clicks: DataFrame, k: int = 10) -> DataFrame:
 
     category_fans = materialize(catalogue.groupBy("shelf").agg(F.sum("fans").alias("shelf_fans")))
     liking = F.coalesce(F.col("taste") / F.col("shelf_fans"), F.lit(0.0))
-    requests = materialize(
-        clicks.join(catalogue, "product_id")
+    tastes = (
+        skew_join(clicks, catalogue, HotKeys(clicks, "product_id"))
         .withColumn("shelf", on_both_shelves)
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("taste"))
-        .join(category_fans, "shelf", "left")
+    )
+    requests = materialize(
+        skew_join(tastes, category_fans, HotKeys(tastes, "shelf"), "left")
         .withColumn("weight", liking + PRIOR_CLICKS / max(totals["fans"], 1))
         .withColumn("block", F.expr(f"explode(sequence(0, (taste + {k}) div {_PLACES_PER_BLOCK}))"))
     )

@@ -13,7 +13,7 @@ from shoptrail.functions.times import midnight, seconds_between
 from shoptrail.models import classifier
 from shoptrail.operators.skew import skew_join
 from shoptrail.runtime import materialize
-from shoptrail.sources.actions import hot_sessions, is_kind, session_actions
+from shoptrail.sources.actions import hot_sessions, hot_users, is_kind, session_actions
 
 OPENING_SECONDS = 60
 _NUMERIC = ("actions", "searches", "clicks", "orders", "seconds")
@@ -51,7 +51,7 @@ def openings(actions: DataFrame, users: DataFrame) -> DataFrame:
         )
     )
     profiles = users.select("user_id", F.floor(F.col("age") / 10).alias("age_decade"), "sex")
-    return features.join(profiles, "user_id", "left")
+    return skew_join(features, profiles, hot_users(actions), "left")
 
 
 def train_and_score(

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.columns import ColumnOrName
 from shoptrail.runtime import fits_broadcast, shuffle_width
 
 # A key with fewer rows than this is cheap for one task, whatever its share of the table.
@@ -72,8 +73,8 @@ def broadcast_if_small(rows: DataFrame, row_bound: int) -> DataFrame:
     return F.broadcast(rows) if row_bound <= MAX_BROADCAST_ROWS else rows
 
 
-def salt(spread_by: Sequence[str], salts: int) -> Column:
-    """A number below ``salts`` that depends only on the row, so a retried task repeats it."""
+def salt(spread_by: Sequence[ColumnOrName], salts: int) -> Column:
+    """A number below ``salts`` from a hash of the columns, so a retried task repeats it."""
     return F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")
 
 
@@ -84,12 +85,16 @@ def salted_join(
     how: str = "inner",
     salts: int | None = None,
     only: Column | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner, left, semi or anti join in which each key's facts go to up to ``salts`` tasks.
 
     The dimension's rows are copied once per salt; by default there are enough salts to reach every
     partition. With ``only``, a condition on the keys, just those keys are spread and copied, and
     the others pass through the same join unsalted.
+
+    A fact's salt comes from its partition, which spreads even exact copies and stays the same when
+    a task is retried. ``spread_by`` columns also spread the facts within one partition.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the dimension's copies")
@@ -97,21 +102,24 @@ def salted_join(
         facts = facts.dropna(subset=list(keys))
     salts = salts or 4 * shuffle_width(facts.sparkSession)
     spread = F.lit(True) if only is None else only
-    # A row's partition is its salt. Unlike a hash of the row it also spreads exact copies, and
-    # unlike a random number it is the same when a task is retried.
-    left = facts.withColumn(_SALT, F.when(spread, F.spark_partition_id() % salts).otherwise(0))
+    own_salt = salt([F.spark_partition_id(), *spread_by], salts)
+    left = facts.withColumn(_SALT, F.when(spread, own_salt).otherwise(0))
     last_salt = F.when(spread, salts - 1).otherwise(0)
     right = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return left.join(right, [*keys, _SALT], how).drop(_SALT)
 
 
 def split_join(
-    facts: DataFrame, dimension: DataFrame, hot: HotKeys, how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    hot: HotKeys,
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join on the columns of ``hot``, salting its keys. Without hot keys it is a plain join."""
     if not hot:
         return facts.join(dimension, list(hot.columns), how)
-    return salted_join(facts, dimension, hot.columns, how, only=hot.matches())
+    return salted_join(facts, dimension, hot.columns, how, only=hot.matches(), spread_by=spread_by)
 
 
 def skew_join(

@@ -1,6 +1,6 @@
 """Ready-to-run reports over a folder of Parquet tables.
 
-Every public function takes ``(spark, data_dir)``, with the settings of ``defaults`` as optional
-arguments, and returns a DataFrame. Beside each module, a ``*_sql`` module states the same results
-in plain DuckDB SQL, as a readable definition that the tests hold the Spark code to.
+A report is a function that takes ``(spark, data_dir)`` and returns a DataFrame; its dates and
+cohort come from ``defaults``. Where SQL can state a result, a ``*_sql`` module beside the report
+does so in plain DuckDB SQL, as a readable definition that the tests hold the Spark code to.
 """

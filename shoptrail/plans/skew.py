@@ -11,7 +11,7 @@ from shoptrail.operators import skew
 from shoptrail.operators.skew import HotKeys
 from shoptrail.runtime import new_run_folder
 from shoptrail.sinks.partitions import replace_table
-from shoptrail.sources.actions import is_kind, session_actions
+from shoptrail.sources.actions import hot_users, is_kind, session_actions
 from shoptrail.sources.schemas import ACTIONS, ACTIVITY_LOG, REGISTRATIONS, USERS
 from shoptrail.sources.tables import read_table, read_tables
 
@@ -21,12 +21,13 @@ _JOINED_COLUMNS = ("session_id", "user_id", "step_length", "visit_length", *PROF
 def _join_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, HotKeys]:
     """The sessions, the users' profiles, and the accounts that skew a join of the two."""
     actions, users = read_tables(spark, data_dir, ACTIONS, USERS)
-    return sessions.summarize(actions), sessions.profiles(users), HotKeys(actions, "user_id")
+    return sessions.summarize(actions), sessions.profiles(users), hot_users(actions)
 
 
 def sessions_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session with its user's profile. Only accounts found to be hot are salted."""
-    return skew.split_join(*_join_inputs(spark, data_dir)).select(*_JOINED_COLUMNS)
+    joined = skew.split_join(*_join_inputs(spark, data_dir), spread_by=["session_id"])
+    return joined.select(*_JOINED_COLUMNS)
 
 
 def sessions_with_users_by_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,10 @@ def sessions_with_users_by_lookup(spark: SparkSession, data_dir: str) -> DataFra
 def sessions_with_users_salted(spark: SparkSession, data_dir: str, salts: int = 10) -> DataFrame:
     """``sessions_with_users`` with every account salted, which needs no look at the data first."""
     summaries, profiles, _ = _join_inputs(spark, data_dir)
-    return skew.salted_join(summaries, profiles, ["user_id"], salts=salts).select(*_JOINED_COLUMNS)
+    joined = skew.salted_join(
+        summaries, profiles, ["user_id"], salts=salts, spread_by=["session_id"]
+    )
+    return joined.select(*_JOINED_COLUMNS)
 
 
 def actions_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +52,7 @@ def actions_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row of a registered user, with the registration."""
     log, registrations = read_tables(spark, data_dir, ACTIVITY_LOG, REGISTRATIONS)
-    return skew.skew_join(log, registrations, HotKeys(log, "user_id"))
+    return skew.skew_join(log, registrations, hot_users(log))
 
 
 def busiest_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ class VersionedTable:
         """Drop the stored rows of ``parts`` and add ``rows``, in one step."""
         update = f"{self.version + 1}-{uuid.uuid4().hex}"
         folder = f"{self.path}/data/{update}"
-        # Rebalancing merges small parts' lanes into one task and splits large ones further.
+        # Lanes let several tasks write one part. Rebalancing merges small lanes, splits large ones.
         lane = F.spark_partition_id() % max(1, _WRITE_LANES // max(1, len(parts)))
         places = {"part": F.expr(self.part_rule), "lane": lane}
         placed = conform(rows, self.schema).withColumns(places).hint("rebalance", *places)

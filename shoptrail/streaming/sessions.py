@@ -13,7 +13,8 @@ from shoptrail.analyses.purchases import matched_orders, order_events, with_next
 from shoptrail.analyses.sessions import summarize
 from shoptrail.functions.times import hour_start
 from shoptrail.operators.skew import skew_join
-from shoptrail.sinks.versioned import by_days
+from shoptrail.runtime import in_parallel
+from shoptrail.sinks.versioned import VersionedTable, by_days
 from shoptrail.sources.actions import hot_sessions, session_actions
 from shoptrail.streaming.job import StreamJob, lacks
 
@@ -94,11 +95,15 @@ class PageConversion(StreamJob):
         # The counts go first, because they need the views as they were before this batch.
         if lacks(self.counts, batch_id):
             self.counts.overwrite(self._recount(batch), batch=batch_id, flow=self.flow)
-        if lacks(self.session_days, batch_id):
-            days = batch.select("session_id", F.to_date("action_time").alias("action_time"))
-            self.session_days.append(days.distinct(), batch=batch_id)
-        if lacks(self.views, batch_id):
-            self.views.append(batch, batch=batch_id)
+
+        def append(table: VersionedTable, rows: DataFrame) -> None:
+            if lacks(table, batch_id):
+                table.append(rows, batch=batch_id)
+
+        days = batch.select("session_id", F.to_date("action_time").alias("action_time")).distinct()
+        in_parallel(
+            self.spark, lambda: append(self.views, batch), lambda: append(self.session_days, days)
+        )
 
     def _recount(self, batch: DataFrame) -> DataFrame:
         touched = batch.select("session_id").distinct()
