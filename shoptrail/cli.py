@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
@@ -165,7 +166,11 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
-    rows = reports()[args.name](spark, args.data_dir)
+    report = reports()[args.name]
+    if args.period and "period" not in inspect.signature(report).parameters:
+        raise SystemExit(f"{args.name} takes no period")
+    options = {"period": Period(*args.period)} if args.period else {}
+    rows = report(spark, args.data_dir, **options)
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -262,6 +267,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command("report", _report, "run a ready-made report", shown)
     add("name", choices=reports(), metavar="NAME")
     add("--data-dir", required=True)
+    add("--period", type=parse_day, nargs=2, metavar=("START", "END"))
     add("--output", help="write the result to this new Parquet folder")
     commands.add_parser("list-reports", help="list the ready-made reports")
     return parser

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.ranking import top_k
+from shoptrail.operators.skew import HotKeys, skew_join
 from shoptrail.runtime import materialize, materialize_with, shuffle_width
 
 SMALL_BASKET = 32
@@ -103,12 +104,11 @@ def _add_large_baskets(small_pairs: DataFrame, large: DataFrame, k: int) -> Data
         .agg(F.sum("weight").alias("in_large"))
     )
 
-    completed = (
-        small_pairs.join(classes, "item", "left")
-        .join(classes.toDF("partner", "other"), "partner", "left")
-        .join(class_pairs, ["class", "other"], "left")
-        .selectExpr("item", "partner", "together + coalesce(in_large, 0) AS together")
-    )
+    # Most pairs have no class at all, which makes null a hot key.
+    classed = small_pairs.join(classes, "item", "left")
+    classed = classed.join(classes.toDF("partner", "other"), "partner", "left")
+    completed = skew_join(classed, class_pairs, HotKeys(classed, "class", "other"), "left")
+    completed = completed.selectExpr("item", "partner", "together + nvl(in_large, 0) AS together")
     contenders = (
         top_k(class_pairs, k + 1, [F.desc("in_large"), "first"], by=["class"])
         .join(smallest.selectExpr("item AS partner", "class AS other"), "other")

@@ -7,8 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from shoptrail import files
-
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+from shoptrail.runtime import settings
 
 
 def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -58,9 +57,7 @@ def replace_table_partitions(
     emptied = _without_rows(rows, column, values) if has_data else set()
 
     # Inserts into a catalog table take this mode only from the session.
-    mode_before = spark.conf.get(_OVERWRITE_MODE)
-    spark.conf.set(_OVERWRITE_MODE, "dynamic")
-    try:
+    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         rows.hint("rebalance", column).write.insertInto(table, overwrite=True)
         for value in emptied:
             spark.sql(
@@ -69,5 +66,3 @@ def replace_table_partitions(
                 args={"table": table, "value": str(value)},
                 nothing=rows.drop(column).limit(0),
             )
-    finally:
-        spark.conf.set(_OVERWRITE_MODE, mode_before)

@@ -30,7 +30,7 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     without regard to time.
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    if len(rows.inputFiles()) < batches:
+    if len(rows.inputFiles()) < max(batches, 2):
         folder = scratch_folder(spark)
         pieces = rows.withColumn("piece", salt(rows.columns, batches))
         pieces.write.mode("append").partitionBy("piece").parquet(folder)

@@ -12,7 +12,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoptrail.runtime import cached, scratch_scope
+from shoptrail.runtime import cached, is_single_process, scratch_scope, settings, shuffle_width
 from shoptrail.sinks.versioned import ONE_PART, VersionedTable
 
 
@@ -53,10 +53,16 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Run a batch every ``interval``, such as '1 minute', or else just catch up and end."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        # Spark never merges a stream's partitions, and each writes state files in every batch. In
+        # a single process, more of them than cores only cost time.
+        width = shuffle_width(self.spark)
+        if is_single_process(self.spark):
+            width = min(width, self.spark.sparkContext.defaultParallelism)
 
         def launch(writer: DataStreamWriter, name: str) -> StreamingQuery:
             writer = writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}")
-            return writer.trigger(**trigger).start()
+            with settings(self.spark, {"spark.sql.shuffle.partitions": str(width)}):
+                return writer.trigger(**trigger).start()
 
         updates = self.changes(stream).writeStream.outputMode("update")
         queries = [launch(updates.foreachBatch(self._apply_cached), "result")]

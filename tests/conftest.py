@@ -9,9 +9,10 @@ from pathlib import Path
 import pytest
 
 from shoptrail import build_session
+from shoptrail.runtime import settings
 from shoptrail.sources.schemas import TASKS
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_LARGE, settings, write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")

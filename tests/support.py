@@ -115,21 +115,6 @@ def _sorted_table(table: pa.Table) -> pa.Table:
     return table.sort_by([(field.name, "ascending") for field in doubles_last])
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def stopping_at_commit(number: int):
     """Break off the ``number``-th table update after its rows are written, before it counts."""

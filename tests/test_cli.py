@@ -32,6 +32,7 @@ def run(spark, awkward_dir, tmp_path, capsys):
     [
         ("list-reports", "session_stats: A cohort's size", ""),
         ("report row_count --data-dir {data}", "row_count", ""),
+        ("report session_stats --data-dir {data} --period 2020-01-01 2020-01-02", "NULL", ""),
         ("report product_status {io}", "", "out/_SUCCESS"),
         ("session-analysis 0 --sample-budget 5 {io}", "[0]", "out/session_aggr_stat/task_id=0"),
         ("area-products {io}", "[12, 13]", "out/area_top_products/task_id=12"),

@@ -6,11 +6,10 @@ from collections import Counter
 from datetime import timedelta
 from itertools import combinations
 
-from shoptrail.analyses import estimates
+from shoptrail.analyses.estimates import audience_overlap, frequent_keywords, visitors_in
 from shoptrail.jobs import visitor_counts
 from shoptrail.period import Period
-from shoptrail.plans import estimates as plans
-from shoptrail.plans import sessions, skew
+from shoptrail.plans import estimates, sessions, skew
 from shoptrail.plans.common_sql import ALL_SESSIONS
 from tests.support import action, actions_frame, query, rows_of
 
@@ -27,7 +26,7 @@ def test_unique_visitors(spark, any_dir):
         WHERE user_id IS NOT NULL AND page_id IS NOT NULL AND action_time IS NOT NULL
         GROUP BY ALL"""
     users = {(day, page): set(ids) for day, page, ids in query(any_dir, daily)}
-    rows = rows_of(plans.unique_visitors(spark, any_dir))
+    rows = rows_of(estimates.unique_visitors(spark, any_dir))
     assert [row[:2] for row in rows] == sorted(users)
     for day, page, in_day, in_week in rows:
         week = set().union(*[users.get((day - timedelta(back), page), ()) for back in range(7)])
@@ -42,14 +41,14 @@ def test_stored_sketches_take_late_and_repeated_actions(spark, tmp_path):
         visitor_counts.add_actions(actions_frame(spark, views), table)
     for end, users in (("2016-10-18", 3), ("2016-10-30", 4)):
         period = Period.parse("2016-10-01", end)
-        assert rows_of(estimates.visitors_in(table.read(), period)) == [(1, users)]
+        assert rows_of(visitors_in(table.read(), period)) == [(1, users)]
 
 
 def test_session_quantiles(spark, any_dir):
     daily = f"""WITH {ALL_SESSIONS} SELECT start_time::DATE, list_sort(list(visit_length)),
                 list_sort(list(step_length)) FROM sessions GROUP BY 1"""
     measures = {day: values for day, *values in query(any_dir, daily)}
-    rows = rows_of(plans.session_quantiles(spark, any_dir))
+    rows = rows_of(estimates.session_quantiles(spark, any_dir))
     assert [row[:2] for row in rows] == [(day, p) for day in sorted(measures) for p in (50, 90, 99)]
     for day, percent, count, *quantiles in rows:
         for estimate, values in zip(quantiles, measures[day]):
@@ -68,14 +67,14 @@ def check_keywords(rows, counts: Counter) -> None:
 
 def test_frequent_keywords(spark, any_dir):
     counts = Counter(dict(query(any_dir, SEARCHES)))
-    check_keywords(rows_of(plans.frequent_keywords(spark, any_dir)), counts)
+    check_keywords(rows_of(estimates.frequent_keywords(spark, any_dir)), counts)
 
 
 def test_frequent_keywords_with_more_rare_ones_than_counters(spark):
     keyword = "CASE WHEN id % 499 = 0 THEN 'in' WHEN id % 1009 = 1 THEN 'out' ELSE string(id) END"
     searches = spark.range(400_000).selectExpr(f"{keyword} AS search_keyword")
     counts = Counter(searches.toArrow()["search_keyword"].to_pylist())
-    check_keywords(rows_of(estimates.frequent_keywords(searches)), counts)
+    check_keywords(rows_of(frequent_keywords(searches)), counts)
 
 
 def check_overlaps(rows, audiences: dict) -> None:
@@ -90,7 +89,7 @@ def test_audience_overlap(spark, any_dir):
     clicking = """SELECT click_category_id, list(user_id) FROM user_visit_action
                   WHERE click_category_id IS NOT NULL AND user_id IS NOT NULL GROUP BY 1"""
     audiences = {category: set(users) for category, users in query(any_dir, clicking)}
-    check_overlaps(rows_of(plans.category_audience_overlap(spark, any_dir)), audiences)
+    check_overlaps(rows_of(estimates.category_audience_overlap(spark, any_dir)), audiences)
 
 
 def test_audience_overlap_beyond_the_size_of_a_sketch(spark):
@@ -98,7 +97,7 @@ def test_audience_overlap_beyond_the_size_of_a_sketch(spark):
         "id % 3 AS click_category_id", "id div 3 + 60000 * (id % 3) AS user_id"
     )
     audiences = {n: set(range(60_000 * n, 60_000 * n + 100_000)) for n in range(3)}
-    check_overlaps(rows_of(estimates.audience_overlap(clicks)), audiences)
+    check_overlaps(rows_of(audience_overlap(clicks)), audiences)
 
 
 def test_a_tenth_of_the_sessions_is_drawn_whole(spark, any_dir):

@@ -9,6 +9,7 @@ import pytest
 
 from shoptrail.operators.graph import connected_components, shortest_paths
 from shoptrail.operators.itemsets import top_partners
+from shoptrail.operators.skew import HotKeys
 from shoptrail.operators.walks import absorption_chances, pagerank
 from shoptrail.plans import behaviour, pages
 from shoptrail.plans.common_sql import ALL_SESSIONS
@@ -74,6 +75,14 @@ def test_pagerank_of_a_chain_into_a_cycle_beside_a_dead_end(spark):
     assert dict(rows_of(scores)) == pytest.approx(exact_pagerank(edges), rel=1e-3)
 
 
+def test_a_hub_with_half_of_the_edges_changes_no_result(spark, as_if_large):
+    edges = [*[(100, n, n % 3 + 1) for n in range(80)], *[(n, 100, 1) for n in range(60)]]
+    table = spark.createDataFrame(edges, "source long, target long, weight long")
+    assert HotKeys(table, "source")
+    assert dict(rows_of(pagerank(table))) == pytest.approx(exact_pagerank(edges), rel=1e-3)
+    assert rows_of(connected_components(table)) == [(n, 0) for n in [*range(80), 100]]
+
+
 def test_payment_probability_solves_the_chain(spark, any_dir):
     moves = query(any_dir, PAGE_MOVES)
     rows = rows_of(pages.page_payment_probability(spark, any_dir))

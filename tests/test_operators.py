@@ -7,7 +7,8 @@ from shoptrail.operators import ordered, skew
 from shoptrail.operators.ranking import rank_all, top_k, with_grades
 from shoptrail.operators.sampling import count_per_hour, hourly_quotas, sample_by_hour, sample_keys
 from shoptrail.operators.skew import HotKeys
-from tests.support import at, plan_of, rows_of, settings
+from shoptrail.runtime import settings
+from tests.support import at, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 

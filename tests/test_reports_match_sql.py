@@ -12,7 +12,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from shoptrail.plans.catalog import reports
-from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, settings
+from shoptrail.runtime import settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of
 
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 

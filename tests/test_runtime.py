@@ -6,8 +6,8 @@ import pytest
 
 from shoptrail import files
 from shoptrail.plans import pages, products, sessions, sessions_sql, users
-from shoptrail.runtime import in_parallel, materialize, scratch_scope, shared_folder
-from tests.support import assert_matches_sql, plan_of, settings
+from shoptrail.runtime import in_parallel, materialize, scratch_scope, settings, shared_folder
+from tests.support import assert_matches_sql, plan_of
 
 
 def cluster_session(checkpoint_dir: str | None):

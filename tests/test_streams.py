@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shoptrail.runtime import settings
 from shoptrail.sources.schemas import (
     ACTIONS,
     ACTIVITY_LOG,
@@ -19,7 +20,7 @@ from shoptrail.streaming.counts import AreaTopProducts, HourlyCategoryCounts, Ke
 from shoptrail.streaming.feeds import replay_table, watch_folder
 from shoptrail.streaming.sessions import OrderPaymentMatch, PageConversion, SessionStats
 from shoptrail.streaming.users import FeedUserTotals, FirstWeekTotals
-from tests.support import action, arrow_table, at, frame, rows_of, settings, stopping_at_commit
+from tests.support import action, arrow_table, at, frame, rows_of, stopping_at_commit
 
 DAY = date(2016, 10, 18)
 MIDNIGHT = 43_200
@@ -139,8 +140,31 @@ def test_first_week_totals_take_each_batch_once(spark, deliveries):
     assert rows_of(job.result()) == [(1, 3, 0.3, at(5))]
 
 
-def test_a_table_is_played_back_whole_in_several_batches(spark, awkward_dir, tmp_path):
-    job = KeywordTrends(spark, str(tmp_path))
-    (query,) = job.start(replay_table(spark, awkward_dir, ACTIONS, batches=3))
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_table_is_played_back_whole_in_several_batches(spark, tmp_path, files):
+    folder = tmp_path / f"{ACTIONS}.parquet"
+    folder.mkdir()
+    for number in range(files):
+        rows = [action("s", seconds) for seconds in range(number, 60, files)]
+        pq.write_table(arrow_table(ACTIONS, rows), folder / f"{number}.parquet")
+    job = SessionStats(spark, str(tmp_path / "output"))
+    (query,) = job.start(replay_table(spark, str(tmp_path), ACTIONS, batches=3))
     query.awaitTermination()
     assert [progress.numInputRows > 0 for progress in query.recentProgress] == [True] * 3
+    assert rows_of(job.result()) == [(at(0), 1, 60, 0, 59)]
+
+
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = SessionStats(spark, str(tmp_path / "output"))
+    (query,) = job.start(watch_folder(spark, str(inbox), ACTIONS), interval="200 milliseconds")
+    try:
+        for seconds, expected in ((0, (1, 1, 1, 0)), (7, (1, 2, 0, 7))):
+            draft = tmp_path / f"{seconds}.parquet"
+            pq.write_table(arrow_table(ACTIONS, [action("s", seconds)]), draft)
+            draft.rename(inbox / draft.name)
+            query.processAllAvailable()
+            assert rows_of(job.result()) == [(at(0), *expected)]
+    finally:
+        query.stop()
