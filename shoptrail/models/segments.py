@@ -52,14 +52,14 @@ class Segments:
 def train(users: DataFrame, segments: int = 5, seed: int = 9) -> Segments:
     """Learn the scaling and, by k-means, at most ``segments`` centres, least active first."""
     logs = [F.log1p(count) for count in BROWSING_COUNTS]
-    size, means, spreads = users.agg(
-        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
-    ).first()
+    moments = users.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs)))
+    means, spreads = moments.first()
     scaling = Segments(means, spreads, centres=[[0.0] * len(BROWSING_COUNTS)])
-    if not size:
+    if not any(spreads):
         return scaling
     points = users.select(array_to_vector(scaling.point()).alias("features"))
-    fitted = KMeans(k=segments, seed=seed, maxIter=20, tol=0.01).fit(points)
+    # Unlike the block solver, the row solver copes with finding fewer than k starting centres.
+    fitted = KMeans(k=segments, seed=seed, maxIter=20, tol=0.01, solver="row").fit(points)
     return Segments(means, spreads, sorted((c.tolist() for c in fitted.clusterCenters()), key=sum))
 
 

@@ -60,10 +60,12 @@ def _share(cycle: str) -> Column:
 def train(history: DataFrame, cutoff: date) -> DataFrame:
     """``area, weekday, hour, forecast`` from ``every_hour`` of the days before ``cutoff``."""
     daily = history.groupBy("area", "weekday", "day").agg(F.sum("sessions").alias("sessions"))
-    # A day on which the whole shop has no traffic is missing from the log, not quiet.
+    # A day on which the whole shop has next to no traffic is missing from the log, not quiet.
+    usual_day = F.avg(F.nullif("in_shop", F.lit(0))).over(Window.partitionBy("area"))
     recorded = materialize(
         daily.withColumn("in_shop", F.sum("sessions").over(Window.partitionBy("day")))
-        .where(F.col("in_shop") > 0)
+        .withColumn("is_recorded", F.col("in_shop") > usual_day / 10)
+        .where("is_recorded")
         .withColumn("typical", F.median("sessions").over(Window.partitionBy("area", "weekday")))
     )
     last_week = Period(cutoff - timedelta(7), cutoff - timedelta(1))

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.models import churn, session_payment, traffic_forecast
+from shoptrail.models import churn, segments, session_payment, traffic_forecast
 from shoptrail.plans import models
 from shoptrail.plans.common_sql import ALL_SESSIONS, LOG_TABLES
 from shoptrail.plans.defaults import THIS_MONTH, TRAINING_CUTOFF
@@ -160,12 +160,25 @@ def test_segments_are_tight(spark, any_dir):
     if len(rows) >= 500:
         points = pd.DataFrame(np.log1p([row[1:6] for row in rows]))
         points = (points - points.mean()) / points.std(ddof=0)
-        segments = np.array([row[6] for row in rows])
-        assert set(segments) == set(range(5))
-        remaining = points - points.groupby(segments).transform("mean")
+        labels = np.array([row[6] for row in rows])
+        assert set(labels) == set(range(5))
+        remaining = points - points.groupby(labels).transform("mean")
         assert (remaining**2).to_numpy().mean() < 0.3
 
 
+@pytest.mark.parametrize("kinds", [1, 3, 6])
+def test_segments_with_few_distinct_users(spark, tmp_path, kinds):
+    searches = [1] * 200 + list(range(1, kinds + 1))
+    rows = [
+        action("s", user_id=user, search_keyword="tea")
+        for user, count in enumerate(searches)
+        for _ in range(count)
+    ]
+    assigned = segments.train_and_assign(actions_frame(spark, rows), str(tmp_path))
+    pairs = rows_of(assigned.select("search_count", "segment").distinct())
+    assert len(pairs) == kinds and {segment for _, segment in pairs} == set(range(min(kinds, 5)))
+
+
 def test_forecast_beats_last_week(spark, any_dir):
     traffic = Counter({(area, hour): count for area, hour, count in query(any_dir, HOURLY_TRAFFIC)})
     areas = {area for area, hour in traffic if hour.date() < TRAINING_CUTOFF}
@@ -187,3 +200,18 @@ def test_forecast_does_not_see_the_future(spark, data_root):
         for rows in (actions, past)
     )
     assert full == cut
+
+
+def test_forecast_ignores_a_sale_day_and_stray_early_rows(spark):
+    sessions_per_day = dict.fromkeys(range(-50, -17), 1) | dict.fromkeys(range(-17, 4), 100)
+    sessions_per_day[0] = 400
+    rows = [
+        action(f"{day}-{number}", day * 86_400, city_id=1)
+        for day, count in sessions_per_day.items()
+        for number in range(count)
+        if count > 1 or day % 7 < 3
+    ]
+    cities = frame(spark, CITIES, [(1, "Aa", "North")])
+    coming = traffic_forecast.forecast(actions_frame(spark, rows), cities, TRAINING_CUTOFF)
+    at_noon = rows_of(coming.where("hour(hour_start) = 12"), "forecast")
+    assert [row[0] for row in at_noon] == pytest.approx([100] * 7)
