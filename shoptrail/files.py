@@ -48,6 +48,19 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
+def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """The path under ``folder`` that ``write`` has filled completely, in this run or an earlier one.
+
+    Every attempt gets a new path, so whatever a stopped one left behind is never read.
+    """
+    marker = f"{folder}/_finished"
+    if not exists(spark, marker):
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        write(f"{folder}/{attempt}")
+        create_text(spark, marker, attempt)
+    return f"{folder}/{read_text(spark, marker)}"
+
+
 def create_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
     """Create a folder, which must not exist yet, that is removed when the application ends.
 
