@@ -14,7 +14,7 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -52,8 +52,8 @@ _EVIDENCE = (
 )
 _STEM_LENGTHS = range(4, 9)
 _MAX_CANDIDATES = 20_000
-_CANDIDATES_PER_EXAMPLE = 100
-_HITS_TO_EXPLAIN = 3
+_CANDIDATES_PER_EXAMPLE = 200
+_WORDS_TO_EXPLAIN = 4
 _MAX_REMEMBERED_WORDS = 500_000
 
 
@@ -174,27 +174,26 @@ def _context(words: list[str], position: int) -> str:
     return "aimed" if (before | after) & ADDRESSING_WORDS else "plain"
 
 
-def _terms_in(text: str) -> Counter[str]:
-    """How often each word and each stem of a word occurs."""
-    terms = Counter(_WORD.findall(text.casefold()))
-    for word, count in list(terms.items()):
-        for length in _STEM_LENGTHS:
-            if length < len(word):
-                terms[word[:length] + STEM_MARK] += count
-    return terms
+def _terms_of(word: str) -> list[str]:
+    """The lexicon entries that would match a word exactly: itself and its stems."""
+    return [word, *(word[:length] + STEM_MARK for length in _STEM_LENGTHS if length < len(word))]
+
+
+def _distinct_words(text: str) -> list[str]:
+    return list(dict.fromkeys(_WORD.findall(text.casefold())))
 
 
 def _count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in chunks(batch["text"]):
-            examples, toxic = Counter(), Counter()
+            examples, toxic, terms_of = Counter(), Counter(), cache(_terms_of)
             for label, text in zip(*batch[chunk].to_pydict().values()):
-                terms = _terms_in(text).keys()
+                terms = set().union(*map(terms_of, _distinct_words(text)))
                 examples.update(terms)
                 toxic.update(terms if label else ())
             if examples:
-                counts = {"examples": list(examples.values()), "toxic": [toxic[t] for t in examples]}
-                yield pa.record_batch({"term": list(examples), **counts})
+                counts = [list(examples), list(examples.values()), [toxic[t] for t in examples]]
+                yield pa.record_batch(counts, names=["term", "examples", "toxic"])
 
 
 def _candidate_terms(sample: DataFrame, toxic_share: float) -> dict[str, float]:
@@ -217,13 +216,17 @@ def _candidate_terms(sample: DataFrame, toxic_share: float) -> dict[str, float]:
 
 
 def _candidate_hits(texts: pa.Array, ranks: Mapping[str, int]) -> list[list[tuple[int, int]]]:
-    found = (_terms_in(text).items() for text in texts.to_pylist())
-    ranked = (sorted((ranks[term], n) for term, n in terms if term in ranks) for terms in found)
-    return [hits[:_CANDIDATES_PER_EXAMPLE] for hits in ranked]
+    """For each text, the ranks of its best candidates and the numbers of the words they match."""
+
+    def hits(text: str) -> Iterator[tuple[int, int]]:
+        for number, word in enumerate(_distinct_words(text)):
+            yield from ((ranks[term], number) for term in _terms_of(word) if term in ranks)
+
+    return [sorted(hits(text))[:_CANDIDATES_PER_EXAMPLE] for text in texts.to_pylist()]
 
 
 def _explaining_terms(sample: DataFrame, candidates: Mapping[str, float]) -> dict[str, float]:
-    """Greedily choose the candidates that give the toxic examples a few hits each.
+    """Greedily choose the candidates that match a few different words in each toxic example.
 
     An explained example supports no further term, which keeps out the innocent rare words of long
     or much-copied toxic texts.
@@ -231,25 +234,27 @@ def _explaining_terms(sample: DataFrame, candidates: Mapping[str, float]) -> dic
     terms, precision = list(candidates), np.array(list(candidates.values()))
     hits = partial(_candidate_hits, ranks={term: rank for rank, term in enumerate(terms)})
     found = sample.where(F.col("label") == 1).select(
-        "draw", F.inline(over_texts(hits, "array<struct<term int, count int>>"))
+        "draw", F.inline(over_texts(hits, "array<struct<term bigint, word bigint>>"))
     )
-    draw, term, count = (column.to_numpy() for column in found.toArrow().columns)
-    example = np.unique(draw, return_inverse=True)[1]
-    wanted = np.full(len(example), _HITS_TO_EXPLAIN)
+    draw, term, word = (column.to_numpy() for column in found.toArrow().columns)
+    draws, example = np.unique(draw, return_inverse=True)
+    word = word * len(draws) + example
+    wanted = np.full(len(draws), _WORDS_TO_EXPLAIN)
     # Among equals, a whole word is best, since it may be misspelled; then a longer stem.
     preference = np.array([len(t) if t.endswith(STEM_MARK) else 100 for t in terms]) * 1e-9
     chosen = {}
     while len(term):
-        useful = np.minimum(count, wanted[example])
-        gain = np.bincount(term, useful, len(terms)) * precision**4
-        gain[np.bincount(term, useful > 0, len(terms)) < 2] = 0
+        pairs, words = np.unique(term * len(draws) + example, return_counts=True)
+        pair_term, pair_example = np.divmod(pairs, len(draws))
+        useful = np.minimum(words, wanted[pair_example])
+        gain = np.bincount(pair_term, useful, len(terms)) * precision**2
         best = np.argmax(gain + preference)
-        if gain[best] < 1:
+        if gain[best] < max(2, len(draws) / 200):
             break
         chosen[terms[best]] = float(precision[best])
-        wanted[example[term == best]] -= useful[term == best]
-        still_open = (term != best) & (wanted[example] > 0)
-        example, term, count = example[still_open], term[still_open], count[still_open]
+        wanted[pair_example[pair_term == best]] -= useful[pair_term == best]
+        still_open = ~np.isin(word, word[term == best]) & (wanted[example] > 0)
+        example, term, word = example[still_open], term[still_open], word[still_open]
     return chosen
 
 
