@@ -26,6 +26,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
@@ -48,29 +53,52 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
-def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
-    """The path under ``folder`` that ``write`` has filled completely, in this run or an earlier one.
+def write_version(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new path under ``folder``, then make that the latest version.
 
-    Every attempt gets a new path, so whatever a stopped one left behind is never read.
+    Nothing is replaced in place, so a stopped run leaves the earlier version whole.
     """
-    marker = f"{folder}/_finished"
-    if not exists(spark, marker):
-        attempt = f"attempt-{uuid.uuid4().hex}"
-        write(f"{folder}/{attempt}")
-        create_text(spark, marker, attempt)
-    return f"{folder}/{read_text(spark, marker)}"
+    name = f"data-{uuid.uuid4().hex}"
+    number = max(_version_numbers(spark, folder), default=0) + 1
+    write(f"{folder}/{name}")
+    create_text(spark, f"{folder}/_versions/{number}", name)
+    return f"{folder}/{name}"
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The path that ``write_version`` last completed under ``folder``, if any."""
+    if not (numbers := _version_numbers(spark, folder)):
+        return None
+    name = read_text(spark, f"{folder}/_versions/{max(numbers)}")
+    return f"{folder}/{name}"
+
+
+def outdated_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of earlier and broken-off versions, for the owner's retention job."""
+    paths = {f"{folder}/{name}" for name in list_names(spark, folder) if name.startswith("data-")}
+    return sorted(paths - {latest_version(spark, folder)})
+
+
+def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """The latest version under ``folder``, written now unless an earlier run completed one."""
+    return latest_version(spark, folder) or write_version(spark, folder, write)
+
+
+def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
+    return [int(name) for name in list_names(spark, f"{folder}/_versions") if name.isdigit()]
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
-    """Create a folder, which must not exist yet, that is removed when the application ends.
+def create_folder(spark: SparkSession, path: str, temporary: bool = False) -> Callable[[], None]:
+    """Create a folder, which must not exist yet, and return a function that removes it again.
 
-    Returns a function that removes it sooner.
+    A ``temporary`` one is removed when the application ends, at the latest.
     """
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if temporary:
+        file_system.deleteOnExit(location)
 
     def remove() -> None:
         file_system.cancelDeleteOnExit(location)

@@ -1 +1,4 @@
-"""Models learned from the logs. Each module trains, saves, reloads and scores one model."""
+"""Models learned from the logs. Each module trains, saves, reloads and scores one model.
+
+Every run adds a version to its ``models`` folder; ``files.latest_version`` finds the newest.
+"""

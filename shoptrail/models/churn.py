@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail import files
 from shoptrail.analyses.user_rankings import is_purchase
 from shoptrail.functions.times import midnight
 from shoptrail.models import classifier
@@ -43,13 +44,14 @@ def month_examples(log: DataFrame, registrations: DataFrame, month: Period) -> D
 
 
 def train_and_score(
-    log: DataFrame, registrations: DataFrame, month: Period, model_path: str
+    log: DataFrame, registrations: DataFrame, month: Period, models: str
 ) -> DataFrame:
     """Learn from the month before, whose outcome is known when ``month`` ends, and score ``month``.
 
     Nothing after the end of ``month`` reaches ``probability``; ``churned`` is there to check it.
     """
     past = month_examples(log, registrations, month.month_before())
-    classifier.train(past, "churned", _FEATURES).save(model_path)
+    model = classifier.train(past, "churned", _FEATURES)
+    model_path = files.write_version(log.sparkSession, models, model.save)
     scored = classifier.score(month_examples(log, registrations, month), model_path)
     return scored.select("user_id", "actions", "churned", "probability")

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.runtime import materialize
 
+# An iteration limit that is never reached, so that only the tolerance ends a fit.
+UNTIL_CONVERGED = 2**31 - 1
 _HASHED_FEATURES = 2048
 
 
@@ -31,7 +33,7 @@ def train(
         outputCol="features",
         numFeatures=_HASHED_FEATURES,
     )
-    regression = LogisticRegression(regParam=0.02, maxIter=25, tol=1e-4)
+    regression = LogisticRegression(regParam=0.02, maxIter=UNTIL_CONVERGED, tol=1e-4)
     return Pipeline(stages=[hasher, regression]).fit(rows.unionByName(prior, True))
 
 

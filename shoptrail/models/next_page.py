@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail import files
 from shoptrail.analyses.conversion import PATH_ORDER
 from shoptrail.functions.times import midnight
 from shoptrail.operators.ordered import along, following, least_before, previous, rows_before
@@ -78,9 +79,10 @@ def predict(steps: DataFrame, model_path: str) -> DataFrame:
     return guessed.select(*steps.columns, guess.alias("predicted_page"))
 
 
-def train_and_score(actions: DataFrame, cutoff: date, model_path: str) -> DataFrame:
+def train_and_score(actions: DataFrame, cutoff: date, models: str) -> DataFrame:
     """Learn from sessions that start before ``cutoff``, save the model and predict the others."""
     steps = materialize(path_steps(actions))
     is_past = F.col("start_time") < midnight(cutoff)
-    train(steps.where(is_past)).write.parquet(model_path)
+    model = train(steps.where(is_past))
+    model_path = files.write_version(actions.sparkSession, models, model.write.parquet)
     return predict(steps.where(~is_past), model_path).drop("from_page", "start_time")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail import files
 from shoptrail.analyses.user_lifecycle import BROWSING_COUNTS, browsing_totals
+from shoptrail.models.classifier import UNTIL_CONVERGED
 from shoptrail.runtime import materialize
 
 
@@ -59,13 +61,14 @@ def train(users: DataFrame, segments: int = 5, seed: int = 9) -> Segments:
         return scaling
     points = users.select(array_to_vector(scaling.point()).alias("features"))
     # Unlike the block solver, the row solver copes with finding fewer than k starting centres.
-    fitted = KMeans(k=segments, seed=seed, maxIter=20, tol=0.01, solver="row").fit(points)
+    k_means = KMeans(k=segments, seed=seed, maxIter=UNTIL_CONVERGED, tol=0.01, solver="row")
+    fitted = k_means.fit(points)
     return Segments(means, spreads, sorted((c.tolist() for c in fitted.clusterCenters()), key=sum))
 
 
-def train_and_assign(actions: DataFrame, model_path: str, segments: int = 5) -> DataFrame:
-    """Every user's five counts and segment. The centres and the scaling go to ``model_path``."""
+def train_and_assign(actions: DataFrame, models: str, segments: int = 5) -> DataFrame:
+    """Every user's five counts and segment. The centres and the scaling are saved in ``models``."""
     spark = actions.sparkSession
     users = materialize(browsing_totals(actions).select("user_id", *BROWSING_COUNTS))
-    train(users, segments).save(spark, model_path)
+    model_path = files.write_version(spark, models, partial(train(users, segments).save, spark))
     return Segments.load(spark, model_path).assign(users)

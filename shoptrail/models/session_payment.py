@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail import files
 from shoptrail.analyses.conversion import PATH_ORDER
 from shoptrail.analyses.sessions import summarize
 from shoptrail.functions.times import midnight, seconds_between
@@ -54,12 +55,11 @@ def openings(actions: DataFrame, users: DataFrame) -> DataFrame:
     return skew_join(features, profiles, hot_users(actions), "left")
 
 
-def train_and_score(
-    actions: DataFrame, users: DataFrame, cutoff: date, model_path: str
-) -> DataFrame:
+def train_and_score(actions: DataFrame, users: DataFrame, cutoff: date, models: str) -> DataFrame:
     """Learn from sessions that start before ``cutoff``, save the model and score the others."""
     examples = materialize(openings(actions, users))
     is_past = F.col("start_time") < midnight(cutoff)
-    classifier.train(examples.where(is_past), "paid", _NUMERIC, _CATEGORICAL).save(model_path)
+    model = classifier.train(examples.where(is_past), "paid", _NUMERIC, _CATEGORICAL)
+    model_path = files.write_version(actions.sparkSession, models, model.save)
     scored = classifier.score(examples.where(~is_past), model_path)
     return scored.select("session_id", "paid", "probability")

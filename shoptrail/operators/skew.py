@@ -58,7 +58,8 @@ class HotKeys:
 
     def matches(self) -> Column:
         """Whether a row has a hot key, also in a table that stores the key in another type."""
-        keys = [F.col(name).try_cast(self.rows.schema[name].dataType) for name in self.columns]
+        schema = self.rows.schema.toNullable()
+        keys = [F.col(name).try_cast(schema[name].dataType) for name in self.columns]
         return F.xxhash64(*keys).isin(self.hashes)
 
 

@@ -21,11 +21,15 @@ from shoptrail.sources.schemas import ACTIONS, ACTIVITY_LOG, CITIES, PRODUCTS, R
 from shoptrail.sources.tables import read_table, read_tables
 
 
+def _model_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    return f"{output}/{name}" if output else new_run_folder(spark, name)
+
+
 def session_payment_model(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """The chance that each later session pays, judged by its first minute."""
-    path = output or new_run_folder(spark, "session-payment-model")
+    path = _model_folder(spark, output, "session-payment-model")
     actions, users = read_tables(spark, data_dir, ACTIONS, USERS)
     return session_payment.train_and_score(actions, users, cutoff, path)
 
@@ -34,7 +38,7 @@ def next_page_model(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """The predicted next page at every step of the later sessions."""
-    path = output or new_run_folder(spark, "next-page-model")
+    path = _model_folder(spark, output, "next-page-model")
     return next_page.train_and_score(read_table(spark, data_dir, ACTIONS), cutoff, path)
 
 
@@ -50,7 +54,7 @@ def product_recommendations(
 
 def october_churn_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The chance that each user active in October 2016 stays away in November."""
-    path = output or new_run_folder(spark, "churn-model")
+    path = _model_folder(spark, output, "churn-model")
     log, registrations = read_tables(spark, data_dir, ACTIVITY_LOG, REGISTRATIONS)
     scored = churn.train_and_score(log, registrations, THIS_MONTH, path)
     return scored.withColumnRenamed("actions", "october_actions")
@@ -58,7 +62,7 @@ def october_churn_model(spark: SparkSession, data_dir: str, output: str | None =
 
 def user_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every user's place among five segments of browsing and buying."""
-    path = output or new_run_folder(spark, "segments")
+    path = _model_folder(spark, output, "segments")
     return segments.train_and_assign(read_table(spark, data_dir, ACTIONS), path)
 
 

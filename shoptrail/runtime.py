@@ -24,11 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep the map-side limit of top-k per group for large k, such as big sample budgets.
     "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
-    # Stream state has no expiry here, so it belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Listing a few hundred folders here is quicker than a job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Iterations and stream batches repeat their plans; these let them reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -116,7 +113,7 @@ def scratch_folder(spark: SparkSession) -> str:
     It goes away when the application ends, or with the ``scratch_scope`` that it was made in.
     """
     folder = new_run_folder(spark, "scratch")
-    remove = files.create_temporary_folder(spark, folder)
+    remove = files.create_folder(spark, folder, temporary=True)
     if scope := _scratch_scope.get():
         scope.callback(remove)
     return folder

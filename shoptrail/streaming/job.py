@@ -15,6 +15,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shoptrail.runtime import cached, is_single_process, scratch_scope, settings, shuffle_width
 from shoptrail.sinks.versioned import ONE_PART, VersionedTable
 
+# State has no expiry here, so it belongs on disk and not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def lacks(table: VersionedTable, batch_id: int) -> bool:
     """Whether ``table`` has yet to be updated with the note ``batch=batch_id``."""
@@ -58,10 +66,11 @@ class StreamJob(ABC):
         width = shuffle_width(self.spark)
         if is_single_process(self.spark):
             width = min(width, self.spark.sparkContext.defaultParallelism)
+        for_streams = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(width)}
 
         def launch(writer: DataStreamWriter, name: str) -> StreamingQuery:
             writer = writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}")
-            with settings(self.spark, {"spark.sql.shuffle.partitions": str(width)}):
+            with settings(self.spark, for_streams):
                 return writer.trigger(**trigger).start()
 
         updates = self.changes(stream).writeStream.outputMode("update")
