@@ -2,7 +2,7 @@
 
 A forecast is the area's typical week, times the weekday's share of a week, times the hour's share
 of a day, times the shop's recent growth. Medians keep a sale day from being repeated, and the
-shares of a small area lean on those of the whole shop.
+shares of a small area lean on those of the whole shop. All history counts, older days for less.
 """
 
 from __future__ import annotations
@@ -18,9 +18,11 @@ from shoptrail.period import Period
 from shoptrail.runtime import materialize
 from shoptrail.sources.actions import session_actions
 
-HISTORY_DAYS = 56
+HALF_LIFE_DAYS = 28
 # An area's own shares count as much as the shop's when they rest on this many sessions.
 _PRIOR_SESSIONS = 5000
+# Weights are whole numbers, so that their sums do not depend on the order of the rows.
+_FULL_WEIGHT = 1_000_000
 
 
 def hourly_traffic(actions: DataFrame, cities: DataFrame) -> DataFrame:
@@ -40,7 +42,6 @@ def every_hour(traffic: DataFrame, areas: DataFrame, period: Period) -> DataFram
     return grid.join(traffic, ["area", "hour_start"], "left").selectExpr(
         "area",
         "hour_start",
-        "to_date(hour_start) AS day",
         "weekday(hour_start) AS weekday",
         "hour(hour_start) AS hour",
         "coalesce(sessions, 0) AS sessions",
@@ -57,17 +58,38 @@ def _share(cycle: str) -> Column:
     return (F.col("sessions") + in_shop * _PRIOR_SESSIONS) / (total("area") + _PRIOR_SESSIONS)
 
 
-def train(history: DataFrame, cutoff: date) -> DataFrame:
-    """``area, weekday, hour, forecast`` from ``every_hour`` of the days before ``cutoff``."""
-    daily = history.groupBy("area", "weekday", "day").agg(F.sum("sessions").alias("sessions"))
-    # A day on which the whole shop has next to no traffic is missing from the log, not quiet.
-    usual_day = F.avg(F.nullif("in_shop", F.lit(0))).over(Window.partitionBy("area"))
-    recorded = materialize(
-        daily.withColumn("in_shop", F.sum("sessions").over(Window.partitionBy("day")))
-        .withColumn("is_recorded", F.col("in_shop") > usual_day / 10)
-        .where("is_recorded")
-        .withColumn("typical", F.median("sessions").over(Window.partitionBy("area", "weekday")))
+def _weighted_days(history: DataFrame) -> DataFrame:
+    """Each area's ``sessions`` on the log's days from its first to its last, with a ``weight``.
+
+    The weight halves with every ``HALF_LIFE_DAYS`` before the area's last day. A day on which the
+    whole shop has under half its usual traffic is probably recorded only in part, and weighs less.
+    """
+    daily = history.groupBy("area", "day").agg(F.sum("sessions").alias("sessions"))
+    spans = daily.groupBy("area").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    recorded = daily.groupBy("day").agg(F.sum("sessions").alias("in_shop"))
+    recency = F.pow(0.5, F.datediff("last", "day") / HALF_LIFE_DAYS)
+    usual = F.avg("in_shop").over(Window.partitionBy("area"))
+    coverage = F.least(F.lit(1.0), 2 * F.col("in_shop") / usual)
+    return (
+        spans.withColumn("day", F.explode(F.sequence("first", "last")))
+        .join(recorded, "day")
+        .join(daily, ["area", "day"], "left")
+        .select(
+            "area",
+            "day",
+            F.weekday("day").alias("weekday"),
+            F.coalesce("sessions", F.lit(0)).alias("sessions"),
+            (1 + F.floor(recency * coverage * _FULL_WEIGHT)).alias("weight"),
+        )
     )
+
+
+def train(history: DataFrame, cutoff: date) -> DataFrame:
+    """``area, weekday, hour, forecast`` from all ``hourly_traffic`` before ``cutoff``."""
+    history = history.withColumns({"day": F.to_date("hour_start"), "hour": F.hour("hour_start")})
+    median = F.percentile("sessions", 0.5, F.col("weight"))
+    typical = median.over(Window.partitionBy("area", "weekday"))
+    recorded = materialize(_weighted_days(history).withColumn("typical", typical))
     last_week = Period(cutoff - timedelta(7), cutoff - timedelta(1))
     (growth,) = (
         recorded.where(last_week.holds_date("day"))
@@ -83,8 +105,9 @@ def train(history: DataFrame, cutoff: date) -> DataFrame:
         .select("area", "weekday", (week * _share("weekday")).alias("in_day"))
     )
     hours = (
-        history.groupBy("area", "hour")
-        .agg(F.sum("sessions").alias("sessions"))
+        history.join(recorded.select("area", "day", "weight"), ["area", "day"])
+        .groupBy("area", "hour")
+        .agg((F.sum(F.col("sessions") * F.col("weight")) / _FULL_WEIGHT).alias("sessions"))
         .select("area", "hour", _share("hour").alias("share"))
     )
     return days.join(hours, "area").selectExpr(
@@ -95,9 +118,8 @@ def train(history: DataFrame, cutoff: date) -> DataFrame:
 def forecast(actions: DataFrame, cities: DataFrame, cutoff: date, days: int = 7) -> DataFrame:
     """Each known area's ``forecast`` for every hour from ``cutoff`` on, beside the ``actual``."""
     traffic = materialize(hourly_traffic(actions, cities))
-    areas = traffic.where(F.col("hour_start") < midnight(cutoff)).select("area").distinct()
-    past = Period(cutoff - timedelta(HISTORY_DAYS), cutoff - timedelta(1))
-    model = train(every_hour(traffic, areas, past), cutoff)
+    history = traffic.where(F.col("hour_start") < midnight(cutoff))
+    areas, model = history.select("area").distinct(), train(history, cutoff)
     coming = every_hour(traffic, areas, Period(cutoff, cutoff + timedelta(days - 1)))
     return coming.join(model, ["area", "weekday", "hour"], "left").selectExpr(
         "area", "hour_start", "sessions AS actual", "coalesce(forecast, 0D) AS forecast"

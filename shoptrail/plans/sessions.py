@@ -24,11 +24,12 @@ from shoptrail.sources.tasks import Task, in_passes, select_tasks
 
 
 def read_cohort(
-    spark: SparkSession, data_dir: str, period: Period = REPORT_DAYS, cohort: Cohort = COHORT
+    spark: SparkSession, data_dir: str, period: Period | None, cohort: Cohort
 ) -> tuple[DataFrame, DataFrame]:
-    """The actions loaded in the period, and the cohort's sessions among them."""
+    """The actions loaded in the period, or all without one, and the cohort's sessions in them."""
     actions, users = read_tables(spark, data_dir, ACTIONS, USERS)
-    actions = loaded_in(actions, period)
+    if period:
+        actions = loaded_in(actions, period)
     return actions, sessions.select_cohort(actions, users, cohort)
 
 
@@ -51,28 +52,38 @@ def filter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts
 
 
-def sessions_by_age(spark: SparkSession, data_dir: str, low: int = 10, high: int = 50) -> DataFrame:
+def sessions_by_age(
+    spark: SparkSession, data_dir: str, low: int = 10, high: int = 50, period: Period | None = None
+) -> DataFrame:
     """The sessions of users in an inclusive range of ages."""
-    return read_cohort(spark, data_dir, cohort=Cohort(start_age=low, end_age=high))[1]
+    return read_cohort(spark, data_dir, period, Cohort(start_age=low, end_age=high))[1]
 
 
 def sessions_by_home_city(
-    spark: SparkSession, data_dir: str, cities: tuple[str, ...] = HOME_CITIES
+    spark: SparkSession,
+    data_dir: str,
+    cities: tuple[str, ...] = HOME_CITIES,
+    period: Period | None = None,
 ) -> DataFrame:
     """The sessions of users who live in one of the cities."""
-    return read_cohort(spark, data_dir, cohort=Cohort(cities=cities))[1]
+    return read_cohort(spark, data_dir, period, Cohort(cities=cities))[1]
 
 
 def sessions_by_category(
-    spark: SparkSession, data_dir: str, category_ids: tuple[str, ...] = CATEGORY_IDS
+    spark: SparkSession,
+    data_dir: str,
+    category_ids: tuple[str, ...] = CATEGORY_IDS,
+    period: Period | None = None,
 ) -> DataFrame:
-    """The sessions that clicked any of the categories."""
-    return read_cohort(spark, data_dir, cohort=Cohort(category_ids=category_ids))[1]
+    """The sessions of known users that clicked any of the categories."""
+    return read_cohort(spark, data_dir, period, Cohort(category_ids=category_ids))[1]
 
 
-def sessions_by_sex(spark: SparkSession, data_dir: str, sex: str = "female") -> DataFrame:
+def sessions_by_sex(
+    spark: SparkSession, data_dir: str, sex: str = "female", period: Period | None = None
+) -> DataFrame:
     """The sessions of users whose profile gives exactly this sex."""
-    return read_cohort(spark, data_dir, cohort=Cohort(sex=sex))[1]
+    return read_cohort(spark, data_dir, period, Cohort(sex=sex))[1]
 
 
 def session_stats(
@@ -116,15 +127,27 @@ def sessions_per_hour(
     return sampling.count_per_hour(members, "start_time").withColumnRenamed("count", "sessions")
 
 
-def sample_quotas(spark: SparkSession, data_dir: str, budget: int = 1000) -> DataFrame:
+def sample_quotas(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = REPORT_DAYS,
+    cohort: Cohort = COHORT,
+    budget: int = 1000,
+) -> DataFrame:
     """How a sample budget is shared among the hours of the cohort's sessions."""
-    counts = sampling.count_per_hour(read_cohort(spark, data_dir)[1], "start_time")
+    counts = sampling.count_per_hour(read_cohort(spark, data_dir, period, cohort)[1], "start_time")
     return sampling.hourly_quotas(counts, budget).withColumnRenamed("count", "sessions")
 
 
-def sample_per_hour(spark: SparkSession, data_dir: str, budget: int = 1000) -> DataFrame:
+def sample_per_hour(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = REPORT_DAYS,
+    cohort: Cohort = COHORT,
+    budget: int = 1000,
+) -> DataFrame:
     """The summaries of the sessions that fill ``sample_quotas``."""
-    _, members = read_cohort(spark, data_dir)
+    _, members = read_cohort(spark, data_dir, period, cohort)
     seed = sessions.SAMPLE_SEED
     return sampling.sample_by_hour(members, "session_id", "start_time", budget, seed)
 

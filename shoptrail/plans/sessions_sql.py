@@ -33,7 +33,7 @@ cohorts AS (
 
 FILTER_SESSIONS = f"WITH {TASK_COHORTS} SELECT * FROM cohorts"
 
-_KNOWN = f"WITH {REPORT_COHORT} SELECT {_SUMMARY} FROM sessions JOIN user_info USING (user_id)"
+_KNOWN = f"WITH {ALL_SESSIONS} SELECT {_SUMMARY} FROM sessions JOIN user_info USING (user_id)"
 SESSIONS_BY_AGE = f"{_KNOWN} WHERE age BETWEEN 10 AND 50"
 SESSIONS_BY_HOME_CITY = f"{_KNOWN} WHERE city IN ('Figlipe', 'Sibragu', 'Buplofa')"
 SESSIONS_BY_SEX = f"{_KNOWN} WHERE sex = 'female'"
@@ -62,7 +62,7 @@ def _bucket(column: str) -> str:
     return f"CASE WHEN {column} = 0 THEN NULL {cases} END"
 
 
-_COUNTS = {
+BUCKET_COUNTS = {
     f"{column}_{label}": f"count(*) FILTER ({_bucket(column)} = '{label}')"
     for column, labels in _BUCKET_ENDS.items()
     for label in labels
@@ -75,12 +75,13 @@ STEP_LENGTH_BUCKETS = f"""WITH {ALL_SESSIONS}
 SELECT session_id, step_length, {_bucket("step_length")} AS bucket FROM sessions"""
 
 SESSION_BUCKET_COUNTS = f"""WITH {REPORT_COHORT}
-SELECT count(*) AS session_count, {", ".join(f"{c} AS {name}" for name, c in _COUNTS.items())}
+SELECT count(*) AS session_count,
+       {", ".join(f"{c} AS {name}" for name, c in BUCKET_COUNTS.items())}
 FROM cohort"""
 
 SESSION_STATS = f"""WITH {REPORT_COHORT}
 SELECT count(*) AS session_count,
-       {", ".join(f"{two_places(c, 'count(*)')} AS {name}_ratio" for name, c in _COUNTS.items())}
+       {", ".join(f"{two_places(c, 'count(*)')} AS {n}_ratio" for n, c in BUCKET_COUNTS.items())}
 FROM cohort"""
 
 SESSION_STATS_BY_SEGMENT = f"""WITH {ALL_SESSIONS},

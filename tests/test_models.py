@@ -215,3 +215,26 @@ def test_forecast_ignores_a_sale_day_and_stray_early_rows(spark):
     coming = traffic_forecast.forecast(actions_frame(spark, rows), cities, TRAINING_CUTOFF)
     at_noon = rows_of(coming.where("hour(hour_start) = 12"), "forecast")
     assert [row[0] for row in at_noon] == pytest.approx([100] * 7)
+
+
+def test_an_area_with_only_old_history_is_forecast_from_it(spark):
+    long_ago = range(-400, -372)
+    rows = [action(f"{day}-{n}", day * 86_400, city_id=1) for day in long_ago for n in "abc"]
+    rows += [action(str(day), day * 86_400, city_id=2) for day in range(-10, 4)]
+    cities = frame(spark, CITIES, [(1, "Aa", "Old"), (2, "Bb", "New")])
+    coming = traffic_forecast.forecast(actions_frame(spark, rows), cities, TRAINING_CUTOFF)
+    at_noon = rows_of(coming.where("hour(hour_start) = 12"), "area", "forecast")
+    assert [row[1] for row in at_noon] == pytest.approx([1] * 7 + [3] * 7)
+
+
+@pytest.mark.parametrize(
+    "name", ["session_payment_model", "next_page_model", "october_churn_model", "user_segments"]
+)
+def test_a_model_runs_twice_into_one_folder(spark, data_root, tmp_path, name):
+    (tmp_path / "other.txt").write_text("not the model's")
+    run = getattr(models, name)
+    first, second = (run(spark, str(data_root / "sf0.001"), str(tmp_path)) for _ in range(2))
+    last_columns = [[row[-1] for row in rows_of(result)] for result in (first, second)]
+    assert last_columns[0] == pytest.approx(last_columns[1])
+    assert (tmp_path / "other.txt").read_text() == "not the model's"
+    assert len(list(tmp_path.glob("*/_versions/2"))) == 1
