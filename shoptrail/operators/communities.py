@@ -1,12 +1,13 @@
 """Dividing a weighted graph into communities of high modularity.
 
 This is the Louvain method (Blondel et al., 2008) with all nodes choosing at once, so that a sweep
-is two joins and two aggregates. The same graph always gives the same division.
+is two joins and two aggregates. Weights are whole numbers and modularity is summed exactly, so the
+same graph always gives the same division.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,60 +16,100 @@ from shoptrail.operators.graph import both_ways
 from shoptrail.operators.skew import HotKeys, skew_join
 from shoptrail.runtime import materialize, materialize_with
 
+MIN_GAIN = 1e-4
+_MOVING_SHARE = 0.75
 
-def find_communities(edges: DataFrame, sweeps: Sequence[int] = (4, 2)) -> DataFrame:
+
+def find_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """``node, community`` for ``source, target, weight`` edges, whose direction is ignored.
 
-    ``sweeps`` gives the sweeps of each level; the communities of one level are the nodes of the
-    next. A community is named after its smallest node.
+    A level sweeps until all moves that remain would gain at most ``min_gain`` of modularity
+    together. Its communities are the nodes of the next level, until a level moves nothing. A
+    community is named after its smallest node.
     """
     graph, members = both_ways(edges), None
-    for sweep_count in sweeps:
+    while True:
         graph = materialize(graph.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-        division = _divide(graph, sweep_count)
-        members = division if members is None else _relabel(members, "community", division)
-        graph = _relabel(_relabel(graph, "source", division), "target", division)
-    names = materialize(members.groupBy("community").agg(F.min("node").alias("least")))
-    return members.join(names, "community").select("node", F.col("least").alias("community"))
+        hubs = HotKeys(graph, "target")
+        division, has_moved = _divide(graph, hubs, min_gain)
+        if members is None:
+            members = division
+        elif has_moved:
+            members = materialize(_relabel(members, HotKeys(members, "community"), division))
+        if not has_moved:
+            break
+        # The graph is symmetric, so the hubs among its targets are also those among its sources.
+        flipped = _relabel(graph, hubs, division).select("target", "source", "weight")
+        graph = _relabel(flipped.toDF("source", "target", "weight"), hubs, division)
+    names = materialize(members.groupBy("community").agg(F.min("node")).toDF("node", "community"))
+    return _relabel(members, HotKeys(members, "community"), names).select("node", "community")
 
 
-def _relabel(rows: DataFrame, column: str, division: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their communities."""
+def _relabel(rows: DataFrame, hot: HotKeys, division: DataFrame) -> DataFrame:
+    """Replace the nodes in the column of ``hot`` by their communities."""
+    (column,) = hot.columns
     labels = division.select(F.col("node").alias(column), F.col("community").alias("label"))
-    return rows.join(labels, column).withColumn(column, F.col("label")).drop("label")
+    return skew_join(rows, labels, hot).withColumn(column, F.col("label")).drop("label")
 
 
-def _divide(graph: DataFrame, sweep_count: int) -> DataFrame:
-    """Start every node in a community of its own and sweep."""
+def _divide(graph: DataFrame, hubs: HotKeys, min_gain: float) -> tuple[DataFrame, bool]:
+    """Start every node in a community of its own and sweep. Also says whether any node moved."""
     degrees = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
     alone = degrees.withColumn("community", F.col("node"))
     state, totals = materialize_with(alone, weight=F.sum("degree"))
+    total_weight = totals["weight"] or 0
     between = graph.where(F.col("source") != F.col("target"))
-    for sweep in range(sweep_count if totals["weight"] else 0):
-        state = materialize(_sweep(between, state, sweep, totals["weight"]))
-    return state.select("node", "community")
 
+    def weigh(state: DataFrame) -> tuple[DataFrame, dict]:
+        return materialize_with(
+            _best_moves(between, hubs, state, total_weight),
+            modularity=F.sum("modularity"),
+            gain=F.sum("gain"),
+            movers=F.count_if(F.col("gain") > 0),
+        )
 
-def _sweep(graph: DataFrame, state: DataFrame, sweep: int, total_weight: int) -> DataFrame:
-    """Move nodes to the neighbouring community that gains most modularity."""
-    pulls = _relabel(graph, "target", state).selectExpr(
-        "source AS node", "target AS choice", "weight"
-    )
+    state, totals = weigh(state)
+    share, has_moved = _MOVING_SHARE, False
+    for sweep in count():
+        if not totals["movers"] or totals["gain"] <= min_gain * total_weight**2:
+            return state.select("node", "community"), has_moved
+        # Two neighbours that move at once would just trade places. So at first nodes move only
+        # toward heavier ones, and later a changing part of them sits out each sweep.
+        lot = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(2**30)) / 2**30
+        moves = lot < max(share, 0.5 / totals["movers"]) if sweep else F.col("is_uphill")
+        community = F.when(moves, F.col("choice")).otherwise(F.col("community"))
+        trial, trial_totals = weigh(state.select("node", "degree", community.alias("community")))
+        if trial_totals["modularity"] > totals["modularity"]:
+            state, totals, has_moved = trial, trial_totals, True
+            share = min(2 * share, _MOVING_SHARE)
+        else:
+            share /= 2
+
+
+def _best_moves(graph: DataFrame, hubs: HotKeys, state: DataFrame, total_weight: int) -> DataFrame:
+    """Add each node's best ``choice`` of community, its ``gain``, and its part in ``modularity``.
+
+    Both figures are multiplied by the square of the total weight. Loops are left out of the
+    modularity, since they add the same to every division.
+    """
+    pulls = _relabel(graph, hubs, state).selectExpr("source AS node", "target AS choice", "weight")
     staying = state.selectExpr("node", "community AS choice", "0 AS weight")
-    pull = F.sum("weight").alias("pull")
-    choices = pulls.unionByName(staying).groupBy("node", "choice").agg(pull)
+    pull = F.sum("weight").cast("decimal(18,0)").alias("pull")
+    choices = pulls.unionByName(staying).groupBy(F.col("node").alias("target"), "choice").agg(pull)
     members = state.withColumnRenamed("community", "choice")
-    volumes = members.groupBy("choice").agg(F.sum("degree").alias("volume"))
-    options = skew_join(choices.join(state, "node"), volumes, HotKeys(members, "choice"))
+    volumes = members.groupBy("choice").agg(F.sum("degree").cast("decimal(18,0)").alias("volume"))
+    described = skew_join(choices, state.withColumnRenamed("node", "target"), hubs)
+    options = skew_join(described, volumes, HotKeys(members, "choice"))
 
-    degree, volume = F.col("degree"), F.col("volume")
+    degree, volume, node = F.col("degree"), F.col("volume"), F.col("target")
     stays = F.col("choice") == F.col("community")
-    # Two neighbours that move at once would just trade places. So at first nodes move only toward
-    # heavier ones, and later a changing quarter of them sits out each sweep.
-    if sweep == 0:
-        may_move = (volume > degree) | ((volume == degree) & (F.col("choice") < F.col("node")))
-    else:
-        may_move = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(4)) != 0
-    gain = F.col("pull") - degree / total_weight * F.when(stays, volume - degree).otherwise(volume)
-    best = F.max_by("choice", F.struct(gain, stays, "choice"))
-    return options.where(stays | may_move).groupBy("node", "degree").agg(best.alias("community"))
+    fit = F.col("pull") * total_weight - degree * volume
+    merit = F.when(stays, fit + degree.cast("decimal(18,0)") * degree).otherwise(fit).alias("merit")
+    is_uphill = (volume > degree) | ((volume == degree) & (F.col("choice") < node))
+    best = F.max(F.struct(merit, stays, "choice", is_uphill.alias("is_uphill")))
+    return options.groupBy(node.alias("node"), "degree", "community").agg(
+        best["choice"].alias("choice"),
+        best["is_uphill"].alias("is_uphill"),
+        (2 * (best["merit"] - F.max(F.when(stays, merit)))).alias("gain"),
+        F.max(F.when(stays, fit)).alias("modularity"),
+    )

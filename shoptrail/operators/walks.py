@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import HotKeys, broadcast_if_small, skew_join
-from shoptrail.runtime import materialize, materialize_with, shuffle_width
+from shoptrail.operators.graph import both_ways
+from shoptrail.operators.skew import HotKeys, skew_join
+from shoptrail.runtime import materialize, materialize_with
 
 _STEPS_PER_WRITE = 5
-# Multiplying two full matrices of n states joins n^3 rows.
-MAX_DENSE_STATES = 500
+# So many states that lead to each other can be eliminated at once, by a matrix of 8 MB.
+BLOCK_STATES = 1000
 
 
 def _with_chances(edges: DataFrame, hot: HotKeys) -> DataFrame:
@@ -61,61 +64,104 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
         jump += (totals["before"] - totals["now"]) / node_count
 
 
-def absorption_chances(
-    moves: DataFrame, tolerance: float = 1e-5, max_dense_states: int = MAX_DENSE_STATES
-) -> DataFrame:
+def absorption_chances(moves: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
     """``node, chance``: the probability that a walk from each source ends in success.
 
     ``moves`` has ``source, target, success, weight``. A move with a null target ends the walk, in
-    success or not, and an end must be reachable from every node. The result is exactly 0 where
-    success cannot be reached and otherwise within the relative ``tolerance``.
+    success or not, and an end must be reachable from every node.
 
-    A small chain is raised to its fourth power again and again, so even walks that loop a million
-    times take few iterations. That would fill a large, sparse chain with entries, so such a chain
-    advances by single steps and keeps only how each walk ends.
+    The chain is solved, not iterated, so loops of any weight cost nothing. Each step eliminates
+    many states, by redirecting the moves into them to wherever a walk comes out again. The chances
+    are then filled in backwards. Nothing is ever subtracted, so even tiny chances are accurate to
+    rounding, and they are exactly 0 where success cannot be reached.
     """
-    target, success, chance = F.col("target"), F.col("success"), F.col("chance")
-    # In a table of walks, a null success marks those that are still under way.
-    one_step = materialize(
-        _with_chances(moves, HotKeys(moves, "source")).select(
-            "source", "target", F.when(target.isNull(), success).alias("success"), "chance"
-        )
-    )
-    states = one_step.select("source").distinct().count()
-    is_dense = states <= max_dense_states
-    no_target = F.lit(None).cast(moves.schema["target"].dataType)
-    walks = one_step if is_dense else one_step.withColumn("target", no_target)
-
-    of_source = Window.partitionBy("source")
-    outcomes = {
-        "won": F.sum(F.when(success, chance).otherwise(0.0)).over(of_source),
-        "open": F.sum(F.when(success.isNull(), chance)).over(of_source),
-    }
-    succeeding = None
+    target, success = F.col("target"), F.col("success")
+    chain = moves.withColumn("success", target.isNull() & success)
+    eliminated = []
     while True:
-        if is_dense:
-            onward = broadcast_if_small(walks, states * (states + 2))
-            walks = walks.repartition(min(shuffle_width(walks.sparkSession), states + 1), "source")
-        for _ in range(3):
-            walks = _followed_by(walks, onward) if is_dense else _followed_by(one_step, walks)
-        walks, totals = materialize_with(
-            walks.withColumns(outcomes),
-            succeeding=F.count_if(success),
-            unsettled=F.count_if(success & (F.col("open") > F.col("won") * tolerance)),
-        )
-        # If longer walks bring success to no further node, none ever will.
-        if totals["succeeding"] == succeeding and not totals["unsettled"]:
-            return walks.selectExpr("source AS node", "won AS chance").distinct()
-        succeeding = totals["succeeding"]
+        # A move from a state to itself only delays the walk.
+        onward = _merged(chain.where(~target.eqNullSafe(F.col("source"))))
+        chain, totals = materialize_with(onward, links=F.count(target))
+        if not totals["links"]:
+            break
+        exits = materialize(_exits_of_cheapest(chain, block_states))
+        gone = materialize(exits.select("source").distinct())
+        chain = _redirected(skew_join(chain, gone, HotKeys(chain, "source"), "left_anti"), exits)
+        eliminated.append(exits)
+    ends = _with_chances(chain, HotKeys(chain, "source")).withColumnRenamed("chance", "weight")
+    for exits in reversed(eliminated):
+        ends = materialize(ends.unionByName(_merged(_redirected(exits, ends))))
+    chance = F.sum(F.when(success, F.col("weight")).otherwise(0.0)) / F.sum("weight")
+    return ends.groupBy(F.col("source").alias("node")).agg(chance.alias("chance"))
+
+
+def _merged(moves: DataFrame) -> DataFrame:
+    weight = F.sum(F.col("weight").cast("double")).alias("weight")
+    return moves.groupBy("source", "target", "success").agg(weight)
+
+
+def _redirected(moves: DataFrame, exits: DataFrame) -> DataFrame:
+    """Continue every move into a source of ``exits``, whose weights are chances, along those."""
+    onward = exits.selectExpr("source AS target", "struct(target, success, weight) AS exit")
+    return skew_join(moves, onward, HotKeys(moves, "target"), "left").selectExpr(
+        "source",
+        "if(exit IS NULL, target, exit.target) AS target",
+        "coalesce(exit.success, success) AS success",
+        "weight * coalesce(exit.weight, 1) AS weight",
+    )
+
 
+def _exits_of_cheapest(chain: DataFrame, block_states: int) -> DataFrame:
+    """Choose states to eliminate, and give the chances of where a walk from each leaves them.
 
-def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The walks of ``first``, with those still under way continued by ``second``."""
-    onward = second.selectExpr(
-        "source AS target", "target AS end", "success AS end_success", "chance AS end_chance"
+    Eliminating a state links all its neighbours, so those with fewest go first: one block of the
+    very cheapest, and every other state that is cheaper than all its neighbours.
+    """
+    links = both_ways(chain.select("source", "target")).where(F.col("source").isNotNull())
+    cost = F.struct(F.count("target"), F.xxhash64("source"), "source").alias("cost")
+    costs = materialize(links.groupBy("source").agg(cost))
+    block = materialize(costs.orderBy("cost").limit(block_states).select("source"))
+    rivals = skew_join(links, costs, HotKeys(links, "source")).selectExpr("target", "cost")
+    unrivalled = (
+        costs.union(rivals)
+        .groupBy("source")
+        .agg(F.min("cost").alias("least"))
+        .where(F.col("least.source") == F.col("source"))
     )
-    return (
-        first.join(onward, "target", "left")
-        .groupBy("source", F.expr("end AS target"), F.expr("nvl(success, end_success) AS success"))
-        .agg(F.expr("sum(chance * nvl(end_chance, 1)) AS chance"))
+    hot = HotKeys(chain, "source")
+    chosen = materialize(unrivalled.select("source").union(block))
+    moves = materialize(_with_chances(skew_join(chain, chosen, hot, "left_semi"), hot))
+    from_block = moves.join(F.broadcast(block), "source", "left_semi")
+    targets = F.broadcast(block.toDF("target"))
+    leaving = from_block.join(targets, "target", "left_anti")
+    visits = _expected_visits(block, from_block.join(targets, "target", "left_semi"), leaving)
+    through_block = visits.join(leaving.withColumnRenamed("source", "via"), "via").withColumn(
+        "weight", F.col("visits") * F.col("chance")
     )
+    alone = moves.join(F.broadcast(block), "source", "left_anti")
+    return _merged(through_block).unionByName(alone.withColumnRenamed("chance", "weight"))
+
+
+def _expected_visits(block: DataFrame, inner: DataFrame, leaving: DataFrame) -> DataFrame:
+    """``source, via, visits``: how often a walk is at each state before it leaves the block.
+
+    This inverts the block's matrix with pivots that are sums, after Grassmann, Taksar and Heyman.
+    """
+    states = np.sort(block.toArrow()["source"].to_numpy())
+    size = len(states)
+    # The columns are the moves to each state, the moves that leave, and the visits to each state.
+    matrix = np.hstack([np.zeros((size, size + 1)), np.eye(size)])
+    source, target, chance = inner.select("source", "target", "chance").toArrow().columns
+    matrix[np.searchsorted(states, source), np.searchsorted(states, target)] = chance
+    source, chance = leaving.groupBy("source").sum("chance").toArrow().columns
+    matrix[np.searchsorted(states, source), size] = chance
+    for state, row in enumerate(matrix):
+        row[state] = 0
+        row /= row[: size + 1].sum()
+        arriving, live = np.flatnonzero(matrix[:, state]), slice(state + 1, size + state + 2)
+        matrix[arriving, live] += np.outer(matrix[arriving, state], row[live])
+        matrix[arriving, state] = 0
+    visits = matrix[:, size + 1 :]
+    start, via = np.nonzero(visits)
+    found = {"source": states[start], "via": states[via], "visits": visits[start, via]}
+    return block.sparkSession.createDataFrame(pa.table(found)).repartition("source")

@@ -3,10 +3,13 @@
 import random
 from collections import Counter, defaultdict
 from itertools import permutations
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from shoptrail.operators import walks
+from shoptrail.operators.communities import MIN_GAIN, find_communities
 from shoptrail.operators.graph import connected_components, shortest_paths
 from shoptrail.operators.itemsets import top_partners
 from shoptrail.operators.skew import HotKeys
@@ -15,6 +18,8 @@ from shoptrail.plans import behaviour, pages
 from shoptrail.plans.common_sql import ALL_SESSIONS
 from tests.support import query, rows_of
 
+MOVES = "source long, target long, success boolean, weight long"
+
 PRODUCT_MOVES = f"""WITH {ALL_SESSIONS}
 SELECT source, target, count(*) FROM (
     SELECT click_product_id AS target, lag(click_product_id)
@@ -90,16 +95,27 @@ def test_payment_probability_solves_the_chain(spark, any_dir):
     assert all(count == sum(m[3] for m in moves if m[0] == page) for page, count, _ in rows)
 
 
-@pytest.mark.parametrize(("loop_weight", "max_dense_states"), [(1, 0), (10**6, 10)])
-def test_absorption_by_single_steps_and_by_powers(spark, loop_weight, max_dense_states):
+@pytest.mark.parametrize("block_states", [1, 1000])
+@pytest.mark.parametrize("loop_weight", [1, 10**6])
+def test_absorption_by_single_states_and_by_blocks(spark, as_if_large, loop_weight, block_states):
     moves = [(1, 2, False, loop_weight), (2, 1, False, loop_weight), (1, None, False, 30)]
     moves += [(2, None, True, 10), (3, 3, False, 1), (3, None, False, 1), (4, 1, False, 1)]
-    table = spark.createDataFrame(moves, "source long, target long, success boolean, weight long")
-    chances = dict(rows_of(absorption_chances(table, max_dense_states=max_dense_states)))
-    assert chances == pytest.approx(exact_absorption(moves), rel=1e-4)
+    chances = dict(rows_of(absorption_chances(spark.createDataFrame(moves, MOVES), block_states)))
+    assert chances == pytest.approx(exact_absorption(moves), rel=1e-8)
     assert chances[3] == 0
 
 
+def test_a_long_chain_with_strong_loops_is_solved_in_a_few_steps(spark):
+    rng = random.Random(2)
+    moves = [(n, (n + step) % 2000, False, 50) for n in range(2000) for step in (-1, 1)]
+    moves += [(n, rng.randrange(2000), False, 1) for n in range(0, 2000, 10)]
+    moves += [(7, 7, False, 10**6), (20, 1500, False, 10**6), (1500, 20, False, 10**6)]
+    moves += [(0, None, False, 1), (1000, None, True, 1)]
+    with mock.patch.object(walks, "_exits_of_cheapest", wraps=walks._exits_of_cheapest) as step:
+        chances = dict(rows_of(absorption_chances(spark.createDataFrame(moves, MOVES))))
+    assert chances == pytest.approx(exact_absorption(moves), rel=1e-6) and step.call_count <= 3
+
+
 def test_linked_accounts_are_connected_components(spark, any_dir):
     groups = {}
     together = """SELECT list(DISTINCT user_id) FROM user_visit_action
@@ -146,6 +162,19 @@ def test_communities_are_modular_and_repeatable(spark, data_root):
     assert inside / total - sum((volume / total) ** 2 for volume in volumes.values()) > 0.6
     assert rows_of(behaviour.product_communities(spark, data_dir)) == rows
 
+    between = Counter()
+    for a, b, weight in moves:
+        between[min(community[a], community[b]), max(community[a], community[b])] += weight
+    gains = [w - volumes[a] * volumes[b] / total for (a, b), w in between.items() if a < b]
+    assert 2 * max(gains) / total <= MIN_GAIN
+
+
+def test_cliques_around_a_hub_are_found(spark, as_if_large):
+    edges = [(a, b, 5) for a in range(40) for b in range(a) if a // 5 == b // 5]
+    edges += [(99, n, 1 + (n < 5)) for n in range(40)]
+    found = find_communities(spark.createDataFrame(edges, "source long, target long, weight long"))
+    assert rows_of(found) == [*((n, n // 5 * 5) for n in range(40)), (99, 0)]
+
 
 def test_frequent_sequences_are_counted_over_whole_sessions(spark, any_dir):
     paths = f"""WITH {ALL_SESSIONS} SELECT list(page_id ORDER BY action_time, page_id)
