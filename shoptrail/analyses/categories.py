@@ -4,24 +4,57 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analyses.mentions import STAGES, mentions
+from shoptrail.cohort import Cohort
+from shoptrail.functions.columns import all_of
 from shoptrail.functions.numbers import rounded_ratio
 from shoptrail.operators.ranking import rank_all, top_k
-from shoptrail.operators.skew import broadcast_if_small
-from shoptrail.sources.actions import session_actions
+from shoptrail.operators.skew import broadcast_if_small, skew_join
+from shoptrail.sources.actions import hot_users, session_actions
 from shoptrail.sources.tasks import Task, for_each_task, loaded_for
 
 COUNT_COLUMNS = tuple(f"{stage}_count" for stage in STAGES)
 TOP_COUNT = 10
 
 
+def _stage_counts() -> list[Column]:
+    return [F.count_if(F.col("stage") == stage).alias(f"{stage}_count") for stage in STAGES]
+
+
 def category_counts(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Clicks, orders and payments of every category that has any, from one scan and no join."""
-    counts = [F.count_if(F.col("stage") == stage).alias(f"{stage}_count") for stage in STAGES]
-    return mentions(actions, "category", by).groupBy(*by, "category_id").agg(*counts)
+    return mentions(actions, "category", by).groupBy(*by, "category_id").agg(*_stage_counts())
+
+
+def activity_of(actions: DataFrame, users: DataFrame, cohort: Cohort) -> DataFrame:
+    """``cohort_activity`` for a cohort that is not selected yet, from a single scan.
+
+    The counts per session and category also carry what decides whether the session belongs.
+    """
+    tests = {f"test_{n}": test for n, test in enumerate(cohort.session_tests())}
+    tested = ["session_id", "user_id", "search_keyword", "click_category_id"]
+    counts = (
+        mentions(session_actions(actions), "category", tested, every_action=True)
+        .groupBy("session_id", "category_id")
+        .agg(
+            *_stage_counts(),
+            F.min("user_id").alias("user_id"),
+            *[test.alias(name) for name, test in tests.items()],
+        )
+    )
+    session = Window.partitionBy("session_id")
+    judged = counts.withColumns(
+        {
+            "user_id": F.min("user_id").over(session),
+            "accepted": all_of(F.bool_or(name).over(session) for name in tests),
+        }
+    ).where("accepted AND category_id IS NOT NULL")
+    members = users.where(cohort.accepts_user()).select("user_id")
+    belonging = skew_join(judged, members, hot_users(actions), "left_semi")
+    return belonging.select("session_id", "category_id", *COUNT_COLUMNS)
 
 
 def cohort_activity(actions: DataFrame, sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -34,11 +67,15 @@ def cohort_activity(actions: DataFrame, sessions: DataFrame, by: Sequence[str] =
 
 
 def task_activity(actions: DataFrame, cohorts: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    """``cohort_activity`` for many tasks, from one count per session, category and load date."""
+    """``cohort_activity`` for many tasks, from one count per session, category and load date.
+
+    The counts meet each session's tasks in one join, and multiply by task only after that shuffle.
+    """
     usable = session_actions(loaded_for(actions, tasks))
     daily = category_counts(usable, ["session_id", "action_date"])
-    keys = ["task_id", "session_id"]
-    return _add_up(for_each_task(daily, tasks).join(cohorts, keys, "left_semi"), keys)
+    accepting = cohorts.groupBy("session_id").agg(F.collect_list("task_id").alias("accepting"))
+    owned = for_each_task(daily.join(accepting, "session_id"), tasks)
+    return _add_up(owned.where("array_contains(accepting, task_id)"), ["task_id", "session_id"])
 
 
 def _add_up(counts: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 
 from shoptrail.analyses.sessions import summarize
 from shoptrail.period import Period
+from shoptrail.runtime import materialize_with, shuffle_width
 from shoptrail.sources.actions import is_kind, timed, with_user
 
 # 2^14 registers take at most 8 KB and have a standard error of 0.8%.
 _VISITOR_SKETCH_BITS = 14
 # 2^13 hashes take about 100 KB and have a standard error of 1.1%.
 _AUDIENCE_SKETCH_BITS = 13
-_AUDIENCE_TILES = 4
+_AUDIENCES_PER_TILE = 256
 _QUANTILE_ACCURACY = 2000
 _KEYWORD_MERGE_GROUPS = 64
 
@@ -101,16 +103,23 @@ def audience_overlap(actions: DataFrame) -> DataFrame:
     Users are never paired: each category is reduced to one theta sketch, and only sketches meet.
     The table of pairs is cut into tiles, so that a sketch is sent once per tile, not per pair.
     """
-    audiences = (
+    sketches, totals = materialize_with(
         with_user(actions.where(is_kind("click")))
         .groupBy(F.col("click_category_id").alias("category"))
-        .agg(F.theta_sketch_agg("user_id", _AUDIENCE_SKETCH_BITS).alias("audience"))
-        .withColumn("own", F.pmod(F.hash("category"), F.lit(_AUDIENCE_TILES)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(_AUDIENCE_TILES - 1))))
+        .agg(F.theta_sketch_agg("user_id", _AUDIENCE_SKETCH_BITS).alias("audience")),
+        categories=F.count("*"),
+    )
+    # There are enough tiles to occupy every partition, and to keep each one's sketches few.
+    for_partitions = math.isqrt(2 * shuffle_width(actions.sparkSession))
+    side = max(for_partitions, math.ceil(totals["categories"] / _AUDIENCES_PER_TILE))
+    audiences = sketches.withColumn("own", F.pmod(F.hash("category"), F.lit(side))).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.lit(side - 1)))
     )
     first = audiences.toDF("category_a", "audience_a", "tile_row", "tile_column")
     second = audiences.toDF("category_b", "audience_b", "tile_column", "tile_row")
-    pairs = first.join(second, ["tile_row", "tile_column"]).where("category_a < category_b")
+    tile = ["tile_row", "tile_column"]
+    spread = first.repartition(shuffle_width(actions.sparkSession), *tile)
+    pairs = spread.join(second, tile).where("category_a < category_b")
     union = F.theta_union("audience_a", "audience_b", _AUDIENCE_SKETCH_BITS)
     either = F.theta_sketch_estimate(union).alias("either_users")
     both = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))

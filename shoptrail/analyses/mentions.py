@@ -17,13 +17,16 @@ def _with_any(actions: DataFrame, columns: Sequence[str]) -> DataFrame:
     return actions.where(" OR ".join(f"{column} IS NOT NULL" for column in columns))
 
 
-def mentions(actions: DataFrame, subject: str, keep: Sequence[str] = ()) -> DataFrame:
+def mentions(
+    actions: DataFrame, subject: str, keep: Sequence[str] = (), every_action: bool = False
+) -> DataFrame:
     """``stage`` and ``<subject>_id`` of each click and each id in an order or payment list.
 
-    ``subject`` is ``category`` or ``product``. An id that is listed twice gives two rows.
+    ``subject`` is ``category`` or ``product``. An id that is listed twice gives two rows. With
+    ``every_action``, an action without a click has a click with a null id.
     """
     click, order, pay = f"click_{subject}_id", f"order_{subject}_ids", f"pay_{subject}_ids"
-    lists = _with_any(actions, [click, order, pay]).select(
+    lists = (actions if every_action else _with_any(actions, [click, order, pay])).select(
         *keep,
         F.array(click).alias("click"),
         entries_of(actions, order).alias("order"),
@@ -31,7 +34,7 @@ def mentions(actions: DataFrame, subject: str, keep: Sequence[str] = ()) -> Data
     )
     stacked = lists.unpivot(list(keep), list(STAGES), "stage", "ids")
     exploded = stacked.select(*keep, "stage", F.explode("ids").alias(f"{subject}_id"))
-    return exploded.where(F.col(f"{subject}_id").isNotNull())
+    return exploded if every_action else exploded.where(F.col(f"{subject}_id").isNotNull())
 
 
 def list_entries(actions: DataFrame) -> DataFrame:

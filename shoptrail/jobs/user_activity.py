@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analyses import user_rankings as rank
+from shoptrail.functions.numbers import money
+from shoptrail.operators.ranking import top_k
 from shoptrail.period import Period
 from shoptrail.runtime import materialize, scratch_scope
 from shoptrail.sinks.partitions import replace_table
-from shoptrail.sources.actions import timed, with_user
+from shoptrail.sources.actions import timed_in, with_user
 from shoptrail.sources.jsonlines import read_json_lines, write_json_lines
-from shoptrail.sources.schemas import ACTIVITY_LOG, REGISTRATIONS, conform
+from shoptrail.sources.schemas import ACTIVITY_LOG, REGISTRATIONS, VISIT, conform
 
 RANKINGS_SCHEMA = "ranking string, rank bigint, user_id bigint, username string, measure double"
 
@@ -28,6 +30,12 @@ class RankingPeriods:
     current: Period
     registered: Period
 
+    def span(self) -> Period:
+        """The days whose log rows can count for any ranking."""
+        last_day = self.registered.end + timedelta(rank.FIRST_DAYS - 1)
+        first_days = Period(self.registered.start, last_day)
+        return Period.covering([self.totals, self.previous, self.current, first_days])
+
 
 def lay_out(log: DataFrame, registrations: DataFrame, folder: str) -> tuple[str, str]:
     """Write both tables as JSON Lines under ``folder`` and return their two paths."""
@@ -38,21 +46,49 @@ def lay_out(log: DataFrame, registrations: DataFrame, folder: str) -> tuple[str,
 
 
 def all_rankings(log: DataFrame, registrations: DataFrame, periods: RankingPeriods) -> DataFrame:
-    """The six top-ten lists in one table; ``measure`` is the figure that each is ranked by."""
-    rankings = {
-        "top_users_by_visits": rank.by_visits(log, registrations, periods.totals),
-        "top_users_by_spend": rank.by_spend(log, registrations, periods.totals),
-        "top_users_by_visit_growth": rank.by_visit_growth(log, periods.previous, periods.current),
-        "top_users_by_spend_growth": rank.by_spend_growth(log, periods.previous, periods.current),
-        "top_new_users_by_activity": rank.new_by_activity(log, registrations, periods.registered),
-        "top_new_users_by_spend": rank.new_by_spend(log, registrations, periods.registered),
-    }
-    named = [
-        rows.withColumnRenamed(rows.columns[-1], "measure").withColumn("ranking", F.lit(name))
-        for name, rows in rankings.items()
-    ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
-    return conform(stacked, RANKINGS_SCHEMA)
+    """The six top-ten lists in one table; ``measure`` is the figure that each is ranked by.
+
+    One aggregate per user serves the four lists over periods, and another the two of new users.
+    A figure is null for a user without a row that counts for it, who is then not in that list.
+    """
+    visit = F.when(F.col("action_type") == VISIT, 1)
+    amount = F.when(rank.is_purchase(), money("purchase_money"))
+
+    def total(value: Column) -> Column:
+        return F.sum(F.when(periods.totals.holds_time("action_time"), value))
+
+    def growth(value: Column) -> Column:
+        before, now = (p.holds_time("action_time") for p in (periods.previous, periods.current))
+        return F.sum(F.when(before | now, (now.cast("int") - before.cast("int")) * value))
+
+    def measures(users: GroupedData, **figures: Column) -> DataFrame:
+        exact = users.agg(*[f.cast("decimal(30,2)").alias(name) for name, f in figures.items()])
+        keys = [name for name in exact.columns if name not in figures]
+        return exact.unpivot(keys, list(figures), "ranking", "measure").dropna(subset=["measure"])
+
+    over_periods = measures(
+        timed_in(with_user(log), periods.span()).groupBy("user_id"),
+        top_users_by_visits=total(visit),
+        top_users_by_spend=total(amount),
+        top_users_by_visit_growth=growth(visit),
+        top_users_by_spend_growth=growth(amount),
+    )
+    # The growth lists take any user and show no name; the others take registered users only.
+    is_growth = F.col("ranking").endswith("growth")
+    known = registrations.select("user_id", "username", F.lit(True).alias("is_registered"))
+    named = (
+        over_periods.join(known, "user_id", "left")
+        .where(is_growth | F.col("is_registered"))
+        .select("user_id", F.when(~is_growth, F.col("username")), "ranking", "measure")
+    )
+    new_users = measures(
+        rank.first_days(log, registrations, periods.registered).groupBy("user_id", "username"),
+        top_new_users_by_activity=F.count("*"),
+        top_new_users_by_spend=F.sum(amount),
+    )
+    order = [F.desc("measure"), "user_id"]
+    ranked = top_k(new_users.union(named), rank.TOP_COUNT, order, by=["ranking"])
+    return conform(ranked, RANKINGS_SCHEMA)
 
 
 @scratch_scope()
@@ -64,8 +100,8 @@ def run(
     output: str,
 ) -> DataFrame:
     """Write ``<output>/user_rankings`` in place of an earlier run's, and return it."""
-    # JSON is costly to read, so the log is parsed once for all six rankings.
-    log = timed(with_user(read_json_lines(spark, log_path, ACTIVITY_LOG))).drop("log_id")
+    # JSON is costly to read, so the days that the rankings need are parsed once and stored.
+    log = timed_in(with_user(read_json_lines(spark, log_path, ACTIVITY_LOG)), periods.span())
     registrations = read_json_lines(spark, registrations_path, REGISTRATIONS)
-    rankings = all_rankings(materialize(log), registrations, periods)
+    rankings = all_rankings(materialize(log.drop("log_id")), registrations, periods)
     return replace_table(rankings, output, "user_rankings")

@@ -56,7 +56,7 @@ def recommend(clicks: DataFrame, k: int = 10) -> DataFrame:
 
     category_fans = materialize(catalogue.groupBy("shelf").agg(F.sum("fans").alias("shelf_fans")))
     liking = F.coalesce(F.col("taste") / F.col("shelf_fans"), F.lit(0.0))
-    tastes = (
+    tastes = materialize(
         skew_join(clicks, catalogue, HotKeys(clicks, "product_id"))
         .withColumn("shelf", on_both_shelves)
         .groupBy("user_id", "shelf")

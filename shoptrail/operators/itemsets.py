@@ -6,7 +6,7 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.ranking import top_k
@@ -42,38 +42,56 @@ def top_partners(
 ) -> DataFrame:
     """``item, rank, partner, together, lift``: the ``k`` items most often in a basket with each.
 
-    The result is exact, and ties go to the smaller partner. Equal baskets are counted once with a
-    weight. Only baskets of at most ``small_basket`` items are expanded into pairs, so that work is
-    linear in the input; for the others see ``_add_large_baskets``.
+    The result is exact, and ties go to the smaller partner. Items in too few baskets to have a
+    partner are left out first, and equal baskets are counted once with a weight. Only baskets of
+    at most ``small_basket`` items are expanded into pairs, so that work is linear in the input;
+    for the others see ``_add_large_baskets``.
     """
     distinct, totals = materialize_with(
-        baskets.groupBy("items").agg(F.count("*").alias("weight")), count=F.sum("weight")
+        baskets.groupBy("items")
+        .agg(F.count("*").alias("weight"))
+        .withColumn("basket", F.monotonically_increasing_id()),
+        count=F.sum("weight"),
+    )
+    listed = distinct.select("basket", "weight", F.explode("items").alias("item"))
+    counts = materialize(
+        listed.groupBy("item")
+        .agg(F.sum("weight").alias("item_baskets"))
+        .where(F.col("item_baskets") >= min_together)
+    )
+    best_sellers = HotKeys(listed, "item")
+    reduced = materialize(
+        skew_join(listed, counts, best_sellers, "left_semi")
+        .groupBy("basket", "weight")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .groupBy("items")
+        .agg(F.sum("weight").alias("weight"))
     )
     is_small = F.size("items") <= small_basket
-    small_pairs = (
-        distinct.where(is_small)
+    small_pairs = materialize(
+        reduced.where(is_small)
         .withColumn("item", F.explode("items"))
         .withColumn("partner", F.explode("items"))
         .where(F.col("item") != F.col("partner"))
         .groupBy("item", "partner")
         .agg(F.sum("weight").alias("together"))
     )
-    pairs = _add_large_baskets(small_pairs, distinct.where(~is_small), k)
+    pairs = _add_large_baskets(small_pairs, reduced.where(~is_small), best_sellers, k)
     frequent = pairs.where(F.col("together") >= min_together)
-    best = top_k(frequent, k, [F.desc("together"), "partner"], by=["item"])
+    best = materialize(top_k(frequent, k, [F.desc("together"), "partner"], by=["item"]))
 
-    listed = distinct.select(F.explode("items").alias("item"), "weight")
-    counts = listed.groupBy("item").agg(F.sum("weight").alias("item_baskets"))
     chance_of_partner = F.col("partner_baskets") / F.lit(totals["count"])
     lift = F.col("together") / F.col("item_baskets") / chance_of_partner
     return (
-        best.join(counts, "item")
-        .join(counts.toDF("partner", "partner_baskets"), "partner")
+        skew_join(best, counts.toDF("partner", "partner_baskets"), HotKeys(best, "partner"))
+        .join(counts, "item")
         .select("item", "rank", "partner", "together", lift.alias("lift"))
     )
 
 
-def _add_large_baskets(small_pairs: DataFrame, large: DataFrame, k: int) -> DataFrame:
+def _add_large_baskets(
+    small_pairs: DataFrame, large: DataFrame, best_sellers: HotKeys, k: int
+) -> DataFrame:
     """Complete the counts of ``small_pairs``, and add the other pairs that could still rank.
 
     Items that lie in exactly the same large baskets form a class, and large baskets are counted
@@ -91,33 +109,43 @@ def _add_large_baskets(small_pairs: DataFrame, large: DataFrame, k: int) -> Data
     fingerprint = [F.bit_xor(F.xxhash64(F.lit(n), "basket")).alias(f"half{n}") for n in (0, 1)]
     classes = materialize(members.groupBy("item").agg(F.struct(*fingerprint).alias("class")))
     smallest = top_k(classes, k + 1, ["item"], by=["class"])
-    present = materialize(members.drop("items").join(smallest.where("rank = 1"), "item"))
+    firsts = smallest.where("rank = 1")
+    present = materialize(skew_join(members.drop("items"), firsts, best_sellers))
+    classed = skew_join(small_pairs, classes, HotKeys(small_pairs, "item"))
+    classed = materialize(
+        skew_join(classed, classes.toDF("partner", "other"), HotKeys(small_pairs, "partner"))
+    )
 
     # Blocks spread the classes of one basket over several tasks.
     own = present.selectExpr("basket", "pmod(xxhash64(item), blocks) AS block", "class", "weight")
     others = present.selectExpr(
         "basket", "explode(sequence(0, blocks - 1)) AS block", "class AS other", "item AS first"
     )
+    # Of all class pairs, only those that can rank or that complete a small pair are stored.
+    asked = classed.select("class", "other").distinct().withColumn("asked", F.lit(True))
+    place = F.row_number().over(Window.partitionBy("class").orderBy(F.desc("in_large"), "first"))
     class_pairs = materialize(
         own.join(others, ["basket", "block"])
-        .groupBy("class", "other", "first")
-        .agg(F.sum("weight").alias("in_large"))
+        .groupBy("class", "other")
+        .agg(F.sum("weight").alias("in_large"), F.min("first").alias("first"))
+        .join(asked, ["class", "other"], "left")
+        .withColumn("can_rank", place <= k + 1)
+        .where("can_rank OR asked")
     )
 
-    # Most pairs have no class at all, which makes null a hot key.
-    classed = small_pairs.join(classes, "item", "left")
-    classed = classed.join(classes.toDF("partner", "other"), "partner", "left")
-    completed = skew_join(classed, class_pairs, HotKeys(classed, "class", "other"), "left")
-    completed = completed.selectExpr("item", "partner", "together + nvl(in_large, 0) AS together")
+    completed = skew_join(classed, class_pairs, HotKeys(classed, "class", "other"))
+    completed = completed.selectExpr("item", "partner", "together + in_large AS together")
+    leading = class_pairs.where("can_rank")
+    classmates = smallest.selectExpr("item AS partner", "class AS other")
+    offered = materialize(skew_join(leading, classmates, HotKeys(leading, "other")))
     contenders = (
-        top_k(class_pairs, k + 1, [F.desc("in_large"), "first"], by=["class"])
-        .join(smallest.selectExpr("item AS partner", "class AS other"), "other")
-        .join(classes, "class")
+        skew_join(classes, offered, HotKeys(classes, "class"))
         .where(F.col("item") != F.col("partner"))
         .selectExpr("item", "partner", "in_large AS together")
     )
     return (
-        completed.unionByName(contenders)
+        small_pairs.unionByName(completed)
+        .unionByName(contenders)
         .groupBy("item", "partner")
         .agg(F.max("together").alias("together"))
     )

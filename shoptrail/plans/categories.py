@@ -12,17 +12,21 @@ from shoptrail.cohort import Cohort
 from shoptrail.operators.buckets import with_shares
 from shoptrail.period import Period
 from shoptrail.plans.defaults import COHORT, REPORT_DAYS
-from shoptrail.plans.sessions import read_cohort
 from shoptrail.runtime import materialize
-from shoptrail.sources.actions import is_kind, session_actions
-from shoptrail.sources.schemas import ACTIONS
-from shoptrail.sources.tables import read_table
+from shoptrail.sources.actions import is_kind, loaded_in, session_actions
+from shoptrail.sources.schemas import ACTIONS, USERS
+from shoptrail.sources.tables import read_table, read_tables
 
 
 def _usable_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_actions(read_table(spark, data_dir, ACTIONS))
 
 
+def _activity(spark: SparkSession, data_dir: str, period: Period, cohort: Cohort) -> DataFrame:
+    actions, users = read_tables(spark, data_dir, ACTIONS, USERS)
+    return categories.activity_of(loaded_in(actions, period), users, cohort)
+
+
 def _stage_counts(spark: SparkSession, data_dir: str, stage: str) -> DataFrame:
     counts = categories.category_counts(_usable_actions(spark, data_dir).where(is_kind(stage)))
     return counts.select("category_id", f"{stage}_count").where(F.col(f"{stage}_count") > 0)
@@ -92,8 +96,7 @@ def top_categories(
     k: int = TOP_COUNT,
 ) -> DataFrame:
     """The categories that a cohort clicks, orders and pays for most."""
-    activity = categories.cohort_activity(*read_cohort(spark, data_dir, period, cohort))
-    return categories.top_categories(activity, k)
+    return categories.top_categories(_activity(spark, data_dir, period, cohort), k)
 
 
 def top_category_clicks(
@@ -104,8 +107,7 @@ def top_category_clicks(
     k: int = TOP_COUNT,
 ) -> DataFrame:
     """The clicks of every session of a cohort in each of its top categories."""
-    actions, members = read_cohort(spark, data_dir, period, cohort)
-    activity = materialize(categories.cohort_activity(actions, members))
+    activity = materialize(_activity(spark, data_dir, period, cohort))
     leading = categories.top_categories(activity, k)
     return categories.session_clicks(categories.in_categories(activity, leading, k))
 
@@ -129,6 +131,6 @@ def top_session_detail(
     k: int = TOP_COUNT,
 ) -> DataFrame:
     """Every action of the sessions that lead a cohort's top categories, once."""
-    actions, _ = read_cohort(spark, data_dir, period, cohort)
+    actions = loaded_in(read_table(spark, data_dir, ACTIONS), period)
     leaders = top_category_sessions(spark, data_dir, period, cohort, k)
     return sessions.detail(sessions.actions_of_few(actions, leaders, k * k))
