@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.analyses.sessions import merge_summaries, summarize
 from shoptrail.runtime import materialize_with, scratch_scope
-from shoptrail.sinks.versioned import VersionedTable, by_days
+from shoptrail.sinks.versioned import VersionedTable, by_day_and_key, by_key
 from shoptrail.sources.actions import load_date_of, loaded_on
 from shoptrail.sources.schemas import conform
 
@@ -21,7 +21,14 @@ SESSION_TABLE_SCHEMA = (
 
 
 def session_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, SESSION_TABLE_SCHEMA, by_days("last_load_date"))
+    part_rule = by_day_and_key(spark, "last_load_date", "session_id")
+    return VersionedTable(spark, path, SESSION_TABLE_SCHEMA, part_rule)
+
+
+def session_index(table: VersionedTable) -> VersionedTable:
+    """The hash of each session id with every part that the session may be in."""
+    spark, schema = table.spark, "session_hash bigint, home bigint"
+    return VersionedTable(spark, f"{table.path}/index", schema, by_key(spark, "session_hash"))
 
 
 def loaded_days(table: VersionedTable) -> set[date]:
@@ -38,9 +45,10 @@ def available_days(actions: DataFrame) -> list[date]:
 def load_days(actions: DataFrame, table: VersionedTable, days: Iterable[date]) -> None:
     """Merge the sessions of whole load ``days`` into the table, in any order of days.
 
-    Only those days' actions are read, and only the parts that hold a continued session are
-    rewritten. The rows and the record of their days are stored in one step, so a day that is
-    offered again, also after a stop, counts once. A day without actions stays open.
+    Only those days' actions are read. The arrivals' shards of the index name the parts that hold a
+    continued session, however old, and no others are read or rewritten. The rows and the record of
+    their days are stored in one step, so a day that is offered again, also after a stop, counts
+    once. A day without actions stays open.
     """
     new_days = set(days) - loaded_days(table)
     if not new_days:
@@ -52,7 +60,7 @@ def load_days(actions: DataFrame, table: VersionedTable, days: Iterable[date]) -
         conform(per_day, SESSION_TABLE_SCHEMA),
         days=F.collect_set(F.col("last_load_date").cast("string")),
     )
-    parts = table.parts_of(table.read().join(arrivals, "session_id", "left_semi"))
+    parts = _continued_parts(table, arrivals)
     merged = merge_summaries(
         table.read(parts).unionByName(arrivals),
         load_days=F.sum("load_days"),
@@ -60,3 +68,22 @@ def load_days(actions: DataFrame, table: VersionedTable, days: Iterable[date]) -
     )
     recorded = sorted([*table.notes.get("loaded_days", []), *totals["days"]])
     table.replace(parts, merged, loaded_days=recorded)
+
+
+def _continued_parts(table: VersionedTable, arrivals: DataFrame) -> list[int]:
+    """The parts that may hold an arriving session. The arrivals are entered in the index.
+
+    The index is written before the table, so a stop can leave it an entry too many, which only
+    costs a needless rewrite, but never one too few.
+    """
+
+    def entries(sessions: DataFrame) -> DataFrame:
+        return sessions.selectExpr("xxhash64(session_id) session_hash", f"{table.part_rule} home")
+
+    index, arriving = session_index(table), entries(arrivals)
+    if table.version and not index.version:
+        index.append(entries(table.read()))
+    known = index.read(index.parts_of(arriving)).join(arriving, "session_hash", "left_semi")
+    parts = [row.home for row in known.select("home").distinct().collect()]
+    index.append(arriving)
+    return parts

@@ -1,7 +1,7 @@
 """Play a stored table back through a stream job, in several batches, and return the result.
 
-Each call fills a new folder. To keep a job running, or to resume it, use its class in
-``shoptrail.streaming`` with ``feeds.watch_folder``.
+A call with the ``output`` of an earlier one resumes it; without one, a new folder is used. To keep
+a job running as files arrive, use its class in ``shoptrail.streaming`` with ``feeds.watch_folder``.
 """
 
 from __future__ import annotations
@@ -19,57 +19,82 @@ from shoptrail.sources.schemas import (
     REGISTRATIONS,
 )
 from shoptrail.sources.tables import read_table, read_tables
+from shoptrail.streaming.blacklist import ClickBlacklist
 from shoptrail.streaming.counts import AreaTopProducts, HourlyCategoryCounts, KeywordTrends
 from shoptrail.streaming.feeds import replay_table
 from shoptrail.streaming.sessions import OrderPaymentMatch, PageConversion, SessionStats
 from shoptrail.streaming.users import FeedUserTotals, FirstWeekTotals
 
 
-def stream_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_session_stats(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Hourly session statistics, corrected as late actions change a session."""
-    job = SessionStats(spark, new_run_folder(spark, "stream"))
-    return job.catch_up(replay_table(spark, data_dir, ACTIONS))
+    job = SessionStats(spark, output or new_run_folder(spark, "stream"))
+    return job.catch_up(replay_table(spark, data_dir, ACTIONS, job.output))
 
 
-def stream_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_page_conversion(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The daily conversion of a page flow, from actions that arrive out of order."""
-    job = PageConversion(spark, new_run_folder(spark, "stream"), PAGE_FLOW)
-    return job.catch_up(replay_table(spark, data_dir, ACTIONS))
+    job = PageConversion(spark, output or new_run_folder(spark, "stream"), PAGE_FLOW)
+    return job.catch_up(replay_table(spark, data_dir, ACTIONS, job.output))
 
 
-def stream_order_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_payment_match(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each order with its session's next payment within 30 minutes, or left open."""
-    job = OrderPaymentMatch(spark, new_run_folder(spark, "stream"))
-    return job.catch_up(replay_table(spark, data_dir, ACTIONS))
+    job = OrderPaymentMatch(spark, output or new_run_folder(spark, "stream"))
+    return job.catch_up(replay_table(spark, data_dir, ACTIONS, job.output))
 
 
-def stream_area_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_area_top_products(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each day's three most clicked products per sales area."""
     cities, products = read_tables(spark, data_dir, CITIES, PRODUCTS)
-    job = AreaTopProducts(spark, new_run_folder(spark, "stream"), cities, products)
-    return job.catch_up(replay_table(spark, data_dir, ACTIONS))
+    job = AreaTopProducts(spark, output or new_run_folder(spark, "stream"), cities, products)
+    return job.catch_up(replay_table(spark, data_dir, ACTIONS, job.output))
 
 
-def stream_hourly_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_category_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Clicks, orders and payments per category and hour, without unusable and overdue rows."""
-    job = HourlyCategoryCounts(spark, new_run_folder(spark, "stream"))
-    return job.catch_up(replay_table(spark, data_dir, ACTIONS))
+    job = HourlyCategoryCounts(spark, output or new_run_folder(spark, "stream"))
+    return job.catch_up(replay_table(spark, data_dir, ACTIONS, job.output))
 
 
-def stream_keyword_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_keyword_trends(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The ten most searched keywords over a sliding day."""
-    job = KeywordTrends(spark, new_run_folder(spark, "stream"))
-    return job.catch_up(replay_table(spark, data_dir, ACTIONS))
+    job = KeywordTrends(spark, output or new_run_folder(spark, "stream"))
+    return job.catch_up(replay_table(spark, data_dir, ACTIONS, job.output))
 
 
-def stream_json_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_json_user_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each user's visits and spend from the raw feed, with every log entry counted once."""
-    job = FeedUserTotals(spark, new_run_folder(spark, "stream"))
-    return job.catch_up(replay_table(spark, data_dir, FEED_LINES))
+    job = FeedUserTotals(spark, output or new_run_folder(spark, "stream"))
+    return job.catch_up(replay_table(spark, data_dir, FEED_LINES, job.output))
 
 
-def stream_new_user_first_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_user_first_week(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every new user's activity and spend in their first week."""
     registrations = read_table(spark, data_dir, REGISTRATIONS)
-    job = FirstWeekTotals(spark, new_run_folder(spark, "stream"), registrations)
-    return job.catch_up(replay_table(spark, data_dir, ACTIVITY_LOG))
+    job = FirstWeekTotals(spark, output or new_run_folder(spark, "stream"), registrations)
+    return job.catch_up(replay_table(spark, data_dir, ACTIVITY_LOG, job.output))
+
+
+def stream_click_blacklist(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each product's daily accepted and blocked clicks, as excessive clickers are blacklisted."""
+    job = ClickBlacklist(spark, output or new_run_folder(spark, "stream"))
+    return job.catch_up(replay_table(spark, data_dir, ACTIONS, job.output))

@@ -60,3 +60,13 @@ STREAM_NEW_USER_FIRST_WEEK = f"""WITH {LOG_TABLES}
 SELECT user_id, count(*) AS action_count, sum(paid)::DOUBLE AS spend,
        min(action_time) FILTER (action_type = 1) AS first_purchase
 FROM first_week GROUP BY user_id"""
+
+STREAM_CLICK_BLACKLIST = f"""WITH {ALL_SESSIONS},
+clicks AS (
+    SELECT user_id, click_product_id AS product_id, action_time, action_time::DATE AS day,
+           count(*) OVER (PARTITION BY user_id, product_id, day ORDER BY action_time) AS so_far
+    FROM typed WHERE click_product_id IS NOT NULL AND action_time IS NOT NULL),
+blacklist AS (SELECT user_id, min(action_time) AS since FROM clicks WHERE so_far >= 10 GROUP BY 1)
+SELECT day, product_id, count(*) FILTER ((action_time > since) IS NOT TRUE) AS accepted_clicks,
+       count(*) FILTER (action_time > since) AS blocked_clicks
+FROM clicks LEFT JOIN blacklist USING (user_id) GROUP BY day, product_id"""

@@ -24,6 +24,8 @@ from shoptrail import files
 from shoptrail.sources.schemas import conform, no_rows
 
 ONE_PART = "0"
+KEY_SHARDS_SETTING = "spark.shoptrail.table.keyShards"
+PARTS_PER_DAY = 256
 _MAX_FOLDERS_PER_PART = 32
 _WRITE_LANES = 8
 
@@ -33,6 +35,18 @@ def by_days(column: str, days: int = 1) -> str:
     return f"floor(unix_date(to_date({column})) / {days})"
 
 
+def by_key(spark: SparkSession, column: str) -> str:
+    """A part rule that deals a column's values into shards, by default more on a larger cluster."""
+    default = max(4, spark.sparkContext.defaultParallelism // 8)
+    shards = int(spark.conf.get(KEY_SHARDS_SETTING, str(default)))
+    return f"pmod(xxhash64({column}), {min(shards, PARTS_PER_DAY)})"
+
+
+def by_day_and_key(spark: SparkSession, time_column: str, key_column: str) -> str:
+    """``by_key`` within each day, so that an update of a few keys touches a small share of it."""
+    return f"{by_days(time_column)} * {PARTS_PER_DAY} + {by_key(spark, key_column)}"
+
+
 def by_id_range(column: str, span: int = 2**24, parts: int = 1024) -> str:
     """A part rule that keeps neighbouring ids together, in a bounded number of parts."""
     return f"pmod({column} div {span}, {parts})"
@@ -41,23 +55,28 @@ def by_id_range(column: str, span: int = 2**24, parts: int = 1024) -> str:
 class VersionedTable:
     """``part_rule`` is SQL that gives each row a non-null integer, the part that it is stored in.
 
-    Choose it so that an update touches few parts. An update may carry ``notes``, such as the last
-    stream batch applied; they are recorded together with its rows and kept until set again.
+    Choose it so that an update touches few parts; a table keeps the rule that it began with. An
+    update may carry ``notes``, such as the last stream batch applied; they are recorded together
+    with its rows and kept until set again.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, part_rule: str = ONE_PART):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.part_rule = part_rule
         names = files.list_names(spark, f"{path}/versions")
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self.version = max(versions, default=0)
         latest = self._version_file(self.version)
         state = json.loads(files.read_text(spark, latest)) if versions else {}
+        self.part_rule = state.get("part_rule", part_rule)
         self.notes: dict[str, Any] = state.get("notes", {})
         self._updates: dict[int, list[str]] = {int(p): u for p, u in state.get("parts", {}).items()}
 
+    @property
+    def parts(self) -> list[int]:
+        return list(self._updates)
+
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The rows of some parts, or of all, as of the version that this object last saw."""
         folders = self._folders(self._updates if parts is None else set(parts))
@@ -85,7 +104,7 @@ class VersionedTable:
         for part in self._parts_in(update):
             updates[part] = [*updates.get(part, []), update]
         notes = {**self.notes, **notes}
-        state = json.dumps({"parts": updates, "notes": notes})
+        state = json.dumps({"parts": updates, "notes": notes, "part_rule": self.part_rule})
         files.create_text(self.spark, self._version_file(self.version + 1), state)
         self.version, self._updates, self.notes = self.version + 1, updates, notes
 

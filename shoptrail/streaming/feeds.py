@@ -6,34 +6,49 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail import files
 from shoptrail.operators.skew import salt
-from shoptrail.runtime import scratch_folder, use_utc
+from shoptrail.runtime import use_utc
 from shoptrail.sources.schemas import SCHEMAS
 from shoptrail.sources.tables import read_table, table_path
 
+# A batch is cached while it is applied, so its files are limited to this size for each core.
+BATCH_BYTES_PER_CORE = 128 << 20
+
 
 def watch_folder(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files in ``folder``, read with the declared schema of ``table``."""
+    """A stream of the Parquet files in ``folder``, read with the declared schema of ``table``.
+
+    A backlog is worked off in batches of ``files_per_batch``, or else of bounded size.
+    """
     use_utc(spark)
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return reader.option("maxBytesPerTrigger", _batch_bytes(spark)).parquet(folder)
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, for use within this application.
+def replay_table(
+    spark: SparkSession, data_dir: str, table: str, output: str, batches: int = 3
+) -> DataFrame:
+    """A stored table as a stream of about ``batches`` batches, or more if those would be large.
 
-    A table with enough files is read where it lies. Any other is first dealt out into pieces,
-    without regard to time.
+    A table with enough files is read where it lies. Any other is dealt out into pieces under
+    ``output``, without regard to time. That happens once, so a restarted job finds the same files.
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    if len(rows.inputFiles()) < max(batches, 2):
-        folder = scratch_folder(spark)
-        pieces = rows.withColumn("piece", salt(rows.columns, batches))
-        pieces.write.mode("append").partitionBy("piece").parquet(folder)
-        rows = spark.read.schema(SCHEMAS[table]).parquet(folder)
-    files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
-    return watch_folder(spark, folder, table, files_per_batch).drop("piece")
+    batches = max(batches, math.ceil(files.size_in_bytes(spark, folder) / _batch_bytes(spark)))
+    pieces = f"{output}/replayed_input"
+    has_begun = files.exists(spark, f"{output}/checkpoints")
+    if not has_begun and len(rows.inputFiles()) < max(batches, 2):
+        dealt = rows.withColumn("piece", salt(rows.columns, batches))
+        files.write_once(spark, pieces, dealt.write.partitionBy("piece").parquet)
+    folder = files.latest_version(spark, pieces) or folder
+    file_count = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
+    return watch_folder(spark, folder, table, max(1, math.ceil(file_count / batches))).drop("piece")
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analyses import conversion
@@ -13,19 +12,27 @@ from shoptrail.analyses.purchases import matched_orders, order_events, with_next
 from shoptrail.analyses.sessions import summarize
 from shoptrail.functions.times import hour_start
 from shoptrail.operators.skew import skew_join
-from shoptrail.runtime import in_parallel
-from shoptrail.sinks.versioned import VersionedTable, by_days
+from shoptrail.sinks.versioned import by_day_and_key
 from shoptrail.sources.actions import hot_sessions, session_actions
 from shoptrail.streaming.job import StreamJob, lacks
 
-_DAY_SECONDS = 86_400
+
+def _days_with_actions() -> Column:
+    return F.collect_set(F.to_date("action_time"))
+
+
+def _hour_terms(sessions: DataFrame, sign: int) -> DataFrame:
+    """What each session adds to, or takes from, the columns of the hourly statistics."""
+    terms = ("1", "step_length", "int(step_length = 1)", "visit_length")
+    return sessions.select(hour_start("start_time"), *[sign * F.expr(term) for term in terms])
 
 
 class SessionStats(StreamJob):
     """Sessions, actions and total length by the hour in which the sessions start.
 
     The state holds each session's summary and the days that it has actions on. A late action can
-    move its start only among those days, so a batch reads and rewrites no others.
+    move its start only among those days, so a batch reads and rewrites only its sessions' shards
+    of them. It takes back what those sessions had added to their hours and adds what they give now.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -33,7 +40,7 @@ class SessionStats(StreamJob):
         self.sessions = self.table(
             "sessions",
             "session_id string, start_time timestamp, visit_length bigint, step_length bigint",
-            by_days("start_time"),
+            by_day_and_key(spark, "start_time", "session_id"),
         )
         self.hours = self.table(
             "hourly_stats",
@@ -42,26 +49,22 @@ class SessionStats(StreamJob):
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return summarize(stream, days=F.collect_set(F.expr(by_days("action_time"))))
+        return summarize(stream, days=_days_with_actions())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = [row[0] for row in batch.select(F.explode("days")).distinct().collect()]
-        if lacks(self.sessions, batch_id):
-            others = self.sessions.read(days).join(batch, "session_id", "left_anti")
-            self.sessions.replace(days, others.union(batch.select(others.columns)), batch=batch_id)
+        if not lacks(self.sessions, batch_id):
+            return
+        parts = self.sessions.parts_of(batch.withColumn("start_time", F.explode("days")))
+        stored = self.sessions.read(parts)
+        current = batch.select(stored.columns)
+        # The hours go first, because they need the sessions as they were before this batch.
         if lacks(self.hours, batch_id):
-            recounted = (
-                self.sessions.read(days)
-                .groupBy(hour_start("start_time").alias("hour_start"))
-                .agg(
-                    F.count("*").alias("sessions"),
-                    F.sum("step_length").alias("actions"),
-                    F.count_if(F.col("step_length") == 1).alias("single_action_sessions"),
-                    F.sum("visit_length").alias("total_visit_length"),
-                )
-            )
-            other_days = self.hours.read().where(~F.expr(by_days("hour_start")).isin(days))
-            self.hours.overwrite(other_days.unionByName(recounted), batch=batch_id)
+            former = stored.join(current, "session_id", "left_semi")
+            terms = self.hours.read().union(_hour_terms(former, -1)).union(_hour_terms(current, 1))
+            hours = terms.groupBy("hour_start").sum().toDF(*terms.columns)
+            self.hours.overwrite(hours.where("sessions > 0"), batch=batch_id)
+        others = stored.join(current, "session_id", "left_anti")
+        self.sessions.replace(parts, others.union(current), batch=batch_id)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -71,8 +74,8 @@ class PageConversion(StreamJob):
     """The daily conversion of a page flow. A transition belongs to the day of its later action.
 
     An action that lands between two others cancels their transition, so all page views are kept.
-    A batch takes back what its sessions had added to the counts and adds what they give now. An
-    index of each session's days tells which days of views hold those sessions.
+    A batch takes back what its sessions had added to the counts and adds what they give now. The
+    state holds each session's days, so only their shards of those days of views are read.
     """
 
     def __init__(self, spark: SparkSession, output: str, flow: Sequence[int]):
@@ -81,35 +84,29 @@ class PageConversion(StreamJob):
         self.views = self.table(
             "page_views",
             "session_id string, action_time timestamp, page_id bigint",
-            by_days("action_time"),
+            by_day_and_key(spark, "action_time", "session_id"),
         )
-        self.session_days = self.table("session_days", "session_id string, action_time timestamp")
         self.counts = self.table("daily_counts", "day date, counts array<bigint>")
         if self.counts.notes.get("flow", self.flow) != self.flow:
             raise ValueError(f"{output} holds the counts of the flow {self.counts.notes['flow']}")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return session_actions(stream).select("session_id", *conversion.PATH_ORDER)
+        views = session_actions(stream).select("session_id", *conversion.PATH_ORDER)
+        sessions = views.groupBy("session_id").agg(_days_with_actions().alias("days"))
+        return views.unionByName(sessions, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        views = batch.where(F.col("days").isNull()).drop("days")
         # The counts go first, because they need the views as they were before this batch.
         if lacks(self.counts, batch_id):
-            self.counts.overwrite(self._recount(batch), batch=batch_id, flow=self.flow)
-
-        def append(table: VersionedTable, rows: DataFrame) -> None:
-            if lacks(table, batch_id):
-                table.append(rows, batch=batch_id)
-
-        days = batch.select("session_id", F.to_date("action_time").alias("action_time")).distinct()
-        in_parallel(
-            self.spark, lambda: append(self.views, batch), lambda: append(self.session_days, days)
-        )
-
-    def _recount(self, batch: DataFrame) -> DataFrame:
-        touched = batch.select("session_id").distinct()
-        known_days = self.session_days.read().join(touched, "session_id", "left_semi")
-        days = self.views.parts_of(known_days)
-        stored = self.views.read(days)
+            touched = batch.where(F.col("days").isNotNull()).select("session_id", "days")
+            self.counts.overwrite(self._recount(views, touched), batch=batch_id, flow=self.flow)
+        if lacks(self.views, batch_id):
+            self.views.append(views, batch=batch_id)
+
+    def _recount(self, batch: DataFrame, touched: DataFrame) -> DataFrame:
+        parts = self.views.parts_of(touched.withColumn("action_time", F.explode("days")))
+        stored = self.views.read(parts)
         earlier = skew_join(stored, touched, hot_sessions(stored), "left_semi")
         together = earlier.withColumn("stored", F.lit(True)).unionByName(batch, True)
         before_and_after = {-1: F.col("stored"), 1: F.lit(True)}
@@ -133,8 +130,8 @@ class PageConversion(StreamJob):
 class OrderPaymentMatch(StreamJob):
     """Each order with its session's next payment within ``wait_seconds``, or left open.
 
-    A payment may arrive before its order, so orders and payments are both kept, by day. A batch
-    can change only orders on its own days and within the wait before them.
+    A payment may arrive before its order, so orders and payments are both kept. A batch reads and
+    rewrites only its sessions' shards of the days within the wait of its own rows.
     """
 
     def __init__(self, spark: SparkSession, output: str, wait_seconds: int = 1800):
@@ -144,7 +141,7 @@ class OrderPaymentMatch(StreamJob):
             "order_events",
             "session_id string, action_time timestamp, ordered boolean, paid boolean, "
             "pay_time timestamp",
-            by_days("action_time"),
+            by_day_and_key(spark, "action_time", "session_id"),
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -153,13 +150,17 @@ class OrderPaymentMatch(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not lacks(self.events, batch_id):
             return
-        reach = range(math.ceil(self.wait_seconds / _DAY_SECONDS) + 1)
-        changing = {day - back for day in self.events.parts_of(batch) for back in reach}
-        needed = {day + ahead for day in changing for ahead in reach}
-        events = self.events.read(needed).drop("pay_time").unionByName(batch)
+        time, wait = F.col("action_time"), F.expr(f"INTERVAL {self.wait_seconds:d} SECONDS")
+        within_reach = F.explode(F.sequence(F.to_date(time - wait), F.to_date(time + wait)))
+        parts = self.events.parts_of(batch.withColumn("action_time", within_reach))
+        stored = self.events.read(parts)
+        # An order keeps a payment that it has found in a part which this batch does not read.
+        found = stored.where("to_date(pay_time) > to_date(action_time)")
+        payments = found.selectExpr("session_id", "pay_time", "false", "true")
+        events = stored.drop("pay_time").unionByName(batch).union(payments)
         matched = with_next_payment(events, self.wait_seconds)
-        on_changing_days = matched.where(F.expr(self.events.part_rule).isin(list(changing)))
-        self.events.replace(changing, on_changing_days, batch=batch_id)
+        in_parts = matched.where(F.expr(self.events.part_rule).isin(parts))
+        self.events.replace(parts, in_parts, batch=batch_id)
 
     def result(self) -> DataFrame:
         return matched_orders(self.events.read())

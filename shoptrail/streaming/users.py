@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analyses.user_rankings import FIRST_DAYS, first_days, is_purchase, total_spend
 from shoptrail.functions.numbers import money
-from shoptrail.runtime import cached
-from shoptrail.sinks.versioned import by_days, by_id_range
+from shoptrail.runtime import cached, materialize
+from shoptrail.sinks.versioned import by_days, by_id_range, by_key
 from shoptrail.sources.actions import with_user
 from shoptrail.sources.jsonlines import (
     ENTRY_SCHEMA,
@@ -27,8 +25,8 @@ class FeedUserTotals(StreamJob):
     """Each user's visits, purchases, spend and last action, counting every log entry once.
 
     The winning entries are kept, so that a batch can subtract those it replaces and add its own.
-    A latest time cannot be subtracted. Only when a correction moves an entry to an earlier time or
-    to another user are all kept entries searched, for that user's last action.
+    A latest time cannot be subtracted, so every added and withdrawn time is also appended to a
+    table divided by user. Only when a user's last action itself is withdrawn is their shard read.
     """
 
     _SUMS = ("entries", "visits", "purchases", "spend")
@@ -42,7 +40,12 @@ class FeedUserTotals(StreamJob):
             "user_totals",
             "user_id bigint, entries bigint, visits bigint, purchases bigint, "
             "spend decimal(28,2), last_action timestamp",
-            by_id_range("user_id"),
+            by_key(spark, "user_id"),
+        )
+        self.times = self.table(
+            "action_times",
+            "user_id bigint, action_time timestamp, sign int",
+            by_key(spark, "user_id"),
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -58,19 +61,14 @@ class FeedUserTotals(StreamJob):
         replaced = self.entries.read(parts).join(latest, "log_id", "left_semi")
         winning = latest_entries(replaced.unionByName(latest)).withColumn("sign", F.lit(1))
         with cached(winning.unionByName(replaced.withColumn("sign", F.lit(-1)))) as signed:
-            winners = signed.where("sign = 1").drop("sign")
-
-            def merged(stored: DataFrame) -> DataFrame:
-                return stored.join(winners, "log_id", "left_anti").unionByName(winners)
-
-            # The totals go first: only the entries before this batch tell what to subtract.
+            # The entries go last: only those before this batch tell what to subtract.
+            if lacks(self.times, batch_id):
+                self.times.append(signed, batch=batch_id)
             if lacks(self.totals, batch_id):
-                self._add_to_totals(signed, lambda: merged(self.entries.read()), batch_id)
-            self.entries.replace(parts, merged(self.entries.read(parts)), batch=batch_id)
+                self._add_to_totals(signed, batch_id)
+            self.entries.upsert(signed.where("sign = 1"), ["log_id"], batch=batch_id)
 
-    def _add_to_totals(
-        self, signed: DataFrame, all_entries: Callable[[], DataFrame], batch_id: int
-    ) -> None:
+    def _add_to_totals(self, signed: DataFrame, batch_id: int) -> None:
         sign, time = F.col("sign"), F.col("action_time")
         changes = signed.groupBy("user_id").agg(
             F.sum(sign).alias("entries"),
@@ -78,21 +76,34 @@ class FeedUserTotals(StreamJob):
             F.sum(F.when(is_purchase(), sign).otherwise(0)).alias("purchases"),
             F.sum(money(F.when(is_purchase(), sign * F.col("purchase_money")))).alias("spend"),
             F.max(F.when(sign > 0, time)).alias("last_action"),
-            F.max(time).alias("last_touched"),
+            F.max(F.when(sign < 0, time)).alias("withdrawn"),
         )
         parts = self.totals.parts_of(signed)
-        terms = self.totals.read(parts).unionByName(changes.drop("last_touched"))
-        last_action = F.max("last_action")
-        unsure = changes.where("NOT last_action <=> last_touched").select("user_id")
-        if not unsure.isEmpty():
-            found = all_entries().groupBy("user_id").agg(F.max(time).alias("found"))
-            found = found.join(unsure, "user_id", "left_semi")
-            terms = terms.unionByName(found, allowMissingColumns=True)
-            last_action = F.coalesce(F.max("found"), last_action)
-        totals = terms.groupBy("user_id").agg(
-            *[F.sum(name).alias(name) for name in self._SUMS], last_action.alias("last_action")
+        terms = changes.withColumn("added", F.col("last_action"))
+        is_withdrawn = "max(withdrawn) = max(last_action) AND NOT max(added) <=> max(last_action)"
+        totals = materialize(
+            terms.unionByName(self.totals.read(parts), allowMissingColumns=True)
+            .groupBy("user_id")
+            .agg(
+                *[F.sum(name).alias(name) for name in self._SUMS],
+                F.max("last_action").alias("last_action"),
+                F.expr(is_withdrawn).alias("is_withdrawn"),
+            )
+            .where("entries > 0")
+        )
+        unsure = totals.where("is_withdrawn")
+        found = (
+            self.times.read(self.times.parts_of(unsure))
+            .groupBy("user_id", "action_time")
+            .agg(F.sum(sign).alias("standing"))
+            .where("standing > 0")
+            .groupBy("user_id")
+            .agg(F.max(time).alias("found"))
+            .join(unsure, "user_id", "left_semi")
         )
-        self.totals.replace(parts, totals.where("entries > 0"), batch=batch_id)
+        corrected = totals.join(found, "user_id", "left")
+        corrected = corrected.withColumn("last_action", F.coalesce("found", "last_action"))
+        self.totals.replace(parts, corrected, batch=batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read().drop("entries").withColumn("spend", F.col("spend").cast("double"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import itertools
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -13,15 +14,18 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shoptrail import files
 from shoptrail.operators.skew import MIN_HOT_ROWS_SETTING
+from shoptrail.sinks.versioned import VersionedTable
 from shoptrail.sources.schemas import ACTIONS, SCHEMAS
 
 NOON = datetime(2016, 10, 18, 12)
 # Makes small inputs take the paths of large ones: heavy keys are hot, and joins shuffle.
 AS_IF_LARGE = {MIN_HOT_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Streams run their batches in copies of a session, which keep this setting.
+LABEL_SETTING = "tests.label"
 
 _ARROW_TYPES = {"string": "string", "bigint": "int64", "int": "int32", "double": "float64"}
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
@@ -59,11 +63,14 @@ def actions_frame(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return frame(spark, ACTIONS, rows)
 
 
-def write_tables(folder: Path, tables: Mapping[str, Iterable]) -> str:
+def write_tables(folder: Path, tables: Mapping[str, Iterable], file_count: int = 1) -> str:
     """A data folder with all input tables; those not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
     for table in SCHEMAS:
-        pq.write_table(arrow_table(table, tables.get(table, [])), folder / f"{table}.parquet")
+        rows, path = list(tables.get(table, [])), folder / f"{table}.parquet"
+        for number in range(file_count):
+            file = path if file_count == 1 else path / f"{number}.parquet"
+            file.parent.mkdir(parents=True, exist_ok=True)
+            pq.write_table(arrow_table(table, rows[number::file_count]), file)
     return str(folder)
 
 
@@ -127,3 +134,39 @@ def stopping_at_commit(number: int):
 
     with mock.patch.object(files, "create_text", create_or_stop):
         yield
+
+
+@contextmanager
+def touched_rows():
+    """Note how many rows each read and each update of a versioned table takes, in order."""
+    read, replace, touched = VersionedTable.read, VersionedTable.replace, []
+
+    def counting_read(table, parts=None):
+        touched.append(read(table, parts).count())
+        return read(table, parts)
+
+    def counting_replace(table, parts, rows, **notes):
+        touched.append(rows.count())
+        replace(table, parts, rows, **notes)
+
+    with mock.patch.multiple(VersionedTable, read=counting_read, replace=counting_replace):
+        yield touched
+
+
+@contextmanager
+def written_plans():
+    """Note the plan of everything that is written, under its session's ``LABEL_SETTING``."""
+    plans = defaultdict(list)
+
+    def noting(write):
+        def note_and_write(writer, *args, **options):
+            plans[writer._spark.conf.get(LABEL_SETTING, None)].append(plan_of(writer._df))
+            return write(writer, *args, **options)
+
+        return note_and_write
+
+    with ExitStack() as patches:
+        for name in ("parquet", "json", "save", "insertInto"):
+            write = noting(getattr(DataFrameWriter, name))
+            patches.enter_context(mock.patch.object(DataFrameWriter, name, write))
+        yield plans

@@ -1,13 +1,17 @@
 """Stream jobs are right after every batch, correct themselves, and survive a stop."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shoptrail import files
+from shoptrail.plans import streams, streams_sql
 from shoptrail.runtime import settings
+from shoptrail.sinks.versioned import KEY_SHARDS_SETTING
 from shoptrail.sources.schemas import (
     ACTIONS,
     ACTIVITY_LOG,
@@ -16,11 +20,24 @@ from shoptrail.sources.schemas import (
     PRODUCTS,
     REGISTRATIONS,
 )
+from shoptrail.sources.tables import read_table
+from shoptrail.streaming.blacklist import ClickBlacklist
 from shoptrail.streaming.counts import AreaTopProducts, HourlyCategoryCounts, KeywordTrends
 from shoptrail.streaming.feeds import replay_table, watch_folder
 from shoptrail.streaming.sessions import OrderPaymentMatch, PageConversion, SessionStats
 from shoptrail.streaming.users import FeedUserTotals, FirstWeekTotals
-from tests.support import action, arrow_table, at, frame, rows_of, stopping_at_commit
+from tests.awkward import awkward_tables
+from tests.support import (
+    action,
+    arrow_table,
+    assert_matches_sql,
+    at,
+    frame,
+    rows_of,
+    stopping_at_commit,
+    touched_rows,
+    write_tables,
+)
 
 DAY = date(2016, 10, 18)
 MIDNIGHT = 43_200
@@ -59,7 +76,7 @@ def test_a_late_action_moves_a_session_to_an_earlier_day(deliveries):
     assert feed.deliver(action("s", 5), stop_at_commit=2) == [(at(0), 1, 2, 0, MIDNIGHT - 5)]
 
 
-@pytest.mark.parametrize("commit", [1, 2, 3])
+@pytest.mark.parametrize("commit", [1, 2])
 def test_a_late_action_cancels_a_transition(deliveries, commit):
     feed = deliveries(ACTIONS, PageConversion, (1, 2))
     later = date(2016, 10, 21)
@@ -140,15 +157,15 @@ def test_first_week_totals_take_each_batch_once(spark, deliveries):
     assert rows_of(job.result()) == [(1, 3, 0.3, at(5))]
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_table_is_played_back_whole_in_several_batches(spark, tmp_path, files):
+@pytest.mark.parametrize("file_count", [1, 6])
+def test_a_table_is_played_back_whole_in_several_batches(spark, tmp_path, file_count):
     folder = tmp_path / f"{ACTIONS}.parquet"
     folder.mkdir()
-    for number in range(files):
-        rows = [action("s", seconds) for seconds in range(number, 60, files)]
+    for number in range(file_count):
+        rows = [action("s", seconds) for seconds in range(number, 60, file_count)]
         pq.write_table(arrow_table(ACTIONS, rows), folder / f"{number}.parquet")
     job = SessionStats(spark, str(tmp_path / "output"))
-    (query,) = job.start(replay_table(spark, str(tmp_path), ACTIONS, batches=3))
+    (query,) = job.start(replay_table(spark, str(tmp_path), ACTIONS, job.output, batches=3))
     query.awaitTermination()
     assert [progress.numInputRows > 0 for progress in query.recentProgress] == [True] * 3
     assert rows_of(job.result()) == [(at(0), 1, 60, 0, 59)]
@@ -168,3 +185,73 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
             assert rows_of(job.result()) == [(at(0), *expected)]
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize("commit", [1, 2, 3])
+def test_a_late_click_blocks_clicks_that_were_accepted(deliveries, commit):
+    feed, next_day = deliveries(ACTIONS, ClickBlacklist, 2), date(2016, 10, 19)
+
+    def click(seconds: int, product: int, user: int | None = 1) -> dict:
+        return action(None, seconds, click_product_id=product, user_id=user)
+
+    first = [click(9, 7), click(9, 8), click(MIDNIGHT, 7), *[click(20, 8, None)] * 3]
+    assert feed.deliver(*first) == [(DAY, 7, 1, 0), (DAY, 8, 4, 0), (next_day, 7, 1, 0)]
+    counts = feed.deliver(click(5, 7), click(10, 6), stop_at_commit=commit)
+    assert counts == [(DAY, 6, 0, 1), (DAY, 7, 2, 0), (DAY, 8, 4, 0), (next_day, 7, 0, 1)]
+    assert rows_of(feed.new_job().blacklist.read()) == [(1, at(9))]
+
+
+@pytest.mark.parametrize("file_count", [1, 4])
+def test_every_played_back_stream_resumes_and_repeats(spark, tmp_path, monkeypatch, file_count):
+    data_dir = write_tables(tmp_path / "shop", awkward_tables(), file_count)
+    create, stopped = files.create_text, set()
+
+    def stop_each_job_once_in_its_second_batch(session, path, text):
+        job = path.split("/")[-4]
+        if path.endswith("/versions/2.json") and job not in stopped:
+            stopped.add(job)
+            raise InterruptedError("a stop made up for the test")
+        create(session, path, text)
+
+    def check(name: str) -> None:
+        session, output = spark.newSession(), str(tmp_path / name)
+        session.conf.set("spark.sql.shuffle.partitions", "2")
+        session.conf.set(KEY_SHARDS_SETTING, "2")
+        with pytest.raises(StreamingQueryException):
+            getattr(streams, name)(session, data_dir, output)
+        for _ in range(2):
+            result = getattr(streams, name)(session, data_dir, output)
+            assert_matches_sql(result, data_dir, getattr(streams_sql, name.upper()))
+
+    monkeypatch.setattr(files, "create_text", stop_each_job_once_in_its_second_batch)
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(check, [name for name in vars(streams) if name.startswith("stream_")]))
+    for name, job_class, table in (
+        ("stream_hourly_category_counts", HourlyCategoryCounts, ACTIONS),
+        ("stream_json_user_totals", FeedUserTotals, FEED_LINES),
+    ):
+        job = job_class(spark, str(tmp_path / name))
+        rejected = job.set_aside(read_table(spark, data_dir, table))
+        assert rows_of(spark.read.parquet(job.quarantine_path)) == rows_of(rejected) != []
+
+
+@pytest.mark.parametrize(
+    "job", [(SessionStats,), (PageConversion, (1, 2)), (OrderPaymentMatch,), (ClickBlacklist,)]
+)
+def test_one_late_action_touches_a_small_share_of_its_day(spark, deliveries, job):
+    feed = deliveries(ACTIONS, *job)
+    filled = {"page_id": 1, "order_category_ids": "1", "click_product_id": 1}
+    with settings(spark, {KEY_SHARDS_SETTING: "32"}):
+        before = feed.deliver(*[action(str(n), user_id=n, **filled) for n in range(3200)])
+    with touched_rows() as touched:
+        after = feed.deliver(action("7", -1, user_id=7, **filled))
+    assert after != before and 0 < max(touched[:-1]) < 200
+
+
+def test_one_withdrawn_last_action_touches_a_small_share_of_the_entries(spark, deliveries):
+    feed = deliveries(FEED_LINES, FeedUserTotals)
+    with settings(spark, {KEY_SHARDS_SETTING: "32"}):
+        feed.deliver(*[line(n, n // 2, 1.0, log_id=n << 17, seconds=n) for n in range(3200)])
+    with touched_rows() as touched:
+        totals = feed.deliver(line(9999, 0, 1.0, log_id=15 << 17, seconds=-1))
+    assert totals[7] == (7, 0, 1, 1.0, at(14)) and 0 < max(touched[:-1]) < 300
