@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import files
@@ -34,7 +35,7 @@ RESULT_SCHEMAS = {
         "rank bigint, category_id bigint, click_count bigint, order_count bigint, pay_count bigint"
     ),
     TOP_SESSIONS: "category_id bigint, rank bigint, session_id string, click_count bigint",
-    SESSION_DETAIL: f"source string, {DETAIL_SCHEMA}",
+    SESSION_DETAIL: f"{DETAIL_SCHEMA}, source string",
     PAGE_RATES: "convert_rate string",
     AREA_PRODUCTS: (
         "area string, area_level string, rank bigint, product_id bigint, click_count bigint, "
@@ -76,6 +77,22 @@ class ResultStore:
         named = [self.read(table, task_ids).withColumn("table", F.lit(table)) for table in tables]
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
 
-    def publish(self, table: str, task_ids: Sequence[int], database: Database) -> None:
-        """Copy the tasks' rows to the database table of the same name, in place of older ones."""
-        database.replace(self.read(table, task_ids), table, "task_id", task_ids)
+    def publish(self, tables: Sequence[str], task_ids: Sequence[int], database: Database) -> None:
+        """Put the tasks' rows in place of their older ones in the database, all tables at once."""
+        rows = {table: self.read(table, task_ids) for table in tables}
+        database.replace_together(rows, "task_id", task_ids)
+
+
+def as_text_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name, task_id, row_text`` for the rows of result tables, to compare two copies."""
+
+    def shown(name: str, kind: str) -> Column:
+        value = F.col(name).cast("decimal(20,2)") if kind == "double" else F.col(name)
+        return F.coalesce(value.cast("string"), F.lit("<null>"))
+
+    def described(table: str, rows: DataFrame) -> DataFrame:
+        values = [shown(name, kind) for name, kind in rows.dtypes if name != "task_id"]
+        text = F.concat_ws("|", *values).alias("row_text")
+        return rows.select(F.lit(table).alias("table_name"), "task_id", text)
+
+    return reduce(lambda a, b: a.union(b), starmap(described, tables.items()))

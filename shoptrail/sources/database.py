@@ -5,16 +5,20 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import batched
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.period import Period
 from shoptrail.runtime import is_single_process
 from shoptrail.sources.schemas import conform
 
 _WRITE_ATTEMPTS = 3
+_IDS_PER_STATEMENT = 1000
 
 
 @dataclass(frozen=True)
@@ -64,6 +68,14 @@ class Database:
             )
         return conform(reader.load(), schema)
 
+    def split_by(self, spark: SparkSession, table: str, column: str) -> Split:
+        """A split over the whole range of an integer column, which the database works out."""
+        with self._connect(spark) as (statement, dialect):
+            name = dialect.quoteIdentifier(column)
+            bounds = statement.executeQuery(f"SELECT MIN({name}), MAX({name}) FROM {table}")
+            bounds.next()
+            return Split(column, bounds.getLong(1), bounds.getLong(2))
+
     def append(self, rows: DataFrame, table: str) -> None:
         """Append ``rows``, creating the table if need be. A failed write raises.
 
@@ -77,37 +89,74 @@ class Database:
             isolationLevel="READ_COMMITTED",
         ).save(mode="append")
 
+    def append_whole(self, rows: DataFrame, table: str) -> None:
+        """Append all of ``rows``, each once, or none of them. Nothing is deleted."""
+        self._commit({table: rows})
+
     def replace(self, rows: DataFrame, table: str, column: str, ids: Sequence[int]) -> None:
-        """Make ``rows`` the table's only rows whose ``column`` is among ``ids``.
+        """Make ``rows`` the table's only rows whose ``column`` is among ``ids``."""
+        self.replace_together({table: rows}, column, ids)
+
+    def replace_together(
+        self, tables: Mapping[str, DataFrame], column: str, ids: Sequence[int]
+    ) -> None:
+        """``replace`` in several tables at once. A failure leaves all earlier rows as they were."""
+        own = {table: rows.where(F.col(column).isin(*ids)) for table, rows in tables.items()}
+        self._commit(own, column, ids)
+
+    def _commit(
+        self, tables: Mapping[str, DataFrame], column: str = "", replaced: Sequence[int] = ()
+    ) -> None:
+        """Send the rows to staging tables in parallel, then move them over in one transaction."""
+        spark = next(iter(tables.values())).sparkSession
+        with self._connect(spark) as (statement, dialect), ExitStack() as staging:
+            changes = []
+            for table, rows in tables.items():
+                self.append(rows.limit(0), table)
+                staged = self._stage(rows, table, statement, staging)
+                for ids in batched(replaced, _IDS_PER_STATEMENT):
+                    listed = ", ".join(f"{value:d}" for value in ids)
+                    own = f"{dialect.quoteIdentifier(column)} IN ({listed})"
+                    changes.append(f"DELETE FROM {table} WHERE {own}")
+                columns = ", ".join(map(dialect.quoteIdentifier, rows.columns))
+                changes.append(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staged}")
+            connection = statement.getConnection()
+            connection.setAutoCommit(False)
+            try:
+                for change in changes:
+                    statement.executeUpdate(change)
+                connection.commit()
+            finally:
+                connection.rollback()
+                connection.setAutoCommit(True)
+
+    def _stage(self, rows: DataFrame, table: str, statement: JavaObject, scope: ExitStack) -> str:
+        """The name of a new table with exactly ``rows``, which is dropped when ``scope`` ends.
 
         An executor that is lost just after its commit has its partition sent twice. A count shows
-        that, and the rows are then written anew. Pass stored rows, as they are read more than once.
+        that, and the rows are then sent anew. Pass stored rows, as they are read more than once.
         """
-        if not ids:
-            return
-        expected = rows.count()
-        self.append(rows.limit(0), table)
-        with self._statement(rows.sparkSession, table) as (statement, quote):
-            listed = ", ".join(f"{value:d}" for value in ids)
-            own_rows = f"FROM {table} WHERE {quote(column)} IN ({listed})"
-            for _ in range(_WRITE_ATTEMPTS):
-                statement.executeUpdate(f"DELETE {own_rows}")
-                self.append(rows, table)
-                counted = statement.executeQuery(f"SELECT COUNT(*) {own_rows}")
+        staged, expected = f"{table}_staged_{uuid.uuid4().hex[:12]}", rows.count()
+        self.append(rows.limit(0), staged)
+        scope.callback(statement.executeUpdate, f"DROP TABLE {staged}")
+        for _ in range(_WRITE_ATTEMPTS):
+            self.append(rows, staged)
+            with closing(statement.executeQuery(f"SELECT COUNT(*) FROM {staged}")) as counted:
                 if counted.next() and counted.getLong(1) == expected:
-                    return
-        raise RuntimeError(f"{table} does not hold the {expected} rows that were sent")
+                    return staged
+            statement.executeUpdate(f"DELETE FROM {staged}")
+        raise RuntimeError(f"the database did not receive the {expected} rows sent for {table}")
 
     def _for(self, table: str) -> dict[str, str]:
         return {**self.options, "url": self.url, "dbtable": table}
 
     @contextmanager
-    def _statement(self, spark: SparkSession, table: str) -> Iterator[tuple]:
-        """A JDBC statement, connected as Spark would be, and the dialect's quoting of names."""
+    def _connect(self, spark: SparkSession) -> Iterator[tuple[JavaObject, JavaObject]]:
+        """A JDBC statement, connected as Spark would be, and Spark's dialect for the database."""
         spark_sql = spark._jvm.org.apache.spark.sql
-        settings = spark._jvm.PythonUtils.toScalaMap(self._for(table))
+        settings = spark._jvm.PythonUtils.toScalaMap(self._for("unused"))
         dialect = spark_sql.jdbc.JdbcDialects.get(self.url)
         options = spark_sql.execution.datasources.jdbc.JDBCOptions(settings)
         connection = dialect.createConnectionFactory(options).apply(-1)
         with closing(connection), closing(connection.createStatement()) as statement:
-            yield statement, dialect.quoteIdentifier
+            yield statement, dialect
