@@ -11,11 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.analyses.user_rankings import of_type, since_registration, total_spend
+from shoptrail.analyses.user_rankings import is_purchase, of_type, since_registration, total_spend
 from shoptrail.functions.times import seconds_between
 from shoptrail.operators.ranking import with_grades
 from shoptrail.operators.skew import skew_join
-from shoptrail.sources.actions import hot_users, is_kind, session_actions, time_of, timed, with_user
+from shoptrail.period import Period
+from shoptrail.sources.actions import (
+    hot_users,
+    is_kind,
+    session_actions,
+    time_of,
+    timed,
+    timed_in,
+    with_user,
+)
 from shoptrail.sources.schemas import PURCHASE
 
 BROWSING_COUNTS = ("sessions", "search_count", "click_count", "order_count", "pay_count")
@@ -166,3 +175,34 @@ def behavior_profiles(users: DataFrame, actions: DataFrame, log: DataFrame) -> D
     return profiles.select(
         "user_id", *BROWSING_COUNTS, "top_category_id", "last_action", F.col("spend").cast("double")
     ).fillna(0, [*BROWSING_COUNTS, "spend"])
+
+
+def first_purchase_curve(log: DataFrame, registrations: DataFrame, period: Period) -> DataFrame:
+    """For each month's new users, the share who have bought by each day after registering.
+
+    It is the Kaplan-Meier estimate: a user who has not bought when the period ends counts as not
+    having bought up to that day, and not at all afterwards.
+    """
+    users = timed_in(registrations, period, "regist_time")
+    purchases = since_registration(timed_in(log.where(is_purchase()), period), users)
+    first = purchases.groupBy("user_id").agg(F.min("life_day").alias("bought_on"))
+    observed = F.datediff(F.lit(period.end), "regist_time")
+    days = (
+        users.join(first, "user_id", "left")
+        .groupBy(
+            F.trunc("regist_time", "month").alias("cohort_month"),
+            F.coalesce("bought_on", observed).cast("bigint").alias("day_number"),
+        )
+        .agg(F.count("*").alias("users"), F.count("bought_on").alias("buyers"))
+    )
+    cohort = Window.partitionBy("cohort_month")
+    at_risk = F.sum("users").over(cohort.orderBy(F.desc("day_number")))
+    waiting = F.product(1 - F.col("buyers") / F.col("users_at_risk"))
+    return days.withColumn("users_at_risk", at_risk).select(
+        "cohort_month",
+        "day_number",
+        "users_at_risk",
+        "buyers",
+        (F.col("users") - F.col("buyers")).alias("censored_users"),
+        (1 - waiting.over(cohort.orderBy("day_number"))).alias("bought_share"),
+    )

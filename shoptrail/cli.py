@@ -13,28 +13,33 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.analyses.searches import suggestions
 from shoptrail.analyses.sessions import SAMPLE_BUDGET
 from shoptrail.analyses.traffic import compare_with_yesterday
 from shoptrail.jobs import (
     action_load,
     activity_feed,
     area_products,
+    erasure,
     exports,
     page_conversion,
     session_analysis,
     session_upsert,
     task_queue,
+    task_runs,
     user_activity,
 )
 from shoptrail.period import Period, parse_day
 from shoptrail.plans.catalog import reports
 from shoptrail.plans.defaults import PAGE_FLOW
 from shoptrail.runtime import build_session
+from shoptrail.sinks.partitions import replace_table
 from shoptrail.sinks.results import SESSION_DETAIL, ResultStore
 from shoptrail.sources import schemas
 from shoptrail.sources.database import Database
 from shoptrail.sources.tables import Warehouse
 from shoptrail.sources.tasks import TaskError, select_tasks
+from shoptrail.streaming.blacklist import ClickBlacklist
 from shoptrail.streaming.counts import AreaTopProducts, HourlyCategoryCounts, KeywordTrends
 from shoptrail.streaming.feeds import watch_folder
 from shoptrail.streaming.sessions import OrderPaymentMatch, PageConversion, SessionStats
@@ -50,6 +55,7 @@ _STREAMS = {
     "area-products": (AreaTopProducts, schemas.ACTIONS, (schemas.CITIES, schemas.PRODUCTS)),
     "category-counts": (HourlyCategoryCounts, schemas.ACTIONS, ()),
     "keyword-trends": (KeywordTrends, schemas.ACTIONS, ()),
+    "click-blacklist": (ClickBlacklist, schemas.ACTIONS, ()),
     "user-totals": (FeedUserTotals, schemas.FEED_LINES, ()),
     "first-week": (FirstWeekTotals, schemas.ACTIVITY_LOG, (schemas.REGISTRATIONS,)),
 }
@@ -89,22 +95,46 @@ def _show(rows: DataFrame, args: Arguments) -> None:
     rows.show(args.rows, truncate=80)
 
 
-def _run_tasks(job: ModuleType, spark: SparkSession, args: Arguments) -> None:
+def _publish_to(args: Arguments) -> Database | None:
     if args.publish and not args.database:
         raise SystemExit("--publish needs --database")
-    store = ResultStore(spark, args.output)
+    return args.database if args.publish else None
+
+
+def _run_tasks(job: ModuleType, spark: SparkSession, args: Arguments) -> None:
+    store, database = ResultStore(spark, args.output), _publish_to(args)
     options = {"sample_budget": args.sample_budget} if job is session_analysis else {}
     warehouse = _warehouse(spark, args, *job.INPUT_TABLES)
     done = job.run(warehouse, store, args.task_ids or None, **options)
-    if args.publish:
-        for table in job.RESULT_TABLES:
-            store.publish(table, done, args.database)
+    if database:
+        store.publish(job.RESULT_TABLES, done, database)
     print(f"wrote {', '.join(job.RESULT_TABLES)} for tasks {done}")
 
 
+def _run_any_tasks(spark: SparkSession, args: Arguments) -> None:
+    store, database = ResultStore(spark, args.output), _publish_to(args)
+    warehouse = _warehouse(spark, args, *task_queue.INPUT_TABLES)
+    done = task_runs.run(warehouse, store, args.task_ids or None, args.quarantine, database)
+    print(f"ran tasks {done}")
+
+
 def _run_queue(spark: SparkSession, args: Arguments) -> None:
+    store, database = ResultStore(spark, args.output), _publish_to(args)
     warehouse = _warehouse(spark, args, *task_queue.INPUT_TABLES)
-    _show(task_queue.run(warehouse, ResultStore(spark, args.output)).orderBy("task_id"), args)
+    _show(task_queue.run(warehouse, store, database).orderBy("task_id"), args)
+
+
+def _erase_users(spark: SparkSession, args: Arguments) -> None:
+    tables = erasure.AccountTables(spark, args.output)
+    tables.start_from(dict(zip(erasure.TABLES, _inputs(spark, args, *erasure.TABLES))))
+    erasure.erase(tables, spark.read.parquet(args.accounts))
+    for folder in tables.leftovers():
+        print(f"purge this folder of an earlier run, which may hold erased rows: {folder}")
+
+
+def _suggest_searches(spark: SparkSession, args: Arguments) -> None:
+    found = suggestions(*_inputs(spark, args, schemas.ACTIONS))
+    replace_table(found, args.output, "search_suggestions")
 
 
 def _rank_users(spark: SparkSession, args: Arguments) -> None:
@@ -210,6 +240,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", required=True, help="the folder for the job's tables")
+    published = argparse.ArgumentParser(add_help=False, parents=[inputs, output])
+    published.add_argument(
+        "--publish", action="store_true", help="also copy the results to the database"
+    )
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--rows", type=int, default=60, help="how many result rows to print")
 
@@ -226,13 +260,15 @@ def _parser() -> argparse.ArgumentParser:
         ("page-conversion", page_conversion),
         ("area-products", area_products),
     ):
-        add = command(name, partial(_run_tasks, job), f"run {job.TASK_TYPE} tasks", inputs, output)
+        add = command(name, partial(_run_tasks, job), f"run {job.TASK_TYPE} tasks", published)
         add("task_ids", type=int, nargs="*", help="by default all runnable tasks")
-        add("--publish", action="store_true", help="also copy the results to the database")
         if job is session_analysis:
             add("--sample-budget", type=int, default=SAMPLE_BUDGET)
 
-    command("task-queue", _run_queue, "run all unfinished tasks", inputs, output, shown)
+    command("task-queue", _run_queue, "run all unfinished tasks", published, shown)
+    add = command("run-tasks", _run_any_tasks, "run tasks of any types and status", published)
+    add("task_ids", type=int, nargs="*", help="by default all runnable tasks")
+    add("--quarantine", help="the load's quarantine, if the actions are a table of load-actions")
 
     add = command("user-activity", _rank_users, "rank users from JSON Lines files", output, shown)
     add("--log", required=True)
@@ -254,6 +290,9 @@ def _parser() -> argparse.ArgumentParser:
     add("task_id", type=int, help="the session task that defines the cohort")
     add("--into", default=SESSION_DETAIL, help="the database table")
     command("export-records", _export_records, "pack sessions for the archive", inputs, output)
+    add = command("erase-users", _erase_users, "erase accounts from stored tables", inputs, output)
+    add("--accounts", required=True, help="their user_id values as Parquet")
+    command("suggest-searches", _suggest_searches, "build the search suggestions", inputs, output)
     add = command("daily-traffic", _daily_traffic, "compare today with yesterday", inputs, shown)
     add("--date", type=parse_day, help="by default the current date")
 

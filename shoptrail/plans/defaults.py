@@ -13,6 +13,7 @@ SECOND_FORTNIGHT = Period.parse("2016-10-15", "2016-10-28")
 LAST_MONTH = Period.parse("2016-09-01", "2016-09-30")
 THIS_MONTH = Period.parse("2016-10-01", "2016-10-31")
 ACTIVITY_DAYS = Period.parse("2016-09-01", "2016-11-01")
+OBSERVED_DAYS = Period.parse("2016-08-01", "2016-11-30")
 RANKING_PERIODS = RankingPeriods(ACTIVITY_DAYS, LAST_MONTH, THIS_MONTH, registered=THIS_MONTH)
 
 RUN_DATE = date(2016, 10, 19)
@@ -22,4 +23,5 @@ COHORT = Cohort(start_age=10, end_age=50)
 HOME_CITIES = ("Figlipe", "Sibragu", "Buplofa")
 CATEGORY_IDS = ("0", "7", "39")
 PAGE_FLOW = (1, 2, 3, 4, 5)
+ERASED_AGES = (0, 15)
 TASK_ID = 1

@@ -7,22 +7,33 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoptrail.analyses.searches import suggestions
 from shoptrail.jobs import (
     action_load,
     activity_feed,
     area_products,
+    erasure,
     exports,
     page_conversion,
     session_analysis,
     session_upsert,
     task_queue,
+    task_runs,
     user_activity,
 )
 from shoptrail.jobs.user_activity import RankingPeriods
-from shoptrail.plans.defaults import COHORT, RANKING_PERIODS, SALE_DAYS, TASK_ID
+from shoptrail.plans.defaults import COHORT, ERASED_AGES, RANKING_PERIODS, SALE_DAYS, TASK_ID
 from shoptrail.runtime import new_run_folder, scratch_folder
-from shoptrail.sinks.results import AREA_PRODUCTS, PAGE_RATES, ResultStore
+from shoptrail.sinks.partitions import replace_table
+from shoptrail.sinks.results import (
+    AREA_PRODUCTS,
+    PAGE_RATES,
+    ResultStore,
+    as_text_rows,
+    result_schema,
+)
 from shoptrail.sources.database import Database
 from shoptrail.sources.schemas import ACTIONS, ACTIVITY_LOG, FEED_LINES, REGISTRATIONS, USERS
 from shoptrail.sources.tables import Warehouse, read_table, read_tables, table_path
@@ -88,13 +99,72 @@ def user_activity_job(
     return user_activity.run(spark, *paths, periods, output)
 
 
-def visit_action_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the raw clickstream, and return its loaded and quarantined rows together."""
-    output = output or new_run_folder(spark, "action-load")
+def _load_actions(spark: SparkSession, data_dir: str, output: str) -> tuple[str, str]:
+    """Load the raw clickstream under ``output``; returns the catalog table and the quarantine."""
     table = f"loaded_actions_{uuid.uuid5(uuid.NAMESPACE_URL, output).hex}"
     raw = spark.read.parquet(table_path(data_dir, ACTIONS))
     action_load.run(raw, table, f"{output}/quarantine", location=f"{output}/actions")
-    return action_load.audit(spark, table, f"{output}/quarantine")
+    return table, f"{output}/quarantine"
+
+
+def visit_action_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the raw clickstream, and return its loaded and quarantined rows together."""
+    output = output or new_run_folder(spark, "action-load")
+    return action_load.audit(spark, *_load_actions(spark, data_dir, output))
+
+
+def loaded_action_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    task_ids: Sequence[int] | None = None,
+) -> DataFrame:
+    """Load the clickstream, run the stored tasks on the typed table, and list all result rows."""
+    store = result_store(spark, output)
+    table, quarantine = _load_actions(spark, data_dir, store.folder)
+    names = Warehouse.from_folder(spark, data_dir, task_queue.INPUT_TABLES).names
+    done = task_runs.run(Warehouse(spark, {**names, ACTIONS: table}), store, task_ids, quarantine)
+    return as_text_rows({name: store.read(name, done) for name in task_queue.RESULT_TABLES})
+
+
+def task_results_database_publish(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    output: str | None = None,
+    task_ids: Sequence[int] | None = None,
+) -> DataFrame:
+    """Run the stored tasks, publish them to a database, by default in this process, and read it."""
+    database = database or Database.in_process(spark)
+    warehouse = Warehouse.from_folder(spark, data_dir, task_queue.INPUT_TABLES)
+    task_runs.run(warehouse, result_store(spark, output), task_ids, publish_to=database)
+
+    def read_back(table: str) -> DataFrame:
+        split = database.split_by(spark, table, "task_id")
+        return database.read(spark, table, result_schema(table), split)
+
+    return as_text_rows({table: read_back(table) for table in task_queue.RESULT_TABLES})
+
+
+def user_erasure_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, accounts: DataFrame | None = None
+) -> DataFrame:
+    """Erase accounts, by default children's, from stored copies, and count each user's rows."""
+    originals = dict(zip(erasure.TABLES, read_tables(spark, data_dir, *erasure.TABLES)))
+    if accounts is None:
+        accounts = originals[USERS].where(F.col("age").between(*ERASED_AGES))
+    tables = erasure.AccountTables(spark, output or new_run_folder(spark, "erasure"))
+    tables.start_from(originals)
+    erasure.erase(tables, accounts)
+    return erasure.audit(originals, tables)
+
+
+def search_suggestions_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The five most popular searches that complete any typed text, in ``search_suggestions``."""
+    found = suggestions(read_table(spark, data_dir, ACTIONS))
+    return replace_table(found, output or new_run_folder(spark, "searches"), "search_suggestions")
 
 
 def json_log_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

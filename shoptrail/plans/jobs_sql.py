@@ -11,11 +11,12 @@ from shoptrail.plans.common_sql import (
     STAGE_COUNTS,
     TASK_TABLES,
     as_ids,
+    listed,
     stage_mentions,
     two_places,
 )
 from shoptrail.plans.products_sql import AREA_LEVEL, CITY_INFOS, CLICK_TABLES
-from shoptrail.plans.sessions_sql import TASK_COHORTS, sample_tables
+from shoptrail.plans.sessions_sql import BUCKET_COUNTS, TASK_COHORTS, sample_tables
 from shoptrail.sources.schemas import ID_LIST_COLUMNS
 
 
@@ -23,7 +24,7 @@ def _rows_of_task(table: str) -> str:
     return f"(SELECT count(*) FROM {table} WHERE task_id = t.task_id)"
 
 
-SESSION_ANALYSIS_JOB = f"""WITH {TASK_COHORTS}, {sample_tables("cohorts", 100)},
+_SESSION_RESULTS = f"""{TASK_COHORTS}, {sample_tables("cohorts", 100)},
 followed AS (SELECT * FROM task_actions SEMI JOIN cohorts USING (task_id, session_id)),
 top_categories AS (
     SELECT *, row_number() OVER (PARTITION BY task_id ORDER BY {CATEGORY_ORDER}) AS rank
@@ -31,12 +32,15 @@ top_categories AS (
           FROM {stage_mentions("followed", "category")} GROUP BY ALL)
     QUALIFY rank <= 10),
 leaders AS (
-    SELECT task_id, session_id FROM followed JOIN top_categories USING (task_id)
+    SELECT task_id, category_id, session_id, count(*) AS clicks, row_number()
+           OVER (PARTITION BY task_id, category_id ORDER BY count(*) DESC, session_id) AS place
+    FROM followed JOIN top_categories USING (task_id)
     WHERE click_category_id = category_id GROUP BY task_id, category_id, session_id
-    QUALIFY row_number()
-        OVER (PARTITION BY task_id, category_id ORDER BY count(*) DESC, session_id) <= 10),
+    QUALIFY place <= 10),
 sample_detail AS (SELECT * FROM followed SEMI JOIN drawn USING (task_id, session_id)),
-top_detail AS (SELECT * FROM followed SEMI JOIN leaders USING (task_id, session_id))
+top_detail AS (SELECT * FROM followed SEMI JOIN leaders USING (task_id, session_id))"""
+
+SESSION_ANALYSIS_JOB = f"""WITH {_SESSION_RESULTS}
 SELECT task_id, {_rows_of_task("cohorts")} AS session_count,
        {_rows_of_task("drawn")} AS sampled_sessions,
        (SELECT coalesce(string_agg(category_id, ',' ORDER BY rank), '') FROM top_categories
@@ -138,3 +142,104 @@ SELECT session_id, user_id,
               '|visitLength=', visit_length, '|startTime=', start_time, '|city=', city,
               '|sex=', sex, '|age=', age, '|professional=', professional) AS packed_text
 FROM sessions JOIN user_info USING (user_id)"""
+
+
+def _text_rows(table: str, rows: str, *values: str) -> str:
+    shown = ", ".join(f"coalesce(({value})::VARCHAR, '<null>')" for value in values)
+    return f"""(SELECT '{table}' AS table_name, task_id, concat_ws('|', {shown}) AS row_text
+                FROM {rows})"""
+
+
+def _all_results(keyword: str, id_lists: list[str]) -> str:
+    """The rows of the seven result tables as text, given how the details show those columns."""
+    sessions = "count(session_id)"
+    shares = [f"printf('%.2f', {two_places(count, sessions)})" for count in BUCKET_COUNTS.values()]
+    tables = [
+        _text_rows(
+            "session_aggr_stat",
+            """tasks LEFT JOIN cohorts USING (task_id)
+               WHERE runnable AND task_type = 'session' GROUP BY task_id""",
+            sessions,
+            *shares,
+        ),
+        _text_rows(
+            "session_random_extract",
+            "sample_detail GROUP BY task_id, session_id",
+            "session_id",
+            "min(action_time)",
+            listed("nullif(search_keyword, '')"),
+            listed("click_category_id"),
+        ),
+        _text_rows(
+            "top10_category",
+            "top_categories",
+            *"rank category_id click_count order_count pay_count".split(),
+        ),
+        _text_rows(
+            "top10_category_session", "leaders", "category_id", "place", "session_id", "clicks"
+        ),
+        _text_rows(
+            "session_detail",
+            """(SELECT *, 'sample' AS source FROM sample_detail
+                UNION ALL SELECT *, 'top' FROM top_detail)""",
+            *"user_id session_id page_id action_time".split(),
+            keyword,
+            "click_category_id",
+            "click_product_id",
+            *id_lists,
+            "source",
+        ),
+        _text_rows("page_convert_rate", f"({PAGE_CONVERSION_JOB})", "convert_rate"),
+        _text_rows(
+            "area_top_products",
+            f"({AREA_TOP_PRODUCTS_JOB})",
+            *"area area_level rank product_id click_count city_infos product_name".split(),
+            "product_status",
+        ),
+    ]
+    return f"WITH {_SESSION_RESULTS} {' UNION ALL '.join(tables)}"
+
+
+TASK_RESULTS_DATABASE_PUBLISH = _all_results("search_keyword", list(ID_LIST_COLUMNS))
+
+LOADED_ACTION_REPORTS = _all_results(
+    "nullif(search_keyword, '')",
+    [f"nullif(array_to_string({as_ids(name)}, ','), '')" for name in ID_LIST_COLUMNS],
+)
+
+USER_ERASURE_JOB = """WITH
+accounts AS (SELECT user_id FROM user_info WHERE age BETWEEN 0 AND 15),
+their_sessions AS (
+    SELECT session_id FROM user_visit_action SEMI JOIN accounts USING (user_id)
+    WHERE session_id <> ''),
+all_rows AS (
+    SELECT 'user_visit_action' AS table_name, user_id, session_id FROM user_visit_action
+    UNION ALL SELECT 'user_info', user_id, NULL FROM user_info
+    UNION ALL SELECT 'user_base_info', user_id, NULL FROM user_base_info
+    UNION ALL SELECT 'user_action_log', user_id, NULL FROM user_action_log
+    UNION ALL SELECT 'session_records', user_id, NULL FROM session_records),
+judged AS (
+    SELECT *, if(user_id IS NULL, session_id IN (FROM their_sessions), user_id IN (FROM accounts))
+              AS erased
+    FROM all_rows)
+SELECT table_name, user_id, count(*) AS rows_before,
+       count(*) FILTER (erased IS NOT TRUE) AS rows_after
+FROM judged GROUP BY table_name, user_id"""
+
+# DuckDB lowers each letter by itself, so a dotted I and a final sigma are lowered beforehand.
+SEARCH_SUGGESTIONS_JOB = r"""WITH
+lowered AS (
+    SELECT session_id, lower(regexp_replace(replace(nfc_normalize(search_keyword), 'İ', 'i̇'),
+                                            '(\pL)Σ(\PL|$)', '\1ς\2', 'g')) AS text
+    FROM user_visit_action WHERE session_id <> ''),
+phrases AS (
+    SELECT trim(regexp_replace(nfc_normalize(text), '[\pZ\x09-\x0D\x85]+', ' ', 'g'), ' ')
+               AS suggestion,
+           count(DISTINCT session_id) AS sessions
+    FROM lowered GROUP BY 1 HAVING sessions >= 2)
+SELECT typed_text,
+       row_number() OVER (PARTITION BY typed_text ORDER BY sessions DESC, suggestion) AS rank,
+       suggestion, sessions
+FROM (SELECT *, left(suggestion, unnest(range(1, length(suggestion) + 1))) AS typed_text
+      FROM phrases)
+QUALIFY rank <= 5"""

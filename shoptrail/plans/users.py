@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.analyses import user_lifecycle, user_rankings
 from shoptrail.functions.numbers import money
 from shoptrail.period import Period
-from shoptrail.plans.defaults import ACTIVITY_DAYS, LAST_MONTH, THIS_MONTH
+from shoptrail.plans.defaults import ACTIVITY_DAYS, LAST_MONTH, OBSERVED_DAYS, THIS_MONTH
 from shoptrail.sources.actions import timed_in
 from shoptrail.sources.schemas import ACTIONS, ACTIVITY_LOG, PURCHASE, REGISTRATIONS, USERS, VISIT
 from shoptrail.sources.tables import read_table, read_tables
@@ -125,3 +125,10 @@ def user_behavior_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user that joins browsing from the clickstream to spending from the log."""
     tables = read_tables(spark, data_dir, USERS, ACTIONS, ACTIVITY_LOG)
     return user_lifecycle.behavior_profiles(*tables)
+
+
+def first_purchase_curve(
+    spark: SparkSession, data_dir: str, period: Period = OBSERVED_DAYS
+) -> DataFrame:
+    """How soon each month's new users first buy, allowing for those who have not bought yet."""
+    return user_lifecycle.first_purchase_curve(*_log_and_registrations(spark, data_dir), period)

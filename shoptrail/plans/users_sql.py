@@ -119,3 +119,23 @@ SELECT u.user_id, count(DISTINCT session_id) AS sessions,
        max(action_time) AS last_action,
        (SELECT coalesce(sum(paid), 0)::DOUBLE FROM entries e WHERE e.user_id = u.user_id) AS spend
 FROM user_info u LEFT JOIN used USING (user_id) GROUP BY u.user_id"""
+
+FIRST_PURCHASE_CURVE = f"""WITH {LOG_TABLES},
+durations AS (
+    SELECT date_trunc('month', regist_time)::DATE AS cohort_month,
+           min(action_time) IS NOT NULL AS bought,
+           coalesce(min(action_time)::DATE, DATE '2016-11-30') - regist_time::DATE AS day_number
+    FROM registered r LEFT JOIN log l
+    ON r.user_id = l.user_id AND action_type = 1 AND action_time >= regist_time
+       AND action_time < DATE '2016-12-01'
+    WHERE regist_time::DATE BETWEEN DATE '2016-08-01' AND DATE '2016-11-30'
+    GROUP BY r.user_id, regist_time),
+days AS (
+    SELECT cohort_month, day_number,
+           (sum(count(*)) OVER (PARTITION BY cohort_month ORDER BY day_number DESC))::BIGINT
+               AS users_at_risk,
+           count(*) FILTER (bought) AS buyers, count(*) FILTER (NOT bought) AS censored_users
+    FROM durations GROUP BY cohort_month, day_number)
+SELECT *, 1 - product(1 - buyers / users_at_risk)
+              OVER (PARTITION BY cohort_month ORDER BY day_number) AS bought_share
+FROM days"""

@@ -37,6 +37,9 @@ def run(spark, awkward_dir, tmp_path, capsys):
         ("session-analysis 0 --sample-budget 5 {io}", "[0]", "out/session_aggr_stat/task_id=0"),
         ("area-products {io}", "[12, 13]", "out/area_top_products/task_id=12"),
         ("task-queue {io}", "bad_page_flow", "out/rejected_tasks"),
+        ("run-tasks 7 12 {io}", "[7, 12]", "out/page_convert_rate/task_id=7"),
+        ("erase-users --accounts {data}/user_info.parquet {io}", "", "out/user_info/_versions/2"),
+        ("suggest-searches {io}", "", "out/search_suggestions"),
         ("load-feed {io}", "accepted", "out/feed_quarantine"),
         ("merge-feed {io}", "", "out/versions/2.json"),
         ("upsert-sessions 2016-10-18 2016-10-17 {io}", "2 days", "out/versions/1.json"),

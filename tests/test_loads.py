@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from shoptrail import files
 from shoptrail.analyses import categories, conversion, sessions
-from shoptrail.jobs import action_load, activity_feed, exports, session_upsert
-from shoptrail.plans import categories_sql, jobs, jobs_sql, pages_sql
+from shoptrail.jobs import action_load, activity_feed, erasure, exports, session_upsert
+from shoptrail.plans import categories_sql, jobs, jobs_sql, pages_sql, stored
 from shoptrail.plans.defaults import COHORT, PAGE_FLOW, REPORT_DAYS
-from shoptrail.sinks.versioned import VersionedTable
+from shoptrail.runtime import settings
+from shoptrail.sinks.versioned import KEY_SHARDS_SETTING, VersionedTable
 from shoptrail.sources.actions import loaded_in
 from shoptrail.sources.database import Database
 from shoptrail.sources.jsonlines import read_json_lines, write_json_lines
@@ -27,6 +28,7 @@ from tests.support import (
     plan_of,
     rows_of,
     stopping_at_commit,
+    touched_rows,
 )
 
 
@@ -196,5 +198,65 @@ def test_a_partition_that_reaches_the_database_twice_is_repaired(spark, monkeypa
 
     monkeypatch.setattr(Database, "append", append_with_one_retried_task)
     database.replace(rows, "numbers", "task_id", [1])
-    stored = rows_of(database.read(spark, "numbers", "task_id int, id bigint"))
-    assert not resent and stored == [(0, 0), (0, 2), (0, 4), *[(1, n) for n in range(5)]]
+    held = rows_of(database.read(spark, "numbers", "task_id int, id bigint"))
+    assert not resent and held == [(0, 0), (0, 2), (0, 4), *[(1, n) for n in range(5)]]
+
+
+def test_a_failed_replacement_leaves_the_earlier_rows_of_all_tables(spark):
+    database = Database.in_process(spark)
+    old, new = (spark.range(n, n + 5).withColumn("task_id", F.lit(1)) for n in (0, 32_766))
+    narrow = Database(database.url, {"createTableColumnTypes": "id SMALLINT"})
+    database.replace(old, "wide", "task_id", [1])
+    narrow.replace(old, "narrow", "task_id", [1])
+    # The first fails while it sends the rows, the second within its transaction.
+    for sender in (narrow, database):
+        with pytest.raises(Py4JJavaError):
+            sender.replace_together({"wide": new, "narrow": new}, "task_id", [1])
+        for table in ("wide", "narrow"):
+            assert rows_of(database.read(spark, table, "id bigint, task_id int")) == rows_of(old)
+    names = rows_of(database.read(spark, "sys.systables", "tablename string"))
+    assert not [name for (name,) in names if "STAGED" in name]
+
+
+def test_an_append_to_a_database_deletes_nothing(spark, awkward_dir):
+    database = Database.in_process(spark)
+    once = rows_of(stored.top_sessions_in_database(spark, awkward_dir, database))
+    twice = rows_of(stored.top_sessions_in_database(spark, awkward_dir, database))
+    assert once and twice == sorted(once * 2)
+
+
+def test_a_very_late_action_touches_a_small_share_of_the_sessions(spark, tmp_path):
+    with settings(spark, {KEY_SHARDS_SETTING: "32"}):
+        table = session_upsert.session_table(spark, str(tmp_path))
+        rows = [*(action(str(n)) for n in range(3200)), action("7", 9, action_date="2019-01-01")]
+        session_upsert.load_days(actions_frame(spark, rows), table, [date(2016, 10, 18)])
+    with stopping_at_commit(2), pytest.raises(InterruptedError):
+        session_upsert.load_days(actions_frame(spark, rows), table, [date(2019, 1, 1)])
+    with touched_rows() as touched:
+        session_upsert.load_days(actions_frame(spark, rows), table, [date(2019, 1, 1)])
+    assert max(touched) < 200 and table.read().count() == 3200
+    assert rows_of(table.read().where("step_length > 1"), "session_id", "load_days") == [("7", 2)]
+
+
+def test_an_erasure_in_groups_and_across_a_stop_leaves_the_same_rows(spark, awkward_dir, tmp_path):
+    originals = dict(zip(erasure.TABLES, read_tables(spark, awkward_dir, *erasure.TABLES)))
+    whole, pieces = (erasure.AccountTables(spark, str(tmp_path / name)) for name in "ab")
+    for tables in (whole, pieces):
+        tables.start_from(originals)
+    accounts = originals[USERS].where("user_id % 3 < 2")
+    erasure.erase(whole, accounts)
+    on_disk = spark.read.option("recursiveFileLookup", "true").schema("user_id bigint")
+    assert on_disk.parquet(f"{whole.folder}/*/data-*").join(accounts, "user_id").isEmpty()
+    assert whole.leftovers() == []
+
+    erasure.erase(pieces, accounts.where("user_id % 3 = 0"))
+    with stopping_at_commit(1), pytest.raises(InterruptedError):
+        erasure.erase(pieces, accounts)
+    restarted = erasure.AccountTables(spark, pieces.folder)
+    restarted.start_from(originals)
+    erasure.erase(restarted, accounts)
+    for table in erasure.TABLES:
+        # Rows are compared as text because some amounts are NaN.
+        one, other = (sorted(map(str, each.read(table).collect())) for each in (restarted, whole))
+        assert one == other
+    assert len(restarted.leftovers()) == 2

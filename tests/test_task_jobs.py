@@ -1,12 +1,15 @@
 """The task-driven jobs: bad requests, reruns, restarts and databases."""
 
 import json
+import re
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkRuntimeError
 
-from shoptrail.jobs import area_products, page_conversion, session_analysis, task_queue
+from shoptrail.jobs import area_products, page_conversion, session_analysis, task_queue, task_runs
+from shoptrail.plans import jobs
 from shoptrail.sinks.results import (
     AREA_PRODUCTS,
     DONE_TASKS,
@@ -19,7 +22,7 @@ from shoptrail.sources.database import Database
 from shoptrail.sources.schemas import ACTIONS, CITIES, PRODUCTS, SCHEMAS, TASKS, USERS
 from shoptrail.sources.tables import Warehouse
 from shoptrail.sources.tasks import TaskError
-from tests.support import action, frame, rows_of, write_tables
+from tests.support import action, frame, rows_of, write_tables, written_plans
 
 
 def task(task_id: int, task_type: str, status: str = "waiting", **parameters: str) -> dict:
@@ -138,9 +141,62 @@ def test_tasks_and_cities_come_from_a_database_and_results_go_back(spark, wareho
     names = {table: warehouse.names[table] for table in (ACTIONS, PRODUCTS)}
     assert area_products.run(replace(warehouse, names=names, database=database), store) == [8]
 
-    store.publish(AREA_PRODUCTS, [8], database)
+    store.publish([AREA_PRODUCTS], [8], database)
     assert rows_of(database.read(spark, AREA_PRODUCTS, result_schema(AREA_PRODUCTS))) == [
         (8, "West North", "C Level", 1, 70, 1, "1:Bb", "kettle", "Self")
     ]
     assert rows_of(spark.sql(f"SELECT city_name FROM {area_products.CLICKS_VIEW}")) == [("Bb",)]
     assert rows_of(spark.sql(f"SELECT click_count FROM {area_products.COUNTS_VIEW}")) == [(1,)]
+
+
+def test_the_regional_views_cover_all_of_many_tasks(spark, store, tmp_path):
+    shop = {**SHOP, TASKS: [task(number, "product") for number in range(40)]}
+    area_products.run(Warehouse.from_folder(spark, write_tables(tmp_path, shop), SCHEMAS), store)
+    views = map(spark.table, (area_products.CLICKS_VIEW, area_products.COUNTS_VIEW))
+    for rows in (store.read(AREA_PRODUCTS), *views):
+        assert rows_of(rows, "task_id") == [(number,) for number in range(40)]
+
+
+def test_a_bad_id_of_any_type_fails_before_any_write(warehouse, store, tmp_path):
+    with pytest.raises(TaskError, match="bad_page_flow"):
+        task_runs.run(warehouse, store, [1, 5, 6])
+    assert not (tmp_path / "results").exists()
+
+
+def test_tasks_on_the_loaded_table_prune_days_but_lose_no_click(spark, tmp_path):
+    click = {"click_product_id": 70, "city_id": 1}
+    strays = [action("s", action_date="2016-10-25", **click), action(None, **click)]
+    strays += [action("s", action_date="soon", **click), action("s", action_time="now", **click)]
+    data_dir = write_tables(tmp_path, {**SHOP, ACTIONS: SHOP[ACTIONS] + strays})
+    with written_plans() as written:
+        rows = rows_of(jobs.loaded_action_reports(spark, data_dir, task_ids=[1, 3]))
+    scans = re.findall(r"FileScan parquet \S*loaded_actions.*", "".join(written[None]))
+    assert scans and all(re.search(r"PartitionFilters: \[[^]]*2016-10-18", scan) for scan in scans)
+    assert ("top10_category", 1, "1|7|1|0|0") in rows and (PAGE_RATES, 3, "1,2=1.0") in rows
+    assert rows_of(jobs.loaded_action_reports(spark, data_dir, task_ids=[6])) == [
+        (AREA_PRODUCTS, 6, "China East|A Level|1|70|4|1:Aa|kettle|Self")
+    ]
+
+
+def test_the_queue_publishes_each_row_once_across_a_stop(spark, warehouse, store, tmp_path):
+    database, publish = Database.in_process(spark), ResultStore.publish
+
+    def published() -> list[int]:
+        for table in task_queue.RESULT_TABLES:
+            rows = database.read(spark, table, result_schema(table))
+            assert rows_of(rows) == rows_of(store.read(table))
+        return [store.read(table).count() for table in task_queue.RESULT_TABLES]
+
+    def publish_and_stop(*arguments):
+        publish(*arguments)
+        raise KeyboardInterrupt
+
+    with mock.patch.object(ResultStore, "publish", publish_and_stop):
+        with pytest.raises(KeyboardInterrupt):
+            task_queue.run(warehouse, store, database)
+    assert rows_of(task_queue.run(warehouse, store, database)) == OUTCOMES
+    assert published() == [1, 1, 1, 1, 4, 2, 1]
+
+    emptied = write_tables(tmp_path / "emptied", {**SHOP, ACTIONS: []})
+    task_runs.run(Warehouse.from_folder(spark, emptied, SCHEMAS), store, [6], publish_to=database)
+    assert published() == [1, 1, 1, 1, 4, 2, 0]
