@@ -1,6 +1,7 @@
 """Every report that SQL can state returns exactly what its SQL returns.
 
-Each runs on the sample tables, and on awkward ones with its hot-key paths switched on.
+Each runs on the sample tables, and on awkward ones with its hot-key paths switched on. Neither
+its result nor anything that it writes on the way may have a step that does not scale.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ import pytest
 
 from shoptrail.plans.catalog import reports
 from shoptrail.runtime import settings
-from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of
+from tests.support import AS_IF_LARGE, LABEL_SETTING, assert_matches_sql, plan_of, written_plans
 
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+NEEDED_STEPS = {"search_suggestions_job": {"EvalPython"}}
 
 
 def _sql_of(name: str) -> str | None:
@@ -25,12 +27,12 @@ def _sql_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
-def _check(spark, name: str, data_dir: str, overrides: dict) -> None:
-    session = spark.newSession()
-    with settings(session, overrides):
+def _check(spark, name: str, data_dir: str, overrides: dict, written: dict) -> None:
+    session, label = spark.newSession(), f"{name} on {data_dir}"
+    with settings(session, {**overrides, LABEL_SETTING: label}):
         result = reports()[name](session, data_dir)
-        plan = plan_of(result)
-        assert not [step for step in FORBIDDEN_STEPS if step in plan]
+        plans = "".join([*written.pop(label, []), plan_of(result)])
+        assert {step for step in FORBIDDEN_STEPS if step in plans} == NEEDED_STEPS.get(name, set())
         assert_matches_sql(result, data_dir, _sql_of(name))
 
 
@@ -41,10 +43,12 @@ def checks(request, spark, data_root, awkward_dir):
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
     pool = ThreadPoolExecutor(4)
-    yield {
-        (name, tables): pool.submit(_check, spark, name, *inputs[tables]) for name, tables in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with written_plans() as written:
+        yield {
+            (name, tables): pool.submit(_check, spark, name, *inputs[tables], written)
+            for name, tables in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])

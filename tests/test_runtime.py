@@ -1,13 +1,14 @@
 """Where intermediate tables go, and what reaches the scans."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 
 from shoptrail import files
-from shoptrail.plans import pages, products, sessions, sessions_sql, users
+from shoptrail.plans import categories, jobs, pages, products, sessions, sessions_sql, users
 from shoptrail.runtime import in_parallel, materialize, scratch_scope, settings, shared_folder
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, written_plans
 
 
 def cluster_session(checkpoint_dir: str | None):
@@ -77,3 +78,27 @@ def test_the_comparison_with_sql_notices_differences(spark, empty_dir, sql):
     assert_matches_sql(result, empty_dir, typed.format("VALUES ('a', 1.5), ('b', NULL)"))
     with pytest.raises(AssertionError):
         assert_matches_sql(result, empty_dir, typed.format(sql))
+
+
+def test_top_categories_scan_the_actions_once(spark, data_root, as_if_large):
+    plan = plan_of(categories.top_categories(spark, str(data_root / "sf0.001")))
+    assert len(re.findall(r"FileScan parquet \[action_date", plan)) == 1
+
+
+def test_the_six_rankings_scan_the_days_they_need_twice(spark, data_root, as_if_large):
+    with written_plans() as written:
+        jobs.user_activity_job(spark, str(data_root / "sf0.001"))
+    *_, stored_log, rankings = written[None]
+    assert ">= 2016-09-01" in stored_log and rankings.count("FileScan parquet") == 2
+
+
+def test_a_stopped_write_leaves_the_earlier_version(spark, tmp_path):
+    def write_and_stop(path: str) -> None:
+        spark.range(2).write.parquet(path)
+        raise InterruptedError("a stop made up for the test")
+
+    first = files.write_once(spark, str(tmp_path), spark.range(1).write.parquet)
+    with pytest.raises(InterruptedError):
+        files.write_version(spark, str(tmp_path), write_and_stop)
+    assert files.write_once(spark, str(tmp_path), write_and_stop) == first
+    assert len(files.outdated_versions(spark, str(tmp_path))) == 1
