@@ -187,13 +187,14 @@ class _PassageIndex:
                 similarity = self._similarity(entry, shingles[start + reach : start + size])
                 if similarity >= self._matching.min_similarity and similarity > so_far:
                     distance = np.bitwise_count(bits[window] ^ self._bits[entry])
-                    leaks[entry] = self._passages[entry], position[start], size, distance, similarity
+                    passage = self._passages[entry]
+                    leaks[entry] = passage, position[start], size, distance, similarity
         return [list(leaks.values()) for leaks in best]
 
     def _windows(
         self, shingles: np.ndarray, text: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of the starts and sizes of all item-sized windows that could pass verification."""
+        """Batches of the starts and sizes of item-sized windows that could pass verification."""
         if not len(self._sizes):
             return
         reach, end = self._matching.shingle_words - 1, len(shingles)

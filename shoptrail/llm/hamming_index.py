@@ -1,4 +1,4 @@
-"""Finding every 64-bit fingerprint within a radius, by multi-index hashing (Norouzi et al., 2012)."""
+"""Finding all fingerprints within a radius, by multi-index hashing (Norouzi et al., 2012)."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ _QUERIES_PER_STEP = 1024
 
 
 class HammingIndex:
-    """Fingerprints in groups; a query is compared only with those of its own group.
+    """64-bit fingerprints in groups; a query is compared only with those of its own group.
 
     The bits are cut into ``radius // 2 + 1`` blocks, so fingerprints within the radius differ in
     at most one bit of some block. Each is listed under all such values of each of its blocks.
@@ -33,7 +33,8 @@ class HammingIndex:
     def within_radius(self, groups: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
         """The distinct rows of a query's position and the position of an entry close to it."""
         found = [np.zeros((0, 2), np.int64)]
-        for (keys, _), (listed, entries) in zip(self._block_keys(groups, fingerprints), self._tables):
+        blocks = self._block_keys(groups, fingerprints)
+        for (keys, _), (listed, entries) in zip(blocks, self._tables):
             starts, stops = np.searchsorted(listed, keys), np.searchsorted(listed, keys, "right")
             for first in range(0, len(keys), _QUERIES_PER_STEP):
                 step = slice(first, first + _QUERIES_PER_STEP)

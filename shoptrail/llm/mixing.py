@@ -108,8 +108,8 @@ def select_documents(census: Census, plan: MixPlan, seed: int = 0) -> DataFrame:
     dealt = census.rows.join(orders, "sources").withColumns(
         {"draw": draw, "lot": F.pmod(draw, F.col("lots"))}
     )
-    earlier = Window.partitionBy("sources").orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)
-    room = F.col("remainder") - F.coalesce(F.sum("lot_size").over(earlier), F.lit(0))
+    so_far = F.sum("lot_size").over(Window.partitionBy("sources").orderBy("lot"))
+    room = F.col("remainder") - (so_far - F.col("lot_size"))
     lots = materialize(
         dealt.groupBy("sources", "lot", "remainder")
         .agg(F.sum("size").alias("lot_size"))
@@ -135,9 +135,9 @@ def repeat_documents(docs: DataFrame, sources: Column, selection: DataFrame) ->
     """The mix itself: each row of ``docs`` as many times as the selection takes it."""
     key, copies = unused_name(docs, "key"), unused_name(docs, "copies")
     taken = selection.where(F.col("copies") > 0).select(F.struct("row", "sources"), "copies")
-    keyed = docs.withColumn(key, F.struct(row_key().alias("row"), _pattern(sources).alias("sources")))
     return (
-        keyed.join(taken.toDF(key, copies).distinct().hint("shuffle_hash"), key)
+        docs.withColumn(key, F.struct(row_key().alias("row"), _pattern(sources).alias("sources")))
+        .join(taken.toDF(key, copies).distinct().hint("shuffle_hash"), key)
         .withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
         .drop(key, copies)
     )

@@ -63,14 +63,14 @@ def fit(
     """
     sample = labelled_sample(docs, labels, "quality", max_examples, max_bytes)
     calibrates = F.col("draw") % CALIBRATION_FOLDS == 0
-    listed = over_texts(lambda texts: pa.ListArray.from_arrays(*ngram_features(texts)), "array<int>")
-    examples = materialize(sample.where(~calibrates).select("draw", "label", listed.alias("ngrams")))
+    ngrams = over_texts(_feature_lists, "array<int>").alias("ngrams")
+    examples = materialize(sample.where(~calibrates).select("draw", "label", ngrams))
     ratios = log_count_ratios(examples)
     table = examples.toArrow().sort_by("draw")
     rows = [row.values.to_numpy() for row in table["ngrams"]]
     weights, bias = fit_hinge(rows, 2 * table["label"].to_numpy() - 1, ratios, cost)
     model = QualityModel(ratios.astype(np.float32), weights.astype(np.float32), bias)
-    unseen = sample.where(calibrates).select("label", margin(model)).collect()
+    unseen = sample.where(calibrates).select("label", margin(docs.sparkSession, model)).collect()
     truth, margins = np.array(sorted(unseen)).reshape(-1, 2).T
     calibration = fit_logistic(margins, truth, model.calibration, pull=0.5)
     return replace(model, calibration=tuple(calibration.tolist()))
@@ -83,12 +83,13 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     may be null or repeated.
     """
     intercept, slope = model.calibration
-    return docs.select(doc_id(), (1 / (1 + F.exp(-intercept - slope * margin(model)))).alias("score"))
+    logit = intercept + slope * margin(docs.sparkSession, model)
+    return docs.select(doc_id(), (1 / (1 + F.exp(-logit))).alias("score"))
 
 
-def margin(model: QualityModel) -> Column:
+def margin(spark: SparkSession, model: QualityModel) -> Column:
     """The linear model on ``text``. Its features have length 1, so long texts are not extreme."""
-    shared = SparkSession.active().sparkContext.broadcast((model.ratios, model.weights))
+    shared = spark.sparkContext.broadcast((model.ratios, model.weights))
     bias = model.bias
 
     def compute(texts: pa.Array) -> np.ndarray:
@@ -126,6 +127,10 @@ def ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, (keys % (1 << FEATURE_BITS)).astype(np.int32)
 
 
+def _feature_lists(texts: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(*ngram_features(texts))
+
+
 def log_count_ratios(examples: DataFrame) -> np.ndarray:
     """Each feature's log of its smoothed share of good counts over its share of poor counts.
 
@@ -141,8 +146,9 @@ def log_count_ratios(examples: DataFrame) -> np.ndarray:
     feature, good, poor = (column.to_numpy() for column in counts.columns)
     # The smoothing is shared in the classes' proportion, so a rare feature favours neither.
     good_share = (good.sum() + 1) / (good.sum() + poor.sum() + 2)
+    good, poor = good / good_share + SMOOTHING, poor / (1 - good_share) + SMOOTHING
     ratios = np.zeros(1 << FEATURE_BITS)
-    ratios[feature] = np.log((good / good_share + SMOOTHING) / (poor / (1 - good_share) + SMOOTHING))
+    ratios[feature] = np.log(good / poor)
     return ratios
 
 

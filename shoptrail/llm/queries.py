@@ -109,14 +109,17 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, whether it holds benchmark items, how many, and the closest of them."""
+    """For each document, whether it holds benchmark items, how many, and the closest of them.
+
+    Rows that share an id, also a null one, are reported as one document.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     leaks = decontamination.find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
-    found = leaks.groupBy("doc_id").agg(
+    found = leaks.groupBy(F.col("doc_id").alias("leaking")).agg(
         F.count_distinct("item_id").alias("n_items"),
         F.max(F.struct("similarity", "n_words", "item_id")).alias("closest"),
     )
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
+    return docs.join(found, F.expr("doc_id <=> leaking"), "left").select(
         "doc_id",
         F.col("closest").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),

@@ -38,8 +38,8 @@ def near_duplicates(
 
     Documents link if their fingerprints differ in at most ``radius`` bits, and a component is
     named after its smallest id. Null, empty and blank texts have fingerprint 0 and link like any
-    other. Rows that share an id share a component. A row without an id links nothing: it joins
-    the component that has its very fingerprint, or has none.
+    other. An id that is the smallest of two fingerprints connects them. A row without an id links
+    nothing: it joins the component that has its very fingerprint, or has none.
     """
     grouped = _with_components(docs, shingle_words, radius)
     return grouped.select("row.doc_id", "fingerprint", "component_id")

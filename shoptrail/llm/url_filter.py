@@ -31,7 +31,7 @@ _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 
 def url_host() -> Column:
-    """What follows the first ``://`` of ``url`` up to ``/``, ``?`` or ``#``, with A to Z lowered."""
+    """What follows the first ``://`` of ``url`` up to ``/``, ``?`` or ``#``, A to Z lowered."""
     return F.translate(_part(1), string.ascii_uppercase, string.ascii_lowercase)
 
 
