@@ -8,13 +8,15 @@ operators in ``shoptrail.llm`` state for them.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import files
 from shoptrail.llm import decontamination, line_dedup, mixing, queries, simhash, toxicity
 from shoptrail.llm.tables import read_corpus_table
-from shoptrail.runtime import new_run_folder, scratch_scope
+from shoptrail.runtime import build_session, new_run_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +72,13 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
         docs = spark.read.parquet(files.write_once(spark, f"{output}/{name}", write))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("sf_dir", help="the folder with the documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the stages' results")
+    arguments, session = parser.parse_args(), build_session("corpus-pipeline")
+    documents = run(session, arguments.sf_dir, arguments.output).count()
+    folder = files.latest_version(session, f"{arguments.output}/{STAGES[-1][0]}")
+    print(f"the mix of {documents} documents is in {folder}")
