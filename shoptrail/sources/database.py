@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing, contextmanager
@@ -19,6 +20,8 @@ from shoptrail.sources.schemas import conform
 
 _WRITE_ATTEMPTS = 3
 _IDS_PER_STATEMENT = 1000
+# Jobs that run side by side take turns, since concurrent table changes can deadlock a database.
+_committing = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -109,7 +112,7 @@ class Database:
     ) -> None:
         """Send the rows to staging tables in parallel, then move them over in one transaction."""
         spark = next(iter(tables.values())).sparkSession
-        with self._connect(spark) as (statement, dialect), ExitStack() as staging:
+        with _committing, self._connect(spark) as (statement, dialect), ExitStack() as staging:
             changes = []
             for table, rows in tables.items():
                 self.append(rows.limit(0), table)
