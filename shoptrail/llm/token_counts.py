@@ -12,7 +12,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
@@ -21,13 +21,14 @@ from shoptrail import files
 from shoptrail.llm.blocks import look_up
 from shoptrail.llm.texts import doc_id, over_texts, whole_text
 from shoptrail.runtime import fits_broadcast, materialize, materialize_with
+from shoptrail.sources.schemas import no_rows
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _KEYS = ["tokenizer_digest", "content_digest"]
 _CACHE = "content_digest binary, n_tokens bigint, tokenizer_digest string"
 
 # The characters with Unicode's White_Space property.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACED_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
 _MAX_REMEMBERED_CHARACTERS = 8_000_000
 
@@ -52,25 +53,17 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
         F.unhex(F.sha2(whole_text(), 256)).alias("content_digest"),
     )
     rows = materialize(keyed.select("doc_id", *_KEYS, F.octet_length("text").alias("n_bytes")))
-
-    def stored_counts() -> DataFrame:
-        if not files.exists(spark, cache):
-            return spark.createDataFrame([], _CACHE)
-        return spark.read.schema(_CACHE).parquet(cache).where(F.col("tokenizer_digest") == version)
-
-    holder = F.struct("content_digest", "doc_id").alias("holder")
     distinct = rows.groupBy(*_KEYS).agg(F.min("doc_id").alias("doc_id"))
-    misses, totals = materialize_with(
-        distinct.join(stored_counts(), _KEYS, "left_anti").select(holder), count=F.count("*")
+    is_miss = F.col("n_tokens").isNull()
+    looked_up, totals = materialize_with(
+        distinct.join(_stored_counts(spark, cache, version), _KEYS, "left"),
+        misses=F.count_if(is_miss),
     )
-    if totals["count"]:
-        vocabulary = spark.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
-        n_tokens = over_texts(_Counter(_library(tokenizer_file), vocabulary), "bigint")
-        misses = misses.hint("broadcast" if fits_broadcast(misses) else "shuffle_hash")
-        missing = keyed.select("*", holder).join(misses, "holder", "left_semi")
-        entries = missing.select(*_KEYS, n_tokens.alias("n_tokens")).distinct()
+    counts = looked_up.where(~is_miss).drop("doc_id")
+    if totals["misses"]:
+        entries = materialize(_encode(keyed, looked_up.where(is_miss), tokenizer_file))
         entries.write.mode("append").partitionBy("tokenizer_digest").parquet(cache)
-    counts = stored_counts().groupBy(*_KEYS).agg(F.min("n_tokens").alias("n_tokens"))
+        counts = counts.unionByName(entries)
     counted = look_up(rows, counts, *_KEYS)
     return counted.select("doc_id", F.col("n_bytes").cast("bigint"), "n_tokens")
 
@@ -82,6 +75,25 @@ def tokenizer_digest(tokenizer_file: str) -> str:
     return hashlib.sha256(reader + Path(tokenizer_file).read_bytes()).hexdigest()
 
 
+def _stored_counts(spark: SparkSession, cache: str, version: str) -> DataFrame:
+    if not files.exists(spark, cache):
+        return no_rows(spark, _CACHE)
+    entries = spark.read.schema(_CACHE).parquet(cache).where(F.col("tokenizer_digest") == version)
+    return entries.groupBy(*_KEYS).agg(F.min("n_tokens").alias("n_tokens"))
+
+
+def _encode(keyed: DataFrame, misses: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Cache entries from the first document of each miss. For few misses, no text is shuffled."""
+    holder = F.struct("content_digest", "doc_id").alias("holder")
+    holders = materialize(misses.select(holder))
+    holders = holders.hint("broadcast" if fits_broadcast(holders) else "shuffle_hash")
+    vocabulary = keyed.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
+    n_tokens = over_texts(_Counter(_library(tokenizer_file), vocabulary), "bigint")
+    missing = keyed.select("text", "tokenizer_digest", holder).join(holders, "holder", "left_semi")
+    counted = missing.withColumn("n_tokens", n_tokens)
+    return counted.select("tokenizer_digest", "holder.content_digest", "n_tokens").distinct()
+
+
 def _library(tokenizer_file: str) -> str:
     if Path(tokenizer_file).suffix not in _LIBRARIES:
         raise ValueError(f"{tokenizer_file} ends in none of {', '.join(_LIBRARIES)}")

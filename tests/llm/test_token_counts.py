@@ -79,6 +79,7 @@ def test_a_hit_is_not_encoded_and_counts_once_if_stored_twice(spark, tmp_path):
 
 
 def test_broken_utf8_and_an_empty_table(spark, tmp_path):
+    # The broken text is made up for the test.
     broken = spark.sql("SELECT 1 AS doc_id, cast(x'61ff' AS string) AS text")
     assert rows_of(count_tokens(broken.limit(0), vocabulary(), str(tmp_path / "a"))) == []
     counts = count_tokens(broken, vocabulary(), str(tmp_path / "b"))
