@@ -13,7 +13,6 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.analyses.searches import suggestions
 from shoptrail.analyses.sessions import SAMPLE_BUDGET
 from shoptrail.analyses.traffic import compare_with_yesterday
 from shoptrail.jobs import (
@@ -33,7 +32,6 @@ from shoptrail.period import Period, parse_day
 from shoptrail.plans.catalog import reports
 from shoptrail.plans.defaults import PAGE_FLOW
 from shoptrail.runtime import build_session
-from shoptrail.sinks.partitions import replace_table
 from shoptrail.sinks.results import SESSION_DETAIL, ResultStore
 from shoptrail.sources import schemas
 from shoptrail.sources.database import Database
@@ -133,8 +131,7 @@ def _erase_users(spark: SparkSession, args: Arguments) -> None:
 
 
 def _suggest_searches(spark: SparkSession, args: Arguments) -> None:
-    found = suggestions(*_inputs(spark, args, schemas.ACTIONS))
-    replace_table(found, args.output, "search_suggestions")
+    exports.export_suggestions(*_inputs(spark, args, schemas.ACTIONS), args.output)
 
 
 def _rank_users(spark: SparkSession, args: Arguments) -> None:

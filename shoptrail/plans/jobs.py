@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.analyses.searches import suggestions
 from shoptrail.jobs import (
     action_load,
     activity_feed,
@@ -26,7 +25,6 @@ from shoptrail.jobs import (
 from shoptrail.jobs.user_activity import RankingPeriods
 from shoptrail.plans.defaults import COHORT, ERASED_AGES, RANKING_PERIODS, SALE_DAYS, TASK_ID
 from shoptrail.runtime import new_run_folder, scratch_folder
-from shoptrail.sinks.partitions import replace_table
 from shoptrail.sinks.results import (
     AREA_PRODUCTS,
     PAGE_RATES,
@@ -163,8 +161,8 @@ def search_suggestions_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The five most popular searches that complete any typed text, in ``search_suggestions``."""
-    found = suggestions(read_table(spark, data_dir, ACTIONS))
-    return replace_table(found, output or new_run_folder(spark, "searches"), "search_suggestions")
+    output = output or new_run_folder(spark, "searches")
+    return exports.export_suggestions(read_table(spark, data_dir, ACTIONS), output)
 
 
 def json_log_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
