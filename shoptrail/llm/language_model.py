@@ -5,10 +5,8 @@
 3. In each bucket, the counts are summed into a count table and joined to the exploded n-grams.
 4. The joined counts return to their blocks, where the log scores are summed per document.
 
-A row carries all n-grams of one block and bucket as packed columns, which takes a fraction of the
-shuffle that a row per n-gram would. An n-gram is sent once per block however often it occurs, so
-frequent ones make no bucket hot. N-grams are known by their bucket and 44 more bits of hash; fewer
-than one lookup in five million meets another n-gram's count, up to 10^12 n-grams.
+``key_counts`` does the third step. It knows n-grams by their hash: among up to 10^11 words, fewer
+than one lookup in five million meets another n-gram's count, and among 10^13 one in 100,000.
 """
 
 from __future__ import annotations
@@ -16,26 +14,29 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import files
-from shoptrail.llm.texts import (
-    chunks,
-    doc_id,
-    hash_strings,
-    ngram_hashes,
-    split_words,
-    whole_text,
-    word_places,
+from shoptrail.llm.arrays import scramble
+from shoptrail.llm.key_counts import (
+    RUN_SCHEMA,
+    TABLE_SCHEMA,
+    Layout,
+    join_counts,
+    pack,
+    sum_counts,
+    unpack,
 )
+from shoptrail.llm.texts import chunks, doc_id, ngram_hashes, split_words, whole_text, word_places
 from shoptrail.runtime import materialize_with, shuffle_width
 
 ORDER = 3
@@ -43,8 +44,6 @@ BACKOFF = 0.4
 BLOCK_BYTES = 8 << 20
 NGRAMS_PER_BUCKET = 2_000_000
 
-_KEY_BITS = 44
-_COUNTS = "bucket bigint, keys binary, counts binary"
 _SCORES = "doc_id bigint, n_words bigint, n_unknown bigint, n_backed_off bigint, log10_score double"
 
 
@@ -53,28 +52,27 @@ class NgramCounts:
     """A language model: ``table`` has each bucket's n-gram keys and their counts."""
 
     table: DataFrame
-    order: int
-    buckets: int
+    layout: Layout
     words: int
 
     def save(self, folder: str) -> None:
         """Write the model to a folder that holds none yet."""
         self.table.write.parquet(f"{folder}/counts")
-        shape = {"order": self.order, "buckets": self.buckets, "words": self.words}
+        shape = {"layout": asdict(self.layout), "words": self.words}
         files.create_text(self.table.sparkSession, f"{folder}/model.json", json.dumps(shape))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NgramCounts:
         shape = json.loads(files.read_text(spark, f"{folder}/model.json"))
-        return cls(spark.read.schema(_COUNTS).parquet(f"{folder}/counts"), **shape)
+        table = spark.read.schema(TABLE_SCHEMA).parquet(f"{folder}/counts")
+        return cls(table, Layout(**shape["layout"]), shape["words"])
 
 
 def count_ngrams(docs: DataFrame, order: int = ORDER) -> NgramCounts:
     """Count all n-grams of up to ``order`` lower-cased words. None spans two rows."""
     blocks, words = _store_blocks(docs)
-    buckets = _bucket_count(docs.sparkSession, words * order)
-    table = _explode(blocks, order, buckets).groupBy("bucket").applyInArrow(_sum_bucket, _COUNTS)
-    return NgramCounts(table, order, buckets, words)
+    layout = _layout(docs.sparkSession, order, words)
+    return NgramCounts(sum_counts(_explode(blocks, layout), layout), layout, words)
 
 
 def score_with(docs: DataFrame, model: NgramCounts, backoff: float = BACKOFF) -> DataFrame:
@@ -86,9 +84,7 @@ def score_with(docs: DataFrame, model: NgramCounts, backoff: float = BACKOFF) ->
     only carried along, so they may be null or repeated.
     """
     blocks, _ = _store_blocks(docs)
-    wanted = _explode(blocks, model.order, model.buckets).drop("counts")
-    rows = wanted.unionByName(model.table, allowMissingColumns=True)
-    return _score(blocks, rows, model.order, model.buckets, model.words, backoff, False)
+    return _score(blocks, model.table, model.layout, model.words, backoff)
 
 
 def score_against_rest(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF) -> DataFrame:
@@ -98,12 +94,15 @@ def score_against_rest(docs: DataFrame, order: int = ORDER, backoff: float = BAC
     gibberish would predict itself perfectly. Copies of a row do count for it.
     """
     blocks, words = _store_blocks(docs)
-    buckets = _bucket_count(docs.sparkSession, words * order)
-    return _score(blocks, _explode(blocks, order, buckets), order, buckets, words, backoff, True)
+    return _score(blocks, None, _layout(docs.sparkSession, order, words), words, backoff)
 
 
-def _bucket_count(spark: SparkSession, ngrams: int) -> int:
-    return max(shuffle_width(spark), math.ceil(ngrams / NGRAMS_PER_BUCKET))
+def _layout(spark: SparkSession, order: int, words: int) -> Layout:
+    """One count table for each length of n-gram, in buckets of bounded size."""
+    if order < 1:
+        raise ValueError("the order of a language model is 1 or more")
+    buckets = max(shuffle_width(spark), math.ceil(words / NGRAMS_PER_BUCKET))
+    return Layout.with_buckets(order, buckets)
 
 
 def _store_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -118,34 +117,27 @@ def _store_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
     return blocks, totals["words"] or 0
 
 
-def _explode(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
-    if order < 1:
-        raise ValueError("the order of a language model is 1 or more")
-    explode = partial(_explode_blocks, order=order, buckets=buckets)
-    return blocks.mapInArrow(explode, f"block bigint, {_COUNTS}")
+def _explode(blocks: DataFrame, layout: Layout) -> DataFrame:
+    return blocks.mapInArrow(partial(_explode_blocks, layout=layout), RUN_SCHEMA)
 
 
 def _score(
-    blocks: DataFrame,
-    rows: DataFrame,
-    order: int,
-    buckets: int,
-    words: int,
-    backoff: float,
-    leave_out: bool,
+    blocks: DataFrame, table: DataFrame | None, layout: Layout, words: int, backoff: float
 ) -> DataFrame:
+    """Score by a count table, or else by the blocks' own counts less each text's share."""
+    leave_out = table is None
+
     def score_block(block: pa.Table, joined: pa.Table) -> pa.Table:
-        offsets, keys, whole = _ngram_keys(block, order, buckets)
-        text, _ = word_places(offsets)
-        ngram = np.unique(keys, return_inverse=True)[1]
+        offsets = block["offsets"][0].values.to_numpy()
+        text, position = word_places(offsets)
+        whole = position >= np.arange(layout.tables)[:, None]
         counts = np.zeros(whole.shape, np.int64)
-        counts[whole] = _unpack_all(joined.sort_by("bucket")["counts"])[ngram]
-        total = np.full(len(text), words)
-        if leave_out:
-            in_text = ngram * len(offsets) + np.broadcast_to(text, whole.shape)[whole]
-            _, same, own = np.unique(in_text, return_inverse=True, return_counts=True)
-            counts[whole] -= own[same]
-            total -= np.diff(offsets)[text]
+        for earlier, (keys, ends) in enumerate(zip(_ngram_keys(block, layout), whole)):
+            counts[earlier, ends] = layout.counts_of(earlier, keys, joined)
+            if leave_out:
+                in_text = scramble(text[ends].view(np.uint64)) + keys.view(np.uint64)
+                counts[earlier, ends] -= _times_repeated(in_text)
+        total = words - np.diff(offsets)[text] * leave_out
         scores = np.log10(_word_scores(counts, whole, total, backoff))
         per_text = partial(np.bincount, minlength=len(offsets) - 1)
         return pa.table(
@@ -158,14 +150,17 @@ def _score(
             }
         )
 
-    joined = rows.groupBy("bucket").applyInArrow(
-        _join_bucket, "block bigint, bucket bigint, counts binary"
-    )
+    joined = join_counts(_explode(blocks, layout), layout, table)
     scores = blocks.groupBy("block").cogroup(joined.groupBy("block"))
     perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words"))
     return scores.applyInArrow(score_block, _SCORES).withColumn("perplexity", perplexity)
 
 
+def _times_repeated(values: np.ndarray) -> np.ndarray:
+    _, same, times = np.unique(values, return_inverse=True, return_counts=True)
+    return times[same]
+
+
 def _word_scores(
     counts: np.ndarray, whole: np.ndarray, total: np.ndarray, backoff: float
 ) -> np.ndarray:
@@ -182,96 +177,32 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in chunks(batch["text"], BLOCK_BYTES):
             words = split_words(batch["text"][chunk], pc.utf8_lower)
-            # Frequent words get the small numbers, which pack well.
-            ranked = np.argsort(-np.bincount(words.ids, minlength=len(words.vocabulary)))
+            # Frequent words get the small numbers and equally frequent ones are sorted: both pack.
+            uses = np.bincount(words.ids, minlength=len(words.vocabulary))
+            alphabetical = pc.sort_indices(words.vocabulary).to_numpy()
+            ranked = alphabetical[np.argsort(-uses[alphabetical], kind="stable")]
+            vocabulary = " ".join(words.vocabulary.take(ranked).to_numpy(zero_copy_only=False))
             ids = batch["doc_id"][chunk]
             yield pa.record_batch(
                 {
                     "doc_ids": pa.ListArray.from_arrays([0, len(ids)], ids),
                     "offsets": [words.offsets],
-                    "vocabulary": [hash_strings(words.vocabulary)[ranked].astype("<u8").tobytes()],
-                    "words": [_pack(np.argsort(ranked)[words.ids])],
+                    "vocabulary": [zstandard.compress(vocabulary.encode())],
+                    "words": [pack(np.argsort(ranked)[words.ids])],
                 }
             )
 
 
-def _ngram_keys(
-    block: pa.Table | pa.RecordBatch, order: int, buckets: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's offsets, the keys of its n-grams, and by length and word where those end."""
-    offsets = block["offsets"][0].values.to_numpy()
-    vocabulary = np.frombuffer(block["vocabulary"][0].as_py(), "<u8")
-    words = vocabulary[_unpack(block["words"][0])]
-    whole = word_places(offsets)[1] >= np.arange(order)[:, None]
-    hashes = np.concatenate([each[ends] for each, ends in zip(ngram_hashes(words, order), whole)])
-    hashes %= buckets << _key_bits(buckets)
-    return offsets, hashes.view(np.int64), whole
-
-
-def _key_bits(buckets: int) -> int:
-    """A key is its bucket's number followed by this many bits."""
-    return min(_KEY_BITS, 63 - buckets.bit_length())
+def _ngram_keys(block: pa.Table | pa.RecordBatch, layout: Layout) -> Iterator[np.ndarray]:
+    """For each length, the keys of a block's n-grams in text order."""
+    _, position = word_places(block["offsets"][0].values.to_numpy())
+    vocabulary = zstandard.decompress(block["vocabulary"][0].as_py()).split(b" ")
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)
+    for earlier, hashes in enumerate(ngram_hashes(words[unpack(block["words"][0])], layout.tables)):
+        yield layout.keys(earlier, hashes[position >= earlier])
 
 
-def _explode_blocks(
-    batches: Iterator[pa.RecordBatch], order: int, buckets: int
-) -> Iterator[pa.RecordBatch]:
+def _explode_blocks(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        keys, counts = np.unique(_ngram_keys(block, order, buckets)[1], return_counts=True)
-        if not len(keys):
-            continue
-        bucket = keys >> _key_bits(buckets)
-        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-        yield pa.record_batch(
-            {
-                "block": pa.repeat(block["block"][0], len(starts)),
-                "bucket": bucket[starts],
-                "keys": [_pack(np.diff(run, prepend=0)) for run in np.split(keys, starts[1:])],
-                "counts": [_pack(run) for run in np.split(counts, starts[1:])],
-            }
-        )
-
-
-def _count_table(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """A bucket's distinct keys, their summed counts, and where each row's keys are among them."""
-    runs = [np.cumsum(_unpack(gaps)) for gaps in rows["keys"]]
-    keys, places = np.unique(np.concatenate(runs), return_inverse=True)
-    places = np.split(places, np.cumsum([len(run) for run in runs[:-1]], dtype=np.int64))
-    totals = np.zeros(len(keys), np.int64)
-    for place, counts in zip(places, rows["counts"]):
-        if counts.is_valid:
-            totals[place] += _unpack(counts)
-    return keys, totals, places
-
-
-def _sum_bucket(rows: pa.Table) -> pa.Table:
-    keys, totals, _ = _count_table(rows)
-    packed = {"keys": [_pack(np.diff(keys, prepend=0))], "counts": [_pack(totals)]}
-    return pa.table({"bucket": rows["bucket"][:1], **packed})
-
-
-def _join_bucket(rows: pa.Table) -> pa.Table:
-    """Rows with counts make up the count table; rows with a block are joined to it."""
-    _, totals, places = _count_table(rows)
-    asks = rows["block"].is_valid()
-    joined = [_pack(totals[place]) for place, ask in zip(places, asks.to_pylist()) if ask]
-    blocks = rows.select(["block", "bucket"]).filter(asks)
-    return blocks.append_column("counts", pa.array(joined, pa.binary()))
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress numbers one byte position at a time, since most of those are nearly constant."""
-    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
-    flush = partial(stream.flush, zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    parts = [stream.compress(plane.tobytes()) + flush() for plane in planes]
-    return b"".join([*parts, stream.flush()])
-
-
-def _unpack(packed: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8, -1)
-    return np.stack(planes, axis=1).view("<i8").ravel()
-
-
-def _unpack_all(column: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.int64), *map(_unpack, column)])
+        for keys in filter(len, _ngram_keys(block, layout)):
+            yield layout.runs(block["block"][0].as_py(), keys)

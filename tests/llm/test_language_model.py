@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from shoptrail.llm import language_model, queries, queries_sql
+from shoptrail.llm import key_counts, language_model, queries, queries_sql
 from shoptrail.llm.language_model import NgramCounts, count_ngrams, score_against_rest, score_with
 from tests.llm.support import by_id, documents, odd_rows, prose, sql_rows
 from tests.support import rows_of
@@ -47,8 +47,9 @@ def test_a_worked_example(spark):
     assert scored[1:4] == (5, 1, 2)
 
 
-@pytest.mark.parametrize("order", [1, 3, 5])
-def test_each_row_is_scored_by_all_others(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 512), (3, 2), (5, 512)])
+def test_each_row_is_scored_by_all_others(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr(key_counts, "FAN_OUT", fan_out)
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 500)
     rows = [*odd_rows(), *((n, f"of the {prose(n % 25, 30)} of the of the") for n in range(40))]
     counts = Counter()
@@ -58,8 +59,9 @@ def test_each_row_is_scored_by_all_others(spark, monkeypatch, order):
     assert_close(score_against_rest(documents(spark, rows), order), expected)
 
 
-@pytest.mark.parametrize("known", [0, 30])
-def test_a_saved_model_scores_other_documents(spark, tmp_path, known):
+@pytest.mark.parametrize(("known", "fan_out"), [(0, 512), (30, 3)])
+def test_a_saved_model_scores_other_documents(spark, tmp_path, monkeypatch, known, fan_out):
+    monkeypatch.setattr(key_counts, "FAN_OUT", fan_out)
     training = [(n, prose(n, 200)) for n in range(known)]
     count_ngrams(documents(spark, training)).save(str(tmp_path))
     counts = sum((ngrams(text, 3) for _, text in training), Counter())
