@@ -69,22 +69,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which curated or mined rule.
 
-    The rules are mined from the URLs that the curated list decides and those of reviewed
+    The rules are mined from the URLs that the curated list decides and those of labelled
     documents. A page's path ends in the id of the document it shows; one that is labelled toxic
     or of low quality stands for a URL to block.
     """
     pages = read_corpus_table(spark, data_dir, "pages")
     curated = url_filter.rule_list(spark, CURATED_URL_RULES)
     unwanted = (F.col("toxic") == 1) | (F.col("quality") == 0)
-    reviews = read_corpus_table(spark, data_dir, "labels").select(
-        "doc_id", F.when(unwanted, BLOCK).when(~unwanted, ALLOW).alias("review")
+    labels = read_corpus_table(spark, data_dir, "labels").select(
+        "doc_id", F.when(unwanted, BLOCK).when(~unwanted, ALLOW).alias("by_label")
     )
     shown = F.regexp_extract(url_filter.url_path(), r"/(\d+)(?:/|\.html)?\z", 1).try_cast("bigint")
     urls = pages.select("url", shown.alias("doc_id")).distinct()
     labelled = (
-        look_up(urls, reviews, "doc_id")
+        look_up(urls, labels, "doc_id")
         .join(url_filter.listed_verdicts(pages, curated), "url", "left")
-        .select("url", F.coalesce("verdict", "review").alias("verdict"))
+        .select("url", F.coalesce("verdict", "by_label").alias("verdict"))
     )
     return url_filter.judge_urls(pages, curated, url_filter.mine_rules(labelled))
 
