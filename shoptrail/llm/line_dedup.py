@@ -24,7 +24,7 @@ from shoptrail.llm.arrays import from_bytes, to_bytes
 from shoptrail.llm.blocks import look_up, split_groups
 from shoptrail.llm.perfect_hash import PerfectHash
 from shoptrail.llm.shared import Shared
-from shoptrail.llm.texts import doc_id, over_texts, row_key, unused_name, whole_text
+from shoptrail.llm.texts import ROW_KEY_TYPE, doc_id, over_texts, row_key, unused_name, whole_text
 from shoptrail.runtime import materialize, materialize_with
 
 MIN_LENGTH = 10
@@ -172,7 +172,7 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int) -> D
     return (
         probes.groupBy("shard", "part")
         .cogroup(copies.groupBy("shard", "part"))
-        .applyInArrow(probe, f"row struct<doc_id bigint, text_hash bigint>, {_REPEAT}")
+        .applyInArrow(probe, f"row {ROW_KEY_TYPE}, {_REPEAT}")
         .groupBy("row")
         .agg(F.sort_array(F.collect_set(F.struct("line", "first_doc"))))
     )

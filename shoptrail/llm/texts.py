@@ -18,6 +18,7 @@ from pyspark.sql.types import DataType
 from shoptrail.llm.arrays import scramble
 
 CHUNK_BYTES = 2 << 20
+ROW_KEY_TYPE = "struct<doc_id bigint, text_hash bigint>"
 
 
 def whole_text() -> Column:
@@ -31,7 +32,8 @@ def doc_id() -> Column:
 
 def row_key() -> Column:
     """Identifies a document in joins, even if its id is null or shared with another text."""
-    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash"))
+    # A stored key has nullable fields. With another type, a join would cast and shuffle again.
+    return F.struct(doc_id(), F.xxhash64(whole_text())).cast(ROW_KEY_TYPE)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -19,7 +19,7 @@ from tests.llm.support import (
     table,
     write_corpus,
 )
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def fingerprint(text: str | None) -> int:
@@ -88,3 +88,5 @@ def test_one_document_of_each_group_stays(spark, as_if_large):
     kept = simhash.drop_near_duplicates(docs)
     assert [i for (i,) in rows_of(kept, "doc_id")] == [None, -(2**63), -5, -4, -3, -2, 0, 2**63 - 1]
     assert_same_columns(kept, docs)
+    first_side = plan_of(kept).partition("Scan")[0]
+    assert first_side.count("Exchange") == 1
