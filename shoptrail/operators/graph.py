@@ -57,11 +57,13 @@ def shortest_paths(edges: DataFrame, start: int) -> DataFrame:
     ``via`` is the smallest node that is one step nearer and has an edge to the node.
     """
     edges = materialize(edges.select("source", "target"))
-    reached = edges.sparkSession.range(0, 1, numPartitions=1).select(
+    origin = edges.sparkSession.range(0, 1, numPartitions=1).select(
         F.lit(start).cast("bigint").alias("node"),
         F.lit(0).cast("bigint").alias("depth"),
         F.lit(None).cast("bigint").alias("via"),
     )
+    # As a constant, the start would turn the first join into a cross join.
+    reached = materialize(origin)
     for depth in count(1):
         frontier = reached.where(F.col("depth") == depth - 1).select(F.col("node").alias("source"))
         arrivals = edges.join(frontier, "source").select("target", F.lit(depth), "source")
