@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +24,7 @@ MIN_SUPPORT = 0.002
 MIN_EXAMPLES = 5
 MIN_CONFIDENCE = 0.9
 # FP-growth lists every subset of tokens that often occur together, so it sees only this many of a
-# URL's tokens, the most telling. Rules are then counted and matched on all tokens.
+# URL's tokens, the most telling. Longer URLs are completed exactly: no rule depends on the number.
 TOKENS_PER_BASKET = 8
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
@@ -111,14 +111,14 @@ def mine_rules(
         minSupport=min((needed - 0.5) / total, 1.0),
         numPartitions=shuffle_width(labelled.sparkSession),
     )
-    itemsets = miner.fit(materialize(_baskets(examples, kinds, frequent))).freqItemsets
-    candidates = materialize(_anchored(itemsets, frequent))
-    tallies = (
-        matching_rules(kinds, candidates)
-        .groupBy("antecedent", "anchor")
-        .agg(F.sum("count").alias("fits"), _count_blocked().alias("blocked"))
-    )
-    right = F.greatest("blocked", F.col("fits") - F.col("blocked"))
+    ranked, sizes = materialize_with(_ranked(kinds, frequent), long=F.count_if(_is_long("ranked")))
+    antecedents = _antecedents(miner.fit(materialize(_baskets(examples, ranked))).freqItemsets)
+    if sizes["long"]:
+        for missed in _antecedents_in_long_urls(kinds, ranked, needed):
+            antecedents = antecedents.union(missed)
+    candidates = materialize(_anchored(antecedents, frequent))
+    tallies = matching_rules(kinds, candidates).groupBy("antecedent", "anchor").agg(*_tallies())
+    right = F.col("right")
     rules = tallies.where((right >= needed) & (right / F.col("fits") >= min_confidence)).select(
         "antecedent",
         "anchor",
@@ -170,6 +170,13 @@ def _count_blocked() -> Column:
     return F.sum(F.when(F.col("verdict") == BLOCK, F.col("count")).otherwise(0))
 
 
+def _tallies() -> list[Column]:
+    """How many examples a group ``fits``, has ``blocked``, and gets ``right`` by its majority."""
+    fits, blocked = F.sum("count"), _count_blocked()
+    right = F.greatest(blocked, fits - blocked)
+    return [fits.alias("fits"), blocked.alias("blocked"), right.alias("right")]
+
+
 def _frequent_tokens(kinds: DataFrame, needed: int, blocked_share: float) -> DataFrame:
     """Each token with enough ``uses``, and how far its verdicts lie from chance."""
     uses = F.sum("count")
@@ -178,26 +185,69 @@ def _frequent_tokens(kinds: DataFrame, needed: int, blocked_share: float) -> Dat
     return tokens.agg(uses.alias("uses"), telling.alias("telling")).where(F.col("uses") >= needed)
 
 
-def _baskets(examples: DataFrame, kinds: DataFrame, frequent: DataFrame) -> DataFrame:
+def _ranked(kinds: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each set of ``tokens`` with its frequent ones ``ranked``, the most telling first."""
     tokens = kinds.select("tokens", F.explode("tokens").alias("token"))
     ranked = F.sort_array(F.collect_set(F.struct("telling", "token")), asc=False)["token"]
-    chosen = (
-        skew_join(tokens, frequent, HotKeys(tokens, "token"))
-        .groupBy("tokens")
-        .agg(F.slice(ranked, 1, TOKENS_PER_BASKET).alias("chosen"))
-    )
-    items = F.array_append(F.coalesce("chosen", F.array()), F.col("verdict"))
-    return look_up(examples, chosen, "tokens").select(items.alias("items"))
+    known = skew_join(tokens, frequent, HotKeys(tokens, "token"))
+    return known.groupBy("tokens").agg(ranked.alias("ranked"))
+
+
+def _is_long(tokens: str) -> Column:
+    return F.size(tokens) > TOKENS_PER_BASKET
+
 
+def _baskets(examples: DataFrame, ranked: DataFrame) -> DataFrame:
+    chosen = F.slice(F.coalesce("ranked", F.array()), 1, TOKENS_PER_BASKET)
+    items = F.array_append(chosen, F.col("verdict"))
+    return look_up(examples, ranked, "tokens").select(items.alias("items"))
 
-def _anchored(itemsets: DataFrame, frequent: DataFrame) -> DataFrame:
+
+def _antecedents(itemsets: DataFrame) -> DataFrame:
     """The token combinations that are frequent together with a verdict."""
     verdicts = F.lit([ALLOW, BLOCK])
-    tokens = (
-        materialize(itemsets.where(F.arrays_overlap("items", verdicts)))
-        .select(F.sort_array(F.array_except("items", verdicts)).alias("antecedent"))
-        .withColumn("token", F.explode("antecedent"))
+    antecedent = F.sort_array(F.array_except("items", verdicts)).alias("antecedent")
+    return materialize(itemsets.where(F.arrays_overlap("items", verdicts)).select(antecedent))
+
+
+def _antecedents_in_long_urls(
+    kinds: DataFrame, ranked: DataFrame, needed: int
+) -> Iterator[DataFrame]:
+    """By length, the frequent combinations that FP-growth may have undercounted.
+
+    Those all lie in a URL that overflows its basket. They grow by a token at a time, counted over
+    all examples. Growth ends where every longer rule would be redundant: when the last token
+    excluded no example, or when all examples that are left agree.
+    """
+    kinds = materialize(
+        skew_join(kinds, ranked, HotKeys(kinds, "tokens"))
+        .groupBy(F.sort_array("ranked").alias("tokens"), "verdict")
+        .agg(F.sum("count").alias("count"))
+    )
+    later = F.explode(F.filter("tokens", lambda token: token > F.col("anchor")))
+    narrower, mixed = F.col("fits") != F.col("before"), F.col("right") < F.col("fits")
+    holders = kinds.withColumns(
+        {"antecedent": F.array().cast("array<string>"), "anchor": F.lit(""), "before": F.lit(0)}
     )
+    while True:
+        grown, totals = materialize_with(
+            holders.withColumn("token", later)
+            .groupBy(F.array_append("antecedent", F.col("token")).alias("antecedent"), "before")
+            .agg(*_tallies(), F.bool_or(_is_long("tokens")).alias("in_long_url"))
+            .where(F.col("in_long_url") & narrower & (F.col("right") >= needed)),
+            mixed=F.count_if(mixed),
+        )
+        yield grown.select("antecedent")
+        if not totals["mixed"]:
+            return
+        last = F.array_max("antecedent").alias("anchor")
+        growing = grown.where(mixed).select("antecedent", last, F.col("fits").alias("before"))
+        holders = matching_rules(kinds, growing)
+
+
+def _anchored(antecedents: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each distinct antecedent with its rarest token."""
+    tokens = antecedents.withColumn("token", F.explode("antecedent"))
     counted = skew_join(tokens, frequent, HotKeys(tokens, "token"))
     return counted.groupBy("antecedent").agg(F.min(F.struct("uses", "token")).token.alias("anchor"))
 

@@ -44,6 +44,30 @@ def tokens(url: str) -> list[str]:
     return sorted({f"{tag}:{w}" for tag, part in parts.items() for w in re.findall("[a-z]+", part)})
 
 
+def all_rules(examples: list[tuple[str, str]], needed: int) -> list[tuple]:
+    """The confidence, support, verdict and antecedent of each rule, from all token subsets."""
+    right = Counter(
+        (subset, verdict)
+        for url, verdict in examples
+        for size in range(1, len(tokens(url)) + 1)
+        for subset in combinations(tokens(url), size)
+    )
+    strong = {
+        (subset, verdict): share
+        for (subset, verdict), n in right.items()
+        if (share := n / (right[subset, "allow"] + right[subset, "block"])) >= 0.9 and n >= needed
+    }
+    return sorted(
+        (share, right[subset, verdict] / len(examples), verdict, list(subset))
+        for (subset, verdict), share in strong.items()
+        if not any(
+            strong.get((fewer, verdict), 0) >= share
+            for size in range(1, len(subset))
+            for fewer in combinations(subset, size)
+        )
+    )
+
+
 def test_the_longest_listed_rule_decides(spark, as_if_large):
     rows = [(None, LISTED[0][0]), *enumerate(case[0] for case in LISTED), (len(LISTED) - 1, None)]
     curated = url_filter.rule_list(spark, queries.CURATED_URL_RULES)
@@ -62,27 +86,10 @@ def test_mined_rules_and_their_matches_equal_brute_force(spark, as_if_large):
         bad = ((site, topic) == ("free", "pills")) != (rng.random() < 0.04)
         url = f"http://{site}.{rng.choice(['test', 'invalid'])}/{topic}/{n}"
         examples.append((url, "block" if bad else "allow"))
-    right = Counter(
-        (subset, verdict)
-        for url, verdict in examples
-        for size in (1, 2, 3)
-        for subset in combinations(tokens(url), size)
-    )
-    strong = {
-        (subset, verdict): share
-        for (subset, verdict), n in right.items()
-        if (share := n / (right[subset, "allow"] + right[subset, "block"])) >= 0.9 and n >= 20
-    }
-    rules = [
-        (share, right[subset, verdict] / 400, verdict, list(subset))
-        for (subset, verdict), share in strong.items()
-        if not any(
-            set(s) < set(subset) and v == verdict and c >= share for (s, v), c in strong.items()
-        )
-    ]
+    rules = all_rules(examples, needed=20)
     noise = [(None, "block"), (examples[0][0], None), ("http://a/", "maybe"), *examples[:50]]
     mined = url_filter.mine_rules(labelled(spark, examples + noise), min_support=0.05)
-    assert rows_of(mined, "confidence", "support", "verdict", "antecedent") == sorted(rules)
+    assert rows_of(mined, "confidence", "support", "verdict", "antecedent") == rules
 
     urls = ["http://free.example/pills", "http://pills.example/free", "http://free.listed/pills"]
     urls += [url for url, _ in examples]
@@ -94,6 +101,20 @@ def test_mined_rules_and_their_matches_equal_brute_force(spark, as_if_large):
         assert row[5:] == ((" ".join(best[3]), pytest.approx(best[0])) if best else (None, None))
 
 
+def test_rules_among_the_least_telling_tokens_of_long_urls_are_found(spark):
+    # Alone, a site or topic says nothing about the verdict, and each folder says a little.
+    folders, examples = "a b c d e f g h".split(), []
+    for n in range(160):
+        site, topic = ["free", "news"][n % 2], ["pills", "maps"][n // 2 % 2]
+        bad = (site == "free") == (topic == "pills")
+        path = folders[: n // 4] if bad and n < 16 else folders
+        examples.append((f"http://{site}/{'/'.join(path)}/{topic}/{n}", ["allow", "block"][bad]))
+    mined = url_filter.mine_rules(labelled(spark, examples), min_examples=20)
+    rules = rows_of(mined, "confidence", "support", "verdict", "antecedent")
+    assert rules == all_rules(examples, needed=20)
+    assert (1.0, 0.25, "block", ["host:free", "path:pills"]) in rules
+
+
 def test_many_tokens_that_always_occur_together_do_not_explode(spark):
     path = "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
     examples = [(f"http://spam.test/{path}/{n}", "block") for n in range(30)]
