@@ -51,11 +51,14 @@ class Matching:
     Besides whole items, their lines of ``min_line_words`` or more are looked for, since a question
     often leaks without its answer. Items with fewer words than a shingle match nothing. At most
     ``shard_words`` of the benchmark are held in memory at once; each shard scans the documents.
+
+    A copy that lacks a tenth of its item differs from it in about 9 bits, so ``radius`` should be
+    well above that. A larger one costs more verifications and can add no false leak.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 11
+    radius: int = 15
     min_line_words: int = 13
     shard_words: int = 2_000_000
 
@@ -64,8 +67,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """``doc_id, item_id, whole_item, first_word, n_words, distance, similarity`` for every leak.
 
     There is one row for each document row and each item, or line of an item, that it holds. It
-    describes the most similar window, the earliest if tied. Null and empty texts, on either side,
-    match nothing. Ids are only carried along, so they may be null or repeated.
+    describes the most similar window, the earliest if tied. A text that is shorter than the item is
+    one window. Null and empty texts, on either side, match nothing. Ids are only carried along, so
+    they may be null or repeated.
     """
     passages = _passages(benchmark, matching)
     scans = [docs.select(doc_id(), F.inline(leaks)) for leaks in _scans(passages, matching)]
@@ -175,26 +179,26 @@ class _PassageIndex:
         reach = self._matching.shingle_words - 1
         *_, shingles = ngram_hashes(words, self._matching.shingle_words)
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for starts, sizes in self._windows(shingles, text):
+        for starts, stops, sizes in self._windows(shingles, offsets, text):
             first = starts.min()
-            bits = window_fingerprints(words[first : (starts + sizes).max()], starts - first, sizes)
+            bits = window_fingerprints(words[first : stops.max()], starts - first, stops - starts)
             for window, entry in self._fingerprints.within_radius(sizes, bits).tolist():
-                start, size = starts[window], sizes[window]
+                start, stop = starts[window], stops[window]
                 leaks = best[text[start]]
                 so_far = leaks[entry][-1] if entry in leaks else 0.0
                 if so_far == 1:
                     continue
-                similarity = self._similarity(entry, shingles[start + reach : start + size])
+                similarity = self._similarity(entry, shingles[start + reach : stop])
                 if similarity >= self._matching.min_similarity and similarity > so_far:
                     distance = np.bitwise_count(bits[window] ^ self._bits[entry])
                     passage = self._passages[entry]
-                    leaks[entry] = passage, position[start], size, distance, similarity
+                    leaks[entry] = passage, position[start], stop - start, distance, similarity
         return [list(leaks.values()) for leaks in best]
 
     def _windows(
-        self, shingles: np.ndarray, text: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of the starts and sizes of item-sized windows that could pass verification."""
+        self, shingles: np.ndarray, offsets: np.ndarray, text: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Batches of the starts, stops and item sizes of windows that could pass verification."""
         if not len(self._sizes):
             return
         reach, end = self._matching.shingle_words - 1, len(shingles)
@@ -206,12 +210,12 @@ class _PassageIndex:
         for run in np.split(hopeful, np.flatnonzero(np.diff(hopeful) > 1) + 1):
             for first in range(0, len(run), step):
                 starts = run[first : first + step, None]
-                stops = starts + self._sizes
-                in_one_text = (stops <= end) & (text[np.minimum(stops, end) - 1] == text[starts])
+                stops = np.minimum(starts + self._sizes, offsets[text[starts] + 1])
+                whole = (stops - starts == self._sizes) | (starts == offsets[text[starts]])
                 enough = totals[stops] - totals[starts + reach] >= self._needed
-                start, size = np.nonzero(in_one_text & enough)
+                start, size = np.nonzero(whole & enough)
                 if len(start):
-                    yield starts[start, 0], self._sizes[size]
+                    yield starts[start, 0], stops[start, size], self._sizes[size]
 
     def _similarity(self, entry: int, window: np.ndarray) -> float:
         own = slice(self._offsets[entry], self._offsets[entry + 1])

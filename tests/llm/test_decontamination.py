@@ -70,14 +70,14 @@ def test_leaks_equal_a_comparison_of_all_windows(spark, as_if_large, matching):
     for doc, words in enumerate(texts):
         for number, item in enumerate(items):
             verified = []
-            for start in range(len(words) - len(item) + 1):
+            for start in range(max(len(words) - len(item), 0) + 1):
                 window = words[start : start + len(item)]
                 share = round(weight(shingles(item) & shingles(window)) / weight(shingles(item)), 9)
                 if share >= 0.8:
                     distance = (fingerprint(window) ^ fingerprint(item)).bit_count()
                     verified += [(-share, start, distance)] * (distance <= matching.radius)
             for share, start, distance in sorted(verified)[:1]:
-                window = start, len(item), distance, pytest.approx(-share)
+                window = start, min(len(item), len(words)), distance, pytest.approx(-share)
                 expected.append((doc, number, True, *window))
     docs = documents(spark, enumerate(map(" ".join, texts)))
     known = benchmark(spark, enumerate(map(" ".join, items)))
@@ -103,6 +103,17 @@ def test_reformatted_and_partial_copies_go_and_odd_rows_stay(spark):
     assert leaks == [(1, False, 50_000), (1, False, 50_020), (1, True, 50_000), (2, False, 1)]
 
 
+def test_copies_that_lack_their_end_are_found_alone_and_within_a_text(spark):
+    items = [prose(n, 40) for n in range(200)]
+    cut = [" ".join(item.split()[:36]) for item in items]
+    within = [f"{prose(1000 + n, 30)} {text} {prose(2000 + n, 30)}" for n, text in enumerate(cut)]
+    docs = documents(spark, enumerate(cut + within))
+    leaks = find_leaks(docs, benchmark(spark, enumerate(items)))
+    found = rows_of(leaks, "doc_id", "item_id", "n_words")
+    assert found[:200] == [(n, n, 36) for n in range(200)]
+    assert set(found[200:]) <= {(200 + n, n, 40) for n in range(200)} and len(found[200:]) >= 198
+
+
 def test_either_table_may_be_empty(spark):
     assert drop_contaminated(documents(spark, odd_rows()), benchmark(spark, [])).count() == 10
     assert rows_of(find_leaks(documents(spark, []), benchmark(spark, [(1, prose(1, 20))]))) == []
