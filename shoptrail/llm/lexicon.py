@@ -9,7 +9,8 @@ STEM_MARK = "*"
 # The shortest terms that tolerate one edit and two edits. Shorter ones resemble too many words.
 EDITS_FROM_LENGTH = (5, 9)
 
-_State = frozenset[tuple[int, int]]
+# A trie node, the edits so far, and the letter that must come next to finish a swap, if any.
+_State = frozenset[tuple[int, int, str]]
 
 
 class Match(NamedTuple):
@@ -28,6 +29,7 @@ class LexiconAutomaton:
     edits. Transitions are worked out when first taken and then remembered, so a word costs one
     lookup per letter however large the lexicon is, and most words are given up after a few.
 
+    Swapping two neighbouring letters is one edit, like adding, dropping or changing one.
     A term that ends in ``*`` is a stem: it matches every longer word that begins exactly so.
     """
 
@@ -48,7 +50,11 @@ class LexiconAutomaton:
                 following = self._transitions[state, letter] = self._step(state, letter)
             if not (state := following):
                 return None
-        ends = [Match(edits, self._terms[node]) for node, edits in state if node in self._terms]
+        ends = [
+            Match(edits, self._terms[node])
+            for node, edits, awaited in state
+            if node in self._terms and not awaited
+        ]
         return min((end for end in ends if end.edits <= allowed_edits(end.term)), default=None)
 
     def _insert(self, term: str) -> None:
@@ -63,13 +69,20 @@ class LexiconAutomaton:
         self._terms[path[-1]] = term
 
     def _step(self, state: _State, letter: str) -> _State:
-        moves = []
-        for node, edits in state:
+        moves, swaps = [], set()
+        for node, edits, awaited in state:
+            if awaited:
+                if awaited == letter:
+                    moves.append((node, edits))
+                continue
             after_stem = self._terms.get(node, "").endswith(STEM_MARK)
             moves.append((node, edits if after_stem else edits + 1))
             for label, child in self._children[node].items():
                 moves.append((child, edits if label in (letter, STEM_MARK) else edits + 1))
-        return self._with_deletions(moves)
+                swapped = self._children[child].get(letter)
+                if swapped and edits < self._budget[swapped]:
+                    swaps.add((swapped, edits + 1, label))
+        return self._with_deletions(moves) | swaps
 
     def _with_deletions(self, moves: list[tuple[int, int]]) -> _State:
         fewest: dict[int, int] = {}
@@ -78,4 +91,4 @@ class LexiconAutomaton:
             if edits < fewest.get(node, self._budget[node] + 1):
                 fewest[node] = edits
                 moves.extend((child, edits + 1) for child in self._children[node].values())
-        return frozenset(fewest.items())
+        return frozenset((node, edits, "") for node, edits in fewest.items())

@@ -27,9 +27,24 @@ from shoptrail.llm.training import MAX_EXAMPLE_BYTES, MAX_EXAMPLES, fit_logistic
 
 # English insults that are seldom anything else, so that a model without labels is of some use.
 SEED_TERMS = ("asshole", "bastard", "bitch", "cretin", "idiot", "imbecile", "moron", "scumbag")
-# English words that introduce someone else's speech or mention a term, and that address a reader.
-REPORTING_WORDS = frozenset("called calling calls quoted said says slur term word wrote".split())
-ADDRESSING_WORDS = frozenset("you your yours yourself yourselves".split())
+# Words that introduce someone else's speech or mention a term: English, German, French, Spanish.
+REPORTING_WORDS = frozenset(
+    """
+    called calling calls quoted said says slur term word wrote
+    begriff genannt nannte sagte schimpfwort schrieb wort zitiert
+    appelé cité déclaré écrit insulte terme traité
+    citó dijo escribió insulto llamado llamó palabra término
+    """.split()
+)
+# Words that address the reader in one of those languages and mean nothing else in the others.
+ADDRESSING_WORDS = frozenset(
+    """
+    you your yours yourself yourselves
+    bist dein deine dich euch seid
+    toi vous votre
+    eres tú usted ustedes vosotros
+    """.split()
+)
 
 CONTEXT_WORDS = 5
 WINDOW_WORDS = 100

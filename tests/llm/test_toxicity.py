@@ -26,12 +26,16 @@ MODEL = ToxicityModel({"idiot": 1.0, "worthless": 1.0})
 
 
 def edit_distance(one: str, other: str) -> int:
-    row = list(range(len(other) + 1))
-    for i, a in enumerate(one, 1):
-        above, row = row, [i]
+    """The fewest insertions, deletions, changes and swaps of neighbours, none on top of another."""
+    rows = [list(range(len(other) + 1))]
+    for i, a in enumerate(one):
+        above, row = rows[i], [i + 1]
         for j, b in enumerate(other):
             row.append(min(above[j] + (a != b), above[j + 1] + 1, row[j] + 1))
-    return row[-1]
+            if i and j and (a, b) == (other[j - 1], one[i - 1]):
+                row[-1] = min(row[-1], rows[i - 1][j - 1] + 1)
+        rows.append(row)
+    return rows[-1][-1]
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -39,7 +43,8 @@ def edit_distance(one: str, other: str) -> int:
 def test_the_automaton_finds_the_nearest_term_within_its_edits(terms, words):
     automaton = LexiconAutomaton(terms)
     near = [changed for t in terms for changed in (t, t[1:], t[2:], f"d{t}d", f"{t[:3]}d{t[4:]}")]
-    for word in words + near:
+    swapped = [t[:n] + t[n : n + 2][::-1] + t[n + 2 :] for t in terms for n in range(0, len(t), 3)]
+    for word in words + near + swapped:
         distances = [(edit_distance(word, term), term) for term in terms]
         allowed = [(edits, term) for edits, term in distances if edits <= allowed_edits(term)]
         assert automaton.match(word) == min(allowed, default=None)
@@ -57,6 +62,9 @@ def test_abuse_is_told_from_quotation(spark):
         "You IDIOT!": ("aimed", True),
         "you are an id1ot": ("aimed", True),
         "you are w0rthl3ss": ("aimed", True),
+        "you idoit": ("aimed", True),
+        "Du bist ein Idiot.": ("aimed", True),
+        "Un inconnu l'a appelé idiot.": ("reported", False),
         "What an idiot.": ("plain", True),
         '"Hello" you idiot "goodbye"': ("aimed", True),
         'The post began with "you idiot" and was removed.': ("quoted", False),
