@@ -10,6 +10,7 @@ text moves. A larger one stays where it is and is sent the hashes. The results a
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -17,9 +18,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail import files
 from shoptrail.llm.arrays import from_bytes, to_bytes
 from shoptrail.llm.blocks import look_up, split_groups
 from shoptrail.llm.perfect_hash import PerfectHash
@@ -33,6 +35,7 @@ KEYS_PER_SHARD = 100_000
 PROBES_PER_TASK = 500_000
 MAX_BROADCAST_BYTES = 64 << 20
 
+_SHARD = "shard bigint, content binary"
 _REPEAT = "line int, first_doc bigint"
 
 
@@ -46,6 +49,17 @@ class LineIndex:
     min_length: int
     min_documents: int
 
+    def save(self, folder: str) -> None:
+        """Write the index to a folder that holds none yet, so that later crawls can probe it."""
+        self.table.write.parquet(f"{folder}/shards")
+        shape = {name: value for name, value in vars(self).items() if name != "table"}
+        files.create_text(self.table.sparkSession, f"{folder}/index.json", json.dumps(shape))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LineIndex:
+        shape = json.loads(files.read_text(spark, f"{folder}/index.json"))
+        return cls(spark.read.schema(_SHARD).parquet(f"{folder}/shards"), **shape)
+
 
 def build_index(
     docs: DataFrame,
@@ -69,7 +83,7 @@ def build_index(
     table, totals = materialize_with(
         keys.withColumn("shard", F.pmod("key", F.lit(shards)))
         .groupBy("shard")
-        .applyInArrow(_build_shard, "shard bigint, content binary"),
+        .applyInArrow(_build_shard, _SHARD),
         size=F.sum(F.octet_length("content")),
     )
     return LineIndex(table, shards, totals["size"] or 0, min_length, min_documents)

@@ -8,6 +8,7 @@ then calibrate its margin as a probability.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail import files
 from shoptrail.llm.arrays import scramble
 from shoptrail.llm.texts import (
     doc_id,
@@ -48,6 +50,23 @@ class QualityModel:
     bias: float
     calibration: tuple[float, float] = (0.0, 3.0)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a folder that holds none yet."""
+        used = np.flatnonzero(self.ratios)
+        features = {"feature": used, "ratio": self.ratios[used], "weight": self.weights[used]}
+        spark.createDataFrame(pa.table(features)).write.parquet(f"{folder}/features")
+        fields = {"bias": self.bias, "calibration": self.calibration}
+        files.create_text(spark, f"{folder}/model.json", json.dumps(fields))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityModel:
+        fields = json.loads(files.read_text(spark, f"{folder}/model.json"))
+        features = spark.read.parquet(f"{folder}/features").toArrow()
+        used = features["feature"].to_numpy()
+        ratios, weights = np.zeros((2, 1 << FEATURE_BITS), np.float32)
+        ratios[used], weights[used] = features["ratio"].to_numpy(), features["weight"].to_numpy()
+        return cls(ratios, weights, fields["bias"], tuple(fields["calibration"]))
+
 
 def fit(
     docs: DataFrame,

@@ -8,6 +8,7 @@ text's overall rate into a probability.
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from bisect import bisect_right
@@ -18,9 +19,10 @@ from functools import cache, cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail import files
 from shoptrail.llm.lexicon import STEM_MARK, LexiconAutomaton, Match
 from shoptrail.llm.texts import chunks, doc_id, over_texts
 from shoptrail.llm.training import MAX_EXAMPLE_BYTES, MAX_EXAMPLES, fit_logistic, labelled_sample
@@ -80,6 +82,21 @@ class ToxicityModel:
     harmless: frozenset[str] = frozenset()
     coefficients: tuple[float, float, float] = (-5.0, 2.0, 3.0)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model, as JSON that a moderator can edit, to a folder that holds none yet."""
+        fields = {
+            "terms": dict(self.terms),
+            "harmless": sorted(self.harmless),
+            "coefficients": self.coefficients,
+        }
+        text = json.dumps(fields, ensure_ascii=False, indent=2)
+        files.create_text(spark, f"{folder}/model.json", text)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        fields = json.loads(files.read_text(spark, f"{folder}/model.json"))
+        return cls(fields["terms"], frozenset(fields["harmless"]), tuple(fields["coefficients"]))
+
 
 def fit(
     docs: DataFrame,
@@ -90,7 +107,9 @@ def fit(
 ) -> ToxicityModel:
     """Learn from ``labels.toxic``, on at most ``max_examples`` documents and ``max_bytes`` of text.
 
-    Without examples of both classes, the result is the seed terms with default coefficients.
+    The lexicon is chosen from the sample's 20,000 most telling terms, and an example speaks for the
+    best 200 of those that it holds. Without examples of both classes, the result is the seed terms
+    with default coefficients.
     """
     model = ToxicityModel(dict.fromkeys(seed_terms, 1.0))
     sample = labelled_sample(docs, labels, "toxic", max_examples, max_bytes)
