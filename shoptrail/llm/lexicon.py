@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterable
 from typing import NamedTuple
 
 STEM_MARK = "*"
 # The shortest terms that tolerate one edit and two edits. Shorter ones resemble too many words.
 EDITS_FROM_LENGTH = (5, 9)
+# Characters that do not show: the soft hyphen, the zero-width space and joiners, the word joiner.
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060"
+
+# Digits, symbols and Cyrillic letters that are written for the Latin letters they resemble.
+_STAND_INS = str.maketrans("013457@$!асеіорѕху", "oieastasiaceiopsxy", INVISIBLE)
+_STRETCHED = re.compile(r"(.)\1\1+")
 
 # A trie node, the edits so far, and the letter that must come next to finish a swap, if any.
 _State = frozenset[tuple[int, int, str]]
@@ -22,6 +30,15 @@ def allowed_edits(term: str) -> int:
     return 0 if term.endswith(STEM_MARK) else sum(len(term) >= n for n in EDITS_FROM_LENGTH)
 
 
+def undisguised(word: str) -> str:
+    """A word without styled letters, stand-ins, invisible characters and stretched letters.
+
+    A number stays a number.
+    """
+    plain = unicodedata.normalize("NFKC", word).casefold()
+    return word if plain.isdigit() else _STRETCHED.sub(r"\1", plain.translate(_STAND_INS))
+
+
 class LexiconAutomaton:
     """The terms' Levenshtein automata, intersected with their trie so that prefixes are shared.
 
@@ -57,6 +74,13 @@ class LexiconAutomaton:
         ]
         return min((end for end in ends if end.edits <= allowed_edits(end.term)), default=None)
 
+    def match_disguised(self, word: str) -> Match | None:
+        """The ``match`` of the word as it stands or else undisguised, which is one more edit."""
+        if (match := self.match(word)) or (plain := undisguised(word)) == word:
+            return match
+        match = self.match(plain)
+        return match and Match(match.edits + 1, match.term)
+
     def _insert(self, term: str) -> None:
         path = [0]
         for letter in term:

@@ -1,9 +1,9 @@
 """Toxicity from a lexicon that tolerates misspellings, with each hit weighed in its context.
 
 The lexicon is a few seed insults plus the words and stems that explain the toxic examples, in
-whatever language those are. A hit counts for less if it is misspelled, quoted or reported, and for
-more if it is aimed at the reader. A logistic model turns the most abusive window of a text and the
-text's overall rate into a probability.
+whatever language those are. A hit counts for less if it is misspelled, disguised, quoted or
+reported, and for more if it is aimed at the reader. A logistic model turns the most abusive window
+of a text, its most varied abuse and its overall rate into a probability.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import files
-from shoptrail.llm.lexicon import STEM_MARK, LexiconAutomaton, Match
+from shoptrail.llm.lexicon import INVISIBLE, STEM_MARK, LexiconAutomaton, Match
 from shoptrail.llm.texts import chunks, doc_id, over_texts
 from shoptrail.llm.training import MAX_EXAMPLE_BYTES, MAX_EXAMPLES, fit_logistic, labelled_sample
 
@@ -50,11 +50,12 @@ ADDRESSING_WORDS = frozenset(
 
 CONTEXT_WORDS = 5
 WINDOW_WORDS = 100
+VARIETY_WORDS = 500
 WEIGHT_PER_EDIT = 0.75
 CONTEXT_WEIGHTS = {"aimed": 2.0, "plain": 1.0, "reported": 0.3, "quoted": 0.2}
 THRESHOLD = 0.7
 
-_WORD = re.compile(r"\w+(?:[@$*!]\w+)*")
+_WORD = re.compile(rf"\w+(?:[@$*!{INVISIBLE}]\w+)*")
 _QUOTATION = re.compile(
     r"""
     (?<!\w) "[^"\n]*" | (?<!\w) '[^'\n]*' (?!\w)
@@ -64,7 +65,7 @@ _QUOTATION = re.compile(
     re.VERBOSE | re.MULTILINE,
 )
 _EVIDENCE = (
-    "peak double, rate double, hits array<struct<"
+    "peak double, rate double, variety double, hits array<struct<"
     "start int, word string, term string, edits int, context string, weight double>>"
 )
 _STEM_LENGTHS = range(4, 9)
@@ -80,7 +81,7 @@ class ToxicityModel:
 
     terms: Mapping[str, float]
     harmless: frozenset[str] = frozenset()
-    coefficients: tuple[float, float, float] = (-5.0, 2.0, 3.0)
+    coefficients: tuple[float, ...] = (-5.0, 2.0, 3.0, 0.0)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model, as JSON that a moderator can edit, to a folder that holds none yet."""
@@ -142,13 +143,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def evidence(model: ToxicityModel) -> Column:
     """The ``hits`` in ``text``, their ``peak`` weight in a window and their ``rate`` per 100 words.
 
-    A hit's ``start`` counts code points from 0.
+    ``variety`` is the peak in a wider window in which a repeated word counts once: several insults
+    are less likely to be an accident than one. A hit's ``start`` counts code points from 0.
     """
     return over_texts(_Scanner(model), f"struct<{_EVIDENCE}>")
 
 
 def _features(found: Column) -> list[Column]:
-    return [F.log1p(found["peak"]), F.log1p(found["rate"])]
+    return [F.log1p(found[name]) for name in ("peak", "rate", "variety")]
 
 
 def _score(found: Column, model: ToxicityModel) -> Column:
@@ -175,19 +177,19 @@ class _Scanner:
     def _matches(self, words: list[str]) -> dict[str, Match]:
         matches = {}
         for word in set(words) - self._unmatched:
-            match = self._automaton.match(word.casefold())
+            match = self._automaton.match_disguised(word.casefold())
             if match and word.casefold() not in self._harmless:
                 matches[word] = match
             else:
                 self._unmatched.add(word)
         return matches
 
-    def _scan(self, text: str) -> tuple[float, float, list[tuple]]:
+    def _scan(self, text: str) -> tuple[float, float, float, list[tuple]]:
         words = _WORD.findall(text)
         if not (matches := self._matches(words)):
-            return 0.0, 0.0, []
+            return 0.0, 0.0, 0.0, []
         quote_edges = [edge for quote in _QUOTATION.finditer(text) for edge in quote.span()]
-        hits, weights = [], np.zeros(len(words))
+        hits, weights, unrepeated, last_use = [], {}, {}, {}
         for position, word in enumerate(_WORD.finditer(text)):
             if match := matches.get(word[0]):
                 quoted = bisect_right(quote_edges, word.start()) % 2
@@ -195,9 +197,18 @@ class _Scanner:
                 certainty = self._weights[match.term] * WEIGHT_PER_EDIT**match.edits
                 weight = weights[position] = certainty * CONTEXT_WEIGHTS[context]
                 hits.append((word.start(), word[0], match.term, match.edits, context, weight))
-        peak = np.convolve(weights, np.ones(WINDOW_WORDS)).max()
+                if position - last_use.get(word[0].casefold(), -math.inf) >= VARIETY_WORDS:
+                    unrepeated[position] = weight
+                last_use[word[0].casefold()] = position
         # The added words keep one hit in a very short text from giving an extreme rate.
-        return peak, 100 * weights.sum() / (len(words) + 20), hits
+        rate = 100 * sum(weights.values()) / (len(words) + 20)
+        return _peak(weights, WINDOW_WORDS), rate, _peak(unrepeated, VARIETY_WORDS), hits
+
+
+def _peak(weights: Mapping[int, float], window: int) -> float:
+    """The greatest total in any ``window`` words, of weights listed by rising word position."""
+    positions, totals = np.array(list(weights)), np.cumsum([0, *weights.values()])
+    return (totals[np.searchsorted(positions, positions + window)] - totals[:-1]).max()
 
 
 def _context(words: list[str], position: int) -> str:

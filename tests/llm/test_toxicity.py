@@ -57,6 +57,39 @@ def test_a_stem_matches_longer_words_that_begin_exactly_so():
     assert list(map(automaton.match, words)) == found
 
 
+def test_a_disguise_is_one_edit_even_on_a_short_term_or_a_stem():
+    automaton = LexiconAutomaton(["idiot", "scum", "dumm*", "toss"])
+    words = {
+        "scum": (0, "scum"),
+        "1d10t": (1, "idiot"),
+        "idiooooot": (1, "idiot"),
+        "ｉｄｉｏｔ": (1, "idiot"),
+        "i\u200bd\u200bi\u200bo\u200bt": (1, "idiot"),
+        "\N{CYRILLIC SMALL LETTER DZE}\N{CYRILLIC SMALL LETTER ES}um": (1, "scum"),
+        "duuuummer": (1, "dumm*"),
+        "1d10ts": (2, "idiot"),
+        "7055": None,
+        "scuuuba": None,
+    }
+    assert {word: automaton.match_disguised(word) for word in words} == words
+
+
+def test_peak_and_variety_count_within_their_windows(spark):
+    cases = {
+        "idiot IDIOT idiot": (3, 1),
+        "idiot wor\u00adthless": (1.75, 1.75),
+        f"idiot {'so ' * 98} worthless": (2, 2),
+        f"idiot {'so ' * 99} worthless": (1, 2),
+        f"idiot {'so ' * 498} worthless": (1, 2),
+        f"idiot {'so ' * 499} worthless": (1, 1),
+        f"idiot {'so ' * 499} worthless idiot": (2, 2),
+        None: (0, 0),
+    }
+    found = documents(spark, enumerate(cases)).withColumn("found", toxicity.evidence(MODEL))
+    measured = rows_of(found.select("doc_id", "found.peak", "found.variety"))
+    assert [row[1:] for row in measured] == list(cases.values())
+
+
 def test_abuse_is_told_from_quotation(spark):
     cases = {
         "You IDIOT!": ("aimed", True),
