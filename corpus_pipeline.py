@@ -20,28 +20,42 @@ from shoptrail.runtime import build_session, new_run_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that the toxicity model rejects."""
+    """Remove the documents that the toxicity model rejects.
+
+    Null and empty texts are judged like any text without an insult, and repeated rows alike.
+    """
     return toxicity.drop_toxic(docs, queries.fit_toxicity(spark, sf_dir))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each recurring line only in its first document, and bring ``n_chars`` up to date."""
+    """Leave each recurring line only in its first document, and bring any ``n_chars`` up to date.
+
+    Every row stays, even if no line of it does. A null text stays null.
+    """
     shortened = line_dedup.drop_repeated_lines(docs, line_dedup.build_index(docs))
+    if "n_chars" not in docs.columns:
+        return shortened
     return shortened.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null, empty and blank texts are one group. Of repeated rows, one stays.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that hold a benchmark item."""
+    """Remove the documents that hold a benchmark item. Null and empty texts hold none."""
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its target share of the words."""
+    """Repeat or leave out documents so that each source has its target share of the words.
+
+    Null is a source like any other. Texts without words are left out; repeated rows all count.
+    """
     sources = F.array("source")
     census = mixing.take_census(docs, sources)
     plan = mixing.plan_mix(census, queries.source_weights(census.source_sizes()))

@@ -5,7 +5,8 @@ import pytest
 import corpus_pipeline
 from shoptrail import files
 from shoptrail.llm.tables import read_corpus_table
-from tests.llm.support import odd_rows, prose, write_corpus
+from shoptrail.runtime import materialize
+from tests.llm.support import assert_same_columns, by_id, documents, odd_rows, prose, write_corpus
 from tests.support import rows_of
 
 
@@ -40,5 +41,18 @@ def test_planted_cases_go_at_their_stages_across_a_stop(spark, tmp_path, monkeyp
     assert ids[5] <= ids[4] and mixed.where("doc_id = 0").count() == 3
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_keeps_clashing_columns_and_treats_odd_rows_as_stated(
+    spark, tmp_path, name, stage
+):
+    rows = odd_rows()
+    wordless, worded = rows[:3], rows[3:]
+    expected = {"simhash_near_dedup": {wordless[0], *worded}, "source_mixing": worded}
+    docs, data_dir = documents(spark, rows), write_corpus(spark, tmp_path, benchmark=[(1, None)])
+    kept = materialize(stage(spark, docs, data_dir))
+    assert rows_of(kept, "doc_id", "text") == by_id(expected.get(name, rows))
+    assert_same_columns(kept, docs)
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_corpus(spark, tmp_path))) == []
