@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import HotKeys, skew_join
 from shoptrail.runtime import materialize
 
+TEAM_BYTES = 48 << 20
+
 
 def look_up(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     """A left join to a table with one row per key, in which hot keys of ``rows`` are spread."""
@@ -31,18 +35,48 @@ def split_groups(rows: DataFrame, keys: Sequence[str], spread_by: str, size: int
 def load_pairs(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
     """Replace the block ids ``left`` and ``right`` by the ``content`` of those blocks.
 
-    ``same`` marks a block paired with itself. The pairs are spread by block, not by the group
-    that the blocks came from, so a large group occupies many tasks.
+    The pairs are spread by block, not by the group that the blocks came from, so a large group
+    occupies many tasks.
     """
     for side in ("left", "right"):
         contents = blocks.select("block", "content").toDF(side, f"{side}_content")
         pairs = pairs.join(contents.hint("shuffle_hash"), side)
-    return pairs.select(
-        (F.col("left") == F.col("right")).alias("same"),
-        F.col("left_content").alias("left"),
-        F.col("right_content").alias("right"),
+    return pairs.select(F.col("left_content").alias("left"), F.col("right_content").alias("right"))
+
+
+def compare_in_teams(
+    pairs: DataFrame,
+    blocks: DataFrame,
+    size_in_bytes: int,
+    compare: Callable[[bytes, bytes], Iterator[pa.RecordBatch]],
+    returns: str,
+) -> DataFrame:
+    """What ``compare`` yields for the ``content`` of each pair of blocks ``left`` and ``right``.
+
+    This suits blocks with many partners, for each of which ``load_pairs`` would send them again.
+    Blocks are dealt into teams of about ``TEAM_BYTES`` at most, and all pairs between two teams
+    meet in one task, so a block travels once per team. ``size_in_bytes`` is that of all contents.
+    """
+    # Small inputs get smaller teams, so that there are about two meetings for every core.
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    teams = math.ceil(max(size_in_bytes / TEAM_BYTES, 2 * math.sqrt(cores)))
+    one, other = (F.pmod(F.xxhash64(side), F.lit(teams)) for side in ("left", "right"))
+    partner = F.when(F.col("block") == F.col("left"), F.col("right"))
+    invited = materialize(
+        pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
+        .groupBy((F.least(one, other) * teams + F.greatest(one, other)).alias("meeting"), "block")
+        .agg(F.collect_list(partner).alias("partners"))
     )
 
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        present = {row["block"]: row for batch in batches for row in batch.to_pylist()}
+        for row in present.values():
+            for block in row["partners"]:
+                yield from compare(row["content"], present[block]["content"])
+
+    loaded = invited.join(blocks.select("block", "content"), "block")
+    return loaded.groupBy("meeting").applyInArrow(meet, returns)
+
 
 class Forest:
     """Reduces any number of links among a task's rows to fewer links than rows.

@@ -12,7 +12,7 @@ work grows with the square of their number, as it does for any exact method.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import expand_ranges, from_bytes, to_bytes
-from shoptrail.llm.blocks import Forest, load_pairs, look_up, split_groups
+from shoptrail.llm.blocks import Forest, compare_in_teams, look_up, split_groups
 from shoptrail.llm.cover_tree import CoverTree, build_tree, linked_nodes, unit_vectors
 from shoptrail.operators.graph import connected_components
-from shoptrail.runtime import materialize
+from shoptrail.runtime import materialize, materialize_with
 
 THRESHOLD = 0.95
 TREE_SIZE = 8192
@@ -45,11 +45,8 @@ def near_duplicates(
     Rows that share an id count once, with the least of their usable vectors.
     """
     vectors, points = _distinct_vectors(embeddings)
-    found = materialize(
-        _tree_pairs(points, threshold, tree_size).mapInArrow(
-            partial(_count_links, threshold=threshold), "node bigint, root bigint, links bigint"
-        )
-    )
+    counted = "node bigint, root bigint, links bigint"
+    found = materialize(_traverse(points, threshold, tree_size, _count_links, counted))
     components = connected_components(found.select("node", "root").toDF("source", "target"))
     totals = found.groupBy("node").agg((F.sum("links") - 1).alias("links"))
     classes = points.select("vector", "node").join(totals, "node").join(components, "node", "left")
@@ -89,12 +86,13 @@ def _distinct_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _close_pairs(balls: DataFrame, threshold: float, tree_size: int) -> DataFrame:
-    expand = partial(_list_pairs, threshold=threshold)
-    return _tree_pairs(balls, threshold, tree_size).mapInArrow(expand, "left bigint, right bigint")
+    return _traverse(balls, threshold, tree_size, _list_pairs, "left bigint, right bigint")
 
 
-def _tree_pairs(balls: DataFrame, threshold: float, tree_size: int) -> DataFrame:
-    """Build trees over the balls, and pair those whose roots are near enough to hold a link."""
+def _traverse(
+    balls: DataFrame, threshold: float, tree_size: int, visit: Callable, returns: str
+) -> DataFrame:
+    """Build trees over the balls, and visit the pairs whose roots are near enough for a link."""
     if tree_size < 8 or not -1 <= threshold <= 1:
         raise ValueError("a tree must hold 8 vectors or more, and a cosine lies from -1 to 1")
     balls = balls.withColumn("length", F.size("vector"))
@@ -108,17 +106,17 @@ def _tree_pairs(balls: DataFrame, threshold: float, tree_size: int) -> DataFrame
         grouped = blocks.groupBy("length", "cell", "part")
     else:
         grouped = balls.groupBy("length")
-    trees = materialize(
-        grouped.applyInArrow(
-            _plant, "block bigint, vector array<double>, extent double, content binary"
-        )
+    planted = "block bigint, vector array<double>, extent double, content binary"
+    trees, totals = materialize_with(
+        grouped.applyInArrow(_plant, planted), size=F.sum(F.octet_length("content"))
     )
     pairs = trees.select(F.col("block").alias("left"), F.col("block").alias("right"))
     if crowded:
         weight = F.lit(1).alias("weight")
         roots = trees.select(F.col("block").alias("node"), "vector", "extent", weight)
         pairs = pairs.union(_close_pairs(roots, threshold, tree_size))
-    return load_pairs(pairs, trees)
+    compare = partial(visit, threshold=threshold)
+    return compare_in_teams(pairs, trees, totals["size"] or 0, compare, returns)
 
 
 def _nearest_pivot(pivots: list[list[float]]) -> Column:
@@ -153,48 +151,46 @@ def _plant(block: pa.Table) -> pa.Table:
     return pa.table({**root, "content": [to_bytes(tree)]})
 
 
-def _read_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[CoverTree, CoverTree]]:
-    for batch in batches:
-        for same, left, right in zip(*batch.columns):
-            tree = CoverTree(*from_bytes(left.as_py()))
-            yield tree, tree if same.as_py() else CoverTree(*from_bytes(right.as_py()))
+def _read_trees(one: bytes, other: bytes) -> tuple[CoverTree, CoverTree]:
+    tree = CoverTree(*from_bytes(one))
+    return tree, tree if one == other else CoverTree(*from_bytes(other))
 
 
-def _list_pairs(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    for left, right in _read_pairs(batches):
-        for a, b in linked_nodes(left, right, threshold):
-            pair, points = expand_ranges(left.start[a], left.stop[a])
-            for first in range(0, len(pair), _ROWS_PER_STEP):
-                partners = b[pair[first : first + _ROWS_PER_STEP]]
-                row, others = expand_ranges(right.start[partners], right.stop[partners])
-                one, other = left.ids[points[first + row]], right.ids[others]
-                ids = {"left": np.minimum(one, other), "right": np.maximum(one, other)}
-                yield pa.record_batch(ids).filter((one < other) | (left is not right))
+def _list_pairs(*contents: bytes, threshold: float) -> Iterator[pa.RecordBatch]:
+    left, right = _read_trees(*contents)
+    for a, b in linked_nodes(left, right, threshold):
+        pair, points = expand_ranges(left.start[a], left.stop[a])
+        for first in range(0, len(pair), _ROWS_PER_STEP):
+            partners = b[pair[first : first + _ROWS_PER_STEP]]
+            row, others = expand_ranges(right.start[partners], right.stop[partners])
+            one, other = left.ids[points[first + row]], right.ids[others]
+            ids = {"left": np.minimum(one, other), "right": np.maximum(one, other)}
+            yield pa.record_batch(ids).filter((one < other) | (left is not right))
 
 
-def _count_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Per tree pair, each linked point's partners, itself included, and the least id it reaches.
+def _count_links(*contents: bytes, threshold: float) -> Iterator[pa.RecordBatch]:
+    """In a tree pair, each linked point's partners, itself included, and the least id it reaches.
 
     Node pairs are counted whole, so a dense group is never listed pair by pair.
     """
-    for left, right in _read_pairs(batches):
-        trees = [left] if left is right else [left, right]
-        forest = Forest(np.concatenate([tree.ids for tree in trees]))
-        before = np.cumsum(np.concatenate([[0], *(tree.weights for tree in trees)]))
-        shift = len(forest.ids) - len(right.ids)
-        # Changes from one point to the next: in its links, and in being tied to its successor.
-        links, tied = np.zeros((2, len(before)), np.int64)
-        for a, b in linked_nodes(left, right, threshold):
-            spans = [(left.start[a], left.stop[a]), (right.start[b] + shift, right.stop[b] + shift)]
-            forest.link(spans[0][0], spans[1][0])
-            for (start, stop), (other_start, other_stop) in zip(spans[: len(trees)], spans[::-1]):
-                _add_to_ranges(links, start, stop, before[other_stop] - before[other_start])
-                _add_to_ranges(tied, start, stop - 1, 1)
-        together = np.flatnonzero(np.cumsum(tied))
-        forest.link(together, together + 1)
-        counts = np.cumsum(links)[:-1]
-        found = {"node": forest.ids, "root": forest.roots(), "links": counts}
-        yield pa.record_batch(found).filter(counts > 0)
+    left, right = _read_trees(*contents)
+    trees = [left] if left is right else [left, right]
+    forest = Forest(np.concatenate([tree.ids for tree in trees]))
+    before = np.cumsum(np.concatenate([[0], *(tree.weights for tree in trees)]))
+    shift = len(forest.ids) - len(right.ids)
+    # Changes from one point to the next: in its links, and in being tied to its successor.
+    links, tied = np.zeros((2, len(before)), np.int64)
+    for a, b in linked_nodes(left, right, threshold):
+        spans = [(left.start[a], left.stop[a]), (right.start[b] + shift, right.stop[b] + shift)]
+        forest.link(spans[0][0], spans[1][0])
+        for (start, stop), (other_start, other_stop) in zip(spans[: len(trees)], spans[::-1]):
+            _add_to_ranges(links, start, stop, before[other_stop] - before[other_start])
+            _add_to_ranges(tied, start, stop - 1, 1)
+    together = np.flatnonzero(np.cumsum(tied))
+    forest.link(together, together + 1)
+    counts = np.cumsum(links)[:-1]
+    found = {"node": forest.ids, "root": forest.roots(), "links": counts}
+    yield pa.record_batch(found).filter(counts > 0)
 
 
 def _add_to_ranges(
