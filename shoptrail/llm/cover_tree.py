@@ -33,6 +33,9 @@ class CoverTree(NamedTuple):
     stop_child: np.ndarray
     radius: np.ndarray
 
+    def centres(self, nodes: np.ndarray) -> np.ndarray:
+        return self.points[self.start[nodes]]
+
     def children(self, nodes: np.ndarray) -> np.ndarray:
         return expand_ranges(self.first_child[nodes], self.stop_child[nodes])[1]
 
@@ -83,12 +86,9 @@ def linked_nodes(
     root = np.zeros(1, np.int64)
     pending = [(root, root)]
     while pending:
-        queries, references = pending.pop()
-        centres, radii = right.points[right.start[references]], right.radius[references]
-        for first in range(0, len(queries), _NODES_PER_STEP):
-            nodes = queries[first : first + _NODES_PER_STEP]
-            cosines = left.points[left.start[nodes]] @ centres.T
-            bridged = (left.radius[nodes] + reach + _SLACK)[:, None] + radii
+        for nodes, references in _screen(left, right, *pending.pop(), reach + _SLACK):
+            cosines = left.centres(nodes) @ right.centres(references).T
+            bridged = (left.radius[nodes] + reach + _SLACK)[:, None] + right.radius[references]
             near = np.flatnonzero(cosines >= 1 - bridged**2 / 2)
             a, b = nodes[near // len(references)], references[near % len(references)]
             cosine, spread = cosines.ravel()[near], left.radius[a] + right.radius[b]
@@ -105,6 +105,25 @@ def linked_nodes(
                 pending.append((left.children(parent), right.children(partners)))
 
 
+def _screen(
+    left: CoverTree, right: CoverTree, queries: np.ndarray, references: np.ndarray, reach: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Steps of query nodes, each with the references that the radii might bridge to.
+
+    Unit vectors x and y lie within a + b if x·y + (a + b)² / 2 is 1 or more. That is one matrix
+    product, taken here in single precision with a margin of twice its greatest rounding error.
+    """
+    a, b = left.radius[queries] + reach, right.radius[references]
+    rows = np.float32(np.column_stack([left.centres(queries), a**2 / 2, a, np.ones_like(a)]))
+    columns = np.float32(np.column_stack([right.centres(references), np.ones_like(b), b, b**2 / 2]))
+    margin = (rows.shape[1] + 2) * np.finfo(np.float32).eps * (1 + (a.max() + b.max()) ** 2 / 2)
+    for first in range(0, len(queries), _NODES_PER_STEP):
+        step = slice(first, first + _NODES_PER_STEP)
+        reached = (rows[step] @ columns.T).max(axis=0) >= 1 - margin
+        if reached.any():
+            yield queries[step], references[reached]
+
+
 def _cover(points: np.ndarray, radius: float) -> np.ndarray:
     """Number each point's ball, opening a new one at every point that none covers yet."""
     ball, balls = np.full(len(points), -1), 0

@@ -55,6 +55,19 @@ def test_a_dense_group_is_one_node_pair_and_distant_groups_are_none():
     assert not list(linked_nodes(near, far, 0.95))
 
 
+@pytest.mark.parametrize("dimensions", [64, 1024])
+def test_pairs_nearer_to_the_threshold_than_single_precision_are_decided_exactly(dimensions):
+    rng = np.random.default_rng(0)
+    vectors, aside = unit_vectors(rng.normal(size=(300, dimensions))), rng.normal(size=dimensions)
+    across = unit_vectors(aside - (vectors @ aside)[:, None] * vectors)
+    cosines = 0.95 + np.resize([1e-12, -1e-12], (300, 1))
+    turned = cosines * vectors + np.sqrt(1 - cosines**2) * across
+    left, right = tree_over(vectors), tree_over(turned)
+    a, b = map(np.concatenate, zip(*linked_nodes(left, right, 0.95)))
+    found = zip(left.ids[left.start[a]], right.ids[right.start[b]])
+    assert sorted(found) == [(n, n) for n in range(0, 300, 2)]
+
+
 @pytest.mark.parametrize(
     ("dimensions", "threshold", "tree_size"), [(64, 0.95, 8192), (16, 0.95, 64), (3, 0.995, 16)]
 )
