@@ -133,8 +133,12 @@ def skew_join(
 
 
 def salt_keys(rows: DataFrame, key: str, salts: int = 10) -> DataFrame:
-    """Add ``salted_key``, the text ``<salt>_<key>``, for tables that are stored or sent salted."""
-    prefix = salt(rows.columns, salts).cast("string")
+    """Add ``salted_key``, the text ``<salt>_<key>``, for tables that are stored or sent salted.
+
+    The salt comes from the row and its partition. Exact copies thus stay together only as far as
+    one partition holds them, and a retried task gives the same salts in whatever order it reads.
+    """
+    prefix = salt([F.spark_partition_id(), *rows.columns], salts).cast("string")
     return rows.withColumn("salted_key", F.concat(prefix, F.lit("_"), F.col(key).cast("string")))
 
 

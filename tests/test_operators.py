@@ -71,6 +71,12 @@ def test_unsalting_strips_only_the_prefix(spark):
     assert [row[:3] for row in totals] == [("", 1, 1), ("7_a_b", 1999, 10)]
 
 
+def test_exact_copies_in_many_partitions_use_all_salts(spark):
+    copies = spark.range(0, 5000, numPartitions=100).selectExpr("'shoes' AS key")
+    (totals,) = skew.total_salted(skew.count_salted(copies, "key"), "key").collect()
+    assert totals[:3] == ("shoes", 5000, 10) and totals.largest_salt_rows <= 1000
+
+
 def test_hot_groups_get_the_same_lookups_as_a_plain_window(spark):
     rows = spark.range(2000).selectExpr(
         "if(id % 2 = 0, 0, id % 301) AS key",
