@@ -4,8 +4,52 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+
+
+class Lists(NamedTuple):
+    """Lists of numbers, laid end to end: list ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
+
+    values: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of_sizes(cls, values: np.ndarray, sizes: np.ndarray) -> Lists:
+        return cls(values, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]))
+
+    @classmethod
+    def of_ints(cls, lists: Iterable[list[int]]) -> Lists:
+        values, offsets = [], [0]
+        for numbers in lists:
+            values += numbers
+            offsets.append(len(values))
+        return cls(np.array(values, np.int32), np.array(offsets))
+
+    @property
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.offsets)
+
+    def take(self, rows: np.ndarray) -> Lists:
+        starts = self.offsets.take(rows)
+        sizes = self.offsets.take(rows + 1) - starts
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        places = np.repeat(starts - offsets[:-1], sizes)
+        places += np.arange(len(places))
+        return Lists(self.values.take(places), offsets)
+
+    def followed_by(self, other: Lists) -> Lists:
+        offsets = np.concatenate([self.offsets, other.offsets[1:] + len(self.values)])
+        return Lists(np.concatenate([self.values, other.values]), offsets)
+
+    def sums(self) -> np.ndarray:
+        totals = np.concatenate([[0], np.cumsum(self.values, dtype=np.int64)])
+        return np.diff(totals[self.offsets])
+
+    def to_arrow(self) -> pa.ListArray:
+        return pa.ListArray.from_arrays(self.offsets, self.values.astype(np.int32, copy=False))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections.abc import Iterable
 from pathlib import Path
@@ -24,6 +25,10 @@ CLASHING_NAMES = (
 ).split()
 
 
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(arrow_schema.names, row)) for row in rows]
@@ -85,7 +90,10 @@ def write_corpus(spark: SparkSession, folder: Path, **tables: Iterable[tuple]) -
 
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     connection = duckdb.connect()
-    connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+    for name in ("documents", "conversations"):
+        location = Path(data_dir) / f"{name}.parquet"
+        source = location / "*.parquet" if location.is_dir() else location
+        connection.execute(f"CREATE VIEW {name} AS FROM '{source}'")
     return by_id(connection.execute(sql).fetchall())
 
 
