@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -21,7 +22,17 @@ REPORTS = (
     queries.source_mix,
     queries.language_model_scores,
     queries.line_dedup_digests,
+    queries.conversation_prefixes,
+    queries.token_file_index,
+    queries.tokenizer_agreement,
 )
+_OPTIONS = {
+    "tokenizer_file": "by default one in TOKENIZER_DIR",
+    "a_file": "the first tokenizer; by default one in TOKENIZER_DIR",
+    "b_file": "the second tokenizer; by default one in TOKENIZER_DIR",
+    "cache": "the folder that keeps counts between runs",
+    "folder": "a new folder for the token files",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -32,9 +43,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.set_defaults(report=report)
         command.add_argument("--data-dir", required=True, help="the folder with the corpus tables")
         command.add_argument("--output", required=True, help="a new Parquet folder for the result")
-        if report is queries.token_counts:
-            command.add_argument("--tokenizer-file", help="by default one in TOKENIZER_DIR")
-            command.add_argument("--cache", help="the folder that keeps counts between runs")
+        for name in list(inspect.signature(report).parameters)[2:]:
+            command.add_argument(f"--{name.replace('_', '-')}", help=_OPTIONS[name])
     options = vars(parser.parse_args(argv))
     report, output = options.pop("report"), options.pop("output")
     spark = SparkSession.getActiveSession() or build_session(report.__name__)

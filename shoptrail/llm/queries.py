@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm import (
+    alignment,
     decontamination,
     embedding_dedup,
     language_model,
     line_dedup,
     mixing,
+    prefix_trie,
     quality,
     simhash,
+    token_files,
     toxicity,
     url_filter,
 )
@@ -28,6 +31,9 @@ from shoptrail.llm.url_filter import ALLOW, BLOCK
 from shoptrail.runtime import new_run_folder
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+FILE_TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
 CONTEXT_TOKENS = 512
 QUALITY_THRESHOLD = 0.3
 # The folds whose labels the classifiers never see: a number of folds, and a remainder.
@@ -52,7 +58,7 @@ def token_counts(
     """
     counts = count_tokens(
         read_corpus_table(spark, data_dir, "documents"),
-        tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER),
+        tokenizer_file or _installed(TOKENIZER),
         cache or new_run_folder(spark, "token-cache"),
     )
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
@@ -158,6 +164,65 @@ def line_dedup_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct beginning of the conversations, and the text that sharing it would save."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return describe_trie(prefix_trie.build_trie(turns))
+
+
+def token_file_index(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Write the documents as token files, and read back each one's place, length and CRC-32.
+
+    Name a new ``folder`` to keep the files there.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    folder = folder or new_run_folder(spark, "token-files")
+    tokenizer_file = tokenizer_file or _installed(FILE_TOKENIZER)
+    token_files.write_token_files(docs, tokenizer_file, folder, END_ID)
+    stored = token_files.read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def tokenizer_agreement(
+    spark: SparkSession, data_dir: str, a_file: str | None = None, b_file: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual its links are."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pair = alignment.TokenizerPair(
+        spark, a_file or _installed(TOKENIZER), b_file or _installed(PIECE_TOKENIZER)
+    )
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_cuts", "n_links": "b_cuts"}
+    return alignment.rate_alignments(docs, pair, alignment.count_links(docs, pair)).select(
+        "doc_id",
+        *[F.size(column).cast("bigint").alias(name) for name, column in sizes.items()],
+        "n_best",
+        "count_sum",
+        F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+    )
+
+
+def describe_trie(trie: prefix_trie.Trie) -> DataFrame:
+    """The nodes, each named by its depth and its smallest member instead of a digest."""
+    # A parent with a single member has the same one as its child.
+    parents = trie.nodes.where(F.col("n_convs") > 1).select("node", "conv_id")
+    return (
+        look_up(trie.nodes, parents.toDF("parent", "first_above"), "parent")
+        .join(prefix_trie.ending_digests(trie), "node", "left")
+        .select(
+            "conv_id",
+            "depth",
+            F.when(F.col("depth") > 0, F.least("first_above", "conv_id")).alias("parent_conv_id"),
+            "n_convs",
+            "n_children",
+            "n_leaves",
+            F.col("saved").alias("saved_tokens"),
+            F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+        )
+    )
+
+
 def fit_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The toxicity model of a data folder's labelled documents, without the held-out fold."""
     labels = _training_labels(spark, data_dir, TOXICITY_HOLDOUT)
@@ -170,6 +235,10 @@ def source_weights(sources: Iterable[str | None]) -> dict[str | None, int]:
     return dict(zip(ordered, cycle(SOURCE_WEIGHTS)))
 
 
+def _installed(tokenizer: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], tokenizer)
+
+
 def _training_labels(spark: SparkSession, data_dir: str, holdout: tuple[int, int]) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").where(~in_fold(*holdout))
 

@@ -47,3 +47,38 @@ SELECT doc_id, count(share) AS n_words, count(*) FILTER (is_unknown) AS n_unknow
        coalesce(sum(log10(share * 0.4 ^ backoffs)), 0) AS log10_score,
        10 ^ (-log10_score / nullif(n_words, 0)) AS perplexity
 FROM documents LEFT JOIN scores USING (doc_id) GROUP BY doc_id"""
+
+# The trie of a table ``paths``: each conv_id with the list of its turns, which may be empty.
+TRIE_OF_PATHS = """
+prefixes AS (
+    SELECT conv_id, depth, turns[:depth] AS prefix, depth = len(turns) AS ends
+    FROM (SELECT *, unnest(range(len(turns) + 1)) AS depth FROM paths)),
+nodes AS (
+    SELECT prefix, depth, min(conv_id) AS conv_id, count(*) AS n_convs,
+           sha256(coalesce(string_agg(conv_id, ',' ORDER BY conv_id) FILTER (ends), ''))
+               AS ends_sha256
+    FROM prefixes GROUP BY prefix, depth),
+lineage AS (
+    SELECT *, prefix[:above] AS ancestor
+    FROM (SELECT *, unnest(range(depth + 1)) AS above FROM nodes)),
+subtrees AS (
+    SELECT ancestor AS prefix, count(*) FILTER (above = depth - 1) AS n_children,
+           count(*) FILTER (below = 1) AS n_leaves,
+           coalesce(sum((n_convs - 1) * length(prefix[-1].text)), 0)::BIGINT AS saved_tokens
+    FROM lineage
+    JOIN (SELECT ancestor AS prefix, count(*) AS below FROM lineage GROUP BY 1) USING (prefix)
+    GROUP BY ancestor)
+SELECT node.conv_id, node.depth, parent.conv_id AS parent_conv_id, node.n_convs, n_children,
+       n_leaves, saved_tokens, node.ends_sha256
+FROM nodes node JOIN subtrees USING (prefix)
+LEFT JOIN nodes parent
+    ON parent.depth = node.depth - 1 AND parent.prefix = node.prefix[:node.depth - 1]"""
+
+ORDERED_TURNS = """
+    SELECT conv_id,
+           list({'role': role, 'text': text} ORDER BY turn NULLS FIRST, role, text) AS turns
+    FROM (SELECT * REPLACE (coalesce(role, '') AS role, coalesce(text, '') AS text)
+          FROM conversations WHERE conv_id IS NOT NULL)
+    GROUP BY conv_id"""
+
+CONVERSATION_PREFIXES = f"WITH paths AS ({ORDERED_TURNS}), {TRIE_OF_PATHS}"
