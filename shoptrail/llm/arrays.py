@@ -28,17 +28,25 @@ class Lists(NamedTuple):
             offsets.append(len(values))
         return cls(np.array(values, np.int32), np.array(offsets))
 
+    @classmethod
+    def of_bytes(cls, packed: pa.Array, dtype: np.dtype) -> Lists:
+        """The reverse of ``as_bytes``, for an array that is not a slice."""
+        _, offsets, data = packed.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(packed) + 1) // dtype.itemsize
+        return cls(np.frombuffer(data, dtype, offsets[-1]), offsets)
+
     @property
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)
 
     def take(self, rows: np.ndarray) -> Lists:
-        starts = self.offsets.take(rows)
-        sizes = self.offsets.take(rows + 1) - starts
-        offsets = np.concatenate([[0], np.cumsum(sizes)])
-        places = np.repeat(starts - offsets[:-1], sizes)
-        places += np.arange(len(places))
-        return Lists(self.values.take(places), offsets)
+        return Lists.of_bytes(self.as_bytes().take(rows), self.values.dtype)
+
+    def as_bytes(self) -> pa.Array:
+        """Each list as the bytes of its numbers, which are not copied."""
+        parts = (self.offsets * self.values.itemsize, np.ascontiguousarray(self.values))
+        buffers = [None, *map(pa.py_buffer, parts)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)
 
     def followed_by(self, other: Lists) -> Lists:
         offsets = np.concatenate([self.offsets, other.offsets[1:] + len(self.values)])

@@ -39,7 +39,10 @@ _WEIGHT_BITS = 10
 _MAX_SHARE_BITS = 20
 _ORDER_2_BITS = 18
 _HASH_FACTOR = 0x9E3779B97F4A7C15
-_MAX_STEPS_PER_REFRESH = 64
+# Counts and weights soon settle, so after the first steps they learn from only some of them.
+_FIRST_STEPS = 32
+_LATER_STEPS_PER_LESSON = 7
+_MAX_LESSONS_PER_REFRESH = 8
 
 # A context holds a guess and the trust in it: 0 while empty, more after hits, less after misses.
 _TRUST_BITS = 3
@@ -57,7 +60,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     ids = np.ascontiguousarray(ids, "<u4")
     alphabet, symbols = _numbered(ids)
     # A lane costs about 7 bytes, so none is very short.
-    lanes = min(math.isqrt(6 * len(ids)), len(ids) // 300) or 1
+    lanes = min(math.isqrt(15 * len(ids)), len(ids) // 250) or 1
     steps = math.ceil(len(ids) / lanes)
     grid = np.pad(symbols, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.copy()
     model = _Mixture(len(alphabet), lanes)
@@ -149,11 +152,12 @@ class _Mixture:
         self._slots[1] = (pairs >> 64 - _ORDER_2_BITS) + len(self._counts)
         self._slots[0] = places
 
-        guessed = np.flatnonzero(hits[0] | hits[1])
-        guesses = (values.take(guessed) for values in (self._sets, sizes, *won))
-        self._unlearned.append((symbols, self._sets, *guesses))
         self._steps += 1
-        if len(self._unlearned) >= min(self._steps // 3, _MAX_STEPS_PER_REFRESH):
+        if self._steps < _FIRST_STEPS or self._steps % _LATER_STEPS_PER_LESSON == 0:
+            guessed = np.flatnonzero(hits[0] | hits[1])
+            guesses = (values.take(guessed) for values in (self._sets, sizes, *won))
+            self._unlearned.append((symbols, self._sets, *guesses))
+        if len(self._unlearned) >= min(self._steps // 3, _MAX_LESSONS_PER_REFRESH):
             self._learn()
             self._refresh()
         self._predict()
@@ -200,7 +204,8 @@ class _Encoders:
         self._low = np.zeros(lanes, np.uint64)
         self._range = ~self._low
         self._carry = np.zeros(lanes, bool)
-        self._words = np.zeros((steps + 2, lanes), np.uint64)
+        self._words = np.empty((steps + 2, lanes), np.uint32)
+        self._carries = np.zeros(self._words.shape, bool)
         self._next = np.arange(lanes)
 
     def put(self, starts: np.ndarray, sizes: np.ndarray) -> None:
@@ -217,17 +222,18 @@ class _Encoders:
         for _ in range(2):
             self._shift(np.arange(lanes))
         sizes = self._next // lanes
-        words = self._words[: sizes.max()]
-        while (carries := words >> _WORD_BITS).any():
-            words -= carries << _WORD_BITS
-            words[:-1] += carries[1:]
+        words, carries = self._words[: sizes.max()], self._carries[: sizes.max()]
+        while carries.any():
+            carries = np.roll(carries, -1, axis=0)
+            words += carries
+            carries &= words == 0
         return sizes, words.T[np.arange(len(words)) < sizes[:, None]]
 
     def _shift(self, lanes: np.ndarray) -> None:
-        # A carry waits in the bit above its word until ``finish`` adds it to the word before.
+        # A carry is noted beside its word, and ``finish`` adds it to the word before.
         low, places = self._low.take(lanes), self._next.take(lanes)
-        carry = self._carry.take(lanes).astype(np.uint64)
-        self._words.put(places, carry << _WORD_BITS | low >> _WORD_BITS)
+        self._words.put(places, (low >> _WORD_BITS).astype(np.uint32))
+        self._carries.put(places, self._carry.take(lanes))
         self._next[lanes] = places + len(self._low)
         self._carry[lanes] = False
         self._low[lanes] = low << _WORD_BITS

@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import Lists
 from shoptrail.llm.range_coder import DamagedBlock, decode_block, encode_block
-from shoptrail.llm.texts import chunks, doc_id, whole_text
+from shoptrail.llm.texts import doc_id, whole_text
 from shoptrail.llm.tokenizing import Encoder, load_encoder
 from shoptrail.operators.ordered import scan_in_slices, total_before
-from shoptrail.runtime import fits_broadcast
+from shoptrail.runtime import fits_broadcast, settings
 
-BLOCK_TOKENS = 1 << 21
+BLOCK_TOKENS = 1_000_000
 SHARD_BYTES = 256 << 20
 
 _BLOCKS = (
@@ -44,6 +44,7 @@ _ENVELOPE = {
     "parquet.page.size.row.check.max": "1",
 }
 _MIN_SHARD_BYTES = 1 << 20
+_BATCH_BYTES = 2 << 20
 
 
 def write_token_files(
@@ -73,7 +74,8 @@ def write_token_files(
         .select(F.spark_partition_id().alias("shard"), "doc_id", "text")
     )
     pack = partial(_pack_shard, load_encoder(spark, tokenizer_file), end_id, block_tokens)
-    ordered.mapInArrow(pack, _BLOCKS).write.options(**_ENVELOPE).parquet(f"{folder}/blocks")
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)}):
+        ordered.mapInArrow(pack, _BLOCKS).write.options(**_ENVELOPE).parquet(f"{folder}/blocks")
 
     shards = _blocks(spark, folder).groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
     placed = scan_in_slices(shards, [], ["shard"], {"start": total_before("n_tokens")})
@@ -110,12 +112,11 @@ def _tokenized(
     batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int
 ) -> Iterator[tuple[pa.RecordBatch, Lists]]:
     for batch in batches:
-        for chunk in chunks(batch["text"]):
-            plain = encoder.encode(batch["text"][chunk])
-            ids = np.insert(plain.values.view(np.uint32), plain.offsets[1:], end_id)
-            # Taking copies the keys, so that an unfinished block does not hold on to the texts.
-            keys = batch.select(["shard", "doc_id"]).take(np.arange(chunk.start, chunk.stop))
-            yield keys, Lists.of_sizes(ids, plain.sizes + 1)
+        plain = encoder.encode(batch["text"])
+        ids = np.insert(plain.values.view(np.uint32), plain.offsets[1:], end_id)
+        # Taking copies the keys, so that an unfinished block does not hold on to the texts.
+        keys = batch.select(["shard", "doc_id"]).take(np.arange(len(batch)))
+        yield keys, Lists.of_sizes(ids, plain.sizes + 1)
 
 
 def _in_blocks(
@@ -161,12 +162,10 @@ def _unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             ids = Lists.of_sizes(decode_block(content.as_py()), sizes.values.to_numpy())
             if ids.offsets[-1] != len(ids.values):
                 raise DamagedBlock("a token block is not as long as its documents")
-            borders = pa.py_buffer((ids.offsets * ids.values.itemsize).astype(np.int32))
-            buffers = [None, borders, pa.py_buffer(ids.values)]
             documents = {
                 "doc_id": doc_ids.values,
                 "start": start.as_py() + ids.offsets[:-1],
                 "n_tokens": sizes.values,
-                "ids": pa.Array.from_buffers(pa.binary(), len(sizes), buffers),
+                "ids": ids.as_bytes().cast(pa.binary()),
             }
             yield pa.record_batch(documents)

@@ -13,7 +13,8 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
-from itertools import batched, count, repeat
+from itertools import batched, compress
+from operator import not_
 from pathlib import Path
 
 import numpy as np
@@ -27,11 +28,10 @@ from shoptrail.llm.arrays import Lists
 
 # What sentencepiece writes for a space.
 SPACE_MARK = "▁"
-MAX_REMEMBERED_WORDS = 1_000_000
-MAX_REMEMBERED_IDS = 8_000_000
+MAX_REMEMBERED_BYTES = 64 << 20
 
 # A word ends before one of these white space characters, or before these marks after a letter.
-_BREAKS, _MARKS = b" \n", b",."
+_BREAKS, _MARKS = b" \n", b"!\"#$%&()*+,-./:;?"
 # A splitting pattern that drops white space and keeps letters apart from everything else.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Normalisers whose work on a word does not depend on its neighbours.
@@ -41,9 +41,10 @@ _LOCAL_NORMALISERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 # Such tokenizers spell these letters one by one, and never split a run of them.
-_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
-_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+_LETTERS = "".join(c for c in map(chr, range(0x180)) if c.lower().isalpha())
+_PLAIN_WORD = re.compile(f"[ \n]?[{_LETTERS}]+")
 _TEXTS_PER_CALL = 512
+_NOTHING = pa.chunked_array([[]], pa.large_binary())
 
 
 class Encoder(ABC):
@@ -105,10 +106,11 @@ def _cut_tables() -> tuple[np.ndarray, np.ndarray]:
     at_break, at_mark = 1, 2
     ends, starts = np.full((256, 256), at_break, np.uint8), np.zeros(256, np.uint8)
     starts[list(_BREAKS)], starts[list(_MARKS)] = at_break, at_mark
-    ends[:, [byte for byte in range(128) if chr(byte).isalpha()]] |= at_mark
-    for blank in [*filter(str.isspace, map(chr, range(0x3001))), SPACE_MARK]:
-        *earlier, last = blank.encode()
-        ends[earlier[-1] if earlier else slice(None), last] = 0
+    blanks = [*filter(str.isspace, map(chr, range(0x3001))), SPACE_MARK]
+    for character in [*_LETTERS, *blanks]:
+        *earlier, last = character.encode()
+        allowed = 0 if character in blanks else at_break | at_mark
+        ends[earlier[-1] if earlier else slice(None), last] = allowed
     return ends.ravel(), starts
 
 
@@ -132,25 +134,28 @@ class _WordMemory:
 
     def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]):
         self._encode = encode
-        self._forget()
-
-    def _forget(self) -> None:
-        self._places: dict[bytes, int] = {}
-        self._ids = Lists.of_ints([])
+        # Both only ever gain a chunk, so what is remembered is never copied.
+        self._words = self._ids = _NOTHING
 
     def __call__(self, texts: pa.Array) -> Lists:
-        if len(self._places) > MAX_REMEMBERED_WORDS or len(self._ids.values) > MAX_REMEMBERED_IDS:
-            self._forget()
+        if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._words = self._ids = _NOTHING
         words, first_words = cut_words(texts)
         words = words.dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        places = np.fromiter(map(self._places.get, distinct, repeat(-1)), np.int64, len(distinct))
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._places) + np.arange(len(new))
-        self._places.update(zip(distinct[new], count(len(self._places))))
-        found = self._encode([word.decode() for word in distinct[new]])
-        self._ids = self._ids.followed_by(Lists.of_ints(found))
-        by_word = self._ids.take(places).take(words.indices.to_numpy())
+        # Looking for the known words among these is quicker than building a table of all known.
+        matches = pc.index_in(self._words, words.dictionary)
+        known, known_ids = matches.drop_null().to_numpy(), self._ids.filter(matches.is_valid())
+        unknown = np.delete(np.arange(len(words.dictionary)), known)
+        new = words.dictionary.take(unknown)
+        spelled = new.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        new_ids = Lists.of_ints(self._encode(spelled)).as_bytes()
+        if len(new):
+            self._words = pa.chunked_array([*self._words.chunks, new])
+            self._ids = pa.chunked_array([*self._ids.chunks, new_ids])
+
+        places = np.argsort(np.concatenate([known, unknown]))
+        ids = pa.concat_arrays([*known_ids.chunks, new_ids]).take(places).take(words.indices)
+        by_word = Lists.of_bytes(ids, np.dtype(np.int32))
         return Lists(by_word.values, by_word.offsets[first_words])
 
 
@@ -194,24 +199,30 @@ class _JsonEncoder(Encoder):
         ]
 
     def _ask_words(self, words: list[str]) -> Iterator[list[int]]:
-        """Plain words go straight to the library's model, which takes a quarter of the time."""
+        """Plain words go straight to the library's model, which takes a third of the time."""
         tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
         are_plain = list(map(bool, map(_PLAIN_WORD.fullmatch, words)))
-        others = iter(self._ask([word for word, plain in zip(words, are_plain) if not plain]))
-        for word, plain in zip(words, are_plain):
-            yield [t.id for t in tokenize(word.translate(spelling))] if plain else next(others)
+        others = iter(self._ask(["\n", *compress(words, map(not_, are_plain))]))
+        line_break = next(others)
+        for word, is_plain in zip(words, are_plain):
+            if is_plain:
+                ids = [token.id for token in tokenize(word.translate(spelling))]
+                yield line_break + ids if word[0] == "\n" else ids
+            else:
+                yield next(others)
 
     @cached_property
-    def _spelling(self) -> dict[int, str]:
-        """What the normaliser and the splitter make of each character of a plain word."""
+    def _spelling(self) -> list[str]:
+        """What the normaliser and the splitter make of each code point of a plain word."""
         normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
 
         def prepared(text: str) -> str:
             normal = normaliser.normalize_str(text) if normaliser else text
             return splitter.pre_tokenize_str(normal)[0][0]
 
-        letters = {ord(letter): prepared(letter) for letter in _LETTERS}
-        return {**letters, ord(" "): prepared(" a").removesuffix("a")}
+        spelled = {letter: prepared(letter) for letter in _LETTERS}
+        spelled[" "] = prepared(" a").removesuffix("a")
+        return [spelled.get(chr(point), "") for point in range(ord(max(_LETTERS)) + 1)]
 
     @cached_property
     def _memory(self) -> _WordMemory | None:
@@ -228,7 +239,7 @@ class _JsonEncoder(Encoder):
             and all(step["type"] == "ByteLevel" for step in later)
             and not any(step.get("add_prefix_space") for step in (first, *later))
             and not any(token.rstrip or token.single_word or token.normalized for token in added)
-            and all(token.content.strip(f" {_LETTERS}") for token in added)
+            and all(token.content.strip(f" \n{_LETTERS}") for token in added)
             and _are_single_words([token.content for token in added])
         )
         return _WordMemory(self._ask_words) if keeps_words_apart else None

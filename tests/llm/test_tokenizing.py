@@ -14,7 +14,7 @@ from shoptrail.llm.tokenizing import cut_words, load_encoder
 from tests.llm.support import prose, tokenizer_file
 
 AWKWARD = [
-    *" \n\t\r\x0b\x00\x1c\x85\xa0  　▁,.'s1aZéÿªµßİΣ学🙂́",
+    *" \n\t\r\x0b\x00\x1c\x85\xa0\u2003\u2028\u3000▁,.'!-/?<s1aZéÿªµßœŉİΣ学🙂\u0301",
     *["  ", "\n\n", "'ll", " the", "word", "<|endoftext|>", "<|startoftext|>", "<s>", "<0x41>"],
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3)).map("".join), max_size=4)
@@ -68,12 +68,12 @@ def test_a_tokenizer_that_joins_words_is_given_whole_texts(spark, tmp_path, chan
 
 
 def test_a_full_memory_is_emptied(spark, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 500)
     path = tokenizer_file("piece_bpe_32k.model")
     encoder, expected = load_encoder(spark, path), library(path)
     for text in (prose(seed, 80) for seed in range(5)):
         assert encoded(encoder, [text]) == [expected(text)]
-        assert len(encoder._memory._places) <= 50 + 80
+        assert len(encoder._memory._words) <= 80
 
 
 def test_words_keep_the_white_space_before_them():
