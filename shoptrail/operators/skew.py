@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import ColumnOrName
@@ -20,6 +20,10 @@ _SAMPLED_ROWS_PER_HOT_KEY = 200
 _SALT = "_salt"
 
 
+def min_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+
+
 class HotKeys:
     """The values of ``columns`` in ``rows`` that are too heavy for one task.
 
@@ -38,7 +42,7 @@ class HotKeys:
         By that rule there are at most twice as many of them as partitions, at any data size.
         """
         spark = self.rows.sparkSession
-        min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+        min_rows = min_hot_rows(spark)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
         most = 2 * shuffle_width(spark)
         heaviest = (
