@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 
@@ -31,6 +32,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def stamp_in_name_order(spark: SparkSession, folder: str) -> None:
+    """Date a folder's files in the order of their names, so that a stream takes them in that."""
+    now = int(time.time())
+    for age, name in enumerate(sorted(list_names(spark, folder), reverse=True)):
+        file_system, location = _locate(spark, f"{folder}/{name}")
+        file_system.setTimes(location, 1000 * (now - age), -1)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

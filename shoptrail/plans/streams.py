@@ -22,6 +22,7 @@ from shoptrail.sources.tables import read_table, read_tables
 from shoptrail.streaming.blacklist import ClickBlacklist
 from shoptrail.streaming.counts import AreaTopProducts, HourlyCategoryCounts, KeywordTrends
 from shoptrail.streaming.feeds import replay_table
+from shoptrail.streaming.searches import WAIT_SECONDS, AbandonedSearches
 from shoptrail.streaming.sessions import OrderPaymentMatch, PageConversion, SessionStats
 from shoptrail.streaming.users import FeedUserTotals, FirstWeekTotals
 
@@ -98,3 +99,12 @@ def stream_click_blacklist(
     """Each product's daily accepted and blocked clicks, as excessive clickers are blacklisted."""
     job = ClickBlacklist(spark, output or new_run_folder(spark, "stream"))
     return job.catch_up(replay_table(spark, data_dir, ACTIONS, job.output))
+
+
+def stream_abandoned_searches(
+    spark: SparkSession, data_dir: str, output: str | None = None, wait: int = WAIT_SECONDS
+) -> DataFrame:
+    """The searches that no click follows within five minutes, from actions in order of loading."""
+    job = AbandonedSearches(spark, output or new_run_folder(spark, "stream"), wait)
+    order = ["action_date", "action_time"]
+    return job.catch_up(replay_table(spark, data_dir, ACTIONS, job.output, order=order))

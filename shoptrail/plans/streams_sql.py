@@ -70,3 +70,12 @@ blacklist AS (SELECT user_id, min(action_time) AS since FROM clicks WHERE so_far
 SELECT day, product_id, count(*) FILTER ((action_time > since) IS NOT TRUE) AS accepted_clicks,
        count(*) FILTER (action_time > since) AS blocked_clicks
 FROM clicks LEFT JOIN blacklist USING (user_id) GROUP BY day, product_id"""
+
+STREAM_ABANDONED_SEARCHES = f"""WITH {ALL_SESSIONS}
+SELECT session_id, action_time AS search_time, search_keyword, min(user_id) AS user_id
+FROM used s
+WHERE search_keyword <> '' AND NOT EXISTS (
+    FROM used c
+    WHERE c.session_id = s.session_id AND c.click_category_id IS NOT NULL
+      AND c.action_time BETWEEN s.action_time AND s.action_time + INTERVAL 300 SECONDS)
+GROUP BY ALL"""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,24 +33,39 @@ def watch_folder(
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, table: str, output: str, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    output: str,
+    batches: int = 3,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, or more if those would be large.
 
     A table with enough files is read where it lies. Any other is dealt out into pieces under
-    ``output``, without regard to time. That happens once, so a restarted job finds the same files.
+    ``output``, by ranges of the ``order`` columns or else without regard to time. That happens
+    once, so a restarted job finds the same files.
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
     batches = max(batches, math.ceil(files.size_in_bytes(spark, folder) / _batch_bytes(spark)))
     pieces = f"{output}/replayed_input"
     has_begun = files.exists(spark, f"{output}/checkpoints")
     if not has_begun and len(rows.inputFiles()) < max(batches, 2):
-        dealt = rows.withColumn("piece", salt(rows.columns, batches))
-        files.write_once(spark, pieces, dealt.write.partitionBy("piece").parquet)
+        files.write_once(spark, pieces, partial(_deal_out, rows, batches, order))
     folder = files.latest_version(spark, pieces) or folder
     file_count = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
     return watch_folder(spark, folder, table, max(1, math.ceil(file_count / batches))).drop("piece")
 
 
+def _deal_out(rows: DataFrame, batches: int, order: Sequence[str], path: str) -> None:
+    if order:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        rows.repartitionByRange(batches * cores, *order).write.parquet(path)
+        files.stamp_in_name_order(rows.sparkSession, path)
+    else:
+        dealt = rows.withColumn("piece", salt(rows.columns, batches))
+        dealt.write.partitionBy("piece").parquet(path)
+
+
 def _batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

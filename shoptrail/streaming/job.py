@@ -1,13 +1,13 @@
 """What all stream jobs share: an output folder, checkpoints and exactly-once updates.
 
-No job has a watermark, because no row may be dropped for being late. After a stop Spark offers the
-unfinished batch again. Every table notes the last batch that it took in, in the same step as the
-rows, and so takes each batch once.
+No job loses a row for being late. After a stop Spark offers the unfinished batch again. Every table
+notes the last batch that it took in, in the same step as the rows, and so takes each batch once.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shoptrail.runtime import cached, is_single_process, scratch_scope, settings, shuffle_width
 from shoptrail.sinks.versioned import ONE_PART, VersionedTable
 
-# State has no expiry here, so it belongs on disk and not on the heap.
+# Most jobs' state has no expiry, so it belongs on disk and not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,6 +35,9 @@ class StreamJob(ABC):
     To resume, make the job again with the same ``output`` and give it the same stream.
     """
 
+    output_mode = "update"
+    stream_settings: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
@@ -70,10 +73,10 @@ class StreamJob(ABC):
 
         def launch(writer: DataStreamWriter, name: str) -> StreamingQuery:
             writer = writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}")
-            with settings(self.spark, for_streams):
+            with settings(self.spark, {**for_streams, **self.stream_settings}):
                 return writer.trigger(**trigger).start()
 
-        updates = self.changes(stream).writeStream.outputMode("update")
+        updates = self.changes(stream).writeStream.outputMode(self.output_mode)
         queries = [launch(updates.foreachBatch(self._apply_cached), "result")]
         rejected = self.set_aside(stream)
         if rejected is not None:
