@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.analyses import networks, purchases, traffic
+from shoptrail.analyses import crawlers, networks, purchases, traffic
 from shoptrail.plans.defaults import RUN_DATE
 from shoptrail.sources.schemas import ACTIONS
 from shoptrail.sources.tables import read_table
@@ -34,6 +34,11 @@ def rapid_fire_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.rapid_fire_sessions(read_table(spark, data_dir, ACTIONS))
 
 
+def crawler_session_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many other sessions and users were on the site while each crawler ran."""
+    return crawlers.crawler_overlap(read_table(spark, data_dir, ACTIONS))
+
+
 def search_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks, orders and payments that each search keyword leads to."""
     return purchases.search_attribution(read_table(spark, data_dir, ACTIONS))

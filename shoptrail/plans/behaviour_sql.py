@@ -102,3 +102,14 @@ grown AS (
 SELECT array_to_string(items, ',') AS category_ids, len(items) AS set_size, count(*) AS baskets,
        count(*) / (SELECT count(*) FROM baskets) AS support
 FROM grown WHERE len(items) > 0 GROUP BY items"""
+
+CRAWLER_SESSION_OVERLAP = f"""WITH {ALL_SESSIONS},
+crawlers AS (SELECT * FROM sessions SEMI JOIN ({RAPID_FIRE_SESSIONS}) USING (session_id))
+SELECT c.session_id, c.start_time, c.end_time, count(s.session_id) AS overlapping_sessions,
+       count(DISTINCT s.user_id) AS overlapping_users,
+       coalesce(sum(date_diff('second', greatest(c.start_time, s.start_time),
+                              least(c.end_time, s.end_time)))
+                FILTER (s.session_id IS NOT NULL), 0)::BIGINT AS shared_seconds
+FROM crawlers c LEFT JOIN sessions s
+ON s.session_id <> c.session_id AND s.start_time <= c.end_time AND c.start_time <= s.end_time
+GROUP BY ALL"""
