@@ -29,3 +29,8 @@ def switch(key: ColumnOrName, cases: Mapping[Any, Column]) -> Column:
     for case_key, value in others:
         result = result.when(key == case_key, value)
     return result
+
+
+def quoted(name: str) -> str:
+    """A column's name in the form in which dots and backticks stand for themselves."""
+    return f"`{name.replace('`', '``')}`"

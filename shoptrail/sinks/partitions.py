@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +16,12 @@ def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
 
+def publish_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Make ``rows`` the folder's latest version, and return it. The earlier one stays readable."""
+    path = files.write_version(rows.sparkSession, folder, rows.write.parquet)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _without_rows(rows: DataFrame, column: str, values: Collection) -> set:
     """Those of ``values`` that no row has. Spark's dynamic overwrite would leave them stale."""
     if not values:
@@ -23,12 +29,15 @@ def _without_rows(rows: DataFrame, column: str, values: Collection) -> set:
     return set(values) - {row[0] for row in rows.select(column).distinct().collect()}
 
 
-def replace_folder_partitions(rows: DataFrame, path: str, column: str, values: Collection) -> None:
-    """Make ``rows`` the content of the partitions ``values`` of a Parquet folder."""
+def replace_folder_partitions(
+    rows: DataFrame, path: str, column: str, values: Collection, order: Sequence[str] = ()
+) -> None:
+    """Make ``rows`` the content of the partitions ``values`` of a Parquet folder, in ``order``."""
     stored = [v for v in values if files.exists(rows.sparkSession, f"{path}/{column}={v}")]
     emptied = _without_rows(rows, column, stored)
     # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-    writer = rows.hint("rebalance", column).write.partitionBy(column)
+    arranged = rows.hint("rebalance", column).sortWithinPartitions(column, *order)
+    writer = arranged.write.partitionBy(column)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     for value in emptied:
         rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
