@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import floor_div
+from shoptrail.operators.digests import row_hash
 from shoptrail.operators.ranking import top_k
 
 _PREFIX_DIGITS = 12
@@ -61,3 +62,32 @@ def sample_by_hour(
     leading = top_k(lots, budget, ["_lot", key], by=stratum)
     drawn = leading.join(quotas.select(*stratum, "quota"), stratum)
     return drawn.where(F.col("rank") <= F.col("quota")).select(*rows.columns)
+
+
+def priority_sample(
+    rows: DataFrame, keys: Sequence[str], weight: Column, size: int, seed: int
+) -> DataFrame:
+    """``size`` rows, the heavier the likelier, with the ``estimated_weight`` that each stands for.
+
+    This is priority sampling (Duffield, Lund and Thorup, 2007). A row's priority is its weight
+    divided by a uniform draw, and the first priority left out is a threshold to which the lighter
+    rows' weights are raised. The estimates of any group then sum to its weight on average.
+
+    ``keys`` must identify a row. Rows without a positive weight are never drawn. If all others
+    are, the estimates are exact. Every task passes on only its ``size + 1`` highest priorities.
+    """
+    if size < 1:
+        raise ValueError("a sample needs at least one row")
+    lot = F.shiftrightunsigned(row_hash(rows.select(*keys), F.lit(seed).cast("bigint")), 11)
+    priority, weighed = F.col("_weight") * 2**53 / (lot + 1), F.col("_weight") > 0
+    candidates = rows.withColumn("_weight", weight.cast("double")).where(weighed)
+    order = [F.desc("_priority"), *keys]
+    leading = candidates.withColumn("_priority", priority).orderBy(*order).limit(size + 1)
+    in_order = Window.orderBy(*order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    estimate = F.greatest("_weight", F.nth_value("_priority", size + 1).over(whole))
+    return (
+        leading.withColumns({"estimated_weight": estimate, "_place": F.row_number().over(in_order)})
+        .where(F.col("_place") <= size)
+        .drop("_weight", "_priority", "_place")
+    )

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.analyses import estimates
+from shoptrail.analyses import estimates, spending
 from shoptrail.jobs import visitor_counts
 from shoptrail.runtime import new_run_folder
-from shoptrail.sources.schemas import ACTIONS
+from shoptrail.sources.schemas import ACTIONS, ACTIVITY_LOG
 from shoptrail.sources.tables import read_table
 
 
@@ -31,3 +31,13 @@ def frequent_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the audiences of every two categories overlap."""
     return estimates.audience_overlap(read_table(spark, data_dir, ACTIONS))
+
+
+def weighted_purchase_sample(
+    spark: SparkSession,
+    data_dir: str,
+    size: int = spending.AUDIT_SIZE,
+    seed: int = spending.AUDIT_SEED,
+) -> DataFrame:
+    """An audit sample of purchases, from which any group's spend can be estimated without bias."""
+    return spending.audit_sample(read_table(spark, data_dir, ACTIVITY_LOG), size, seed)
