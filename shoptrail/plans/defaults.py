@@ -25,3 +25,10 @@ CATEGORY_IDS = ("0", "7", "39")
 PAGE_FLOW = (1, 2, 3, 4, 5)
 ERASED_AGES = (0, 15)
 TASK_ID = 1
+
+AUDIENCE_PERIODS = (
+    THIS_MONTH,
+    Period.parse("2016-10-15", "2016-10-21"),
+    Period.parse("2016-10-18", "2016-10-18"),
+)
+LOOKUP_COLUMNS = ("user_id", "click_product_id")

@@ -13,17 +13,29 @@ from shoptrail.jobs import (
     action_load,
     activity_feed,
     area_products,
+    audiences,
     erasure,
     exports,
     page_conversion,
+    reconciliation,
+    schema_drift,
     session_analysis,
+    session_store,
     session_upsert,
     task_queue,
     task_runs,
     user_activity,
 )
 from shoptrail.jobs.user_activity import RankingPeriods
-from shoptrail.plans.defaults import COHORT, ERASED_AGES, RANKING_PERIODS, SALE_DAYS, TASK_ID
+from shoptrail.period import Period
+from shoptrail.plans.defaults import (
+    AUDIENCE_PERIODS,
+    COHORT,
+    ERASED_AGES,
+    RANKING_PERIODS,
+    SALE_DAYS,
+    TASK_ID,
+)
 from shoptrail.runtime import new_run_folder, scratch_folder
 from shoptrail.sinks.results import (
     AREA_PRODUCTS,
@@ -209,3 +221,58 @@ def pack_session_records(
     """Export every session with its user's profile as one packed text record."""
     output = output or new_run_folder(spark, "session-records")
     return exports.export_records(*read_tables(spark, data_dir, ACTIONS, USERS), output)
+
+
+def json_schema_drift_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Read the raw feed without a schema, and report how often and since when each field occurs."""
+    output = output or new_run_folder(spark, "feed-profile")
+    return schema_drift.run(read_table(spark, data_dir, FEED_LINES), output).report()
+
+
+def session_store_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, name: str | None = None
+) -> DataFrame:
+    """Store actions and summaries as catalog tables bucketed by session, and join them there."""
+    output = output or new_run_folder(spark, "session-store")
+    name = name or f"store_{uuid.uuid5(uuid.NAMESPACE_URL, output).hex}"
+    session_store.build(read_table(spark, data_dir, ACTIONS), name, output)
+    own = ["session_id", "user_id", "page_id", "action_time"]
+    of_session = ["session_user_id", "start_time", "visit_length", "step_length"]
+    return session_store.actions_with_sessions(spark, name).select(*own, *of_session)
+
+
+def log_reconciliation_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the activity log before and after the feed is merged in, and list what differs."""
+    output = output or new_run_folder(spark, "reconciliation")
+    old, new = f"{output}/old_log", f"{output}/new_log"
+    log = read_table(spark, data_dir, ACTIVITY_LOG)
+    activity_feed.start_from(log, activity_feed.merged_log(spark, old))
+    json_log_upsert(spark, data_dir, new)
+    return reconciliation.run(spark, old, new, output)
+
+
+def retargeting_audiences_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    periods: Sequence[Period] = AUDIENCE_PERIODS,
+    required: Sequence[str] = ("click", "order"),
+    excluded: Sequence[str] = ("pay",),
+) -> DataFrame:
+    """Store each day's sets of users, and list who clicked and ordered a category, unpaid."""
+    output = output or new_run_folder(spark, "audiences")
+    audiences.store_days(read_table(spark, data_dir, ACTIONS), output)
+    sets = audiences.stored_sets(spark, output)
+    return audiences.audience_members(audiences.audience_sets(sets, periods, required, excluded))
+
+
+def session_purchase_history_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store every session with its user's visits and purchases as they stood when it began."""
+    output = output or new_run_folder(spark, "session-histories")
+    return exports.export_histories(*read_tables(spark, data_dir, ACTIONS, ACTIVITY_LOG), output)

@@ -243,3 +243,44 @@ SELECT typed_text,
 FROM (SELECT *, left(suggestion, unnest(range(1, length(suggestion) + 1))) AS typed_text
       FROM phrases)
 QUALIFY rank <= 5"""
+
+SESSION_STORE_JOB = f"""WITH {ALL_SESSIONS}
+SELECT session_id, used.user_id, page_id, action_time, sessions.user_id AS session_user_id,
+       start_time, visit_length, step_length
+FROM used JOIN sessions USING (session_id)"""
+
+LOG_RECONCILIATION_JOB = f"""WITH {LOG_TABLES},
+versions AS (
+    SELECT * EXCLUDE (paid), false AS is_new FROM entries
+    UNION ALL SELECT * EXCLUDE (origin), true FROM ({JSON_LOG_UPSERT})),
+copies AS (
+    SELECT * EXCLUDE (is_new), count(*) FILTER (NOT is_new) AS old_rows,
+           count(*) FILTER (is_new) AS new_rows
+    FROM versions GROUP BY ALL)
+SELECT *, CASE WHEN sum(old_rows) OVER entry = 0 THEN 'added'
+               WHEN sum(new_rows) OVER entry = 0 THEN 'removed'
+               WHEN old_rows > 0 AND new_rows > 0 THEN 'repeats' ELSE 'changed' END AS change
+FROM copies WINDOW entry AS (PARTITION BY log_id) QUALIFY old_rows <> new_rows"""
+
+RETARGETING_AUDIENCES_JOB = f"""WITH {ALL_SESSIONS},
+periods(start_date, end_date) AS (
+    VALUES (DATE '2016-10-01', DATE '2016-10-31'), (DATE '2016-10-15', DATE '2016-10-21'),
+           (DATE '2016-10-18', DATE '2016-10-18')),
+members AS (
+    SELECT start_date, end_date, id AS category_id, user_id
+    FROM {stage_mentions("typed", "category")}
+    JOIN periods ON action_time::DATE BETWEEN start_date AND end_date
+    WHERE user_id IS NOT NULL GROUP BY ALL
+    HAVING bool_or(stage = 'click') AND bool_or(stage = 'order') AND NOT bool_or(stage = 'pay'))
+SELECT *, count(*) OVER (PARTITION BY start_date, end_date, category_id) AS audience_size
+FROM members"""
+
+SESSION_PURCHASE_HISTORY_JOB = f"""WITH {ALL_SESSIONS}, {LOG_TABLES}
+SELECT session_id, sessions.user_id, start_time,
+       count(*) FILTER (action_type = 0 AND action_time >= start_time - INTERVAL 2592000 SECONDS)
+           AS visits_30d,
+       count(*) FILTER (action_type = 1) AS purchases,
+       max(action_time) FILTER (action_type = 1) AS last_purchase,
+       coalesce(sum(paid), 0)::DOUBLE AS spend
+FROM sessions LEFT JOIN log ON log.user_id = sessions.user_id AND action_time < start_time
+GROUP BY ALL"""
