@@ -12,6 +12,18 @@ from shoptrail.operators.skew import HotKeys, skew_join
 from shoptrail.runtime import materialize, materialize_with
 
 _STEPS_PER_WRITE = 5
+# An iteration goes on while so many steps leave no more than this share of its uncertainty.
+_STEPS_PER_CHECK = 8
+_SLOWEST_PROGRESS = 0.8
+_WORTHWHILE_SHARE = 0.1
+# What an iteration keeps track of, and what a move that ends the walk adds to each.
+_OUTCOMES = {
+    "won": "int(success)",
+    "lost": "int(NOT success)",
+    "open": "0",
+    "just_won": "int(success)",
+    "just_ended": "1",
+}
 # So many states that lead to each other can be eliminated at once, by a matrix of 8 MB.
 BLOCK_STATES = 1000
 
@@ -64,16 +76,22 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
         jump += (totals["before"] - totals["now"]) / node_count
 
 
-def absorption_chances(moves: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
+def absorption_chances(
+    moves: DataFrame, block_states: int = BLOCK_STATES, tolerance: float = 1e-5
+) -> DataFrame:
     """``node, chance``: the probability that a walk from each source ends in success.
 
     ``moves`` has ``source, target, success, weight``. A move with a null target ends the walk, in
     success or not, and an end must be reachable from every node.
 
-    The chain is solved, not iterated, so loops of any weight cost nothing. Each step eliminates
-    many states, by redirecting the moves into them to wherever a walk comes out again. The chances
-    are then filled in backwards. Nothing is ever subtracted, so even tiny chances are accurate to
-    rounding, and they are exactly 0 where success cannot be reached.
+    States are eliminated by redirecting the moves into them to wherever a walk comes out again,
+    and their chances are filled in backwards. That is exact, and loops of any weight cost nothing,
+    but it links all of a state's neighbours. So a large chain loses only the states that add no
+    links, and the rest is iterated until proven bounds are within the relative ``tolerance``. If
+    that stalls, the states in which walks linger are eliminated too.
+
+    Nothing is ever subtracted from a chance, so even tiny ones are accurate, and they are exactly 0
+    where success cannot be reached.
     """
     target, success = F.col("target"), F.col("success")
     chain = moves.withColumn("success", target.isNull() & success)
@@ -84,7 +102,20 @@ def absorption_chances(moves: DataFrame, block_states: int = BLOCK_STATES) -> Da
         chain, totals = materialize_with(onward, links=F.count(target))
         if not totals["links"]:
             break
-        exits = materialize(_exits_of_cheapest(chain, block_states))
+        states, totals = materialize_with(
+            _degrees(chain), all=F.count("*"), free=F.count_if("free")
+        )
+        if totals["all"] <= block_states:
+            removable = states
+        elif totals["free"] >= totals["all"] * _WORTHWHILE_SHARE:
+            removable = states.where("free")
+        else:
+            fates, is_settled = _iterated(chain, tolerance)
+            if is_settled:
+                chain = _as_last_moves(fates)
+                break
+            removable = states.join(fates.where("lingers"), "source", "left_semi")
+        exits = materialize(_exits_of_cheapest(chain, removable, block_states))
         gone = materialize(exits.select("source").distinct())
         chain = _redirected(skew_join(chain, gone, HotKeys(chain, "source"), "left_anti"), exits)
         eliminated.append(exits)
@@ -111,15 +142,76 @@ def _redirected(moves: DataFrame, exits: DataFrame) -> DataFrame:
     )
 
 
-def _exits_of_cheapest(chain: DataFrame, block_states: int) -> DataFrame:
+def _degrees(chain: DataFrame) -> DataFrame:
+    """Each state's number of links, and whether it is ``free`` to eliminate, adding none."""
+    sides = chain.selectExpr("stack(2, source, target IS NOT NULL, false, target, false, true)")
+    outs, ins = F.count_if("leaves"), F.count_if("enters")
+    return (
+        sides.toDF("source", "leaves", "enters")
+        .where(F.col("source").isNotNull())
+        .groupBy("source")
+        .agg((outs + ins).alias("degree"), (outs * ins <= outs + ins).alias("free"))
+    )
+
+
+def _iterated(chain: DataFrame, tolerance: float) -> tuple[DataFrame, bool]:
+    """Each state's chances to have ``won`` and ``lost``, and whether they are within the tolerance.
+
+    Of the walks that ended in the last few steps, some share was won from each state. The walks
+    that are still ``open`` will win no less than the least of those shares and no more than the
+    greatest. These bounds close as soon as the walks have mixed, however long they go on. If they
+    stop closing, the result says in which states a walk ``lingers`` instead.
+    """
+    hot = HotKeys(chain.where(F.col("target").isNotNull()), "target")
+    moves = materialize(_with_chances(chain, HotKeys(chain, "source")))
+    links, last_moves = (moves.where(f"target IS {test}") for test in ("NOT NULL", "NULL"))
+    at_the_end = {name: F.expr(value) for name, value in _OUTCOMES.items()}
+    ending = last_moves.withColumns(at_the_end).select("source", "chance", *_OUTCOMES)
+    at_the_start = {name: F.lit(float(name == "open")) for name in _OUTCOMES}
+    fates = moves.select("source").distinct().withColumns(at_the_start)
+    won, lost, still_open, *_ = outcomes = [F.col(name) for name in _OUTCOMES]
+    step = [F.sum(F.col("chance") * F.col(name)).alias(name) for name in _OUTCOMES]
+    low, doubt, hopeful = 0.0, 1.0, None
+    while True:
+        for _ in range(_STEPS_PER_CHECK):
+            onward = skew_join(links, fates.withColumnRenamed("source", "target"), hot)
+            onward = onward.select("source", "chance", *outcomes).union(ending)
+            fates = onward.groupBy("source").agg(*step)
+        ending = ending.withColumns({"just_won": F.lit(0), "just_ended": F.lit(0)})
+        fates, totals = materialize_with(
+            fates,
+            low=F.coalesce(F.min(F.try_divide("just_won", "just_ended")), F.lit(0.0)),
+            high=F.coalesce(F.max(F.try_divide("just_won", "just_ended")), F.lit(0.0)),
+            open=F.max(still_open),
+            relative=F.max(F.when(won > 0, still_open / (won + still_open * low)).otherwise(0.0)),
+            hopeful=F.count_if(won > 0),
+        )
+        low, high = totals["low"], totals["high"]
+        # Once no further state has come within reach of success, the others never will.
+        if totals["hopeful"] == hopeful and totals["relative"] * (high - low) <= tolerance:
+            share = F.when(won > 0, (low + high) / 2).otherwise(0.0)
+            settled = {"won": won + still_open * share, "lost": lost + still_open * (1 - share)}
+            return fates.withColumns(settled), True
+        if totals["open"] * (high - low) > doubt * _SLOWEST_PROGRESS:
+            lingers = still_open > totals["open"] * _SLOWEST_PROGRESS
+            return fates.withColumn("lingers", lingers), False
+        doubt, hopeful = totals["open"] * (high - low), totals["hopeful"]
+
+
+def _as_last_moves(fates: DataFrame) -> DataFrame:
+    outcomes = "stack(2, true, won, false, lost) AS (success, weight)"
+    return fates.selectExpr("source", "nullif(source, source) AS target", outcomes)
+
+
+def _exits_of_cheapest(chain: DataFrame, removable: DataFrame, block_states: int) -> DataFrame:
     """Choose states to eliminate, and give the chances of where a walk from each leaves them.
 
-    Eliminating a state links all its neighbours, so those with fewest go first: one block of the
-    very cheapest, and every other state that is cheaper than all its neighbours.
+    Of the removable states, those with fewest links go first: one block of the very cheapest, and
+    every other that is cheaper than all its removable neighbours.
     """
     links = both_ways(chain.select("source", "target")).where(F.col("source").isNotNull())
-    cost = F.struct(F.count("target"), F.xxhash64("source"), "source").alias("cost")
-    costs = materialize(links.groupBy("source").agg(cost))
+    cost = F.struct("degree", F.xxhash64("source"), "source").alias("cost")
+    costs = materialize(removable.select("source", cost))
     block = materialize(costs.orderBy("cost").limit(block_states).select("source"))
     rivals = skew_join(links, costs, HotKeys(links, "source")).selectExpr("target", "cost")
     unrivalled = (

@@ -116,6 +116,25 @@ def test_a_long_chain_with_strong_loops_is_solved_in_a_few_steps(spark):
     assert chances == pytest.approx(exact_absorption(moves), rel=1e-6) and step.call_count <= 3
 
 
+@pytest.mark.parametrize(("link_weight", "traps"), [(10**6, 0), (2, 40)])
+def test_a_large_tangled_chain_is_solved_without_filling_in(spark, link_weight, traps):
+    rng, size = np.random.default_rng(0), 10_000
+    targets, wins = rng.integers(size, size=(size, 5)), rng.random(size) < 0.1
+    moves = [(n, target, False, link_weight) for n in range(size) for target in targets[n].tolist()]
+    moves += [(n, None, won, 1) for n, won in enumerate(wins.tolist())]
+    # A trap sends every walk back, so it delays walks enormously and changes no chance.
+    moves += [(*ends, False, 10**9) for n in range(traps) for ends in ((n, ~n), (~n, n))]
+    with mock.patch.object(walks, "_degrees", wraps=walks._degrees) as step:
+        chances = dict(rows_of(absorption_chances(spark.createDataFrame(moves, MOVES))))
+    assert max(call.args[0].count() for call in step.call_args_list) < 1.2 * len(moves)
+
+    # After 200 steps the walks have mixed, and the rest is a geometric series.
+    staying, expected, ahead = 5 * link_weight / (5 * link_weight + 1), 0, wins.astype(float)
+    for _ in range(200):
+        expected, ahead = expected + (1 - staying) * ahead, staying * ahead[targets].mean(axis=1)
+    assert [chances[n] for n in range(size)] == pytest.approx(expected + ahead, rel=1e-5)
+
+
 def test_linked_accounts_are_connected_components(spark, any_dir):
     groups = {}
     together = """SELECT list(DISTINCT user_id) FROM user_visit_action
