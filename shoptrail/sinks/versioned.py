@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,11 @@ ONE_PART = "0"
 KEY_SHARDS_SETTING = "spark.shoptrail.table.keyShards"
 PARTS_PER_DAY = 256
 _MAX_FOLDERS_PER_PART = 32
+_MIN_FOLDER_BYTES = 4096
 _WRITE_LANES = 8
 
+Condense = Callable[[DataFrame], DataFrame]
+
 
 def by_days(column: str, days: int = 1) -> str:
     """A part rule that keeps ``days`` consecutive days of a date or time column together."""
@@ -79,11 +83,7 @@ class VersionedTable:
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The rows of some parts, or of all, as of the version that this object last saw."""
-        folders = self._folders(self._updates if parts is None else set(parts))
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*folders)
+        return self._read_folders(self._folders(self._updates if parts is None else set(parts)))
 
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts that ``rows`` belong in."""
@@ -91,31 +91,23 @@ class VersionedTable:
 
     def replace(self, parts: Collection[int], rows: DataFrame, **notes: Any) -> None:
         """Drop the stored rows of ``parts`` and add ``rows``, in one step."""
-        update = f"{self.version + 1}-{uuid.uuid4().hex}"
-        folder = f"{self.path}/data/{update}"
-        # Lanes let several tasks write one part. Rebalancing merges small lanes, splits large ones.
-        lane = F.spark_partition_id() % max(1, _WRITE_LANES // max(1, len(parts)))
-        places = {"part": F.expr(self.part_rule), "lane": lane}
-        placed = conform(rows, self.schema).withColumns(places).hint("rebalance", *places)
-        placed.drop("lane").write.partitionBy("part").parquet(folder)
-
-        dropped = set(parts)
-        updates = {part: held for part, held in self._updates.items() if part not in dropped}
-        for part in self._parts_in(update):
-            updates[part] = [*updates.get(part, []), update]
-        notes = {**self.notes, **notes}
-        state = json.dumps({"parts": updates, "notes": notes, "part_rule": self.part_rule})
-        files.create_text(self.spark, self._version_file(self.version + 1), state)
-        self.version, self._updates, self.notes = self.version + 1, updates, notes
+        self._update(self._folders(set(parts)), rows, notes)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
         self.replace(self._updates, rows, **notes)
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add ``rows``. Parts that many appends have scattered are gathered on the way."""
+    def append(self, rows: DataFrame, condense: Condense | None = None, **notes: Any) -> None:
+        """Add ``rows``. The folders that many appends leave in a part are gathered on the way.
+
+        Only folders that at least double in size by it are gathered, so a row is rewritten a
+        logarithmic number of times. ``condense`` may drop those of their rows that are superseded.
+        """
         scattered = [p for p, held in self._updates.items() if len(held) >= _MAX_FOLDERS_PER_PART]
-        self.replace(scattered, conform(rows, self.schema).union(self.read(scattered)), **notes)
+        gathered = [folder for part in scattered for folder in self._of_like_size(part)]
+        stored = self._read_folders(gathered)
+        kept = conform(condense(stored), self.schema) if condense else stored
+        self._update(gathered, conform(rows, self.schema).union(kept), notes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], **notes: Any) -> None:
         """Add ``rows`` in place of the stored rows with their keys. A key never changes part."""
@@ -132,8 +124,46 @@ class VersionedTable:
         }
         return sorted(stored - set(self._folders(self._updates)))
 
+    def _update(self, dropped: Collection[str], rows: DataFrame, notes: dict[str, Any]) -> None:
+        update = f"{self.version + 1}-{uuid.uuid4().hex}"
+        # Lanes let several tasks write one part. Rebalancing merges small lanes, splits large ones.
+        lane = F.spark_partition_id() % max(1, _WRITE_LANES // max(1, len(dropped)))
+        places = {"part": F.expr(self.part_rule), "lane": lane}
+        placed = conform(rows, self.schema).withColumns(places).hint("rebalance", *places)
+        placed.drop("lane").write.partitionBy("part").parquet(f"{self.path}/data/{update}")
+
+        updates, dropped = defaultdict(list), set(dropped)
+        stored = [(part, old) for part, held in self._updates.items() for old in held]
+        for part, held in [*stored, *((part, update) for part in self._parts_in(update))]:
+            if self._folder(part, held) not in dropped:
+                updates[part].append(held)
+        notes = {**self.notes, **notes}
+        state = json.dumps({"parts": updates, "notes": notes, "part_rule": self.part_rule})
+        files.create_text(self.spark, self._version_file(self.version + 1), state)
+        self.version, self._updates, self.notes = self.version + 1, dict(updates), notes
+
+    def _of_like_size(self, part: int) -> list[str]:
+        """As many of the part's smallest folders as together are twice the largest of them."""
+        sizes = {
+            folder: max(files.size_in_bytes(self.spark, folder), _MIN_FOLDER_BYTES)
+            for folder in self._folders([part])
+        }
+        folders = sorted(sizes, key=sizes.get)
+        while folders and sum(map(sizes.get, folders)) < 2 * sizes[folders[-1]]:
+            folders.pop()
+        return folders
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*folders)
+
     def _folders(self, parts: Collection[int]) -> list[str]:
-        return [f"{self.path}/data/{u}/part={p}" for p in parts for u in self._updates.get(p, [])]
+        return [self._folder(part, held) for part in parts for held in self._updates.get(part, [])]
+
+    def _folder(self, part: int, update: str) -> str:
+        return f"{self.path}/data/{update}/part={part}"
 
     def _parts_in(self, update: str) -> list[int]:
         names = files.list_names(self.spark, f"{self.path}/data/{update}")

@@ -27,6 +27,9 @@ class FeedUserTotals(StreamJob):
     The winning entries are kept, so that a batch can subtract those it replaces and add its own.
     A latest time cannot be subtracted, so every added and withdrawn time is also appended to a
     table divided by user. Only when a user's last action itself is withdrawn is their shard read.
+
+    A batch rewrites nothing: it appends its own entries and its users' new totals, and the latest
+    row of each counts. The superseded ones go when the tables gather their folders.
     """
 
     _SUMS = ("entries", "visits", "purchases", "spend")
@@ -39,7 +42,7 @@ class FeedUserTotals(StreamJob):
         self.totals = self.table(
             "user_totals",
             "user_id bigint, entries bigint, visits bigint, purchases bigint, "
-            "spend decimal(28,2), last_action timestamp",
+            "spend decimal(28,2), last_action timestamp, batch bigint",
             by_key(spark, "user_id"),
         )
         self.times = self.table(
@@ -58,7 +61,7 @@ class FeedUserTotals(StreamJob):
         if not lacks(self.entries, batch_id):
             return
         parts, latest = self.entries.parts_of(batch), latest_entries(batch)
-        replaced = self.entries.read(parts).join(latest, "log_id", "left_semi")
+        replaced = latest_entries(self.entries.read(parts).join(latest, "log_id", "left_semi"))
         winning = latest_entries(replaced.unionByName(latest)).withColumn("sign", F.lit(1))
         with cached(winning.unionByName(replaced.withColumn("sign", F.lit(-1)))) as signed:
             # The entries go last: only those before this batch tell what to subtract.
@@ -66,7 +69,7 @@ class FeedUserTotals(StreamJob):
                 self.times.append(signed, batch=batch_id)
             if lacks(self.totals, batch_id):
                 self._add_to_totals(signed, batch_id)
-            self.entries.upsert(signed.where("sign = 1"), ["log_id"], batch=batch_id)
+            self.entries.append(signed.where("sign = 1"), latest_entries, batch=batch_id)
 
     def _add_to_totals(self, signed: DataFrame, batch_id: int) -> None:
         sign, time = F.col("sign"), F.col("action_time")
@@ -78,20 +81,19 @@ class FeedUserTotals(StreamJob):
             F.max(F.when(sign > 0, time)).alias("last_action"),
             F.max(F.when(sign < 0, time)).alias("withdrawn"),
         )
-        parts = self.totals.parts_of(signed)
+        stored = self.totals.read(self.totals.parts_of(signed)).join(changes, "user_id", "semi")
         terms = changes.withColumn("added", F.col("last_action"))
         is_withdrawn = "max(withdrawn) = max(last_action) AND NOT max(added) <=> max(last_action)"
         totals = materialize(
-            terms.unionByName(self.totals.read(parts), allowMissingColumns=True)
+            terms.unionByName(_latest_totals(stored), allowMissingColumns=True)
             .groupBy("user_id")
             .agg(
                 *[F.sum(name).alias(name) for name in self._SUMS],
                 F.max("last_action").alias("last_action"),
                 F.expr(is_withdrawn).alias("is_withdrawn"),
             )
-            .where("entries > 0")
         )
-        unsure = totals.where("is_withdrawn")
+        unsure = totals.where("is_withdrawn AND entries > 0")
         found = (
             self.times.read(self.times.parts_of(unsure))
             .groupBy("user_id", "action_time")
@@ -101,12 +103,22 @@ class FeedUserTotals(StreamJob):
             .agg(F.max(time).alias("found"))
             .join(unsure, "user_id", "left_semi")
         )
-        corrected = totals.join(found, "user_id", "left")
-        corrected = corrected.withColumn("last_action", F.coalesce("found", "last_action"))
-        self.totals.replace(parts, corrected, batch=batch_id)
+        corrected = totals.join(found, "user_id", "left").withColumns(
+            {"last_action": F.coalesce("found", "last_action"), "batch": F.lit(batch_id)}
+        )
+        remaining = F.when(F.col("entries") > 0, F.col("last_action"))
+        self.totals.append(
+            corrected.withColumn("last_action", remaining), _latest_totals, batch=batch_id
+        )
 
     def result(self) -> DataFrame:
-        return self.totals.read().drop("entries").withColumn("spend", F.col("spend").cast("double"))
+        totals = _latest_totals(self.totals.read()).where("entries > 0").drop("entries", "batch")
+        return totals.withColumn("spend", F.col("spend").cast("double"))
+
+
+def _latest_totals(totals: DataFrame) -> DataFrame:
+    latest = [F.max_by(name, "batch").alias(name) for name in totals.columns if name != "user_id"]
+    return totals.groupBy("user_id").agg(*latest)
 
 
 class FirstWeekTotals(StreamJob):

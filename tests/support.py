@@ -139,17 +139,17 @@ def stopping_at_commit(number: int):
 @contextmanager
 def touched_rows():
     """Note how many rows each read and each update of a versioned table takes, in order."""
-    read, replace, touched = VersionedTable.read, VersionedTable.replace, []
+    read, update, touched = VersionedTable.read, VersionedTable._update, []
 
     def counting_read(table, parts=None):
         touched.append(read(table, parts).count())
         return read(table, parts)
 
-    def counting_replace(table, parts, rows, **notes):
+    def counting_update(table, dropped, rows, notes):
         touched.append(rows.count())
-        replace(table, parts, rows, **notes)
+        update(table, dropped, rows, notes)
 
-    with mock.patch.multiple(VersionedTable, read=counting_read, replace=counting_replace):
+    with mock.patch.multiple(VersionedTable, read=counting_read, _update=counting_update):
         yield touched
 
 

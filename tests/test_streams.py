@@ -1,6 +1,7 @@
 """Stream jobs are right after every batch, correct themselves, and survive a stop."""
 
 import json
+import math
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
@@ -11,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from shoptrail import files
 from shoptrail.plans import streams, streams_sql
 from shoptrail.runtime import settings
-from shoptrail.sinks.versioned import KEY_SHARDS_SETTING
+from shoptrail.sinks.versioned import KEY_SHARDS_SETTING, VersionedTable
 from shoptrail.sources.schemas import (
     ACTIONS,
     ACTIVITY_LOG,
@@ -255,3 +256,36 @@ def test_one_withdrawn_last_action_touches_a_small_share_of_the_entries(spark, d
     with touched_rows() as touched:
         totals = feed.deliver(line(9999, 0, 1.0, log_id=15 << 17, seconds=-1))
     assert totals[7] == (7, 0, 1, 1.0, at(14)) and 0 < max(touched[:-1]) < 300
+
+
+def rows_ever_written(folder) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+def test_a_hundred_appends_rewrite_each_row_only_a_few_times(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shoptrail.sinks.versioned._MAX_FOLDERS_PER_PART", 4)
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    for first in range(0, 100_000, 1000):
+        table.append(spark.range(first, first + 1000, 1, 1))
+    assert table.read().distinct().count() == table.read().count() == 100_000
+    assert rows_ever_written(tmp_path) < 100_000 * math.log2(100)
+    assert len(table.read().inputFiles()) < 10
+
+
+def test_batches_write_only_their_own_users_totals(spark, tmp_path, monkeypatch):
+    job = FeedUserTotals(spark, str(tmp_path))
+
+    def apply(batch: int, users: int, amount: float) -> None:
+        lines = [line(batch * 10_000 + n, n, amount, log_id=n) for n in range(users)]
+        job.apply(job.changes(frame(spark, FEED_LINES, lines)), batch)
+
+    apply(0, 5000, 1.0)
+    apply(1, 500, 2.0)
+    apply(2, 500, 3.0)
+    apply(3, 500, 4.0)
+    assert rows_ever_written(tmp_path / "user_totals") == rows_ever_written(tmp_path / "entries")
+    assert rows_ever_written(tmp_path / "entries") == 6500
+    monkeypatch.setattr("shoptrail.sinks.versioned._MAX_FOLDERS_PER_PART", 4)
+    apply(4, 100, 5.0)
+    assert max(job.totals.read().count(), job.entries.read().count()) <= 5600
+    assert rows_of(job.result().groupBy("spend").count()) == [(1.0, 4500), (4.0, 400), (5.0, 100)]
