@@ -5,26 +5,38 @@ from __future__ import annotations
 import unicodedata
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.ranking import top_k
+from shoptrail.operators.skew import HotKeys, skew_join
+from shoptrail.runtime import materialize
 from shoptrail.sources.actions import is_kind, with_session
 
 SUGGESTIONS = 5
 MIN_SESSIONS = 2
 
 
-def phrase(keyword: str) -> Column:
-    """A keyword in lower case and Unicode form NFC, with single spaces between its words."""
+def with_phrases(searches: DataFrame) -> DataFrame:
+    """Replace ``search_keyword`` by ``phrase``: in lower case and form NFC, with single spaces.
+
+    Spark has no function for Unicode normal forms. ASCII needs none, so only the distinct other
+    keywords go to Python.
+    """
 
-    # Spark has no function for Unicode normal forms.
     def lower_and_compose(texts: pa.Array) -> pa.Array:
         lowered = (unicodedata.normalize("NFC", text).lower() for text in texts.to_pylist())
         return pa.array([unicodedata.normalize("NFC", text) for text in lowered], texts.type)
 
+    keyword = F.col("search_keyword")
     spaced = F.trim(F.regexp_replace(keyword, r"\p{IsWhite_Space}+", " "))
-    return F.arrow_udf(lower_and_compose, "string")(F.coalesce(spaced, F.lit("")))
+    is_ascii = keyword.rlike(r"\A\p{ASCII}*+\z")
+    others = materialize(searches.where(~is_ascii))
+    composed = F.arrow_udf(lower_and_compose, "string")(spaced)
+    phrases = materialize(others.select(keyword).distinct().withColumn("phrase", composed))
+    looked_up = skew_join(others, phrases, HotKeys(others, "search_keyword"))
+    lowered = searches.where(is_ascii).withColumn("phrase", F.lower(spaced))
+    return lowered.unionByName(looked_up).drop("search_keyword")
 
 
 def suggestions(
@@ -33,8 +45,8 @@ def suggestions(
     """For every ``typed_text``, the ``k`` phrases beginning so that most sessions searched for."""
     searches = with_session(actions).where(is_kind("search"))
     popular = (
-        searches.select("session_id", phrase("search_keyword").alias("suggestion"))
-        .groupBy("suggestion")
+        with_phrases(searches.select("session_id", "search_keyword"))
+        .groupBy(F.col("phrase").alias("suggestion"))
         .agg(F.count_distinct("session_id").alias("sessions"))
         .where(F.col("sessions") >= min_sessions)
     )
