@@ -2,6 +2,7 @@
 
 import json
 import uuid
+import shutil
 from datetime import date
 
 import pytest
@@ -254,9 +255,14 @@ def test_an_erasure_in_groups_and_across_a_stop_leaves_the_same_rows(spark, awkw
         erasure.erase(pieces, accounts)
     restarted = erasure.AccountTables(spark, pieces.folder)
     restarted.start_from(originals)
-    erasure.erase(restarted, accounts)
+    with pytest.raises(erasure.ErasureIncomplete) as incomplete:
+        erasure.erase(restarted, accounts)
     for table in erasure.TABLES:
         # Rows are compared as text because some amounts are NaN.
         one, other = (sorted(map(str, each.read(table).collect())) for each in (restarted, whole))
         assert one == other
-    assert len(restarted.leftovers()) == 2
+    assert len(incomplete.value.folders) == 2
+    for folder in incomplete.value.folders:
+        shutil.rmtree(folder)
+    erasure.erase(restarted, accounts)
+    assert on_disk.parquet(f"{pieces.folder}/*/data-*").join(accounts, "user_id").isEmpty()
