@@ -13,16 +13,24 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail import files
+from shoptrail.analyses import crawlers, spending
+from shoptrail.analyses.mentions import STAGES
 from shoptrail.analyses.sessions import SAMPLE_BUDGET
 from shoptrail.analyses.traffic import compare_with_yesterday
 from shoptrail.jobs import (
     action_load,
     activity_feed,
     area_products,
+    audiences,
+    compaction,
     erasure,
     exports,
     page_conversion,
+    reconciliation,
+    schema_drift,
     session_analysis,
+    session_store,
     session_upsert,
     task_queue,
     task_runs,
@@ -30,7 +38,7 @@ from shoptrail.jobs import (
 )
 from shoptrail.period import Period, parse_day
 from shoptrail.plans.catalog import reports
-from shoptrail.plans.defaults import PAGE_FLOW
+from shoptrail.plans.defaults import LOOKUP_COLUMNS, PAGE_FLOW
 from shoptrail.runtime import build_session
 from shoptrail.sinks.results import SESSION_DETAIL, ResultStore
 from shoptrail.sources import schemas
@@ -40,6 +48,7 @@ from shoptrail.sources.tasks import TaskError, select_tasks
 from shoptrail.streaming.blacklist import ClickBlacklist
 from shoptrail.streaming.counts import AreaTopProducts, HourlyCategoryCounts, KeywordTrends
 from shoptrail.streaming.feeds import watch_folder
+from shoptrail.streaming.searches import AbandonedSearches
 from shoptrail.streaming.sessions import OrderPaymentMatch, PageConversion, SessionStats
 from shoptrail.streaming.users import FeedUserTotals, FirstWeekTotals
 
@@ -54,6 +63,7 @@ _STREAMS = {
     "category-counts": (HourlyCategoryCounts, schemas.ACTIONS, ()),
     "keyword-trends": (KeywordTrends, schemas.ACTIONS, ()),
     "click-blacklist": (ClickBlacklist, schemas.ACTIONS, ()),
+    "abandoned-searches": (AbandonedSearches, schemas.ACTIONS, ()),
     "user-totals": (FeedUserTotals, schemas.FEED_LINES, ()),
     "first-week": (FirstWeekTotals, schemas.ACTIVITY_LOG, (schemas.REGISTRATIONS,)),
 }
@@ -67,7 +77,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.run(SparkSession.getActiveSession() or build_session(args.command), args)
-    except TaskError as error:
+    except (TaskError, erasure.ErasureIncomplete) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -126,8 +136,6 @@ def _erase_users(spark: SparkSession, args: Arguments) -> None:
     tables = erasure.AccountTables(spark, args.output)
     tables.start_from(dict(zip(erasure.TABLES, _inputs(spark, args, *erasure.TABLES))))
     erasure.erase(tables, spark.read.parquet(args.accounts))
-    for folder in tables.leftovers():
-        print(f"purge this folder of an earlier run, which may hold erased rows: {folder}")
 
 
 def _suggest_searches(spark: SparkSession, args: Arguments) -> None:
@@ -175,6 +183,58 @@ def _export_records(spark: SparkSession, args: Arguments) -> None:
     exports.export_records(*_inputs(spark, args, schemas.ACTIONS, schemas.USERS), args.output)
 
 
+def _profile_feed(spark: SparkSession, args: Arguments) -> None:
+    if args.input:
+        lines = schema_drift.read_numbered_lines(spark, args.input)
+    else:
+        (lines,) = _inputs(spark, args, schemas.FEED_LINES)
+    earlier = schema_drift.latest_profile(spark, args.output)
+    report = schema_drift.run(lines, args.output).report()
+    news = schema_drift.drift(earlier.report(), report) if earlier else report
+    _show(news.orderBy("path", "json_type"), args)
+
+
+def _store_sessions(spark: SparkSession, args: Arguments) -> None:
+    (actions,) = _inputs(spark, args, schemas.ACTIONS)
+    session_store.build(actions, args.name, args.output, args.buckets)
+
+
+def _reconcile(spark: SparkSession, args: Arguments) -> None:
+    found = reconciliation.run(spark, args.old, args.new, args.output)
+    _show(found.groupBy("change").count(), args)
+
+
+def _store_audiences(spark: SparkSession, args: Arguments) -> None:
+    period = args.period and Period(*args.period)
+    audiences.store_days(*_inputs(spark, args, schemas.ACTIONS), args.output, period)
+
+
+def _list_audiences(spark: SparkSession, args: Arguments) -> None:
+    sets, periods = audiences.stored_sets(spark, args.sets), [Period(*p) for p in args.period]
+    chosen = audiences.audience_sets(sets, periods, args.did, args.did_not)
+    audiences.audience_members(chosen).write.parquet(args.output)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    if args.input:
+        files.write_once(spark, args.output, spark.read.parquet(args.input).write.parquet)
+    compaction.compact(spark, args.output, args.keys, args.files)
+
+
+def _session_histories(spark: SparkSession, args: Arguments) -> None:
+    actions, log = _inputs(spark, args, schemas.ACTIONS, schemas.ACTIVITY_LOG)
+    exports.export_histories(actions, log, args.output)
+
+
+def _audit_sample(spark: SparkSession, args: Arguments) -> None:
+    (log,) = _inputs(spark, args, schemas.ACTIVITY_LOG)
+    spending.audit_sample(log, args.size, args.seed).write.parquet(args.output)
+
+
+def _crawler_encounters(spark: SparkSession, args: Arguments) -> None:
+    crawlers.crawler_encounters(*_inputs(spark, args, schemas.ACTIONS)).write.parquet(args.output)
+
+
 def _daily_traffic(spark: SparkSession, args: Arguments) -> None:
     pages = compare_with_yesterday(*_inputs(spark, args, schemas.ACTIONS), args.date)
     _show(pages.orderBy("page_id"), args)
@@ -293,6 +353,31 @@ def _parser() -> argparse.ArgumentParser:
     add = command("daily-traffic", _daily_traffic, "compare today with yesterday", inputs, shown)
     add("--date", type=parse_day, help="by default the current date")
 
+    add = command("profile-feed", _profile_feed, "find a feed's fields", inputs, output, shown)
+    add("--input", help="JSON Lines files to read in place of the activity feed")
+    add = command("store-sessions", _store_sessions, "bucket actions by session", inputs, output)
+    add("name", help="the catalog tables are NAME_actions and NAME_sessions")
+    add("--buckets", type=int, help="by default from the number of actions")
+    add = command("reconcile", _reconcile, "compare two versions of the log", output, shown)
+    add("old", help="Parquet files, or the output of merge-feed")
+    add("new", help="likewise")
+    add = command("store-audiences", _store_audiences, "store each day's users", inputs, output)
+    add("--period", type=parse_day, nargs=2, metavar=("START", "END"), help="by default all days")
+    add = command("list-audiences", _list_audiences, "list users from the stored sets", output)
+    add("--sets", required=True, help="the output of store-audiences")
+    add("--period", type=parse_day, nargs=2, action="append", required=True, metavar="DAY")
+    add("--did", nargs="+", choices=STAGES, required=True)
+    add("--did-not", nargs="+", choices=STAGES, default=[])
+    add = command("compact", _compact, "rewrite a table into few files for lookups", output)
+    add("--input", help="Parquet files to begin the table with, if it is new")
+    add("--keys", nargs="+", default=LOOKUP_COLUMNS, help="the columns that are looked up")
+    add("--files", type=int, default=compaction.MAX_FILES)
+    command("session-histories", _session_histories, "add past purchases", inputs, output)
+    add = command("audit-sample", _audit_sample, "sample purchases by amount", inputs, output)
+    add("--size", type=int, default=spending.AUDIT_SIZE)
+    add("--seed", type=int, default=spending.AUDIT_SEED)
+    command("crawler-encounters", _crawler_encounters, "list crawlers' company", inputs, output)
+
     add = command("stream", _stream, "run or resume a stream job", inputs, output, shown)
     add("job", choices=_STREAMS)
     add("--input", required=True, help="the folder that Parquet files arrive in")

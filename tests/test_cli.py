@@ -40,6 +40,12 @@ def run(spark, awkward_dir, tmp_path, capsys):
         ("run-tasks 7 12 {io}", "[7, 12]", "out/page_convert_rate/task_id=7"),
         ("erase-users --accounts {data}/user_info.parquet {io}", "", "out/user_info/_versions/2"),
         ("suggest-searches {io}", "", "out/search_suggestions"),
+        ("profile-feed {io}", "$.client.userId", "out/_versions/1"),
+        ("store-sessions cli --buckets 2 {io}", "", "out/_versions/1"),
+        ("session-histories {io}", "", "out/session_histories"),
+        ("audit-sample --size 5 {io}", "", "out/_SUCCESS"),
+        ("crawler-encounters {io}", "", "out/_SUCCESS"),
+        ("compact --input {data}/user_info.parquet --keys age --output {tmp}", "", "_versions/2"),
         ("load-feed {io}", "accepted", "out/feed_quarantine"),
         ("merge-feed {io}", "", "out/versions/2.json"),
         ("upsert-sessions 2016-10-18 2016-10-17 {io}", "2 days", "out/versions/1.json"),
@@ -58,6 +64,21 @@ def test_command(run, tmp_path, command, printed, written):
     assert (tmp_path / written).exists()
 
 
+def test_one_command_reads_what_another_stored(run, tmp_path):
+    run("merge-feed {io}")
+    assert "added" in run("reconcile {data}/user_action_log.parquet {tmp}/out --output {tmp}/audit")
+    run("store-audiences {io}")
+    run(f"list-audiences --sets {{tmp}}/out --period {MONTH} --did pay --output {{tmp}}/payers")
+    assert (tmp_path / "payers" / "_SUCCESS").exists()
+
+
+def test_an_erasure_that_leaves_files_of_an_earlier_run_is_an_error(spark, run, tmp_path):
+    for user in (1, 2):
+        spark.range(user, user + 1).toDF("user_id").write.parquet(str(tmp_path / str(user)))
+    run("erase-users --accounts {tmp}/1 {io}")
+    assert "purge these folders" in run("erase-users --accounts {tmp}/2 {io}", status=1)
+
+
 def test_an_unknown_task_is_an_error(run):
     assert "task 99 does not exist" in run("page-conversion 99 {io}", status=1)
 
