@@ -2,21 +2,22 @@
 
 Windows with as many words as an item slide over each document. Their SimHash fingerprints are
 looked up in a multi-index of the items' fingerprints, which finds all within the radius. Each such
-candidate is then verified by its exact similarity: the share of the item's weighted shingles that
-the window holds. A shingle weighs less the more items have it, so a shared template proves little.
+candidate is then verified by its exact similarity: the weighted share of the item's words that lie
+in shingles which the window holds too. A shingle weighs less the more items have it, so a shared
+template proves little, and a word weighs as much as the heaviest shingle that it lies in.
 
 Fingerprints are taken over single words, because a changed word spoils several shingles but moves
 few bits that way. Windows with too few benchmark shingles to pass verification are not
-fingerprinted, which changes no result. Case, punctuation and spacing are ignored throughout.
+fingerprinted, which changes no result. Case, punctuation and spacing are ignored throughout, and in
+scripts that are written without spaces, each character is a word.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -24,24 +25,35 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shoptrail.llm.arrays import expand_ranges
 from shoptrail.llm.blocks import look_up
 from shoptrail.llm.hamming_index import HammingIndex
 from shoptrail.llm.shared import Shared
 from shoptrail.llm.texts import (
-    doc_id,
+    ROW_KEY_TYPE,
+    chunks,
     hash_strings,
     ngram_hashes,
     over_texts,
+    row_key,
     split_words,
+    unused_name,
+    whole_text,
     word_places,
 )
+from shoptrail.operators.bitmaps import bit_of, word_of
+from shoptrail.operators.skew import HotKeys, skew_join
 from shoptrail.runtime import materialize, materialize_with
 
 _LEAK = "passage bigint, first_word bigint, n_words bigint, distance int, similarity double"
+_UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")
 _FILTER_BITS = 24
+_SIEVE_BITS = 28
 _WINDOWS_PER_STEP = 1 << 14
+_TEAM_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -49,8 +61,9 @@ class Matching:
     """What counts as a leak.
 
     Besides whole items, their lines of ``min_line_words`` or more are looked for, since a question
-    often leaks without its answer. Items with fewer words than a shingle match nothing. At most
-    ``shard_words`` of the benchmark are held in memory at once; each shard scans the documents.
+    often leaks without its answer. An item with fewer words than a shingle is one shingle, found
+    wherever it stands verbatim; raise ``min_item_words`` if a benchmark has items such as "yes".
+    A task holds at most about ``shard_words`` of the benchmark, which changes no result.
 
     A copy that lacks a tenth of its item differs from it in about 9 bits, so ``radius`` should be
     well above that. A larger one costs more verifications and can add no false leak.
@@ -59,6 +72,7 @@ class Matching:
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 15
+    min_item_words: int = 1
     min_line_words: int = 13
     shard_words: int = 2_000_000
 
@@ -68,33 +82,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     There is one row for each document row and each item, or line of an item, that it holds. It
     describes the most similar window, the earliest if tied. A text that is shorter than the item is
-    one window. Null and empty texts, on either side, match nothing. Ids are only carried along, so
-    they may be null or repeated.
+    one window. Null and empty texts, on either side, match nothing, and if either table is empty
+    there are no rows. Ids are only carried along, so they may be null or repeated.
     """
     passages = _passages(benchmark, matching)
-    scans = [docs.select(doc_id(), F.inline(leaks)) for leaks in _scans(passages, matching)]
-    leaks = materialize(reduce(lambda one, other: one.union(other), scans))
+    leaks = materialize(_Benchmark(passages, matching).leaks(docs))
     items = passages.select("passage", "item_id", "whole_item")
     return look_up(leaks, items, "passage").select(
-        "doc_id", "item_id", "whole_item", "first_word", "n_words", "distance", "similarity"
+        "row.doc_id", "item_id", "whole_item", "first_word", "n_words", "distance", "similarity"
     )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing. No text is shuffled."""
-    for shard, leaks in enumerate(_scans(_passages(benchmark, matching), matching)):
-        docs = (materialize(docs) if shard else docs).where(F.size(leaks) == 0)
-    return docs
+    """The rows in which ``find_leaks`` finds nothing: all of them for an empty benchmark."""
+    return _Benchmark(_passages(benchmark, matching), matching).clean_rows(docs)
 
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Offsets into the hashes of each text's lower-cased runs of letters and digits, and those."""
     pieces = split_words(texts)
     spaced = pc.utf8_lower(pieces.vocabulary)
-    mixed = pc.invert(pc.utf8_is_alpha(spaced))
+    unspaced = f"([{''.join(rf'\p{{{script}}}' for script in _UNSPACED_SCRIPTS)}])"
+    mixed = pc.or_(pc.invert(pc.utf8_is_alpha(spaced)), pc.match_substring_regex(spaced, unspaced))
     cleaned = pc.replace_substring_regex(spaced.filter(mixed), r"[^\p{L}\p{M}\p{N}]+", " ")
+    cleaned = pc.replace_substring_regex(cleaned, unspaced, r" \1 ")
     words = split_words(pc.replace_with_mask(spaced, mixed, cleaned))
     piece, place = expand_ranges(words.offsets[pieces.ids], words.offsets[pieces.ids + 1])
     return np.searchsorted(piece, pieces.offsets), hash_strings(words.vocabulary)[words.ids][place]
@@ -117,7 +130,7 @@ def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
         benchmark.select("item_id", F.posexplode(texts).alias("part", "text"))
         .select("item_id", (F.col("part") == 0).alias("whole_item"), described.alias("described"))
         .select("item_id", "whole_item", "described.*")
-        .where(F.col("size") >= matching.shingle_words)
+        .where(F.col("size") >= max(matching.min_item_words, 1))
         .where(F.col("whole_item") | (F.col("size") >= matching.min_line_words))
         .groupBy("item_id", F.xxhash64("shingles").alias("passage"), "size", "bits", "shingles")
         .agg(F.max("whole_item").alias("whole_item"))
@@ -126,36 +139,114 @@ def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 def _describe(texts: pa.Array, shingle_words: int) -> list[tuple[int, int, np.ndarray]]:
     offsets, words = plain_words(texts)
-    *_, shingles = ngram_hashes(words, shingle_words)
-    bits = window_fingerprints(words, offsets[:-1], np.diff(offsets)).view(np.int64)
+    ngrams = [hashes.view(np.int64) for hashes in ngram_hashes(words, shingle_words)]
+    sizes = np.diff(offsets)
+    bits = window_fingerprints(words, offsets[:-1], sizes).view(np.int64)
+    reaches = np.clip(sizes, 1, shingle_words) - 1
     return [
-        (stop - start, fingerprint, shingles[start + shingle_words - 1 : stop].view(np.int64))
-        for (start, stop), fingerprint in zip(pairwise(offsets), bits)
+        (stop - start, fingerprint, ngrams[reach][start + reach : stop])
+        for (start, stop), fingerprint, reach in zip(pairwise(offsets), bits, reaches)
     ]
 
 
-def _scans(passages: DataFrame, matching: Matching) -> Iterator[Column]:
-    """For each shard of the benchmark, the column of its leaks in ``text``."""
-    uses = passages.select("item_id", F.explode("shingles").alias("shingle")).distinct()
-    weights = uses.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
-    distinct = passages.select("passage", "size", "bits", "shingles").distinct()
-    shingles = distinct.select("passage", "size", "bits", F.explode("shingles").alias("shingle"))
-    weighted, totals = materialize_with(look_up(shingles, weights, "shingle"), count=F.count("*"))
-    shards = max(1, math.ceil(totals["count"] / matching.shard_words))
-    for shard in range(shards):
-        rows = weighted.where(F.pmod("passage", F.lit(shards)) == shard).toArrow()
-        yield _leaks_in_text(Shared(passages.sparkSession, _PassageIndex(rows, matching)))
+class _Benchmark:
+    """The passages' weighted shingles, in shards that each fit a task.
+
+    A single shard is sent to the documents, and no text is shuffled. With more, the documents go to
+    just those shards with which they share a shingle. Either way, their words are cut only once,
+    except in the documents that travel.
+    """
+
+    def __init__(self, passages: DataFrame, matching: Matching):
+        uses = passages.select("item_id", F.explode("shingles").alias("shingle")).distinct()
+        weights = uses.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
+        distinct = passages.select("passage", "size", "bits", "shingles").distinct()
+        shingles = distinct.select("*", F.posexplode("shingles").alias("place", "shingle"))
+        weighted, totals = materialize_with(
+            look_up(shingles.drop("shingles"), weights, "shingle"),
+            count=F.count("*"),
+            lengths=F.collect_set(F.least("size", F.lit(matching.shingle_words))),
+        )
+        self._matching, self._lengths = matching, totals["lengths"]
+        self._shards = max(1, math.ceil(totals["count"] / matching.shard_words))
+        self._shingles = weighted.withColumn("shard", F.pmod("passage", F.lit(self._shards)))
+
+    def leaks(self, docs: DataFrame) -> DataFrame:
+        if self._shards == 1:
+            return docs.select(row_key().alias("row"), F.inline(self._leaks_in_text()))
+        keyed = docs.select(row_key().alias("row"), whole_text().alias("text"))
+        visits = materialize(self._visits(keyed))
+        teams = F.ceil(F.sum("n_bytes") / _TEAM_BYTES).alias("teams")
+        teams = materialize(visits.groupBy("shard").agg(teams))
+        visits = look_up(visits, teams, "shard").select(
+            "row", "shard", F.pmod(F.xxhash64("row"), F.col("teams")).alias("team")
+        )
+        copies = look_up(self._shingles, teams, "shard").withColumn(
+            "team", F.explode(F.sequence(F.lit(0), F.col("teams") - 1))
+        )
+        visitors = keyed.join(materialize(visits), "row").groupBy("shard", "team")
+        returns = StructType.fromDDL(f"row {ROW_KEY_TYPE}, leaks array<struct<{_LEAK}>>")
+        scan = partial(_scan_with_shard, self._matching, to_arrow_schema(returns))
+        found = visitors.cogroup(copies.groupBy("shard", "team")).applyInArrow(scan, returns)
+        return found.select("row", F.inline("leaks"))
+
+    def clean_rows(self, docs: DataFrame) -> DataFrame:
+        if self._shards == 1:
+            return docs.where(F.size(self._leaks_in_text()) == 0)
+        key = unused_name(docs, "row")
+        leaking = materialize(self.leaks(docs).select(F.col("row").alias(key)).distinct())
+        return docs.join(leaking, row_key() == F.col(key), "left_anti")
+
+    def _leaks_in_text(self) -> Column:
+        shard = _PassageIndex(self._shingles.toArrow(), self._matching)
+        index = Shared(self._shingles.sparkSession, shard)
+        return over_texts(lambda texts: index.value.scan(texts), f"array<struct<{_LEAK}>>")
+
+    def _visits(self, keyed: DataFrame) -> DataFrame:
+        """``row, n_bytes, shard``. A sieve of fixed size keeps most shingles out of the join."""
+        slot = F.shiftrightunsigned("shingle", 64 - _SIEVE_BITS).alias("slot")
+        slots = self._shingles.select(slot).groupBy(word_of("slot")).agg(F.bit_or(bit_of("slot")))
+        words, bits = slots.toArrow().columns
+        sieve = np.zeros(1 << _SIEVE_BITS - 6, np.int64)
+        sieve[words] = bits
+        sift = partial(_sifted_shingles, Shared(keyed.sparkSession, sieve), self._lengths)
+        shingle = F.explode(over_texts(sift, "array<bigint>")).alias("shingle")
+        hits = materialize(keyed.select("row", F.octet_length("text").alias("n_bytes"), shingle))
+        homes = materialize(self._shingles.select("shingle", "shard").distinct())
+        return skew_join(hits, homes, HotKeys(hits, "shingle")).drop("shingle").distinct()
+
+
+def _sifted_shingles(sieve: Shared, lengths: list[int], texts: pa.Array) -> list[np.ndarray]:
+    offsets, words = plain_words(texts)
+    shingles = np.array(list(ngram_hashes(words, max(lengths))))[np.array(lengths) - 1]
+    slots = (shingles >> 64 - _SIEVE_BITS).view(np.int64)
+    passes = sieve.value[slots >> 6] >> (slots & 63) & 1 == 1
+    signed = shingles.view(np.int64)
+    return [np.unique(signed[:, a:b][passes[:, a:b]]) for a, b in pairwise(offsets)]
+
+
+def _scan_with_shard(
+    matching: Matching, returns: pa.Schema, docs: pa.Table, shingles: pa.Table
+) -> pa.Table:
+    index, texts = _PassageIndex(shingles, matching), docs["text"].combine_chunks()
+    leaks = [found for chunk in chunks(texts) for found in index.scan(texts[chunk])]
+    return pa.table({"row": docs["row"], "leaks": leaks}, returns)
 
 
-def _leaks_in_text(index: Shared) -> Column:
-    return over_texts(lambda texts: index.value.scan(texts), f"array<struct<{_LEAK}>>")
+def _covered(weights: np.ndarray, length: int) -> np.ndarray:
+    """Each word's weight, from those of the shingles of so many words that begin at each word."""
+    covered = np.zeros(len(weights) + length - 1, weights.dtype)
+    for shift in range(length):
+        reached = covered[shift : shift + len(weights)]
+        np.maximum(reached, weights, out=reached)
+    return covered
 
 
 class _PassageIndex:
     """One shard of the benchmark, built from a row for each shingle of each passage."""
 
     def __init__(self, rows: pa.Table, matching: Matching):
-        rows = rows.sort_by([("passage", "ascending"), ("shingle", "ascending")])
+        rows = rows.sort_by([("passage", "ascending"), ("place", "ascending")])
         self._matching = matching
         self._passages, starts = np.unique(rows["passage"].to_numpy(), return_index=True)
         self._offsets = np.append(starts, len(rows))
@@ -164,65 +255,74 @@ class _PassageIndex:
         self._bits = rows["bits"].to_numpy().view(np.uint64)[starts]
         sizes = rows["size"].to_numpy()[starts]
         self._fingerprints = HammingIndex(sizes, self._bits, matching.radius)
+        self._lengths = np.minimum(sizes, matching.shingle_words)
+        by_passage = zip(np.split(self._weights, starts[1:]), self._lengths)
+        self._totals = np.array([math.fsum(_covered(*passage)) for passage in by_passage])
         # The least weight that a window of each size needs, and at most what a shingle can add.
         self._sizes, size_of = np.unique(sizes, return_inverse=True)
         self._needed = np.full(len(self._sizes), np.inf)
-        needed = 255 * matching.min_similarity * np.add.reduceat(self._weights, starts)
-        np.minimum.at(self._needed, size_of, np.floor(needed))
+        np.minimum.at(self._needed, size_of, np.floor(255 * matching.min_similarity * self._totals))
         self._ceilings = np.zeros(1 << _FILTER_BITS, np.uint8)
         ceilings = np.ceil(255 * self._weights).astype(np.uint8)
         np.maximum.at(self._ceilings, self._shingles >> 64 - _FILTER_BITS, ceilings)
+        self._known = np.sort(self._shingles)
 
     def scan(self, texts: pa.Array) -> list[list[tuple]]:
         offsets, words = plain_words(texts)
         text, position = word_places(offsets)
-        reach = self._matching.shingle_words - 1
-        *_, shingles = ngram_hashes(words, self._matching.shingle_words)
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for starts, stops, sizes in self._windows(shingles, offsets, text):
-            first = starts.min()
-            bits = window_fingerprints(words[first : stops.max()], starts - first, stops - starts)
-            for window, entry in self._fingerprints.within_radius(sizes, bits).tolist():
-                start, stop = starts[window], stops[window]
+        for length, shingles in enumerate(ngram_hashes(words, self._matching.shingle_words), 1):
+            windows = self._windows(shingles[length - 1 :], length, offsets, text)
+            for start, stop, entry, distance in self._candidates(words, windows):
                 leaks = best[text[start]]
                 so_far = leaks[entry][-1] if entry in leaks else 0.0
                 if so_far == 1:
                     continue
-                similarity = self._similarity(entry, shingles[start + reach : stop])
+                similarity = self._similarity(entry, shingles[start + length - 1 : stop])
                 if similarity >= self._matching.min_similarity and similarity > so_far:
-                    distance = np.bitwise_count(bits[window] ^ self._bits[entry])
                     passage = self._passages[entry]
                     leaks[entry] = passage, position[start], stop - start, distance, similarity
         return [list(leaks.values()) for leaks in best]
 
+    def _candidates(self, words: np.ndarray, windows: Iterator[tuple]) -> Iterator[tuple]:
+        """The start and stop of a window, a passage within the radius, and their distance."""
+        for starts, stops, sizes in windows:
+            first = starts.min()
+            bits = window_fingerprints(words[first : stops.max()], starts - first, stops - starts)
+            window, entry = self._fingerprints.within_radius(sizes, bits).T
+            distances = np.bitwise_count(bits[window] ^ self._bits[entry])
+            yield from zip(starts[window], stops[window], entry.tolist(), distances)
+
     def _windows(
-        self, shingles: np.ndarray, offsets: np.ndarray, text: np.ndarray
+        self, shingles: np.ndarray, length: int, offsets: np.ndarray, text: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of the starts, stops and item sizes of windows that could pass verification."""
-        if not len(self._sizes):
+        has_length = np.minimum(self._sizes, self._matching.shingle_words) == length
+        sizes, needed = self._sizes[has_length], self._needed[has_length]
+        if not len(sizes) or not len(shingles):
             return
-        reach, end = self._matching.shingle_words - 1, len(shingles)
-        ceilings = np.pad(self._ceilings[shingles >> 64 - _FILTER_BITS], (1, self._sizes[-1]))
-        totals = np.cumsum(ceilings, dtype=np.int64)
-        longest = totals[self._sizes[-1] :][:end] - totals[reach:][:end]
-        hopeful = np.flatnonzero(longest >= self._needed.min())
-        step = max(_WINDOWS_PER_STEP // len(self._sizes), 1)
+        ceilings = self._ceilings[shingles >> 64 - _FILTER_BITS]
+        hits = np.flatnonzero(ceilings)
+        nearest = self._known.take(np.searchsorted(self._known, shingles[hits]), mode="clip")
+        ceilings[hits[nearest != shingles[hits]]] = 0
+        totals = np.cumsum(np.pad(_covered(ceilings, length), (1, sizes[-1])), dtype=np.int64)
+        hopeful = np.flatnonzero(totals[sizes[-1] : -1] - totals[: len(text)] >= needed.min())
+        step = max(_WINDOWS_PER_STEP // len(sizes), 1)
         for run in np.split(hopeful, np.flatnonzero(np.diff(hopeful) > 1) + 1):
             for first in range(0, len(run), step):
                 starts = run[first : first + step, None]
-                stops = np.minimum(starts + self._sizes, offsets[text[starts] + 1])
-                whole = (stops - starts == self._sizes) | (starts == offsets[text[starts]])
-                enough = totals[stops] - totals[starts + reach] >= self._needed
-                start, size = np.nonzero(whole & enough)
+                stops = np.minimum(starts + sizes, offsets[text[starts] + 1])
+                whole = (stops - starts == sizes) | (starts == offsets[text[starts]])
+                start, size = np.nonzero(whole & (totals[stops] - totals[starts] >= needed))
                 if len(start):
-                    yield starts[start, 0], stops[start, size], self._sizes[size]
+                    yield starts[start, 0], stops[start, size], sizes[size]
 
     def _similarity(self, entry: int, window: np.ndarray) -> float:
+        """The lesser weight of the shared words in the passage and in the window, as a share."""
         own = slice(self._offsets[entry], self._offsets[entry + 1])
-        shingles, weights = self._shingles[own].tolist(), self._weights[own].tolist()
-        available, held = Counter(window.tolist()), []
-        for shingle, weight in zip(shingles, weights):
-            if available[shingle]:
-                available[shingle] -= 1
-                held.append(weight)
-        return math.fsum(held) / math.fsum(weights)
+        shingles, held = self._shingles[own].tolist(), window.tolist()
+        weights = dict(zip(shingles, self._weights[own].tolist()))
+        shared = {shingle: weights[shingle] for shingle in weights.keys() & held}
+        sides = (np.array([shared.get(s, 0.0) for s in side]) for side in (shingles, held))
+        least = min(math.fsum(_covered(side, self._lengths[entry]).tolist()) for side in sides)
+        return least / self._totals[entry]

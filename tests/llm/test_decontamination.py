@@ -19,6 +19,7 @@ from tests.llm.support import (
     prose,
     read_rows,
     table,
+    write_corpus,
 )
 from tests.support import rows_of
 
@@ -27,8 +28,8 @@ def benchmark(spark, rows):
     return table(spark, "item_id bigint, text string", rows)
 
 
-def shingles(words: list[str]) -> Counter:
-    return Counter(zip(*(words[start:] for start in range(5))))
+def shingles(words: list[str]) -> list[tuple]:
+    return list(zip(*(words[start:] for start in range(5))))
 
 
 def fingerprint(words: list[str]) -> int:
@@ -61,10 +62,15 @@ def test_leaks_equal_a_comparison_of_all_windows(spark, as_if_large, matching):
             copied[place : place + rng.randint(0, 1)] = ["changed"] * rng.randint(0, 1)
         before, after = prose(100 + n, n % 3 * 20), prose(200 + n, n % 2 * 9)
         texts.append([*before.split(), *copied, *after.split()])
-    uses = Counter(shingle for item in items for shingle in shingles(item))
+    uses = Counter(shingle for item in items for shingle in set(shingles(item)))
 
-    def weight(counts: Counter) -> float:
-        return sum(count / uses[shingle] for shingle, count in counts.items())
+    def weight(words: list[str], other: list[str]) -> float:
+        """The weight of the words that lie in shingles which the other text has too."""
+        held, heaviest = set(shingles(other)), Counter()
+        for first, shingle in enumerate(shingles(words)):
+            if shingle in held:
+                heaviest |= Counter(dict.fromkeys(range(first, first + 5), 1 / uses[shingle]))
+        return heaviest.total()
 
     expected = []
     for doc, words in enumerate(texts):
@@ -72,7 +78,8 @@ def test_leaks_equal_a_comparison_of_all_windows(spark, as_if_large, matching):
             verified = []
             for start in range(max(len(words) - len(item), 0) + 1):
                 window = words[start : start + len(item)]
-                share = round(weight(shingles(item) & shingles(window)) / weight(shingles(item)), 9)
+                shared = min(weight(item, window), weight(window, item))
+                share = shared and round(shared / weight(item, item), 9)
                 if share >= 0.8:
                     distance = (fingerprint(window) ^ fingerprint(item)).bit_count()
                     verified += [(-share, start, distance)] * (distance <= matching.radius)
@@ -88,7 +95,7 @@ def test_leaks_equal_a_comparison_of_all_windows(spark, as_if_large, matching):
 
 def test_reformatted_and_partial_copies_go_and_odd_rows_stay(spark):
     question, answer = prose(1, 20), prose(2, 30)
-    items = [(None, f"{question}?\n{answer}."), (2, None), (3, ""), (4, "One"), (4, "One")]
+    items = [(None, f"{question}?\n{answer}."), (2, None), (3, ""), (4, "?!"), (4, "?!")]
     leaking = [
         (1, f"{prose(3, 50_000)} ({question.upper()}:{answer.replace(' ', ',\n')})"),
         (2, f"Quiz:{question}"),
@@ -114,6 +121,42 @@ def test_copies_that_lack_their_end_are_found_alone_and_within_a_text(spark):
     assert set(found[200:]) <= {(200 + n, n, 40) for n in range(200)} and len(found[200:]) >= 198
 
 
+@pytest.mark.parametrize("shard_words", [10, 1000])
+def test_short_items_and_scripts_without_spaces_are_found(spark, shard_words):
+    question = "中华人民共和国的首都是哪一座城市？答案：北京。"
+    items = ["Zanzibar", "prime time", "the third planet", "what is two cubed", question]
+    texts = [f"{prose(n, 9)} {item.upper()} {prose(n, 5)}" for n, item in enumerate(items[:4])]
+    texts += [f"今天的问题是{question.replace('？', '?')}谢谢", "what is two", "prime, not time 北京"]
+    docs, known = documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    leaks = find_leaks(docs, known, Matching(shard_words=shard_words))
+    assert rows_of(leaks, "doc_id", "item_id", "similarity") == [(n, n, 1.0) for n in range(5)]
+    kept = drop_contaminated(docs, known, Matching(min_item_words=3, shard_words=shard_words))
+    assert rows_of(kept, "doc_id") == [(0,), (1,), (5,), (6,)]
+    assert_same_columns(kept, docs)
+
+
+def test_nine_in_ten_copies_with_one_edited_word_are_found(spark, large_dir):
+    rng, items, texts = random.Random(0), read_rows(large_dir, "benchmark", "item_id", "text"), []
+    for removed, added in ((1, ["changed"]), (0, ["inserted"]), (1, [])):
+        for _, item in items:
+            words = item.split()
+            place = rng.randrange(len(words))
+            words[place : place + removed] = added
+            texts.append(f"{prose(place, 30)} {' '.join(words)} {prose(place, 20)}")
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, items))
+    found = Counter(doc_id // len(items) for (doc_id,) in set(rows_of(leaks, "doc_id")))
+    assert min(found[edit] for edit in range(3)) >= 0.9 * len(items), found
+
+
+def test_the_report_names_the_closest_item_and_the_last_of_equals(spark, tmp_path):
+    first, second = prose(1, 30), prose(2, 30)
+    docs = [(1, f"{first} {second.rsplit(' ', 3)[0]}"), (2, "clean"), (None, second), (None, "")]
+    items = [(5, first), (6, first), (7, second)]
+    data_dir = write_corpus(spark, tmp_path, documents=docs, benchmark=items)
+    expected = [*[(None, True, 1, 7, 1.0)] * 2, (1, True, 3, 6, 1.0), (2, False, 0, None, 0.0)]
+    assert rows_of(queries.benchmark_leaks(spark, data_dir)) == expected
+
+
 def test_either_table_may_be_empty(spark):
     assert drop_contaminated(documents(spark, odd_rows()), benchmark(spark, [])).count() == 10
     assert rows_of(find_leaks(documents(spark, []), benchmark(spark, [(1, prose(1, 20))]))) == []
