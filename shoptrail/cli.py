@@ -13,7 +13,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail import files
+from shoptrail import files, sql
 from shoptrail.analyses import crawlers, spending
 from shoptrail.analyses.mentions import STAGES
 from shoptrail.analyses.sessions import SAMPLE_BUDGET
@@ -257,7 +257,15 @@ def _report(spark: SparkSession, args: Arguments) -> None:
     if args.period and "period" not in inspect.signature(report).parameters:
         raise SystemExit(f"{args.name} takes no period")
     options = {"period": Period(*args.period)} if args.period else {}
-    rows = report(spark, args.data_dir, **options)
+    _deliver(report(spark, args.data_dir, **options), args)
+
+
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    tables = [table for table in schemas.SCHEMAS if table in args.statement.lower()]
+    _deliver(sql.query(_warehouse(spark, args, *tables), args.statement, tables), args)
+
+
+def _deliver(rows: DataFrame, args: Arguments) -> None:
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -390,5 +398,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--data-dir", required=True)
     add("--period", type=parse_day, nargs=2, metavar=("START", "END"))
     add("--output", help="write the result to this new Parquet folder")
+    add = command("sql", _sql, "run SQL with the library's functions", inputs, shown)
+    add("statement")
+    add("--output", help="write the result to this new Parquet folder")
     commands.add_parser("list-reports", help="list the ready-made reports")
     return parser

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from shoptrail.functions.columns import ColumnOrName, as_column
 
 MAX_AMOUNT = 1e12
+INTEGER_SHAPE = r"\A[+-]?\d+\z"
 
 
 def parse_integer(text: ColumnOrName) -> Column:
     """A bigint if the text is an optional sign and ASCII digits that fit one, else null."""
     text = as_column(text)
-    return F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast("bigint"))
+    return F.when(text.rlike(INTEGER_SHAPE), text.try_cast("bigint"))
 
 
 def is_valid_amount(amount: ColumnOrName) -> Column:

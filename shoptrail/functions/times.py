@@ -11,20 +11,21 @@ from shoptrail.functions.columns import ColumnOrName, as_column
 
 # A cast alone accepts many other spellings, so a pattern checks the shape and the cast checks the
 # calendar. Together they are faster than parsing by format.
-_DATE_SHAPE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d"
-_CLOCK_SHAPE = r" \d\d?:\d\d:\d\d"
+_DAY = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+DATE_SHAPE = rf"\A{_DAY}\z"
+TIME_SHAPE = rf"\A{_DAY} \d\d?:\d\d:\d\d\z"
 
 
 def parse_time(text: ColumnOrName) -> Column:
     """A timestamp if the text is exactly ``yyyy-MM-dd H:mm:ss`` and a real time, else null."""
     text = as_column(text)
-    return F.when(text.rlike(rf"{_DATE_SHAPE}{_CLOCK_SHAPE}\z"), text.try_cast("timestamp"))
+    return F.when(text.rlike(TIME_SHAPE), text.try_cast("timestamp"))
 
 
 def parse_date(text: ColumnOrName) -> Column:
     """A date if the text is exactly ``yyyy-MM-dd`` and a real date, else null."""
     text = as_column(text)
-    return F.when(text.rlike(rf"{_DATE_SHAPE}\z"), text.try_cast("date"))
+    return F.when(text.rlike(DATE_SHAPE), text.try_cast("date"))
 
 
 def format_time(time: ColumnOrName) -> Column:

@@ -49,10 +49,13 @@ class Warehouse:
             read_table(spark, data_dir, table).createOrReplaceTempView(name)
         return cls(spark, names)
 
+    def is_in_database(self, table: str) -> bool:
+        return self.database is not None and table in self.database_tables
+
     def table(self, table: str) -> DataFrame:
         use_utc(self.spark)
         name = self.names.get(table, table)
-        if self.database and table in self.database_tables:
+        if self.is_in_database(table):
             # One read gives every step the same rows, and the optimizer a size to plan with.
             return materialize(self.database.read(self.spark, name, SCHEMAS[table]))
         return self.spark.table(name)

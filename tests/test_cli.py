@@ -79,6 +79,11 @@ def test_an_erasure_that_leaves_files_of_an_earlier_run_is_an_error(spark, run,
     assert "purge these folders" in run("erase-users --accounts {tmp}/2 {io}", status=1)
 
 
+def test_sql_sees_the_tables_and_the_functions(spark, awkward_dir, capsys):
+    assert main(["sql", "SELECT area_level(area) FROM city_info", "--data-dir", awkward_dir]) == 0
+    assert "C Level" in capsys.readouterr().out
+
+
 def test_an_unknown_task_is_an_error(run):
     assert "task 99 does not exist" in run("page-conversion 99 {io}", status=1)
 
