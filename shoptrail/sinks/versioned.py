@@ -91,7 +91,7 @@ class VersionedTable:
 
     def replace(self, parts: Collection[int], rows: DataFrame, **notes: Any) -> None:
         """Drop the stored rows of ``parts`` and add ``rows``, in one step."""
-        self._update(self._folders(set(parts)), rows, notes)
+        self._update(rows, self._folders(set(parts)), len(parts), notes)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
@@ -107,7 +107,7 @@ class VersionedTable:
         gathered = [folder for part in scattered for folder in self._of_like_size(part)]
         stored = self._read_folders(gathered)
         kept = conform(condense(stored), self.schema) if condense else stored
-        self._update(gathered, conform(rows, self.schema).union(kept), notes)
+        self._update(conform(rows, self.schema).union(kept), gathered, len(scattered), notes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], **notes: Any) -> None:
         """Add ``rows`` in place of the stored rows with their keys. A key never changes part."""
@@ -124,10 +124,11 @@ class VersionedTable:
         }
         return sorted(stored - set(self._folders(self._updates)))
 
-    def _update(self, dropped: Collection[str], rows: DataFrame, notes: dict[str, Any]) -> None:
+    def _update(self, rows: DataFrame, dropped: Collection[str], parts: int, notes: dict) -> None:
+        """Add ``rows``, which fill about so many parts, in place of the ``dropped`` folders."""
         update = f"{self.version + 1}-{uuid.uuid4().hex}"
         # Lanes let several tasks write one part. Rebalancing merges small lanes, splits large ones.
-        lane = F.spark_partition_id() % max(1, _WRITE_LANES // max(1, len(dropped)))
+        lane = F.spark_partition_id() % max(1, _WRITE_LANES // max(1, parts))
         places = {"part": F.expr(self.part_rule), "lane": lane}
         placed = conform(rows, self.schema).withColumns(places).hint("rebalance", *places)
         placed.drop("lane").write.partitionBy("part").parquet(f"{self.path}/data/{update}")

@@ -145,9 +145,9 @@ def touched_rows():
         touched.append(read(table, parts).count())
         return read(table, parts)
 
-    def counting_update(table, dropped, rows, notes):
+    def counting_update(table, rows, *details):
         touched.append(rows.count())
-        update(table, dropped, rows, notes)
+        update(table, rows, *details)
 
     with mock.patch.multiple(VersionedTable, read=counting_read, _update=counting_update):
         yield touched
