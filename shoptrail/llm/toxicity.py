@@ -1,9 +1,10 @@
 """Toxicity from a lexicon that tolerates misspellings, with each hit weighed in its context.
 
 The lexicon is a few seed insults plus the words and stems that explain the toxic examples, in
-whatever language those are. A hit counts for less if it is misspelled, disguised, quoted or
-reported, and for more if it is aimed at the reader. A logistic model turns the most abusive window
-of a text, its most varied abuse and its overall rate into a probability.
+whatever language those are. A hit counts for less if it is misspelled or disguised, and for more if
+it is aimed at the reader. A logistic model turns the most abusive window of a text, its most varied
+abuse and its overall rate into a probability. Quoted and reported hits are no abuse. They are
+evidence of their own, which may add to other evidence but alone never makes toxicity likely.
 """
 
 from __future__ import annotations
@@ -53,6 +54,7 @@ WINDOW_WORDS = 100
 VARIETY_WORDS = 500
 WEIGHT_PER_EDIT = 0.75
 CONTEXT_WEIGHTS = {"aimed": 2.0, "plain": 1.0, "reported": 0.3, "quoted": 0.2}
+CITING_CONTEXTS = ("reported", "quoted")
 THRESHOLD = 0.7
 
 _WORD = re.compile(rf"\w+(?:[@$*!{INVISIBLE}]\w+)*")
@@ -65,12 +67,10 @@ _QUOTATION = re.compile(
     re.VERBOSE | re.MULTILINE,
 )
 _EVIDENCE = (
-    "peak double, rate double, variety double, hits array<struct<"
+    "peak double, rate double, variety double, cited double, hits array<struct<"
     "start int, word string, term string, edits int, context string, weight double>>"
 )
 _STEM_LENGTHS = range(4, 9)
-_MAX_CANDIDATES = 20_000
-_CANDIDATES_PER_EXAMPLE = 200
 _WORDS_TO_EXPLAIN = 4
 _MAX_REMEMBERED_WORDS = 500_000
 
@@ -81,7 +81,7 @@ class ToxicityModel:
 
     terms: Mapping[str, float]
     harmless: frozenset[str] = frozenset()
-    coefficients: tuple[float, ...] = (-5.0, 2.0, 3.0, 0.0)
+    coefficients: tuple[float, ...] = (-5.0, 2.0, 3.0, 0.0, 1.0)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model, as JSON that a moderator can edit, to a folder that holds none yet."""
@@ -108,9 +108,8 @@ def fit(
 ) -> ToxicityModel:
     """Learn from ``labels.toxic``, on at most ``max_examples`` documents and ``max_bytes`` of text.
 
-    The lexicon is chosen from the sample's 20,000 most telling terms, and an example speaks for the
-    best 200 of those that it holds. Without examples of both classes, the result is the seed terms
-    with default coefficients.
+    The lexicon is chosen from all words and stems of that sample. Without examples of both classes,
+    as for an empty table, the result is the seed terms with default coefficients.
     """
     model = ToxicityModel(dict.fromkeys(seed_terms, 1.0))
     sample = labelled_sample(docs, labels, "toxic", max_examples, max_bytes)
@@ -122,6 +121,7 @@ def fit(
     model = replace(model, harmless=_harmless_lookalikes(sample, model))
     examples = np.array(sample.select("label", *_features(evidence(model))).collect())
     fitted = fit_logistic(examples[:, 1:], examples[:, 0], model.coefficients, pull=1.0)
+    fitted[-1] = min(fitted[-1], max(-fitted[0], 0))
     return replace(model, coefficients=tuple(fitted.tolist()))
 
 
@@ -129,7 +129,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score, hits`` for every row, from its whole text and nothing else.
 
     A null or empty text scores like any text without a hit. Ids are only carried along, so they
-    may be null or repeated.
+    may be null or repeated. An empty table gives no rows.
     """
     found = docs.select(doc_id(), evidence(model).alias("found"))
     return found.select("doc_id", _score(F.col("found"), model).alias("score"), "found.hits")
@@ -144,13 +144,15 @@ def evidence(model: ToxicityModel) -> Column:
     """The ``hits`` in ``text``, their ``peak`` weight in a window and their ``rate`` per 100 words.
 
     ``variety`` is the peak in a wider window in which a repeated word counts once: several insults
-    are less likely to be an accident than one. A hit's ``start`` counts code points from 0.
+    are less likely to be an accident than one. None of these counts quoted and reported hits, whose
+    total weight is ``cited``. A hit's ``start`` counts code points from 0.
     """
     return over_texts(_Scanner(model), f"struct<{_EVIDENCE}>")
 
 
 def _features(found: Column) -> list[Column]:
-    return [F.log1p(found[name]) for name in ("peak", "rate", "variety")]
+    abuse = [F.log1p(found[name]) for name in ("peak", "rate", "variety")]
+    return [*abuse, F.tanh(found["cited"])]
 
 
 def _score(found: Column, model: ToxicityModel) -> Column:
@@ -184,31 +186,35 @@ class _Scanner:
                 self._unmatched.add(word)
         return matches
 
-    def _scan(self, text: str) -> tuple[float, float, float, list[tuple]]:
+    def _scan(self, text: str) -> tuple[float, float, float, float, list[tuple]]:
         words = _WORD.findall(text)
         if not (matches := self._matches(words)):
-            return 0.0, 0.0, 0.0, []
+            return 0.0, 0.0, 0.0, 0.0, []
         quote_edges = [edge for quote in _QUOTATION.finditer(text) for edge in quote.span()]
-        hits, weights, unrepeated, last_use = [], {}, {}, {}
+        hits, weights, unrepeated, last_use, cited = [], {}, {}, {}, 0.0
         for position, word in enumerate(_WORD.finditer(text)):
             if match := matches.get(word[0]):
                 quoted = bisect_right(quote_edges, word.start()) % 2
                 context = "quoted" if quoted else _context(words, position)
                 certainty = self._weights[match.term] * WEIGHT_PER_EDIT**match.edits
-                weight = weights[position] = certainty * CONTEXT_WEIGHTS[context]
+                weight = certainty * CONTEXT_WEIGHTS[context]
                 hits.append((word.start(), word[0], match.term, match.edits, context, weight))
+                if context in CITING_CONTEXTS:
+                    cited += weight
+                    continue
+                weights[position] = weight
                 if position - last_use.get(word[0].casefold(), -math.inf) >= VARIETY_WORDS:
                     unrepeated[position] = weight
                 last_use[word[0].casefold()] = position
         # The added words keep one hit in a very short text from giving an extreme rate.
         rate = 100 * sum(weights.values()) / (len(words) + 20)
-        return _peak(weights, WINDOW_WORDS), rate, _peak(unrepeated, VARIETY_WORDS), hits
+        return _peak(weights, WINDOW_WORDS), rate, _peak(unrepeated, VARIETY_WORDS), cited, hits
 
 
 def _peak(weights: Mapping[int, float], window: int) -> float:
     """The greatest total in any ``window`` words, of weights listed by rising word position."""
-    positions, totals = np.array(list(weights)), np.cumsum([0, *weights.values()])
-    return (totals[np.searchsorted(positions, positions + window)] - totals[:-1]).max()
+    positions, totals = np.array(list(weights)), np.cumsum([0.0, *weights.values()])
+    return (totals[np.searchsorted(positions, positions + window)] - totals[:-1]).max(initial=0)
 
 
 def _context(words: list[str], position: int) -> str:
@@ -256,18 +262,18 @@ def _candidate_terms(sample: DataFrame, toxic_share: float) -> dict[str, float]:
         .where((toxic >= 2) & (precision >= math.sqrt(toxic_share)))
         .orderBy(F.desc(surprise), "term")
         .select("term", precision)
-        .take(_MAX_CANDIDATES)
+        .collect()
     )
 
 
 def _candidate_hits(texts: pa.Array, ranks: Mapping[str, int]) -> list[list[tuple[int, int]]]:
-    """For each text, the ranks of its best candidates and the numbers of the words they match."""
+    """For each text, the ranks of its candidates and the numbers of the words they match."""
 
     def hits(text: str) -> Iterator[tuple[int, int]]:
         for number, word in enumerate(_distinct_words(text)):
             yield from ((ranks[term], number) for term in _terms_of(word) if term in ranks)
 
-    return [sorted(hits(text))[:_CANDIDATES_PER_EXAMPLE] for text in texts.to_pylist()]
+    return [list(hits(text)) for text in texts.to_pylist()]
 
 
 def _explaining_terms(sample: DataFrame, candidates: Mapping[str, float]) -> dict[str, float]:
@@ -279,9 +285,9 @@ def _explaining_terms(sample: DataFrame, candidates: Mapping[str, float]) -> dic
     terms, precision = list(candidates), np.array(list(candidates.values()))
     hits = partial(_candidate_hits, ranks={term: rank for rank, term in enumerate(terms)})
     found = sample.where(F.col("label") == 1).select(
-        "draw", F.inline(over_texts(hits, "array<struct<term bigint, word bigint>>"))
+        "draw", F.inline(over_texts(hits, "array<struct<term int, word int>>"))
     )
-    draw, term, word = (column.to_numpy() for column in found.toArrow().columns)
+    draw, term, word = (np.asarray(column, np.int64) for column in found.toArrow().columns)
     draws, example = np.unique(draw, return_inverse=True)
     word = word * len(draws) + example
     wanted = np.full(len(draws), _WORDS_TO_EXPLAIN)
@@ -309,8 +315,7 @@ def _harmless_lookalikes(sample: DataFrame, model: ToxicityModel) -> frozenset[s
         sample.select("label", F.inline(evidence(model)["hits"]))
         .where(F.col("edits") > 0)
         .groupBy(F.lower("word").alias("word"))
-        .agg(F.avg("label").alias("toxic_share"), F.count("*").alias("uses"))
+        .agg(F.avg("label").alias("toxic_share"))
         .where(F.col("toxic_share") < 0.5)
-        .orderBy(F.desc("uses"), "word")
     )
-    return frozenset(row.word.casefold() for row in lookalikes.take(_MAX_CANDIDATES))
+    return frozenset(row.word.casefold() for row in lookalikes.collect())

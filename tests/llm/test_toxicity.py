@@ -1,5 +1,7 @@
 """The lexicon automaton against edit distance, contexts, and held-out accuracy."""
 
+import math
+import random
 import zlib
 
 import pytest
@@ -110,6 +112,53 @@ def test_abuse_is_told_from_quotation(spark):
     assert scored.first().hits == [(4, "IDIOT", "idiot", 0, "aimed", 2.0)]
 
 
+def plain_score(words: list[str], quoted: range, model: ToxicityModel) -> float:
+    """The score by edit distances to all terms and a look at every window."""
+    abuse, cited = {}, 0
+    for place, word in enumerate(words):
+        distances = [(edit_distance(word, term), term) for term in model.terms]
+        allowed = sorted((edits, term) for edits, term in distances if edits <= allowed_edits(term))
+        for edits, term in allowed[:1]:
+            before, weight = words[max(place - 5, 0) : place], model.terms[term] * 0.75**edits
+            if place in quoted or "said" in before:
+                cited += weight * (0.2 if place in quoted else 0.3)
+            else:
+                abuse[place] = weight * (2 if "you" in before + words[place : place + 6] else 1)
+
+    def peak(places: list[int], window: int) -> float:
+        return max([0, *(sum(abuse[p] for p in places if 0 <= p - q < window) for q in places)])
+
+    fresh = [p for p in abuse if not any(0 < p - q < 500 and words[q] == words[p] for q in abuse)]
+    rate = 100 * sum(abuse.values()) / (len(words) + 20)
+    amounts = peak(list(abuse), 100), rate, peak(fresh, 500)
+    features = [1, *map(math.log1p, amounts), math.tanh(cited)]
+    return 1 / (1 + math.exp(-math.sumprod(model.coefficients, features)))
+
+
+def test_scores_equal_those_of_plain_loops(spark):
+    rng, vocabulary = random.Random(0), "idiot idoit worthless wortles you said".split()
+    model = ToxicityModel({"idiot": 0.9, "worthless": 0.6}, coefficients=(-4, 1, 0.5, 1.5, 0.7))
+    texts, expected = [], []
+    for size in range(0, 1200, 40):
+        words = rng.choices([*vocabulary, "so"], [1, 1, 1, 1, 4, 4, 100], k=size + 1)
+        first, last = sorted(rng.choices(range(len(words)), k=2))
+        expected.append(plain_score(words, range(first, last + 1), model))
+        words[first] = f"“{words[first]}"
+        words[last] = f"{words[last]}”"
+        texts.append(" ".join(words))
+    scores = toxicity.score_documents(documents(spark, enumerate(texts)), model)
+    assert [score for _, score in rows_of(scores, "doc_id", "score")] == pytest.approx(expected)
+
+
+def test_a_fitted_model_never_takes_quotation_for_abuse(spark, large_dir):
+    model = queries.fit_toxicity(spark, large_dir)
+    learned = [term.replace("*", "e") for term in model.terms if term not in toxicity.SEED_TERMS]
+    frames = ('The moderator removed "{}" from the page.', "> {}\nPlease stay polite.", "You {}!")
+    texts = [frame.format(" ".join(learned[:n])) for frame in frames for n in range(1, 11)]
+    kept = toxicity.drop_toxic(documents(spark, enumerate(texts)), model)
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(20)]
+
+
 def test_odd_rows_stay_and_abuse_at_the_end_of_a_long_text_goes(spark):
     abuse = prose(1, 50_000) + " you worthless idiot" * 6
     docs = documents(spark, [*odd_rows(), (1, abuse)])
