@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.blocks import look_up
 from shoptrail.llm.flow import Pattern, Source, capped_targets, cheapest_flow
+from shoptrail.llm.subset_sum import nearest_copies
 from shoptrail.llm.texts import row_key, unused_name, whole_text
 from shoptrail.runtime import materialize
 
 MAX_PASSES = 3
+TOLERANCE = 0.01
 # The flow is solved in one process. More patterns than this are an error; none is ever left out.
 MAX_PATTERNS = 200_000
 
 _MIN_DOCUMENTS_PER_LOT = 200
+_PICKS = "sources array<string>, draw bigint, picked bigint"
 
 
 @dataclass(frozen=True)
@@ -49,6 +52,7 @@ class MixPlan:
 
     targets: Mapping[Source, float]
     flow: Mapping[Pattern, Counter[Source]]
+    max_passes: int = MAX_PASSES
 
 
 def word_count() -> Column:
@@ -90,22 +94,22 @@ def plan_mix(
     caps = {source: max_passes * size for source, size in census.source_sizes().items()}
     targets = capped_targets(sum(census.sizes.values()) if total is None else total, weights, caps)
     quotas = {source: round(target) for source, target in targets.items()}
-    return MixPlan(targets, cheapest_flow(census.sizes, quotas, max_passes))
+    return MixPlan(targets, cheapest_flow(census.sizes, quotas, max_passes), max_passes)
 
 
 def select_documents(census: Census, plan: MixPlan, seed: int = 0) -> DataFrame:
     """Every row of the census with the number of whole ``copies`` that the mix takes of it.
 
-    A pattern's total is within half a document of its flow, and usually much nearer. Documents
-    of size 0 are not taken. Rows that repeat an id, text and sources all count, and are taken
-    equally often. Only the data and the seed decide the choice, not the partitioning.
+    A pattern's total usually meets its flow exactly, with copies that differ by one at most. Only
+    where no such choice comes within ``TOLERANCE``, as with few documents, do they differ more.
+    Documents of size 0 are not taken. Rows that repeat an id, text and sources all count, and are
+    taken equally often. Only the data and the seed decide. An empty table gives no rows.
 
     The remainder is drawn without sorting a pattern: its documents are dealt into seeded lots,
     lots are taken in order, and only the lot on the border is chosen from one by one.
     """
     draw = F.xxhash64(F.lit(seed), "row")
-    orders = F.broadcast(_orders(census, plan))
-    dealt = census.rows.join(orders, "sources").withColumns(
+    dealt = look_up(census.rows, _orders(census, plan), "sources").withColumns(
         {"draw": draw, "lot": F.pmod(draw, F.col("lots"))}
     )
     so_far = F.sum("lot_size").over(Window.partitionBy("sources").orderBy("lot"))
@@ -119,14 +123,13 @@ def select_documents(census: Census, plan: MixPlan, seed: int = 0) -> DataFrame:
     whole_lot = F.col("room") >= F.col("lot_size")
     picks = materialize(
         placed.where((F.col("room") > 0) & ~whole_lot)
-        .groupBy("sources", "room", "draw")
-        .agg(F.sum("size").alias("size"))
+        .groupBy("sources", "room", "passes", "slack", "draw")
+        .agg(F.sum("size").alias("size"), F.lit(plan.max_passes).alias("max_passes"))
         .groupBy("sources")
-        .applyInArrow(_fill_room, "sources array<string>, draw bigint")
+        .applyInArrow(_fill_room, _PICKS)
     )
-    picked = look_up(placed, picks.withColumn("picked", F.lit(True)), "sources", "draw")
-    copies = F.col("passes") + F.coalesce("picked", whole_lot).cast("bigint")
-    return picked.select(
+    copies = F.coalesce("picked", F.col("passes") + whole_lot.cast("bigint"))
+    return look_up(placed, picks, "sources", "draw").select(
         "row", "sources", "size", F.when(F.col("size") > 0, copies).otherwise(0).alias("copies")
     )
 
@@ -153,22 +156,23 @@ def _orders(census: Census, plan: MixPlan) -> DataFrame:
     for pattern, size in census.sizes.items():
         documents = census.documents[pattern]
         lots = max(min(math.isqrt(documents), documents // _MIN_DOCUMENTS_PER_LOT), 1)
-        orders.append((list(pattern), *divmod(plan.flow[pattern].total(), max(size, 1)), lots))
-    schema = "sources array<string>, passes bigint, remainder bigint, lots bigint"
+        flow = plan.flow[pattern].total()
+        orders.append((list(pattern), *divmod(flow, max(size, 1)), lots, flow * TOLERANCE))
+    schema = "sources array<string>, passes bigint, remainder bigint, lots bigint, slack double"
     return materialize(census.rows.sparkSession.createDataFrame(orders, schema))
 
 
 def _fill_room(lot: pa.Table) -> pa.Table:
-    """Take documents in drawn order while they fit, and the smallest other if that is nearer."""
+    """The copies of the border lot's documents: the most even ones that come near enough."""
     lot = lot.sort_by("draw")
-    room, taken, passed = lot["room"][0].as_py(), [], []
-    for position, size in enumerate(lot["size"].to_pylist()):
-        if size <= room:
-            taken.append(position)
-            room -= size
-        else:
-            passed.append((size, position))
-    size, position = min(passed)
-    if size < 2 * room:
-        taken.append(position)
-    return lot.select(["sources", "draw"]).take(pa.array(taken, pa.int64()))
+    sizes = lot["size"].to_pylist()
+    limits = ("room", "passes", "max_passes", "slack")
+    room, passes, max_passes, slack = (lot[name][0].as_py() for name in limits)
+    wanted, choices = passes * sum(sizes) + room, {}
+    for spread in range(max_passes):
+        least, most = max(passes - spread, 0), min(passes + 1 + spread, max_passes)
+        copies = nearest_copies(sizes, wanted, least, most)
+        choices.setdefault(abs(math.sumprod(sizes, copies) - wanted), copies)
+        if min(choices) <= slack:
+            break
+    return lot.select(["sources", "draw"]).append_column("picked", [choices[min(choices)]])

@@ -1,5 +1,6 @@
 """Targets by hand, the flow against brute force, and the selection against its plan."""
 
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm import mixing, queries
 from shoptrail.llm.flow import STEPS_PER_PASS, capped_targets, cheapest_flow
+from shoptrail.llm.subset_sum import nearest_copies
 from tests.llm.support import assert_same_columns, documents, odd_rows, read_rows, write_corpus
 from tests.support import rows_of
 
@@ -100,3 +102,45 @@ def test_the_report_comes_near_every_target(spark, sample_dir):
     for sizes, source_sizes, targets, taken in (zip(*rows) for rows in by_source.values()):
         assert set(source_sizes) == {sum(sizes)}
         assert sum(taken) == pytest.approx(targets[0], rel=0.01)
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_no_choice_of_copies_comes_nearer(seed):
+    rng = random.Random(seed)
+    sizes, least = [rng.choice([0, 1, 7, 82, 1950, 3000]) for _ in range(5)], seed % 2
+    wanted = rng.randint(least * sum(sizes), 3 * sum(sizes))
+    choices = list(product(range(least, 4), repeat=5))
+    copies = tuple(nearest_copies(sizes, wanted, least, 3))
+    misses = {choice: abs(math.sumprod(sizes, choice) - wanted) for choice in choices}
+    assert misses[copies] == min(misses.values())
+
+
+@pytest.mark.parametrize(("scale", "miss"), [(1, 0), (10**6, 10**7)])
+def test_many_and_huge_documents_are_searched_in_bounded_memory(scale, miss):
+    sizes = [random.Random(n).randrange(1000 * scale) for n in range(5000)]
+    wanted = sum(sizes) // 3
+    assert abs(math.sumprod(sizes, nearest_copies(sizes, wanted, 0, 1)) - wanted) <= miss
+
+
+def test_sources_of_a_few_documents_come_as_near_as_they_can(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    taken = dict(rows_of(queries.source_mix(spark, data_dir), "doc_id", "taken"))
+    sizes, totals = defaultdict(list), Counter()
+    for doc_id, text, source in read_rows(data_dir, "documents", "doc_id", "text", "source"):
+        sizes[source].append(len(re.findall(r"[^\x20\x09-\x0D]+", text)))
+        totals[source] += taken[doc_id]
+        assert taken[doc_id] in [copies * sizes[source][-1] for copies in range(4)]
+
+    def targets(level: float) -> dict:
+        weighted = enumerate(sorted(sizes.items()))
+        return {source: min((n % 3 + 1) * level, 3 * sum(own)) for n, (source, own) in weighted}
+
+    level = 0.0
+    for stride in (2.0**power for power in range(30, -20, -1)):
+        level += stride * (sum(targets(level + stride).values()) <= sum(map(sum, sizes.values())))
+    for source, target in targets(level).items():
+        possible = {0}
+        for size in sizes[source]:
+            possible = {total + copies * size for total in possible for copies in range(4)}
+        nearest = min(abs(total - target) for total in possible)
+        assert abs(totals[source] - target) <= max(0.01 * target, nearest) + 1
