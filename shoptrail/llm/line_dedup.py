@@ -99,7 +99,8 @@ def dedup_lines(
 
     A key in ``min_documents`` documents or more, by default the index's own minimum, loses all its
     lines except those in its first document. A null or empty text is one empty line. Repeated rows
-    get the same result, and a row without an id is never a key's first document.
+    get the same result, and a row without an id is never a key's first document. An empty table
+    gives no rows.
     """
     docs = docs.select(doc_id(), "text")
     marked = _with_dropped(docs, "dropped_lines", index, min_documents, max_broadcast_bytes)

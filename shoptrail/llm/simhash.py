@@ -40,6 +40,7 @@ def near_duplicates(
     named after its smallest id. Null, empty and blank texts have fingerprint 0 and link like any
     other. An id that is the smallest of two fingerprints connects them. A row without an id links
     nothing: it joins the component that has its very fingerprint, or has none.
+    An empty table gives no rows.
     """
     grouped = _with_components(docs, shingle_words, radius)
     return grouped.select("row.doc_id", "fingerprint", "component_id")

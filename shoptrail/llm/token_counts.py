@@ -42,7 +42,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
     that concurrent runs add twice count once.
 
     Content is normalised only in ways that cannot change a count: null is the empty text and
-    broken UTF-8 is U+FFFD. Ids are only carried along, so they may be null or repeated.
+    broken UTF-8 is U+FFFD. Ids are only carried along, so they may be null or repeated. An empty
+    table gives no rows and leaves the cache as it is.
     """
     spark = docs.sparkSession
     version = tokenizer_digest(tokenizer_file)

@@ -68,8 +68,8 @@ def report_of(rows: list[tuple]) -> list[tuple]:
     for (doc_id, _), (a, b) in zip(rows, tokens):
         cuts = sorted(a.keys() & b.keys())
         groups = ";".join(
-            "|".join(",".join(str(s[e]) for e in range(low + 1, high + 1) if e in s) for s in (a, b))
-            for low, high in pairwise([0, *cuts])
+            "|".join(",".join(str(side[end]) for end in ends if end in side) for side in (a, b))
+            for ends in (range(low + 1, high + 1) for low, high in pairwise([0, *cuts]))
         )
         n_best = sum(counts[a[end], b[end]] == highest[b[end]] for end in cuts)
         count_sum = sum(counts[a[end], b[end]] for end in cuts)

@@ -1,5 +1,8 @@
 """The perfect hash, and line removal by hand and against SQL, with both ways of probing."""
 
+import random
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
@@ -58,6 +61,27 @@ def test_odd_rows_and_very_many_lines(spark, max_bytes):
     assert rows_of(dedup_lines(nothing, build_index(nothing), max_broadcast_bytes=max_bytes)) == []
 
 
+@both_ways
+def test_random_texts_lose_the_lines_that_plain_loops_drop(spark, max_bytes):
+    rng = random.Random(0)
+    pieces = ["nine char", "s", "S", "é", "É", " ", "\t", "\r", "\xa0", "\n", "\n"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(300)]
+    holders = defaultdict(list)
+    for doc_id, text in enumerate(texts):
+        for line in text.split("\n"):
+            holders[line.encode().strip().lower()].append(doc_id)
+    expected = []
+    for doc_id, lines in enumerate(text.split("\n") for text in texts):
+        keys = enumerate(line.encode().strip().lower() for line in lines)
+        dropped = [n for n, key in keys if len(key.decode()) >= 10 and holders[key][0] < doc_id]
+        kept = "\n".join(line for n, line in enumerate(lines) if n not in dropped)
+        expected.append((doc_id, kept, len(lines), dropped))
+    docs = documents(spark, enumerate(texts))
+    index = build_index(docs, keys_per_shard=10)
+    assert rows_of(dedup_lines(docs, index, max_broadcast_bytes=max_bytes)) == expected
+    assert sum(len(row[3]) for row in expected) > 50
+
+
 def test_the_stored_counts_serve_any_higher_threshold(spark):
     docs = documents(spark, enumerate(["in two texts\nin three texts"] * 2 + ["in three texts"]))
     index = build_index(docs)

@@ -1,6 +1,10 @@
 """The quality classifier's parts against plain forms, and its held-out accuracy."""
 
+import math
+import re
 import zlib
+from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +74,44 @@ def test_odd_rows_with_no_labels_or_one_class(spark, label, low, high):
     assert rows_of(quality.score_documents(documents(spark, []), model)) == []
 
 
+def plain_ngrams(text: str) -> set[tuple]:
+    words = text.split()
+    shapes = [re.sub(r"\d+", "0", re.sub("[A-Z]+", "A", re.sub("[a-z]+", "a", w))) for w in words]
+    shapes = [(shape, word == last) for shape, word, last in zip(shapes, words, [None, *words])]
+    runs = [(text.lower().split(), n) for n in (1, 2)] + [(shapes, n) for n in (1, 2, 3)]
+    return {tuple(run[at : at + n]) for run, n in runs for at in range(len(run) - n + 1)}
+
+
+def test_scores_equal_those_of_plain_sets_and_gradient_descent(spark, monkeypatch):
+    monkeypatch.setattr(quality, "fit_hinge", partial(quality.fit_hinge, gap=1e-7))
+    rng, vocabulary = np.random.default_rng(3), "the cat sat, The 12 BUY now!".split()
+    chances = [np.roll([0.3, 0.25, 0.2, 0.1, 0.05, 0.05, 0.05], shift) for shift in (3, 0)]
+    texts = [" ".join(rng.choice(vocabulary, n % 12, p=chances[n % 2])) for n in range(120)]
+    docs = documents(spark, enumerate(texts))
+    labels = table(spark, LABELS, [(n, n % 2) for n in range(120)])
+    model = quality.fit(docs, labels, cost=0.05)
+
+    sample = rows_of(labelled_sample(docs, labels, "quality", 1000, 10**6))
+    examples = [(label, plain_ngrams(text)) for draw, label, text in sample if draw % 5]
+    poor, good = (Counter(g for y, grams in examples if y == c for g in grams) for c in (0, 1))
+    kept = [gram for gram, count in (good + poor).items() if count >= 3]
+    share = (sum(good[g] for g in kept) + 1) / (sum(good[g] + poor[g] for g in kept) + 2)
+    ratios = [math.log((good[g] / share + 20) / (poor[g] / (1 - share) + 20)) for g in kept]
+
+    def vector(grams: set) -> np.ndarray:
+        scaled = np.array([gram in grams for gram in kept]) * ratios
+        return np.append(scaled / (np.linalg.norm(scaled) or 1), 1)
+
+    signed = np.array([(2 * label - 1) * vector(grams) for label, grams in examples])
+    weights = np.zeros(len(kept) + 1)
+    for step in range(1, 10_000):
+        weights -= (weights - 0.05 * signed.T @ (signed @ weights < 1)) / step
+    margins = np.array([vector(plain_ngrams(text)) @ weights for text in texts])
+    expected = sigmoid(model.calibration[0] + model.calibration[1] * margins)
+    scores = [score for _, score in rows_of(quality.score_documents(docs, model))]
+    assert scores == pytest.approx(expected, abs=0.005)
+
+
 def test_junk_is_recognised_in_words_never_seen(spark):
     rows = [(n, prose(n, 50) if n % 2 else f"{prose(n, 1)} " * 50) for n in range(200)]
     model = quality.fit(documents(spark, rows), table(spark, LABELS, [(n, n % 2) for n, _ in rows]))
