@@ -2,13 +2,14 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the labels and
 the benchmark, and works on everything that the stage before it kept. All return the columns they
-were given. Null and empty texts, null and repeated ids and empty tables get the results that the
-operators in ``shoptrail.llm`` state for them.
+were given. Null and empty texts and null and repeated ids get the results that the operators in
+``shoptrail.llm`` state for them, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from shoptrail import files
 from shoptrail.llm import decontamination, line_dedup, mixing, queries, simhash, toxicity
 from shoptrail.llm.tables import read_corpus_table
 from shoptrail.runtime import build_session, new_run_folder, scratch_scope
+from shoptrail.sources.tables import table_path
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,8 +79,10 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the folder's documents, each written under ``output`` and read again.
 
     A run that is given the ``output`` of a stopped one goes on after the last finished stage.
+    An ``output`` that was begun with other input is refused with a ValueError.
     """
     output = output or new_run_folder(spark, "corpus")
+    _claim(spark, sf_dir, output)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
 
@@ -88,6 +94,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def _claim(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Note the paths and sizes of the input tables with the output, or check them against that."""
+    paths = [table_path(sf_dir.rstrip("/"), table) for table in INPUT_TABLES]
+    inputs = json.dumps({path: files.size_in_bytes(spark, path) for path in paths})
+    note = f"{output}/_inputs.json"
+    if not files.exists(spark, note):
+        files.create_text(spark, note, inputs)
+    if (noted := files.read_text(spark, note)) != inputs:
+        raise ValueError(f"{output} was made from other input: {noted}")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("sf_dir", help="the folder with the documents, labels and benchmark")
