@@ -30,6 +30,8 @@ def test_planted_cases_go_at_their_stages_across_a_stop(spark, tmp_path, monkeyp
     never_again = [(name, stop) for name, _ in stages[:2]]
     monkeypatch.setattr(corpus_pipeline, "STAGES", never_again + stages[2:])
     mixed = corpus_pipeline.run(spark, data_dir, output)
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.run(spark, write_corpus(spark, tmp_path / "other"), output)
 
     tables = [read_corpus_table(spark, data_dir, "documents")]
     tables += [spark.read.parquet(files.latest_version(spark, f"{output}/{n}")) for n, _ in stages]
