@@ -28,7 +28,7 @@ from shoptrail.llm.tables import read_corpus_table
 from shoptrail.llm.token_counts import count_tokens
 from shoptrail.llm.training import in_fold
 from shoptrail.llm.url_filter import ALLOW, BLOCK
-from shoptrail.runtime import new_run_folder
+from shoptrail.runtime import materialize, new_run_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
@@ -75,24 +75,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which curated or mined rule.
 
-    The rules are mined from the URLs that the curated list decides and those of labelled
-    documents. A page's path ends in the id of the document it shows; one that is labelled toxic
-    or of low quality stands for a URL to block.
+    The rules are learned from the URLs of labelled documents. A page's path ends in the id of the
+    document it shows; one that is labelled toxic or of low quality stands for a URL to block.
     """
     pages = read_corpus_table(spark, data_dir, "pages")
     curated = url_filter.rule_list(spark, CURATED_URL_RULES)
     unwanted = (F.col("toxic") == 1) | (F.col("quality") == 0)
     labels = read_corpus_table(spark, data_dir, "labels").select(
-        "doc_id", F.when(unwanted, BLOCK).when(~unwanted, ALLOW).alias("by_label")
+        "doc_id", F.when(unwanted, BLOCK).when(~unwanted, ALLOW).alias("verdict")
     )
     shown = F.regexp_extract(url_filter.url_path(), r"/(\d+)(?:/|\.html)?\z", 1).try_cast("bigint")
     urls = pages.select("url", shown.alias("doc_id")).distinct()
-    labelled = (
-        look_up(urls, labels, "doc_id")
-        .join(url_filter.listed_verdicts(pages, curated), "url", "left")
-        .select("url", F.coalesce("verdict", "by_label").alias("verdict"))
-    )
-    return url_filter.judge_urls(pages, curated, url_filter.mine_rules(labelled))
+    mined = url_filter.learn_rules(look_up(urls, labels, "doc_id"), curated)
+    return url_filter.judge_urls(pages, curated, mined)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +112,8 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds benchmark items, how many, and the closest of them.
 
-    Rows that share an id, also a null one, are reported as one document.
+    Of equally close items it names the longest, then that with the largest id. Rows that share an
+    id, also a null one, are reported as one document.
     """
     docs = read_corpus_table(spark, data_dir, "documents")
     leaks = decontamination.find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
@@ -144,7 +140,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "sources array<string>, source_size bigint, target double",
     )
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    selection = mixing.select_documents(census, plan).join(F.broadcast(sources), "sources")
+    selection = look_up(mixing.select_documents(census, plan), materialize(sources), "sources")
     return selection.select("row.doc_id", "size", "source_size", "target", taken, "copies")
 
 

@@ -23,6 +23,8 @@ ALLOW, BLOCK = "allow", "block"
 MIN_SUPPORT = 0.002
 MIN_EXAMPLES = 5
 MIN_CONFIDENCE = 0.9
+HOLDOUT_FOLDS = 3
+MIN_HELD_OUT_EXAMPLES = 5
 # FP-growth lists every subset of tokens that often occur together, so it sees only this many of a
 # URL's tokens, the most telling. Longer URLs are completed exactly: no rule depends on the number.
 TOKENS_PER_BASKET = 8
@@ -97,9 +99,8 @@ def mine_rules(
     ``min_examples`` of them. It is left out if fewer of its tokens give the same verdict as
     confidently. ``anchor`` is its rarest token. Rows without a URL or a known verdict are ignored.
     """
-    known = labelled.select("url", "verdict").dropna().where(F.col("verdict").isin(ALLOW, BLOCK))
     examples, totals = materialize_with(
-        known.distinct().select(url_tokens().alias("tokens"), "verdict"),
+        _examples(labelled).select(url_tokens().alias("tokens"), "verdict"),
         count=F.count("*"),
         blocked=F.count_if(F.col("verdict") == BLOCK),
     )
@@ -129,6 +130,24 @@ def mine_rules(
     return materialize(_without_redundant(materialize(rules)))
 
 
+def learn_rules(labelled: DataFrame, curated: DataFrame) -> DataFrame:
+    """The mined rules that can be trusted with the URLs on which the curated list is silent.
+
+    Only such URLs are learned from, or the rules would echo the list beyond its reach. One in
+    ``HOLDOUT_FOLDS`` of them is kept back, and a rule must reach its confidence on those as well.
+    Where the labels say nothing about the URLs, or there are none, there are no rules.
+    """
+    known = materialize(_examples(labelled))
+    undecided = materialize(known.join(listed_verdicts(known, curated), "url", "left_anti"))
+    is_held_out = F.crc32("url") % HOLDOUT_FOLDS == 0
+    trials = undecided.where(is_held_out).select(url_tokens(), "verdict").toDF("tokens", "label")
+    rules = mine_rules(undecided.where(~is_held_out))
+    right = F.count_if(F.col("label") == F.col("verdict"))
+    holds = (right >= MIN_HELD_OUT_EXAMPLES) & (right / F.count("*") >= MIN_CONFIDENCE)
+    tried = matching_rules(trials, rules).groupBy(*rules.columns).agg(holds.alias("holds"))
+    return materialize(tried.where("holds").drop("holds"))
+
+
 def matching_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Join each row to the rules whose ``antecedent`` lies within its ``tokens``.
 
@@ -144,7 +163,7 @@ def judge_urls(pages: DataFrame, curated: DataFrame, mined: DataFrame) -> DataFr
 
     The curated ``rule`` decides if there is one. If not, the most confident mined rule does, then
     the best supported, then one that blocks. Any other URL is allowed, also a null or malformed
-    one. Ids are only carried along, so they may be null or repeated.
+    one. Ids are only carried along, so they may be null or repeated. An empty table gives no rows.
     """
     urls = materialize(pages.select("page_id", "url", url_tokens().alias("tokens")))
     best = F.max(F.struct("confidence", "support", "verdict", "antecedent")).alias("mined")
@@ -166,6 +185,11 @@ def _part(group: int) -> Column:
     return F.regexp_extract(F.coalesce("url", F.lit("")), _PARTS, group)
 
 
+def _examples(labelled: DataFrame) -> DataFrame:
+    judged = labelled.select("url", "verdict").dropna()
+    return judged.where(F.col("verdict").isin(ALLOW, BLOCK)).distinct()
+
+
 def _count_blocked() -> Column:
     return F.sum(F.when(F.col("verdict") == BLOCK, F.col("count")).otherwise(0))
 

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from shoptrail.llm import queries, url_filter
-from tests.llm.support import read_rows, table, with_clashes
+from tests.llm.support import read_rows, table, with_clashes, write_corpus
 from tests.support import plan_of, rows_of
 
 # All URLs are made up for the tests.
@@ -130,4 +130,19 @@ def test_the_report_judges_every_page(spark, sample_dir):
     rows = rows_of(queries.url_verdicts(spark, sample_dir))
     assert [row[:1] for row in rows] == sorted(read_rows(sample_dir, "pages", "page_id"))
     assert {(row[4], row[3]) for row in rows if row[3]} == set(queries.CURATED_URL_RULES)
-    assert any(row[5] and not row[3] for row in rows)
+    # The sample's labels do not depend on its URLs.
+    assert {row[4] for row in rows if not row[3]} == {"allow"}
+
+
+def test_the_report_learns_spam_but_neither_chance_nor_echoes_of_the_list(spark, tmp_path):
+    rng, rows, labels = random.Random(0), [], []
+    for n in range(3000):
+        site, ending = rng.choice(["blog", "free", "shop"]), rng.choice(["com"] * 9 + ["net"])
+        folder, rare = rng.choice(["de", "en", "pills"]), "".join(rng.choices("abcdefgh", k=3))
+        rows.append((n, f"http://{site}.example.{ending}/{folder}/{rare}/{n}.html", None))
+        labels.append((n, int((site, folder) != ("free", "pills") and rng.random() < 0.7), 0))
+    judged = queries.url_verdicts(spark, write_corpus(spark, tmp_path, pages=rows, labels=labels))
+    for (_, url, _), row in zip(rows, rows_of(judged), strict=True):
+        is_spam = url.startswith("http://free.") and "/pills/" in url
+        assert row[4] == ("block" if is_spam or ".com/de/" in url else "allow")
+        assert is_spam == (row[5] == "host:free path:pills")
