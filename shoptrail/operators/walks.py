@@ -171,7 +171,7 @@ def _iterated(chain: DataFrame, tolerance: float) -> tuple[DataFrame, bool]:
     fates = moves.select("source").distinct().withColumns(at_the_start)
     won, lost, still_open, *_ = outcomes = [F.col(name) for name in _OUTCOMES]
     step = [F.sum(F.col("chance") * F.col(name)).alias(name) for name in _OUTCOMES]
-    low, doubt, hopeful = 0.0, 1.0, None
+    low, doubt, hopeful = 0.0, np.inf, None
     while True:
         for _ in range(_STEPS_PER_CHECK):
             onward = skew_join(links, fates.withColumnRenamed("source", "target"), hot)
