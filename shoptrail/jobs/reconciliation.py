@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail import files
 from shoptrail.jobs.activity_feed import merged_log
 from shoptrail.operators.digests import differences
 from shoptrail.runtime import scratch_scope, use_utc

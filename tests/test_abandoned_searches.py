@@ -12,7 +12,7 @@ from shoptrail.runtime import settings
 from shoptrail.sources.schemas import ACTIONS
 from shoptrail.streaming.feeds import replay_table, watch_folder
 from shoptrail.streaming.searches import AbandonedSearches
-from tests.support import action, arrow_table, assert_matches_sql, at, rows_of, write_tables
+from tests.support import action, arrow_table, assert_matches_sql, rows_of, write_tables
 from tests.test_streams import MIDNIGHT, Deliveries
 
 HOUR = 3600
