@@ -17,7 +17,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 FAN_OUT = 4096
@@ -83,17 +83,24 @@ def join_counts(runs: DataFrame, layout: Layout, table: DataFrame | None = None)
     def answer(runs: DataFrame, span: int) -> DataFrame:
         if span > 1:
             finer = answer(_relay(runs, span, layout), span // layout.fan_out)
-            senders = finer.withColumn("range", F.expr(f"bucket div {layout.fan_out}"))
-            paired = _teams(runs, span).cogroup(senders.groupBy("range", "block"))
+            sender = F.expr(f"bucket div {layout.fan_out} * {span} + block")
+            paired = _teams(runs, span, layout).cogroup(dealt(finer, sender, layout.buckets))
             return paired.applyInArrow(_pass_back, _ANSWER_SCHEMA)
+        by_bucket = dealt(runs, F.col("bucket"), layout.buckets)
         if table is None:
-            return runs.groupBy("bucket").applyInArrow(_join_to_sum, _ANSWER_SCHEMA)
-        paired = runs.groupBy("bucket").cogroup(table.groupBy("bucket"))
+            return by_bucket.applyInArrow(_join_to_sum, _ANSWER_SCHEMA)
+        paired = by_bucket.cogroup(dealt(table, F.col("bucket"), layout.buckets))
         return paired.applyInArrow(_join_to_table, _ANSWER_SCHEMA)
 
     return answer(runs, layout.span)
 
 
+def dealt(rows: DataFrame, number: Column, tasks: int) -> GroupedData:
+    """Group by a number, and deal the groups to the tasks in turn, which a hash does unevenly."""
+    numbered = rows.withColumn("group", number.cast("int"))
+    return numbered.repartitionById(tasks, "group").groupBy("group")
+
+
 def pack(numbers: np.ndarray) -> bytes:
     """Compress numbers one byte position at a time, since most of those are nearly constant."""
     planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
@@ -130,9 +137,10 @@ class _Merged:
         return self._runs.select(["block", "bucket"]).append_column("counts", packed)
 
 
-def _teams(runs: DataFrame, span: int) -> GroupedData:
+def _teams(runs: DataFrame, span: int, layout: Layout) -> GroupedData:
     """Share a range of ``span`` buckets among as many groups, so each has one bucket's load."""
-    return runs.withColumn("team", F.pmod(F.xxhash64("block"), span)).groupBy("bucket", "team")
+    teamed = runs.withColumn("team", F.pmod(F.xxhash64("block"), span))
+    return dealt(teamed, F.col("bucket") * span + F.col("team"), layout.buckets)
 
 
 def _relay(runs: DataFrame, span: int, layout: Layout) -> DataFrame:
@@ -143,7 +151,7 @@ def _relay(runs: DataFrame, span: int, layout: Layout) -> DataFrame:
         merged = _Merged(team)
         return pa.table(_cut(team["team"][0].as_py(), merged.keys, merged.sums(), width))
 
-    return _teams(runs, span).applyInArrow(relay, RUN_SCHEMA)
+    return _teams(runs, span, layout).applyInArrow(relay, RUN_SCHEMA)
 
 
 def _cut(block: int, keys: np.ndarray, counts: np.ndarray, width: int) -> pa.RecordBatch:
@@ -165,7 +173,7 @@ def _join_to_sum(runs: pa.Table) -> pa.Table:
 
 def _join_to_table(runs: pa.Table, table: pa.Table) -> pa.Table:
     if not len(runs):
-        return runs.drop_columns("keys")
+        return runs.select(["block", "bucket", "counts"])
     merged = _Merged(runs)
     counts = np.zeros(len(merged.keys), np.int64)
     for gaps, stored in zip(table["keys"], table["counts"]):

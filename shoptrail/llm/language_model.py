@@ -31,6 +31,7 @@ from shoptrail.llm.key_counts import (
     RUN_SCHEMA,
     TABLE_SCHEMA,
     Layout,
+    dealt,
     join_counts,
     pack,
     sum_counts,
@@ -44,6 +45,7 @@ BACKOFF = 0.4
 BLOCK_BYTES = 8 << 20
 NGRAMS_PER_BUCKET = 2_000_000
 
+_BLOCKS_PER_TASK = 2
 _SCORES = "doc_id bigint, n_words bigint, n_unknown bigint, n_backed_off bigint, log10_score double"
 
 
@@ -81,7 +83,7 @@ def score_with(docs: DataFrame, model: NgramCounts, backoff: float = BACKOFF) ->
     A word scores the count of the longest known n-gram that ends in it, over the count of that
     n-gram's context, times ``backoff`` for each longer one that is unknown. An unknown word backs
     off once more, to a count of 1. A null or blank text scores 0 and has no perplexity. Ids are
-    only carried along, so they may be null or repeated.
+    only carried along, so they may be null or repeated. An empty table gives no rows.
     """
     blocks, _ = _store_blocks(docs)
     return _score(blocks, model.table, model.layout, model.words, backoff)
@@ -151,7 +153,11 @@ def _score(
         )
 
     joined = join_counts(_explode(blocks, layout), layout, table)
-    scores = blocks.groupBy("block").cogroup(joined.groupBy("block"))
+    # A block's id is its first partition and its place there; this closes most of the gaps.
+    origin, place = F.shiftright("block", 33), F.col("block") % (1 << 33)
+    origins, places = ((last or 0) + 1 for last in blocks.agg(F.max(origin), F.max(place)).first())
+    number, tasks = place * origins + origin, origins * math.ceil(places / _BLOCKS_PER_TASK)
+    scores = dealt(blocks, number, tasks).cogroup(dealt(joined, number, tasks))
     perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words"))
     return scores.applyInArrow(score_block, _SCORES).withColumn("perplexity", perplexity)
 

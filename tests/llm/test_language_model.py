@@ -8,7 +8,7 @@ import pytest
 from shoptrail.llm import key_counts, language_model, queries, queries_sql
 from shoptrail.llm.language_model import NgramCounts, count_ngrams, score_against_rest, score_with
 from tests.llm.support import by_id, documents, odd_rows, prose, sql_rows
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def ngrams(text: str | None, order: int) -> Counter:
@@ -78,4 +78,6 @@ def test_a_corpus_without_words(spark, rows):
 
 def test_the_report_matches_its_sql(spark, sample_dir):
     expected = sql_rows(sample_dir, queries_sql.LANGUAGE_MODEL_SCORES)
-    assert_close(queries.language_model_scores(spark, sample_dir), expected)
+    scored = queries.language_model_scores(spark, sample_dir)
+    assert plan_of(scored).count("Exchange") == 3
+    assert_close(scored, expected)
