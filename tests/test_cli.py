@@ -41,7 +41,7 @@ def run(spark, awkward_dir, tmp_path, capsys):
         ("erase-users --accounts {data}/user_info.parquet {io}", "", "out/user_info/_versions/2"),
         ("suggest-searches {io}", "", "out/search_suggestions"),
         ("profile-feed {io}", "$.client.userId", "out/_versions/1"),
-        ("store-sessions cli --buckets 2 {io}", "", "out/_versions/1"),
+        ("store-sessions cli_store --buckets 2 {io}", "", "out/_versions/1"),
         ("session-histories {io}", "", "out/session_histories"),
         ("audit-sample --size 5 {io}", "", "out/_SUCCESS"),
         ("crawler-encounters {io}", "", "out/_SUCCESS"),
