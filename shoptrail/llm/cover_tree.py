@@ -63,7 +63,7 @@ def build_tree(
         if len(members) <= _LEAVES_PER_NODE or distances.max() < _SLACK:
             child = np.arange(len(members))
         else:
-            child = _cover(points[members], distances.max() / 2)
+            child = cover(points[members], distances.max() / 2)
         order[start:stop] = members[np.argsort(child, kind="stable")]
         ends = (start + np.cumsum(np.bincount(child))).tolist()
         children.append((len(spans), len(spans) + len(ends)))
@@ -124,11 +124,16 @@ def _screen(
             yield queries[step], references[reached]
 
 
-def _cover(points: np.ndarray, radius: float) -> np.ndarray:
-    """Number each point's ball, opening a new one at every point that none covers yet."""
+def cover(points: np.ndarray, radius: float, max_balls: float = np.inf) -> np.ndarray | None:
+    """Number each point's ball, opening a new one at every point that none covers yet.
+
+    The result is None if that takes more than ``max_balls``.
+    """
     ball, balls = np.full(len(points), -1), 0
     for centre in range(len(points)):
         if ball[centre] < 0:
+            if balls >= max_balls:
+                return None
             later = ball[centre:]
             later[(later < 0) & (points[centre:] @ points[centre] >= 1 - radius**2 / 2)] = balls
             ball[centre] = balls

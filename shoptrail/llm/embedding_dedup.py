@@ -1,9 +1,10 @@
 """Near-duplicate embeddings, exactly, by the dual traversal of cover trees.
 
-Nearby vectors are gathered into blocks of bounded size, and each block becomes a cover tree. The
-roots of those trees are balls, over which further trees are built in the same way until one is
-left. The traversal starts there: the pairs of roots that it cannot prune name the pairs of trees
-to traverse on the level below, and Spark spreads those over the cluster.
+Nearby vectors are gathered into blocks of bounded size, and each block becomes a cover tree, or one
+for each of its clusters if it falls into a few tight ones. The roots of those trees are balls, over
+which further trees are built in the same way until one is left. The traversal starts there: the
+pairs of roots that it cannot prune name the pairs of trees to traverse on the level below, and
+Spark spreads those over the cluster. A tight cluster thus travels only to those that it is near.
 
 Pruning needs structure. Vectors spread evenly over many dimensions have none, and for them the
 work grows with the square of their number, as it does for any exact method.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import expand_ranges, from_bytes, to_bytes
 from shoptrail.llm.blocks import Forest, compare_in_teams, look_up, split_groups
-from shoptrail.llm.cover_tree import CoverTree, build_tree, linked_nodes, unit_vectors
+from shoptrail.llm.cover_tree import CoverTree, build_tree, cover, linked_nodes, unit_vectors
 from shoptrail.operators.graph import connected_components
 from shoptrail.runtime import materialize, materialize_with
 
@@ -31,6 +32,9 @@ TREE_SIZE = 8192
 # Pivots only decide which vectors share a tree. Their bound affects speed, never the result.
 MAX_PIVOTS = 4096
 
+# Two balls of this radius can still be pruned when their centres are unrelated, at a right angle.
+_TIGHT_RADIUS = 0.5
+_VECTORS_PER_CLUSTER = 16
 _ROWS_PER_STEP = 1024
 
 
@@ -42,7 +46,8 @@ def near_duplicates(
     Vectors of one length link if their cosine, in double precision, is ``threshold`` or more. A
     component is named after its smallest id, which is the one kept. Vectors that are null, empty
     or zero, or hold a null or non-finite value, link with nothing, and neither does a null id.
-    Rows that share an id count once, with the least of their usable vectors.
+    Rows that share an id count once, with the least of their usable vectors. An empty table gives
+    no rows.
     """
     vectors, points = _distinct_vectors(embeddings)
     counted = "node bigint, root bigint, links bigint"
@@ -108,7 +113,8 @@ def _traverse(
         grouped = balls.groupBy("length")
     planted = "block bigint, vector array<double>, extent double, content binary"
     trees, totals = materialize_with(
-        grouped.applyInArrow(_plant, planted), size=F.sum(F.octet_length("content"))
+        grouped.applyInArrow(_plant_clusters if crowded else _plant, planted),
+        size=F.sum(F.octet_length("content")),
     )
     pairs = trees.select(F.col("block").alias("left"), F.col("block").alias("right"))
     if crowded:
@@ -141,6 +147,15 @@ def _unit_matrix(vectors: pa.Array) -> np.ndarray:
     return unit_vectors(vectors.flatten().to_numpy().reshape(len(vectors), -1))
 
 
+def _plant_clusters(block: pa.Table) -> pa.Table:
+    block = block.sort_by("node")
+    points = _unit_matrix(block["vector"].combine_chunks())
+    clusters = cover(points, _TIGHT_RADIUS, len(block) // _VECTORS_PER_CLUSTER)
+    if clusters is None:
+        return _plant(block)
+    return pa.concat_tables(_plant(block.filter(clusters == n)) for n in range(clusters.max() + 1))
+
+
 def _plant(block: pa.Table) -> pa.Table:
     block = block.sort_by("node")
     ids, weights, extents = (block[name].to_numpy() for name in ("node", "weight", "extent"))

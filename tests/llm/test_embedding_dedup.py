@@ -1,6 +1,7 @@
 """Cover trees keep their invariants, and their traversal equals brute force."""
 
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -86,6 +87,19 @@ def test_every_pair_of_different_vectors_is_listed_once(spark):
     assert rows_of(embedding_dedup.similar_pairs(rows, tree_size=50)) == pairs
 
 
+def test_a_tight_cluster_meets_only_its_own_pieces(spark):
+    rng, clusters, size = np.random.default_rng(0), 60, 100
+    centres = np.repeat(rng.normal(size=(clusters, 64)), size, axis=0)
+    rows = embeddings(spark, enumerate((centres + rng.normal(size=centres.shape) / 10).tolist()))
+    comparing = mock.Mock(wraps=embedding_dedup.compare_in_teams)
+    with mock.patch.object(embedding_dedup, "compare_in_teams", comparing):
+        found = embedding_dedup.near_duplicates(rows, tree_size=1000)
+    assert rows_of(found) == [(n, size - 1, n - n % size, n % size == 0) for n in range(6000)]
+    pairs, trees, *_ = comparing.call_args.args
+    assert trees.count() >= clusters
+    assert all(left // size == right // size for left, right in pairs.collect())
+
+
 def test_odd_vectors_have_their_defined_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*enumerate(unusable), (None, [1.0, 1.0]), (20, [1.0, 1.0, 0.0])]
