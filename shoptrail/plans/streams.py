@@ -7,7 +7,9 @@ a job running as files arrive, use its class in ``shoptrail.streaming`` with ``f
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoptrail.functions.times import parse_date, parse_time
 from shoptrail.plans.defaults import PAGE_FLOW
 from shoptrail.runtime import new_run_folder
 from shoptrail.sources.schemas import (
@@ -106,5 +108,7 @@ def stream_abandoned_searches(
 ) -> DataFrame:
     """The searches that no click follows within five minutes, from actions in order of loading."""
     job = AbandonedSearches(spark, output or new_run_folder(spark, "stream"), wait)
-    order = ["action_date", "action_time"]
+    # A row without a load date comes on its own day. Coming first, it would make all others late.
+    time = parse_time("action_time")
+    order = [F.greatest(parse_date("action_date"), F.to_date(time)), time]
     return job.catch_up(replay_table(spark, data_dir, ACTIONS, job.output, order=order))

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import files
+from shoptrail.functions.columns import ColumnOrName
 from shoptrail.operators.skew import salt
 from shoptrail.runtime import use_utc
 from shoptrail.sources.schemas import SCHEMAS
@@ -38,7 +39,7 @@ def replay_table(
     table: str,
     output: str,
     batches: int = 3,
-    order: Sequence[str] = (),
+    order: Sequence[ColumnOrName] = (),
 ) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, or more if those would be large.
 
@@ -57,7 +58,7 @@ def replay_table(
     return watch_folder(spark, folder, table, max(1, math.ceil(file_count / batches))).drop("piece")
 
 
-def _deal_out(rows: DataFrame, batches: int, order: Sequence[str], path: str) -> None:
+def _deal_out(rows: DataFrame, batches: int, order: Sequence[ColumnOrName], path: str) -> None:
     if order:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         rows.repartitionByRange(batches * cores, *order).write.parquet(path)

@@ -7,6 +7,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from shoptrail.plans import streams
 from shoptrail.plans.streams_sql import STREAM_ABANDONED_SEARCHES
 from shoptrail.runtime import settings
 from shoptrail.sources.schemas import ACTIONS
@@ -69,6 +70,12 @@ def test_state_stays_small_and_a_wrong_clock_makes_no_row_late(spark, tmp_path):
     assert_matches_sql(job.result(), data_dir, STREAM_ABANDONED_SEARCHES)
 
 
+def test_few_rows_of_the_played_back_sample_are_late(spark, data_root, tmp_path):
+    streams.stream_abandoned_searches(spark, str(data_root / "sf0.01"), str(tmp_path))
+    job = AbandonedSearches(spark, str(tmp_path))
+    assert 0 < job.late.read().count() < job.history.read().count() / 50
+
+
 def test_rows_that_straggle_around_the_watermark_give_the_batch_result(spark, tmp_path):
     rng, rows = random.Random(0), [search("before 1970", -(2 * 10**9))]
     for _ in range(3000):
