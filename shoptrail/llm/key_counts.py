@@ -1,104 +1,112 @@
-"""A count table of hashed keys, partitioned into buckets, and the join of keys to it.
+"""Count tables of hashed keys, partitioned into buckets, and the join of keys to them.
 
-Keys travel in runs: rows of ``block, bucket, keys, counts`` that hold one block's distinct keys of
-one bucket as packed columns. That takes about five bytes a key, a fraction of what a row per key
-would. A key is sent once per block however often it occurs, so frequent keys make no bucket hot.
-
-To keep runs long, a block is cut into at most ``FAN_OUT`` of them per table. With more buckets than
-that, runs first go to ranges of buckets, where teams of blocks are merged and cut again.
+Spark aggregates and joins one row per key. Only on the way to their buckets do keys travel in runs:
+rows that hold one block's distinct keys of one bucket as arrays. A key in a long run takes about
+five bytes, a fraction of what a row of its own would; runs shorten as the buckets multiply. A key
+is sent once per block however often it occurs, so frequent keys make no bucket hot.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FAN_OUT = 4096
-TABLE_SCHEMA = "bucket bigint, keys binary, counts binary"
-RUN_SCHEMA = f"block bigint, {TABLE_SCHEMA}"
+TABLE_SCHEMA = "bucket int, key bigint, count bigint"
+RUN_SCHEMA = "block bigint, bucket int, highs array<smallint>, lows array<int>, uses array<int>"
+# With this, rows that lie in their buckets are joined by bucket and key where they are.
+JOIN_IN_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
-_ANSWER_SCHEMA = "block bigint, bucket bigint, counts binary"
-_KEY_BITS = 44
+_ANSWER_SCHEMA = "block bigint, bucket int, places binary, counts binary"
+_KEY_BITS = 42
+_LOW_BITS = 32
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Several ``tables`` side by side with ``buckets`` each. A first run covers ``span`` buckets.
+    """Several ``tables`` side by side with ``buckets`` each.
 
-    A key is its bucket's number followed by 44 bits of hash, or as many as fit a bigint.
+    Within its bucket, a key is 42 bits of hash, or as many as fit a bigint beside the bucket.
     """
 
     tables: int
     buckets: int
-    span: int
-    fan_out: int
 
-    @classmethod
-    def with_buckets(cls, tables: int, at_least: int) -> Layout:
-        """The layout with the fewest levels, all of which have about the same fan-out."""
-        levels = next(levels for levels in count(1) if FAN_OUT**levels >= at_least)
-        fan_out = math.ceil(at_least ** (1 / levels))
-        span = fan_out ** (levels - 1)
-        return cls(tables, span * math.ceil(at_least / span), span, fan_out)
+    @property
+    def partitions(self) -> int:
+        return self.tables * self.buckets
 
     @property
     def key_bits(self) -> int:
-        return min(_KEY_BITS, 63 - (self.tables * self.buckets).bit_length())
+        return min(_KEY_BITS, 63 - self.partitions.bit_length())
 
     def keys(self, table: int, hashes: np.ndarray) -> np.ndarray:
+        """Each hash as the number of its bucket followed by the bits of its key."""
         size = self.buckets << self.key_bits
         return (hashes % size + table * size).view(np.int64)
 
     def runs(self, block: int, keys: np.ndarray) -> pa.RecordBatch:
         """Count a block's keys of one table and cut them into runs."""
-        return _cut(block, *np.unique(keys, return_counts=True), self.span << self.key_bits)
-
-    def counts_of(self, table: int, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
-        """The count of each of those keys, from the block's rows of ``join_counts``."""
-        own = answers.filter(answers["bucket"].to_numpy() * self.span // self.buckets == table)
-        return _in_key_order(own)[np.unique(keys, return_inverse=True)[1]]
-
-
-def sum_counts(runs: DataFrame, layout: Layout) -> DataFrame:
-    """The count table: one row of ``bucket, keys, counts`` for each bucket with a key."""
-    span = layout.span
-    while span > 1:
-        runs, span = _relay(runs, span, layout), span // layout.fan_out
-    return _relay(runs, span, layout).drop("block")
-
+        keys, uses = np.unique(keys, return_counts=True)
+        buckets, within = keys >> self.key_bits, keys & ((1 << self.key_bits) - 1)
+        starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+
+        def cut(values: np.ndarray, dtype: type) -> pa.ListArray:
+            return pa.ListArray.from_arrays(np.append(starts, len(keys)), values.astype(dtype))
+
+        return pa.record_batch(
+            {
+                "block": np.full(len(starts), block),
+                "bucket": buckets[starts].astype(np.int32),
+                "highs": cut(within >> _LOW_BITS, np.int16),
+                "lows": cut(within, np.int32),
+                "uses": cut(uses, np.int32),
+            }
+        )
+
+    def counts_of(self, table: int, distinct: np.ndarray, answers: pa.Table) -> np.ndarray:
+        """The joined counts of a block's sorted, ``distinct`` keys of a table; 0 without one."""
+        own = answers.filter(answers["bucket"].to_numpy() // self.buckets == table)
+        starts = np.searchsorted(distinct >> self.key_bits, own["bucket"].to_numpy())
+        counts = np.zeros(len(distinct), np.int64)
+        for start, gaps, found in zip(starts, own["places"], own["counts"]):
+            counts[start + np.cumsum(unpack(gaps))] = unpack(found)
+        return counts
+
+
+def explode_runs(runs: DataFrame, layout: Layout) -> DataFrame:
+    """Every ``key`` of every run with its ``place`` and ``uses``, partitioned by bucket."""
+    place = F.col("place")
+    high = F.shiftleft(F.col("highs")[place].cast("bigint"), _LOW_BITS)
+    key = high + F.col("low").cast("bigint").bitwiseAND((1 << _LOW_BITS) - 1)
+    return (
+        runs.repartitionById(layout.partitions, "bucket")
+        .select("*", F.posexplode("lows").alias("place", "low"))
+        .select("bucket", key.alias("key"), "block", "place", F.col("uses")[place].alias("uses"))
+    )
 
-def join_counts(runs: DataFrame, layout: Layout, table: DataFrame | None = None) -> DataFrame:
-    """``block, bucket, counts``: the counts of each run's keys in ``table``, 0 where it has none.
 
-    Without a table, the runs are joined to their own sum, which saves shuffling them twice.
-    """
+def count_table(keys: DataFrame) -> DataFrame:
+    """``bucket, key, count`` of exploded keys, and whether several blocks have ``shared`` a key."""
+    return keys.groupBy("bucket", "key").agg(
+        F.sum("uses").alias("count"), (F.min("block") < F.max("block")).alias("shared")
+    )
 
-    def answer(runs: DataFrame, span: int) -> DataFrame:
-        if span > 1:
-            finer = answer(_relay(runs, span, layout), span // layout.fan_out)
-            sender = F.expr(f"bucket div {layout.fan_out} * {span} + block")
-            paired = _teams(runs, span, layout).cogroup(dealt(finer, sender, layout.buckets))
-            return paired.applyInArrow(_pass_back, _ANSWER_SCHEMA)
-        by_bucket = dealt(runs, F.col("bucket"), layout.buckets)
-        if table is None:
-            return by_bucket.applyInArrow(_join_to_sum, _ANSWER_SCHEMA)
-        paired = by_bucket.cogroup(dealt(table, F.col("bucket"), layout.buckets))
-        return paired.applyInArrow(_join_to_table, _ANSWER_SCHEMA)
 
-    return answer(runs, layout.span)
+def join_to_table(keys: DataFrame, table: DataFrame, layout: Layout) -> DataFrame:
+    """The answers for ``Layout.counts_of``, with the counts that a stored table has."""
+    counts = table.repartitionById(layout.partitions, "bucket")
+    return _answers(keys, counts, F.col("count"))
 
 
-def dealt(rows: DataFrame, number: Column, tasks: int) -> GroupedData:
-    """Group by a number, and deal the groups to the tasks in turn, which a hash does unevenly."""
-    numbered = rows.withColumn("group", number.cast("int"))
-    return numbered.repartitionById(tasks, "group").groupBy("group")
+def join_to_other_blocks(keys: DataFrame) -> DataFrame:
+    """The answers with each key's count in all other blocks. Both sides read the same shuffle."""
+    return _answers(keys, count_table(keys).where("shared"), F.col("count") - F.col("uses"))
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -117,75 +125,22 @@ def unpack(packed: pa.Scalar) -> np.ndarray:
     return np.stack(planes, axis=1).view("<i8").ravel()
 
 
-class _Merged:
-    """The distinct ``keys`` of some runs."""
-
-    def __init__(self, runs: pa.Table):
-        self._runs = runs
-        listed = [np.cumsum(unpack(gaps)) for gaps in runs["keys"]]
-        self.keys, places = np.unique(np.concatenate(listed), return_inverse=True)
-        self._places = np.split(places, np.cumsum([len(keys) for keys in listed])[:-1])
-
-    def sums(self) -> np.ndarray:
-        sums = np.zeros(len(self.keys), np.int64)
-        for places, counts in zip(self._places, self._runs["counts"]):
-            sums[places] += unpack(counts)
-        return sums
-
-    def answers(self, counts: np.ndarray) -> pa.Table:
-        packed = pa.array([pack(counts[places]) for places in self._places])
-        return self._runs.select(["block", "bucket"]).append_column("counts", packed)
-
-
-def _teams(runs: DataFrame, span: int, layout: Layout) -> GroupedData:
-    """Share a range of ``span`` buckets among as many groups, so each has one bucket's load."""
-    teamed = runs.withColumn("team", F.pmod(F.xxhash64("block"), span))
-    return dealt(teamed, F.col("bucket") * span + F.col("team"), layout.buckets)
-
-
-def _relay(runs: DataFrame, span: int, layout: Layout) -> DataFrame:
-    """Sum each team's runs and cut them into narrower ones, whose block is the team."""
-    width = max(span // layout.fan_out, 1) << layout.key_bits
-
-    def relay(team: pa.Table) -> pa.Table:
-        merged = _Merged(team)
-        return pa.table(_cut(team["team"][0].as_py(), merged.keys, merged.sums(), width))
-
-    return _teams(runs, span, layout).applyInArrow(relay, RUN_SCHEMA)
-
-
-def _cut(block: int, keys: np.ndarray, counts: np.ndarray, width: int) -> pa.RecordBatch:
-    starts = np.flatnonzero(np.diff(keys // width, prepend=-1))
-    return pa.record_batch(
-        {
-            "block": np.full(len(starts), block),
-            "bucket": keys[starts] // width,
-            "keys": [pack(np.diff(run, prepend=0)) for run in np.split(keys, starts[1:])],
-            "counts": [pack(run) for run in np.split(counts, starts[1:])],
-        }
+def _answers(keys: DataFrame, counts: DataFrame, count: Column) -> DataFrame:
+    # A bucket is of bounded size, so its part of the count table fits a task's memory.
+    return (
+        keys.join(counts.hint("shuffle_hash"), ["bucket", "key"])
+        .groupBy("block", "bucket")
+        .agg(F.collect_list("place").alias("places"), F.collect_list(count).alias("counts"))
+        .mapInArrow(_pack_answers, _ANSWER_SCHEMA)
     )
 
 
-def _join_to_sum(runs: pa.Table) -> pa.Table:
-    merged = _Merged(runs)
-    return merged.answers(merged.sums())
-
-
-def _join_to_table(runs: pa.Table, table: pa.Table) -> pa.Table:
-    if not len(runs):
-        return runs.select(["block", "bucket", "counts"])
-    merged = _Merged(runs)
-    counts = np.zeros(len(merged.keys), np.int64)
-    for gaps, stored in zip(table["keys"], table["counts"]):
-        _, asked, known = np.intersect1d(merged.keys, np.cumsum(unpack(gaps)), True, True)
-        counts[asked] += unpack(stored)[known]
-    return merged.answers(counts)
-
-
-def _pass_back(team: pa.Table, answers: pa.Table) -> pa.Table:
-    return _Merged(team).answers(_in_key_order(answers))
-
-
-def _in_key_order(answers: pa.Table) -> np.ndarray:
-    packed = answers.sort_by("bucket")["counts"]
-    return np.concatenate([np.zeros(0, np.int64), *map(unpack, packed)])
+def _pack_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        packed = {"block": batch["block"], "bucket": batch["bucket"], "places": [], "counts": []}
+        for listed, counts in zip(batch["places"], batch["counts"]):
+            places = listed.values.to_numpy()
+            rising = np.argsort(places, kind="stable")
+            packed["places"].append(pack(np.diff(places[rising], prepend=0)))
+            packed["counts"].append(pack(counts.values.to_numpy()[rising]))
+        yield pa.record_batch(packed)

@@ -2,8 +2,9 @@
 
 1. Documents are cut into words and stored in blocks.
 2. Each block is exploded into its distinct n-grams, which are partitioned by hash into buckets.
-3. In each bucket, the counts are summed into a count table and joined to the exploded n-grams.
-4. The joined counts return to their blocks, where the log scores are summed per document.
+3. An aggregate builds the count tables there, and a join gives each exploded n-gram its count.
+4. The counts return to their blocks, where each word is given those of its longest known n-gram.
+5. A last aggregate sums the words' log scores per document.
 
 ``key_counts`` does the third step. It knows n-grams by their hash: among up to 10^11 words, fewer
 than one lookup in five million meets another n-gram's count, and among 10^13 one in 100,000.
@@ -22,36 +23,41 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import files
-from shoptrail.llm.arrays import scramble
 from shoptrail.llm.key_counts import (
+    JOIN_IN_BUCKETS,
     RUN_SCHEMA,
     TABLE_SCHEMA,
     Layout,
-    dealt,
-    join_counts,
+    count_table,
+    explode_runs,
+    join_to_other_blocks,
+    join_to_table,
     pack,
-    sum_counts,
     unpack,
 )
 from shoptrail.llm.texts import chunks, doc_id, ngram_hashes, split_words, whole_text, word_places
-from shoptrail.runtime import materialize_with, shuffle_width
+from shoptrail.runtime import materialize, materialize_with, settings, shuffle_width
 
 ORDER = 3
 BACKOFF = 0.4
 BLOCK_BYTES = 8 << 20
-NGRAMS_PER_BUCKET = 2_000_000
+NGRAMS_PER_BUCKET = 800_000
 
 _BLOCKS_PER_TASK = 2
-_SCORES = "doc_id bigint, n_words bigint, n_unknown bigint, n_backed_off bigint, log10_score double"
+_MATCHES = (
+    "block bigint, place bigint, doc_id bigint, counts array<bigint>, contexts array<bigint>, "
+    "backoffs array<smallint>"
+)
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
 
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """A language model: ``table`` has each bucket's n-gram keys and their counts."""
+    """A language model: ``table`` has a row of ``bucket, key, count`` for each n-gram."""
 
     table: DataFrame
     layout: Layout
@@ -74,7 +80,7 @@ def count_ngrams(docs: DataFrame, order: int = ORDER) -> NgramCounts:
     """Count all n-grams of up to ``order`` lower-cased words. None spans two rows."""
     blocks, words = _store_blocks(docs)
     layout = _layout(docs.sparkSession, order, words)
-    return NgramCounts(sum_counts(_explode(blocks, layout), layout), layout, words)
+    return NgramCounts(count_table(_explode(blocks, layout)).drop("shared"), layout, words)
 
 
 def score_with(docs: DataFrame, model: NgramCounts, backoff: float = BACKOFF) -> DataFrame:
@@ -103,8 +109,7 @@ def _layout(spark: SparkSession, order: int, words: int) -> Layout:
     """One count table for each length of n-gram, in buckets of bounded size."""
     if order < 1:
         raise ValueError("the order of a language model is 1 or more")
-    buckets = max(shuffle_width(spark), math.ceil(words / NGRAMS_PER_BUCKET))
-    return Layout.with_buckets(order, buckets)
+    return Layout(order, math.ceil(max(shuffle_width(spark) / order, words / NGRAMS_PER_BUCKET)))
 
 
 def _store_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -120,46 +125,89 @@ def _store_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _explode(blocks: DataFrame, layout: Layout) -> DataFrame:
-    return blocks.mapInArrow(partial(_explode_blocks, layout=layout), RUN_SCHEMA)
+    runs = blocks.mapInArrow(partial(_explode_blocks, layout=layout), RUN_SCHEMA)
+    return explode_runs(runs, layout)
 
 
 def _score(
     blocks: DataFrame, table: DataFrame | None, layout: Layout, words: int, backoff: float
 ) -> DataFrame:
     """Score by a count table, or else by the blocks' own counts less each text's share."""
-    leave_out = table is None
+    if backoff <= 0:
+        raise ValueError("the backoff factor must be positive")
+    ngrams, leave_out = _explode(blocks, layout), table is None
+    answers = join_to_other_blocks(ngrams) if leave_out else join_to_table(ngrams, table, layout)
 
-    def score_block(block: pa.Table, joined: pa.Table) -> pa.Table:
+    def match_words(block: pa.Table, answers: pa.Table) -> pa.Table:
         offsets = block["offsets"][0].values.to_numpy()
         text, position = word_places(offsets)
-        whole = position >= np.arange(layout.tables)[:, None]
-        counts = np.zeros(whole.shape, np.int64)
-        for earlier, (keys, ends) in enumerate(zip(_ngram_keys(block, layout), whole)):
-            counts[earlier, ends] = layout.counts_of(earlier, keys, joined)
-            if leave_out:
-                in_text = scramble(text[ends].view(np.uint64)) + keys.view(np.uint64)
-                counts[earlier, ends] -= _times_repeated(in_text)
         total = words - np.diff(offsets)[text] * leave_out
-        scores = np.log10(_word_scores(counts, whole, total, backoff))
-        per_text = partial(np.bincount, minlength=len(offsets) - 1)
+        counts = _ngram_counts(block, answers, layout, leave_out)
+        matches = _longest_matches(counts, position, np.maximum(total, 1))
         return pa.table(
             {
+                "block": np.full(len(offsets) - 1, block["block"][0].as_py()),
+                "place": np.arange(len(offsets) - 1),
                 "doc_id": block["doc_ids"][0].values,
-                "n_words": np.diff(offsets),
-                "n_unknown": per_text(text[counts[0] == 0]),
-                "n_backed_off": per_text(text[(whole & (counts == 0)).any(axis=0)]),
-                "log10_score": per_text(text, scores).astype(float),
+                **{name: pa.ListArray.from_arrays(offsets, own) for name, own in matches.items()},
             }
         )
 
-    joined = join_counts(_explode(blocks, layout), layout, table)
+    stored, answered = _by_block(blocks, answers)
+    matches = stored.cogroup(answered).applyInArrow(match_words, _MATCHES)
+    with settings(blocks.sparkSession, JOIN_IN_BUCKETS | _SMALL_BATCHES):
+        return materialize(_sum_per_document(matches, backoff))
+
+
+def _by_block(blocks: DataFrame, answers: DataFrame) -> list[GroupedData]:
+    """Group both by block, and deal the blocks to the tasks in turn, which a hash does unevenly."""
     # A block's id is its first partition and its place there; this closes most of the gaps.
     origin, place = F.shiftright("block", 33), F.col("block") % (1 << 33)
     origins, places = ((last or 0) + 1 for last in blocks.agg(F.max(origin), F.max(place)).first())
-    number, tasks = place * origins + origin, origins * math.ceil(places / _BLOCKS_PER_TASK)
-    scores = dealt(blocks, number, tasks).cogroup(dealt(joined, number, tasks))
-    perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words"))
-    return scores.applyInArrow(score_block, _SCORES).withColumn("perplexity", perplexity)
+    number = (place * origins + origin).cast("int")
+    tasks = origins * math.ceil(places / _BLOCKS_PER_TASK)
+    return [
+        rows.withColumn("number", number).repartitionById(tasks, "number").groupBy("number")
+        for rows in (blocks, answers)
+    ]
+
+
+def _sum_per_document(matches: DataFrame, backoff: float) -> DataFrame:
+    count, at = F.col("count"), F.col("at")
+    context, backoffs = F.col("contexts")[at], F.col("backoffs")[at]
+    score = F.log10(F.greatest(count, F.lit(1)) / context) + backoffs * math.log10(backoff)
+    return (
+        matches.select("*", F.posexplode_outer("counts").alias("at", "count"))
+        .groupBy("block", "place", "doc_id")
+        .agg(
+            F.count(at).alias("n_words"),
+            F.count_if(count == 0).alias("n_unknown"),
+            F.count_if(backoffs > 0).alias("n_backed_off"),
+            F.coalesce(F.sum(score), F.lit(0.0)).alias("log10_score"),
+        )
+        .drop("block", "place")
+        .withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
+    )
+
+
+def _ngram_counts(
+    block: pa.Table, answers: pa.Table, layout: Layout, with_other_texts: bool
+) -> Iterator[np.ndarray]:
+    """For each length, the count of the n-gram that ends at each word; 0 too near a text's start.
+
+    ``with_other_texts`` adds the uses in the other texts of this block to the answers.
+    """
+    text, position = word_places(block["offsets"][0].values.to_numpy())
+    for earlier, keys in enumerate(_ngram_keys(block, layout)):
+        distinct, place, uses = np.unique(keys, return_inverse=True, return_counts=True)
+        found, whole = layout.counts_of(earlier, distinct, answers)[place], position >= earlier
+        if with_other_texts:
+            again = np.flatnonzero(uses[place] > 1)
+            in_text = _times_repeated(text[whole][again] * len(uses) + place[again])
+            found[again] += uses[place[again]] - in_text
+        counts = np.zeros(len(position), np.int64)
+        counts[whole] = found
+        yield counts
 
 
 def _times_repeated(values: np.ndarray) -> np.ndarray:
@@ -167,16 +215,19 @@ def _times_repeated(values: np.ndarray) -> np.ndarray:
     return times[same]
 
 
-def _word_scores(
-    counts: np.ndarray, whole: np.ndarray, total: np.ndarray, backoff: float
-) -> np.ndarray:
-    """``counts[n - 1]`` belongs to the n-grams that end at each word, where they are ``whole``."""
-    scores = np.where(counts[0] > 0, counts[0], backoff) / np.maximum(total, 1)
-    for shorter, longer, usable in zip(counts, counts[1:], whole[1:]):
-        scores[usable] *= backoff
+def _longest_matches(
+    by_length: Iterator[np.ndarray], position: np.ndarray, total: np.ndarray
+) -> dict[str, np.ndarray]:
+    """Per word, the counts of its longest known n-gram and of its context, and the longer ones."""
+    shorter = next(by_length)
+    counts, contexts, backoffs = shorter.copy(), total, (shorter == 0).astype(np.int16)
+    for earlier, longer in enumerate(by_length, 1):
+        backoffs += position >= earlier
         known = np.flatnonzero(longer)
-        scores[known] = longer[known] / np.maximum(shorter[known - 1], longer[known])
-    return scores
+        counts[known], backoffs[known] = longer[known], 0
+        contexts[known] = np.maximum(shorter[known - 1], longer[known])
+        shorter = longer
+    return {"counts": counts, "contexts": contexts, "backoffs": backoffs}
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,12 +3,16 @@
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from shoptrail.llm import key_counts, language_model, queries, queries_sql
+from shoptrail.llm import language_model, queries, queries_sql
+from shoptrail.llm.key_counts import Layout, explode_runs, join_to_other_blocks
 from shoptrail.llm.language_model import NgramCounts, count_ngrams, score_against_rest, score_with
+from shoptrail.runtime import materialize
 from tests.llm.support import by_id, documents, odd_rows, prose, sql_rows
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, written_plans
 
 
 def ngrams(text: str | None, order: int) -> Counter:
@@ -47,9 +51,9 @@ def test_a_worked_example(spark):
     assert scored[1:4] == (5, 1, 2)
 
 
-@pytest.mark.parametrize(("order", "fan_out"), [(1, 512), (3, 2), (5, 512)])
-def test_each_row_is_scored_by_all_others(spark, monkeypatch, order, fan_out):
-    monkeypatch.setattr(key_counts, "FAN_OUT", fan_out)
+@pytest.mark.parametrize(("order", "bucket_size"), [(1, 10**6), (3, 5000), (5, 10**6)])
+def test_each_row_is_scored_by_all_others(spark, monkeypatch, order, bucket_size):
+    monkeypatch.setattr(language_model, "NGRAMS_PER_BUCKET", bucket_size)
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 500)
     rows = [*odd_rows(), *((n, f"of the {prose(n % 25, 30)} of the of the") for n in range(40))]
     counts = Counter()
@@ -59,9 +63,9 @@ def test_each_row_is_scored_by_all_others(spark, monkeypatch, order, fan_out):
     assert_close(score_against_rest(documents(spark, rows), order), expected)
 
 
-@pytest.mark.parametrize(("known", "fan_out"), [(0, 512), (30, 3)])
-def test_a_saved_model_scores_other_documents(spark, tmp_path, monkeypatch, known, fan_out):
-    monkeypatch.setattr(key_counts, "FAN_OUT", fan_out)
+@pytest.mark.parametrize(("known", "bucket_size"), [(0, 10**6), (30, 500)])
+def test_a_saved_model_scores_other_documents(spark, tmp_path, monkeypatch, known, bucket_size):
+    monkeypatch.setattr(language_model, "NGRAMS_PER_BUCKET", bucket_size)
     training = [(n, prose(n, 200)) for n in range(known)]
     count_ngrams(documents(spark, training)).save(str(tmp_path))
     counts = sum((ngrams(text, 3) for _, text in training), Counter())
@@ -78,6 +82,31 @@ def test_a_corpus_without_words(spark, rows):
 
 def test_the_report_matches_its_sql(spark, sample_dir):
     expected = sql_rows(sample_dir, queries_sql.LANGUAGE_MODEL_SCORES)
-    scored = queries.language_model_scores(spark, sample_dir)
-    assert plan_of(scored).count("Exchange") == 3
-    assert_close(scored, expected)
+    with written_plans() as plans:
+        assert_close(queries.language_model_scores(spark, sample_dir), expected)
+    plan = plans[None][-1]
+    assert "sum(uses" in plan and "ShuffledHashJoin" in plan and "sum((LOG10" in plan
+    # The blocks, their answers and the runs on either side of the join; never single n-grams.
+    assert plan.partition("FlatMapCoGroupsInArrow")[2].count("Exchange") == 4
+
+
+def test_the_count_table_and_the_join_read_one_shuffle(spark):
+    layout = Layout(tables=1, buckets=3)
+    blocks = [np.array([5, 5, 2**43, 7], np.uint64), np.array([5, 2**43, 2**43], np.uint64)]
+    runs = [layout.runs(number, layout.keys(0, hashes)) for number, hashes in enumerate(blocks)]
+    stored = materialize(spark.createDataFrame(pa.Table.from_batches(runs)))
+    joined = join_to_other_blocks(explode_runs(stored, layout))
+    answers = joined.toArrow()
+    assert "ReusedExchange" in plan_of(joined)
+    for number, expected in enumerate([[1, 0, 2], [2, 1]]):
+        own = answers.filter(answers["block"].to_numpy() == number)
+        distinct = np.unique(layout.keys(0, blocks[number]))
+        assert layout.counts_of(0, distinct, own).tolist() == expected
+
+
+def test_the_count_table_has_a_row_for_each_ngram(spark):
+    rows = [(n, prose(n % 7, 80)) for n in range(10)]
+    counts = sum((ngrams(text, 3) for _, text in rows), Counter())
+    model = count_ngrams(documents(spark, rows))
+    assert model.words == counts.pop(())
+    assert [count for (count,) in rows_of(model.table, "count")] == sorted(counts.values())
