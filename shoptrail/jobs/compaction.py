@@ -3,13 +3,19 @@
 The table is a folder of versions, see ``files.write_version``. A compaction is a new version, which
 counts only once its files are shown to hold exactly the old rows. The old files stay for readers
 that still use them, and ``files.outdated_versions`` lists them for the owner's retention job.
+
+Rows that come later are added as deliveries, each a small table of the same kind within the current
+version. They can be arranged on their own, at a cost that follows their size and not the table's,
+and the next compaction of the whole takes them in. A table expects one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,15 +29,39 @@ MAX_FILES = 32
 MIN_ROW_GROUP_ROWS = 1000
 
 # Spark does not take names that begin with an underscore for data files.
-_LAYOUT, _INDEX = "_layout.json", "_index"
+_LAYOUT, _INDEX, _DELIVERIES = "_layout.json", "_index", "_deliveries"
 
 
 class CompactionError(RuntimeError):
     """The new files do not hold the rows of the old ones. The table stays as it was."""
 
 
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet files with the columns of all of them; Spark would take those of just one."""
+    return spark.read.option("mergeSchema", True).parquet(path)
+
+
 def read(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(_current(spark, folder))
+    """The table with its deliveries. A column is null in the rows of files that lack it."""
+    return _union(_read_part(spark, part) for part in _parts(spark, folder))
+
+
+def deliver(rows: DataFrame, folder: str, name: str) -> None:
+    """Add rows to the table, all or none, unless it has had a delivery of that ``name`` before.
+
+    They may bring new columns and lack others, but not give a column another type.
+    """
+    if not re.fullmatch(r"[0-9A-Za-z][0-9A-Za-z_.-]*", name):
+        raise ValueError(f"{name!r} is no plain name for a delivery, such as 2016-10-18")
+    spark = rows.sparkSession
+    current = _current(spark, folder)
+    if name in _layout(spark, current).get("deliveries", ()):
+        return
+    types = {column.lower(): kind for column, kind in read(spark, folder).dtypes}
+    changed = [column for column, kind in rows.dtypes if types.get(column.lower(), kind) != kind]
+    if changed:
+        raise ValueError(f"{folder} has other types for {', '.join(changed)}")
+    files.write_once(spark, f"{current}/{_DELIVERIES}/{name}", rows.write.parquet)
 
 
 def compact(
@@ -40,10 +70,12 @@ def compact(
     """Rewrite the table into at most ``max_files``, unless it is already arranged just so."""
     if not keys or max_files < 1:
         raise ValueError("a compaction needs a lookup column and at least one file")
-    current, layout = _current(spark, folder), {"keys": list(keys), "max_files": max_files}
-    if _layout(spark, current) == layout:
+    parts, layout = _parts(spark, folder), {"keys": list(keys), "max_files": max_files}
+    current, stored = parts[0], _layout(spark, parts[0])
+    if parts == [current] and layout.items() <= stored.items():
         return
-    rows = spark.read.parquet(current)
+    layout["deliveries"] = [*stored.get("deliveries", ()), *_deliveries(spark, current)]
+    rows = _union(_read_part(spark, part) for part in parts)
     expected = table_digest(rows)
     row_count = expected[0] or 0
     group_rows = max(math.ceil(row_count / max_files / CELLS_PER_FILE), MIN_ROW_GROUP_ROWS)
@@ -57,26 +89,65 @@ def compact(
         index.write.parquet(f"{path}/{_INDEX}/files")
         if _index(spark, path).agg(*map(F.sum, expected.asDict())).first() != expected:
             raise CompactionError(f"{path} differs from {current}")
-        if _current(spark, folder) != current:
+        if _parts(spark, folder) != parts:
             raise CompactionError(f"{folder} was changed while it was being compacted")
         files.create_text(spark, f"{path}/{_LAYOUT}", json.dumps(layout))
 
     files.write_version(spark, folder, write)
 
 
+def compact_deliveries(spark: SparkSession, folder: str) -> None:
+    """Arrange each delivery like the compacted table, in its share of the number of files."""
+    current = _current(spark, folder)
+    if not (layout := _layout(spark, current)):
+        raise ValueError(f"{folder} has no arrangement yet; compact it as a whole first")
+    table_bytes = files.size_in_bytes(spark, current)
+    for name, part in _deliveries(spark, current).items():
+        if not _layout(spark, part):
+            share = files.size_in_bytes(spark, part) / table_bytes
+            pieces = math.ceil(share * layout["max_files"])
+            compact(spark, f"{current}/{_DELIVERIES}/{name}", layout["keys"], pieces)
+
+
 def look_up(spark: SparkSession, folder: str, column: str, value: object) -> DataFrame:
     """The rows with a value. Files whose range of a lookup column misses it are not opened.
 
     Within the others, and for any other reader, Parquet's own statistics skip row groups.
     """
-    path = _current(spark, folder)
-    rows = spark.read.parquet(path)
+    nearby = _union(_look_in(spark, part, column, value) for part in _parts(spark, folder))
+    return nearby.where(F.col(quoted(column)) == value)
+
+
+def _look_in(spark: SparkSession, path: str, column: str, value: object) -> DataFrame:
+    """The rows of those files of a part that may hold the value."""
+    rows = _read_part(spark, path)
     if column in _layout(spark, path).get("keys", ()):
         encloses = F.lit(value).between(F.col("low")[column], F.col("high")[column])
         names = _index(spark, path).where(encloses).select("file_name").collect()
         needed = [f"{path}/{name}" for (name,) in names]
         rows = spark.read.schema(rows.schema).parquet(*needed) if needed else rows.limit(0)
-    return rows.where(F.col(quoted(column)) == value)
+    return rows
+
+
+def _parts(spark: SparkSession, folder: str) -> list[str]:
+    current = _current(spark, folder)
+    return [current, *_deliveries(spark, current).values()]
+
+
+def _deliveries(spark: SparkSession, path: str) -> dict[str, str]:
+    """The names and paths of a version's completed deliveries."""
+    names = sorted(files.list_names(spark, f"{path}/{_DELIVERIES}"))
+    parts = {name: files.latest_version(spark, f"{path}/{_DELIVERIES}/{name}") for name in names}
+    return {name: part for name, part in parts.items() if part}
+
+
+def _read_part(spark: SparkSession, path: str) -> DataFrame:
+    """Compacted files all have the same columns, so one of them can tell."""
+    return spark.read.parquet(path) if _layout(spark, path) else read_files(spark, path)
+
+
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
 
 
 def _current(spark: SparkSession, folder: str) -> str:

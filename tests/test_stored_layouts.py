@@ -170,3 +170,41 @@ def test_a_stop_or_a_changed_row_leaves_the_old_files_in_use(spark, tmp_path, mo
     compacted = compaction.read(spark, folder).inputFiles()
     compaction.compact(spark, folder, ["id"], 2)
     assert compaction.read(spark, folder).inputFiles() == compacted and len(compacted) == 2
+
+
+def test_a_column_that_only_some_files_have_is_kept(spark, tmp_path):
+    def write(path: str) -> None:
+        for columns in ("1 AS id, 'a' AS early", "2 AS id, 'b' AS late"):
+            spark.sql(f"SELECT {columns}").write.mode("append").parquet(path)
+
+    files.write_version(spark, str(tmp_path), write)
+    compaction.compact(spark, str(tmp_path), ["id"], 1)
+    table = compaction.read(spark, str(tmp_path))
+    assert rows_of(table, "id", "early", "late") == [(1, "a", None), (2, None, "b")]
+
+
+def test_deliveries_count_once_and_are_arranged_without_the_rest(spark, tmp_path):
+    folder = scatter(spark.range(3000), tmp_path, 4)
+    compaction.compact(spark, folder, ["id"], 2)
+    settled = set(compaction.read(spark, folder).inputFiles())
+    later = spark.range(0, 100, 1, 5).withColumn("note", F.lit("late"))
+    with stopping_at_commit(1), pytest.raises(InterruptedError):
+        compaction.deliver(later, folder, "monday")
+    assert set(compaction.read(spark, folder).inputFiles()) == settled
+
+    def files_after_resending() -> set[str]:
+        compaction.deliver(later, folder, "monday")
+        assert rows_of(compaction.look_up(spark, folder, "id", 7)) == [(7, None), (7, "late")]
+        assert compaction.read(spark, folder).count() == 3100
+        return set(compaction.read(spark, folder).inputFiles())
+
+    assert len(files_after_resending() - settled) == 5
+    compaction.compact_deliveries(spark, folder)
+    arranged = files_after_resending()
+    assert settled < arranged and len(arranged) == 3
+    compaction.compact(spark, folder, ["id"], 2)
+    assert len(files_after_resending()) == 2
+    with pytest.raises(ValueError, match="other types for note"):
+        compaction.deliver(later.withColumn("note", F.lit(1)), folder, "tuesday")
+    with pytest.raises(ValueError, match="no plain name"):
+        compaction.deliver(later, folder, "../tuesday")
