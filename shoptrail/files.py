@@ -82,6 +82,12 @@ def latest_version(spark: SparkSession, folder: str) -> str | None:
     return f"{folder}/{name}"
 
 
+def all_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The paths that ``write_version`` has completed under ``folder``, the oldest first."""
+    notes = [f"{folder}/_versions/{number}" for number in sorted(_version_numbers(spark, folder))]
+    return [f"{folder}/{read_text(spark, note)}" for note in notes]
+
+
 def outdated_versions(spark: SparkSession, folder: str) -> list[str]:
     """The paths of earlier and broken-off versions, for the owner's retention job."""
     paths = {f"{folder}/{name}" for name in list_names(spark, folder) if name.startswith("data-")}

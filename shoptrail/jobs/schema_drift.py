@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType, VariantType
 
 from shoptrail import files
+from shoptrail.functions.columns import quoted
 from shoptrail.operators import json_shapes
 from shoptrail.operators.ordered import scan_in_slices, total_before
 from shoptrail.runtime import materialize, scratch_scope, settings
@@ -19,13 +22,16 @@ LINE_ID, UNPARSED_TEXT = "line_id", "unparsed_text"
 # The one column for the lines, if their names are too many to give each its own.
 WHOLE_LINE = "value"
 
+_EXTENSIONS = "extensions"
+
 
 @dataclass(frozen=True)
 class FeedProfile:
-    """The three outputs of one run."""
+    """The three outputs of one run. One that extends others finds their objects in ``earlier``."""
 
     spark: SparkSession
     path: str
+    earlier: tuple[str, ...] = ()
 
     def report(self) -> DataFrame:
         """Each ``path`` and ``json_type`` with its number of ``lines``, the first and the last."""
@@ -38,12 +44,21 @@ class FeedProfile:
 
     def objects(self) -> DataFrame:
         """Each object line's id and fields. One beyond Spark's parser has ``unparsed_text``."""
-        return self.spark.read.parquet(f"{self.path}/objects")
+        by_schema, latest = defaultdict(list), self.schema()
+        for path in (self.path, *self.earlier):
+            by_schema[FeedProfile(self.spark, path).schema().json()].append(path)
+        parts = []
+        for paths in by_schema.values():
+            rows = self.spark.read.parquet(*[f"{path}/objects" for path in paths])
+            parts.append(_widen(rows, FeedProfile(self.spark, paths[0]).schema(), latest))
+        return reduce(DataFrame.unionByName, parts)
 
 
 def latest_profile(spark: SparkSession, output: str) -> FeedProfile | None:
-    path = files.latest_version(spark, output)
-    return path and FeedProfile(spark, path)
+    if not (first := files.latest_version(spark, output)):
+        return None
+    *earlier, path = first, *files.all_versions(spark, f"{first}/{_EXTENSIONS}")
+    return FeedProfile(spark, path, tuple(earlier))
 
 
 @scratch_scope()
@@ -54,24 +69,30 @@ def run(
 
     The feed is read twice, for its shapes and for the table, and its lines are not shuffled.
     """
-    spark, lines = lines.sparkSession, lines.select("line_id", "line_text")
-    shapes = json_shapes.count_shapes(lines)
-    schema = json_shapes.merged_schema(shapes, (LINE_ID, UNPARSED_TEXT), max_fields)
-    record = json_shapes.as_record(F.col("value"), schema)
-    if not isinstance(schema, StructType):
-        schema, record = StructType().add(WHOLE_LINE, schema), F.struct(record.alias(WHOLE_LINE))
-    too_deep = shapes.where(F.array_contains("fields", "object")).select(UNPARSED_TEXT).dropna()
-    unparsed = lines.toDF(LINE_ID, UNPARSED_TEXT).join(materialize(too_deep), UNPARSED_TEXT)
+    files.write_version(lines.sparkSession, output, partial(_write, lines, None, max_fields))
+    return latest_profile(lines.sparkSession, output)
 
-    def write(path: str) -> None:
-        with settings(spark, json_shapes.VARIANT_SETTINGS):
-            values = json_shapes.with_values(lines.where(F.col("line_text").rlike(r"\A\s*\{")))
-            parsed = values.where("value IS NOT NULL").select(LINE_ID, F.inline(F.array(record)))
-            parsed.unionByName(unparsed, allowMissingColumns=True).write.parquet(f"{path}/objects")
-        json_shapes.path_report(shapes).write.parquet(f"{path}/report")
-        files.create_text(spark, f"{path}/schema.json", json.dumps(schema.jsonValue(), indent=2))
 
-    return FeedProfile(spark, files.write_version(spark, output, write))
+@scratch_scope()
+def extend(
+    lines: DataFrame, output: str, max_fields: int = json_shapes.MAX_TYPED_FIELDS
+) -> FeedProfile:
+    """Bring a profile up to date with the lines whose ids are above all that it has seen.
+
+    The report and the schema become those of a ``run`` over the whole feed, but come from the
+    stored shapes and the new lines alone. Stored objects stay as they are and take the wider schema
+    when they are read. A stop changes nothing, and nor does a call without new lines.
+    """
+    spark = lines.sparkSession
+    if not (profile := latest_profile(spark, output)):
+        return run(lines, output, max_fields)
+    known = spark.read.parquet(f"{profile.path}/shapes")
+    if (last_seen := known.agg(F.max("last_line_id")).first()[0]) is not None:
+        lines = lines.where(F.col("line_id") > last_seen)
+    if not lines.isEmpty():
+        folder = f"{files.latest_version(spark, output)}/{_EXTENSIONS}"
+        files.write_version(spark, folder, partial(_write, lines, known, max_fields))
+    return latest_profile(spark, output)
 
 
 def drift(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -100,3 +121,36 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     starts = materialize(scan_in_slices(sizes, [], piece, {"before": total_before("size")}))
     numbered = lines.join(starts, piece)
     return numbered.selectExpr("before + place - first + 1 AS line_id", "line_text")
+
+
+def _write(lines: DataFrame, known: DataFrame | None, max_fields: int, path: str) -> None:
+    """Write the lines' objects, and the profile of the lines together with ``known`` shapes."""
+    spark, lines = lines.sparkSession, lines.select("line_id", "line_text")
+    counted = json_shapes.count_shapes(lines)
+    both = counted if known is None else counted.drop(UNPARSED_TEXT).unionByName(known)
+    json_shapes.sum_lines(both, "fields").write.parquet(f"{path}/shapes")
+    shapes = spark.read.parquet(f"{path}/shapes")
+    kind = json_shapes.merged_schema(shapes, (LINE_ID, UNPARSED_TEXT), max_fields)
+    record = _as_row(json_shapes.as_record(F.col("value"), kind), kind)
+    too_deep = counted.where(F.array_contains("fields", "object")).select(UNPARSED_TEXT).dropna()
+    unparsed = lines.toDF(LINE_ID, UNPARSED_TEXT).join(materialize(too_deep), UNPARSED_TEXT)
+    with settings(spark, json_shapes.VARIANT_SETTINGS):
+        values = json_shapes.with_values(lines.where(F.col("line_text").rlike(r"\A\s*\{")))
+        parsed = values.where("value IS NOT NULL").select(LINE_ID, F.inline(F.array(record)))
+        parsed.unionByName(unparsed, allowMissingColumns=True).write.parquet(f"{path}/objects")
+    json_shapes.path_report(shapes).write.parquet(f"{path}/report")
+    schema = kind if isinstance(kind, StructType) else StructType().add(WHOLE_LINE, kind)
+    files.create_text(spark, f"{path}/schema.json", json.dumps(schema.jsonValue(), indent=2))
+
+
+def _as_row(line: Column, kind: DataType) -> Column:
+    return line if isinstance(kind, StructType) else F.struct(line.alias(WHOLE_LINE))
+
+
+def _widen(objects: DataFrame, stored: StructType, latest: StructType) -> DataFrame:
+    if stored == latest:
+        return objects
+    old, new = (s if "json_name" in s[0].metadata else VariantType() for s in (stored, latest))
+    line = F.struct(*map(quoted, stored.names)) if old == stored else F.col(WHOLE_LINE)
+    row = _as_row(json_shapes.widened(line, old, new), new).alias("row")
+    return objects.select(LINE_ID, row, UNPARSED_TEXT).select(LINE_ID, "row.*", UNPARSED_TEXT)

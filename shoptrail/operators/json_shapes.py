@@ -99,14 +99,15 @@ def path_report(shapes: DataFrame) -> DataFrame:
     # Different fields can read alike, such as "a.b" and "b" within "a". A line counts once.
     named = shapes.withColumn("field", F.explode(F.array_distinct(F.transform("fields", readable))))
     json_type, path = (F.split("field", " ", 2)[part] for part in (0, 1))
-    return (
-        named.withColumns({"path": path, "json_type": json_type})
-        .groupBy("path", "json_type")
-        .agg(
-            F.sum("lines").alias("lines"),
-            F.min("first_line_id").alias("first_line_id"),
-            F.max("last_line_id").alias("last_line_id"),
-        )
+    return sum_lines(named, path.alias("path"), json_type.alias("json_type"))
+
+
+def sum_lines(shapes: DataFrame, *keys: Column | str) -> DataFrame:
+    """The ``lines`` of each group of shapes, with the first and the last of them."""
+    return shapes.groupBy(*keys).agg(
+        F.sum("lines").alias("lines"),
+        F.min("first_line_id").alias("first_line_id"),
+        F.max("last_line_id").alias("last_line_id"),
     )
 
 
@@ -152,17 +153,46 @@ def merged_schema(
 
 def as_record(value: Column, schema: T.DataType) -> Column:
     """A VARIANT as a value of a ``merged_schema``."""
+    return value.cast(_with_json_names(schema)).cast(schema)
 
-    def with_json_names(kind: T.DataType) -> T.DataType:
-        if isinstance(kind, T.ArrayType):
-            return T.ArrayType(with_json_names(kind.elementType))
-        if isinstance(kind, T.StructType):
-            return T.StructType(
-                [T.StructField(f.metadata["json_name"], with_json_names(f.dataType)) for f in kind]
-            )
-        return kind
 
-    return value.cast(with_json_names(schema)).cast(schema)
+def widened(value: Column, old: T.DataType, new: T.DataType) -> Column:
+    """A value of one ``merged_schema`` as a value of another, which covers further lines.
+
+    Typed columns do not tell a JSON null from an absent member; in a VARIANT both become absent.
+    """
+    match old, new:
+        case _ if old == new:
+            return value
+        case T.VariantType(), _:
+            return as_record(value, new)
+        case _, T.VariantType():
+            listed = F.parse_json(F.to_json(F.array(value.cast(_with_json_names(old)))))
+            return F.when(value.isNotNull(), listed.cast("array<variant>")[0])
+        case T.ArrayType(), T.ArrayType():
+            return F.transform(value, lambda item: widened(item, old.elementType, new.elementType))
+        case T.StructType(), T.StructType():
+            earlier, members = {field.metadata["json_name"]: field for field in old}, []
+            for field in new:
+                member = F.lit(None).cast(field.dataType)
+                if was := earlier.get(field.metadata["json_name"]):
+                    member = widened(value[was.name], was.dataType, field.dataType)
+                members.append(member.alias(field.name))
+            return F.when(value.isNotNull(), F.struct(*members))
+        case T.LongType(), T.DoubleType():
+            return value.cast(new)
+    # What is left was always null, and had a type only by default.
+    return F.lit(None).cast(new)
+
+
+def _with_json_names(kind: T.DataType) -> T.DataType:
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_json_names(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return T.StructType(
+            [T.StructField(f.metadata["json_name"], _with_json_names(f.dataType)) for f in kind]
+        )
+    return kind
 
 
 def _column(json_name: str, kind: T.DataType, taken: set[str]) -> T.StructField:

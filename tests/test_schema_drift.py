@@ -144,6 +144,39 @@ def test_a_rerun_replaces_all_outputs_or_none(spark, profile, tmp_path):
     assert changes == [("$.new", "appeared"), ("$.old", "gone")]
 
 
+def typed_lines(found: schema_drift.FeedProfile) -> list[dict]:
+    assert found.objects().columns == ["line_id", *found.schema().names, "unparsed_text"]
+    stored = found.objects().select("line_id", F.to_json(F.struct("*")))
+    return [json.loads(text) for _, text in rows_of(stored)]
+
+
+@pytest.mark.parametrize(
+    ("texts", "max_fields"),
+    [
+        (
+            [
+                '{"n":1,"any":{"k":[1],"K":"x"},"later":null,"tags":[],"in":[{"a.b":1}],"id":1}',
+                '{"n":0.5,"any":true,"later":{"x":1},"tags":["t"],"in":[{"c":2}],"ID":"2"}',
+                '{"n":2}',
+            ],
+            100,
+        ),
+        (["broken", '{"a":1}', '{"b":2,"c":3}'], 2),
+    ],
+)
+def test_extending_line_by_line_equals_one_run(spark, profile, tmp_path, texts, max_fields):
+    lines, output = frame(spark, FEED_LINES, enumerate(texts)), str(tmp_path / "grown")
+    for last in range(len(texts)):
+        # Lines that were seen before are spoilt here, to show that they are not read again.
+        text = F.when(F.col("line_id") == last, F.col("line_text")).otherwise('{"spoilt":1}')
+        so_far = lines.where(F.col("line_id") <= last).withColumn("line_text", text)
+        grown = schema_drift.extend(so_far, output, max_fields)
+    whole = profile(*texts, max_fields=max_fields)
+    assert rows_of(grown.report()) == report_of(enumerate(texts))
+    assert grown.schema() == whole.schema() and typed_lines(grown) == typed_lines(whole)
+    assert schema_drift.extend(lines, output, max_fields) == grown and len(grown.earlier) == 2
+
+
 def test_files_are_numbered_through_whatever_their_splits(spark, tmp_path):
     texts = [json.dumps({"n": number}) for number in range(900)]
     for name, part in (("a", texts[:100]), ("b", texts[100:])):
