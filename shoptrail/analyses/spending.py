@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analyses.sessions import summarize
@@ -18,6 +18,8 @@ AUDIT_SIZE = 1000
 AUDIT_SEED = 9
 RECENT_SECONDS = 30 * 86_400
 
+_PURCHASE = ("log_id", "user_id", "action_time")
+
 
 def audit_sample(log: DataFrame, size: int = AUDIT_SIZE, seed: int = AUDIT_SEED) -> DataFrame:
     """A repeatable sample of purchases that favours large amounts, refunds included.
@@ -25,15 +27,38 @@ def audit_sample(log: DataFrame, size: int = AUDIT_SIZE, seed: int = AUDIT_SEED)
     A purchase is the rows with one log id, user and time, and its ``amount`` their sum. The sum of
     ``estimated_spend`` over any group of the sample is an unbiased estimate of the group's spend.
     """
-    keys = ["log_id", "user_id", "action_time"]
     purchases = (
         timed(log.where(is_purchase() & is_valid_amount("purchase_money")))
-        .groupBy(*keys)
+        .groupBy(*_PURCHASE)
         .agg(total_spend().cast("double").alias("amount"))
     )
-    drawn = priority_sample(purchases, keys, F.abs("amount"), size, seed)
-    estimate = F.signum("amount") * F.col("estimated_weight")
-    return drawn.select(*keys, "amount", estimate.alias("estimated_spend"))
+    return merge_samples(purchases.withColumn("estimated_spend", F.col("amount")), size, seed)
+
+
+def merge_samples(samples: DataFrame, size: int = AUDIT_SIZE, seed: int = AUDIT_SEED) -> DataFrame:
+    """Exactly the ``audit_sample`` of several periods, from the rows of their own samples alone.
+
+    The periods must not overlap, and each must have been drawn with this seed and at least this
+    size. A stored sample for each day thus gives that of any month or year without the log.
+    """
+    drawn = priority_sample(samples, _PURCHASE, F.abs("amount"), size, seed)
+    # Where one period fills the whole sample, its own threshold may be the higher one.
+    estimate = F.signum("amount") * F.greatest("estimated_weight", F.abs("estimated_spend"))
+    return drawn.select(*_PURCHASE, "amount", estimate.alias("estimated_spend"))
+
+
+def estimate_spend(sample: DataFrame, *groups: Column | str) -> DataFrame:
+    """Each group's ``drawn`` purchases, ``estimated_spend`` and that one's ``standard_error``.
+
+    The purchases' estimates are uncorrelated in a sample of two or more, so their variances add up.
+    The error is 0 if everything was drawn, and unreliable for a group with only a few drawn.
+    """
+    estimate = F.col("estimated_spend")
+    return sample.groupBy(*groups).agg(
+        F.count("*").alias("drawn"),
+        F.sum(estimate).alias("estimated_spend"),
+        F.sqrt(F.sum(estimate * (estimate - F.col("amount")))).alias("standard_error"),
+    )
 
 
 def sessions_with_history(actions: DataFrame, log: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.analyses import estimates, spending
 from shoptrail.jobs import visitor_counts
@@ -41,3 +42,14 @@ def weighted_purchase_sample(
 ) -> DataFrame:
     """An audit sample of purchases, from which any group's spend can be estimated without bias."""
     return spending.audit_sample(read_table(spark, data_dir, ACTIVITY_LOG), size, seed)
+
+
+def monthly_spend_estimates(
+    spark: SparkSession,
+    data_dir: str,
+    size: int = spending.AUDIT_SIZE,
+    seed: int = spending.AUDIT_SEED,
+) -> DataFrame:
+    """Each month's spend as the audit sample estimates it, with the standard error."""
+    sample = weighted_purchase_sample(spark, data_dir, size, seed)
+    return spending.estimate_spend(sample, F.trunc("action_time", "month").alias("month"))

@@ -172,6 +172,33 @@ def test_a_few_purchases_are_all_drawn_with_their_own_amounts(spark):
     assert "TakeOrderedAndProject" in plan_of(sample)
 
 
+@pytest.mark.parametrize("first_day_factor", [1, 10**6])
+def test_the_days_samples_merge_into_that_of_all_days(spark, first_day_factor):
+    rng, factors = random.Random(3), [first_day_factor, 1, 1]
+    days = [
+        [(n, n % 5, str(at(day * DAY)), 1, factor * rng.uniform(-20, 90)) for n in range(60)]
+        for day, factor in enumerate(factors)
+    ]
+    samples = [spending.audit_sample(frame(spark, ACTIVITY_LOG, rows), 10) for rows in days]
+    merged = spending.merge_samples(reduce(lambda one, other: one.union(other), samples), 10)
+    whole = spending.audit_sample(frame(spark, ACTIVITY_LOG, sum(days, [])), 10)
+    assert rows_of(merged) == rows_of(whole)
+
+
+def test_each_months_spend_lies_within_its_stated_error(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    months = f"""WITH {LOG_TABLES} SELECT date_trunc('month', action_time)::DATE, sum(paid)::DOUBLE
+        FROM entries WHERE action_time IS NOT NULL GROUP BY ALL HAVING sum(paid) <> 0"""
+    spent, misses = dict(query(data_dir, months)), []
+    complete = rows_of(estimates.monthly_spend_estimates(spark, data_dir, size=100_000))
+    assert {row[0]: row[2] for row in complete} == pytest.approx(spent)
+    assert {row[3] for row in complete} == {0}
+    for seed in range(10):
+        rows = rows_of(estimates.monthly_spend_estimates(spark, data_dir, 200, seed))
+        misses += [(spend - spent[month]) / error for month, n, spend, error in rows if n > 10]
+    assert len(misses) == 40 and 0.6 < math.sqrt(np.mean(np.square(misses))) < 1.4
+
+
 def test_a_history_ends_just_before_its_session_and_forgets_old_visits(spark, as_if_large):
     entries = [(-30 * DAY - 1, 0), (-30 * DAY, 0), (-1, 0), (0, 0)]
     entries += [(-900 * DAY, 1), (-1, 1), (0, 1)]
