@@ -52,7 +52,12 @@ _MATCHES = (
     "block bigint, place bigint, doc_id bigint, counts array<bigint>, contexts array<bigint>, "
     "backoffs array<smallint>"
 )
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+_SCORING_SETTINGS = {
+    **JOIN_IN_BUCKETS,
+    # Once the answers are stored, the n-grams' shuffle is freed before the blocks' is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 @dataclass(frozen=True)
@@ -153,9 +158,9 @@ def _score(
             }
         )
 
-    stored, answered = _by_block(blocks, answers)
-    matches = stored.cogroup(answered).applyInArrow(match_words, _MATCHES)
-    with settings(blocks.sparkSession, JOIN_IN_BUCKETS | _SMALL_BATCHES):
+    with settings(blocks.sparkSession, _SCORING_SETTINGS):
+        stored, answered = _by_block(blocks, materialize(answers))
+        matches = stored.cogroup(answered).applyInArrow(match_words, _MATCHES)
         return materialize(_sum_per_document(matches, backoff))
 
 

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -84,10 +85,22 @@ def test_the_report_matches_its_sql(spark, sample_dir):
     expected = sql_rows(sample_dir, queries_sql.LANGUAGE_MODEL_SCORES)
     with written_plans() as plans:
         assert_close(queries.language_model_scores(spark, sample_dir), expected)
-    plan = plans[None][-1]
-    assert "sum(uses" in plan and "ShuffledHashJoin" in plan and "sum((LOG10" in plan
-    # The blocks, their answers and the runs on either side of the join; never single n-grams.
-    assert plan.partition("FlatMapCoGroupsInArrow")[2].count("Exchange") == 4
+    *_, joining, summing = plans[None]
+    assert "sum(uses" in joining and "ShuffledHashJoin" in joining and "sum((LOG10" in summing
+    # The runs on either side of the join, then the blocks and their answers; never single n-grams.
+    assert joining.count("Exchange") == 2
+    assert summing.partition("FlatMapCoGroupsInArrow")[2].count("Exchange") == 2
+
+
+def test_scoring_leaves_no_shuffle_of_ngrams_on_disk(spark, sample_dir):
+    disks = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for disk in disks for file in Path(disk).glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    queries.language_model_scores(spark, sample_dir).collect()
+    assert sum(file.stat().st_size for file in shuffle_files() - before) < 10_000
 
 
 def test_the_count_table_and_the_join_read_one_shuffle(spark):
