@@ -189,7 +189,7 @@ def _profile_feed(spark: SparkSession, args: Arguments) -> None:
     else:
         (lines,) = _inputs(spark, args, schemas.FEED_LINES)
     earlier = schema_drift.latest_profile(spark, args.output)
-    report = schema_drift.run(lines, args.output).report()
+    report = (schema_drift.extend if args.extend else schema_drift.run)(lines, args.output).report()
     news = schema_drift.drift(earlier.report(), report) if earlier else report
     _show(news.orderBy("path", "json_type"), args)
 
@@ -217,10 +217,15 @@ def _list_audiences(spark: SparkSession, args: Arguments) -> None:
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     if args.input:
-        files.write_once(spark, args.output, spark.read.parquet(args.input).write.parquet)
+        files.write_once(spark, args.output, compaction.read_files(spark, args.input).write.parquet)
     compaction.compact(spark, args.output, args.keys, args.files)
 
 
+def _deliver_files(spark: SparkSession, args: Arguments) -> None:
+    compaction.deliver(compaction.read_files(spark, args.input), args.output, args.name)
+    compaction.compact_deliveries(spark, args.output)
+
+
 def _session_histories(spark: SparkSession, args: Arguments) -> None:
     actions, log = _inputs(spark, args, schemas.ACTIONS, schemas.ACTIVITY_LOG)
     exports.export_histories(actions, log, args.output)
@@ -363,6 +368,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("profile-feed", _profile_feed, "find a feed's fields", inputs, output, shown)
     add("--input", help="JSON Lines files to read in place of the activity feed")
+    add("--extend", action="store_true", help="parse only the lines after those already profiled")
     add = command("store-sessions", _store_sessions, "bucket actions by session", inputs, output)
     add("name", help="the catalog tables are NAME_actions and NAME_sessions")
     add("--buckets", type=int, help="by default from the number of actions")
@@ -380,6 +386,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--input", help="Parquet files to begin the table with, if it is new")
     add("--keys", nargs="+", default=LOOKUP_COLUMNS, help="the columns that are looked up")
     add("--files", type=int, default=compaction.MAX_FILES)
+    add = command("deliver", _deliver_files, "add and arrange rows in a compacted table", output)
+    add("name", help="such as the load day; a name that was delivered before adds nothing")
+    add("--input", required=True, help="the new rows as Parquet")
     command("session-histories", _session_histories, "add past purchases", inputs, output)
     add = command("audit-sample", _audit_sample, "sample purchases by amount", inputs, output)
     add("--size", type=int, default=spending.AUDIT_SIZE)

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from shoptrail.cli import main
-from shoptrail.jobs import user_activity
+from shoptrail.jobs import compaction, user_activity
 from shoptrail.sources.database import Database
 from shoptrail.sources.schemas import ACTIVITY_LOG, REGISTRATIONS
 from shoptrail.sources.tables import read_tables
@@ -41,6 +41,7 @@ def run(spark, awkward_dir, tmp_path, capsys):
         ("erase-users --accounts {data}/user_info.parquet {io}", "", "out/user_info/_versions/2"),
         ("suggest-searches {io}", "", "out/search_suggestions"),
         ("profile-feed {io}", "$.client.userId", "out/_versions/1"),
+        ("profile-feed --extend {io}", "$.client.userId", "out/_versions/1"),
         ("store-sessions cli_store --buckets 2 {io}", "", "out/_versions/1"),
         ("session-histories {io}", "", "out/session_histories"),
         ("audit-sample --size 5 {io}", "", "out/_SUCCESS"),
@@ -111,3 +112,11 @@ def test_a_stream_catches_up(run, awkward_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(Path(awkward_dir) / f"{ACTIVITY_LOG}.parquet", tmp_path / "inbox")
     assert "first_purchase" in run("stream first-week --input {tmp}/inbox {io}")
+
+
+def test_a_delivery_joins_a_compacted_table(spark, awkward_dir, tmp_path):
+    source = ["--input", f"{awkward_dir}/user_info.parquet", "--output", str(tmp_path)]
+    assert main(["compact", "--keys", "age", "--files", "2", *source]) == 0
+    assert main(["deliver", "monday", *source]) == 0
+    once = spark.read.parquet(source[1]).count()
+    assert compaction.read(spark, str(tmp_path)).count() == 2 * once > 0
