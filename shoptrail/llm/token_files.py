@@ -77,7 +77,7 @@ def write_token_files(
     with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)}):
         ordered.mapInArrow(pack, _BLOCKS).write.options(**_ENVELOPE).parquet(f"{folder}/blocks")
 
-    shards = _blocks(spark, folder).groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
+    shards = _shard_sizes(_blocks(spark, folder))
     placed = scan_in_slices(shards, [], ["shard"], {"start": total_before("n_tokens")})
     placed.hint("rebalance").write.parquet(f"{folder}/shards")
 
@@ -88,15 +88,20 @@ def read_token_files(
     """``doc_id, start, n_tokens, ids`` of the documents, with ``ids`` as little-endian uint32.
 
     With ``start`` or ``stop``, these are the documents that hold any of the stream's positions from
-    the one up to the other, and only their blocks are decoded. A damaged block raises an error.
+    the one up to the other. Only their shards are read and only their blocks decoded. A damaged
+    block raises an error, and so does a shard that has lost or gained blocks since it was written.
     """
     wanted = F.col("start") + F.col("n_tokens") > start
     if stop is not None:
         wanted &= F.greatest("start", F.lit(start)) < stop
-    shards = spark.read.schema(_SHARDS).parquet(f"{folder}/shards").select("shard", "start")
+    listed = spark.read.schema(_SHARDS).parquet(f"{folder}/shards").where(wanted)
+    first, last = listed.agg(F.min("shard"), F.max("shard")).first()
+    blocks = _blocks(spark, folder).where(F.col("shard").between(first, last))
+    if broken := listed.join(_shard_sizes(blocks), ["shard", "n_tokens"], "left_anti").first():
+        raise DamagedBlock(f"shard {broken.shard} of {folder} no longer has {broken.n_tokens} ids")
+    shards = listed.select("shard", "start")
     return (
-        _blocks(spark, folder)
-        .join(F.broadcast(shards) if fits_broadcast(shards) else shards, "shard")
+        blocks.join(F.broadcast(shards) if fits_broadcast(shards) else shards, "shard")
         .withColumn("start", F.col("start") + F.col("offset"))
         .where(wanted)
         .mapInArrow(_unpack_blocks, _DOCUMENTS)
@@ -108,6 +113,10 @@ def _blocks(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_BLOCKS).parquet(f"{folder}/blocks")
 
 
+def _shard_sizes(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
+
+
 def _tokenized(
     batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int
 ) -> Iterator[tuple[pa.RecordBatch, Lists]]:

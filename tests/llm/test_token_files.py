@@ -17,7 +17,7 @@ from shoptrail.llm import queries
 from shoptrail.llm.range_coder import DamagedBlock, decode_block, encode_block
 from shoptrail.llm.token_files import read_token_files, write_token_files
 from tests.llm.support import by_id, documents, odd_rows, prose, read_rows, tokenizer_file
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 RANDOM = np.random.default_rng(0)
 
@@ -118,6 +118,22 @@ def test_a_damaged_block_fails_only_the_reads_that_need_it(spark, tmp_path):
         read_token_files(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("copies", [0, 2])
+def test_a_lost_or_doubled_file_fails_only_the_reads_that_need_it(spark, tmp_path, copies):
+    rows = [(n, prose(n, 50)) for n in range(30)]
+    write(spark, rows, tmp_path / "sound", shard_bytes=3000)
+    # This copy has its last shard too few or too many times, on purpose for the test.
+    blocks = pq.read_table(tmp_path / "sound" / "blocks").sort_by("shard")
+    *sound, last = (blocks.slice(number, 1) for number in range(len(blocks)))
+    pq.write_to_dataset(pa.concat_tables(sound + [last] * copies), tmp_path / "blocks")
+    pq.write_to_dataset(pq.read_table(tmp_path / "sound" / "shards"), tmp_path / "shards")
+    opening = read_token_files(spark, str(tmp_path), stop=1)
+    assert "DataFilters: [isnotnull(shard" in plan_of(opening) and " <= 0)" in plan_of(opening)
+    assert rows_of(opening) == stream_of(rows)[:1]
+    with pytest.raises(DamagedBlock, match="no longer has"):
+        read_token_files(spark, str(tmp_path))
+
+
 def test_the_report_matches_the_tokenizer_on_the_sample(spark, sample_dir):
     stream = stream_of(read_rows(sample_dir, "documents", "doc_id", "text"))
     expected = [(*place, zlib.crc32(ids)) for *place, ids in stream]
