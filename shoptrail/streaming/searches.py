@@ -1,4 +1,4 @@
-"""Searches that no click follows, from a join of two streams whose state expires."""
+"""Searches that no click follows, from a stream whose state expires."""
 
 from __future__ import annotations
 
@@ -23,17 +23,18 @@ _EVENTS = f"{_SEARCHES}, is_click boolean, batch bigint"
 class AbandonedSearches(StreamJob):
     """Searches after which their session has no click for ``wait`` seconds, both ends included.
 
-    An outer join holds searches and clicks only until they are ``wait + lateness`` seconds older
-    than the newest, and puts out the searches that found no click. Those are added to ``reported``.
+    The stream holds each distinct search only until it is ``wait + lateness`` seconds older than
+    the newest action. It is then judged by the clicks since, and added to ``reported`` if none
+    answers it. Clicks are most of the rows, and state is read and written row by row, so they stay
+    out of it: every search and click goes to ``history`` on disk, which is read in bulk.
 
-    Spark drops what reaches the join later than that, so every search and click also bypasses it,
-    into ``history`` on disk. The late ones go to ``late`` as well and correct the result: a late
-    click withdraws a search, and a late search is judged by the history. Rows dated in the future
-    are handled in the same way, so that one wrong clock cannot make all other rows late.
+    Rows that are ``lateness`` or more behind go to ``late`` as well and correct the result: a late
+    click withdraws a search, and a late search is judged at once. Rows dated in the future are
+    handled in the same way, so that one wrong clock cannot make all other rows late.
     """
 
     output_mode = "append"
-    # Time must move on for the searches even while no click comes.
+    # Time must move on for the searches even while only clicks come.
     stream_settings = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
 
     def __init__(
@@ -62,34 +63,43 @@ class AbandonedSearches(StreamJob):
             is_kind("click").alias("is_click"),
             F.when(is_ahead, "ahead").otherwise("arrived").alias("status"),
         )
-        timely = events.where("status = 'arrived'")
-        timely = timely.withWatermark("action_time", f"{self.lateness} seconds")
-        expired = self._unanswered(timely, timely).withColumn("status", F.lit("expired"))
-        return events.unionByName(expired, allowMissingColumns=True)
+        held_for = f"{self.wait + self.lateness} seconds"
+        searches = events.where("status = 'arrived' AND search_keyword IS NOT NULL")
+        expired = _distinct_searches(searches.withWatermark("action_time", held_for))
+        clock = F.expr("if(status = 'arrived', action_time, timestamp_seconds(0))")
+        passing = events.withColumn("clock", clock).withWatermark("clock", held_for).drop("clock")
+        return passing.unionByName(
+            expired.withColumn("status", F.lit("expired")), allowMissingColumns=True
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not lacks(self.reported, batch_id):
             return
-        # This is Spark's own watermark, below which it may drop rows, worked out in the same way.
+        # Spark's own watermark, below which it may drop searches, trails this one by the wait.
         watermark, second = self.reported.notes.get("watermark", 0), F.unix_seconds("action_time")
-        arrived = batch.where("status <> 'expired'").withColumn("batch", F.lit(batch_id))
-        late = arrived.where((F.col("status") == "ahead") | (second <= watermark))
-        for table, rows in ((self.history, arrived), (self.late, late)):
+        is_expired = F.col("status") == "expired"
+        is_late = (F.col("status") == "ahead") | (second <= watermark)
+        arrived = batch.where(~is_expired).withColumn("batch", F.lit(batch_id))
+        for table, rows in ((self.history, arrived), (self.late, arrived.where(is_late))):
             if lacks(table, batch_id):
                 table.append(rows, batch=batch_id)
 
-        expired = self._unanswered_by(self.late, batch.where("status = 'expired'"))
-        found = expired.union(self._unanswered_by(self.history, late))
+        is_due = F.col("search_keyword").isNotNull() & (is_expired | is_late)
+        newest, first_due = batch.agg(
+            F.max(F.when(F.col("status") == "arrived", second)), F.min(F.when(is_due, second))
+        ).first()
+        due = batch.where(is_due)
+        history = self.history.read(_parts_within(self.history, due, 0, self.wait))
+        found = self._unanswered(due, history.where(second >= (first_due or 0)))
         parts = _parts_within(self.reported, batch, -self.wait, 0)
         standing = self._unanswered(self.reported.read(parts), arrived)
-        newest = batch.where("status = 'arrived'").agg(F.max(second)).first()[0] or 0
         self.reported.replace(
             parts,
             _distinct_searches(standing.union(found)),
             batch=batch_id,
             limits=[self.wait, self.lateness],
             decided_before=watermark - self.wait,
-            watermark=max(watermark, newest - self.lateness),
+            watermark=max(watermark, (newest or 0) - self.lateness),
         )
 
     def result(self) -> DataFrame:
@@ -108,28 +118,30 @@ class AbandonedSearches(StreamJob):
         """The searches among some rows that none of the clicks among others answers.
 
         They meet by session and slot of time, so that even a crawler's session is spread over many
-        tasks, and a search is compared with at most one click for each second of two slots.
+        tasks. A slot is as long as the wait, so only two clicks can decide about a search: the last
+        of its own slot and the first of the next.
         """
-        slot_seconds = self.wait + 1
-        own_slot = time_slot("action_time", slot_seconds)
+        time, own_slot = F.col("action_time"), time_slot("action_time", max(self.wait, 1))
         searches = searching.where("search_keyword IS NOT NULL").select(*_SEARCH, "user_id")
-        clicks = clicking.where("is_click").select("session_id", "action_time").dropDuplicates()
-        clicks = clicks.select("*", F.explode(F.array(own_slot - 1, own_slot)))
-        answers = F.expr(
-            "session_id = click_session AND slot = click_slot AND click_time >= action_time "
-            f"AND click_time <= action_time + INTERVAL {self.wait} SECONDS"
+        is_own = F.col("slot") == own_slot
+        clicks = (
+            clicking.where("is_click")
+            .withColumn("slot", F.explode(F.array(own_slot - 1, own_slot)))
+            .groupBy("session_id", "slot")
+            .agg(
+                F.max(F.when(is_own, time)).alias("last_click"),
+                F.min(F.when(~is_own, time)).alias("next_click"),
+            )
         )
+        deadline = time + _seconds(self.wait)
+        is_answered = (F.col("last_click") >= time) | (F.col("next_click") <= deadline)
         return (
             searches.withColumn("slot", own_slot)
-            .join(clicks.toDF("click_session", "click_time", "click_slot"), answers, "left")
-            .where("click_time IS NULL")
+            .join(clicks.hint("merge"), ["session_id", "slot"], "left")
+            .where(~is_answered.eqNullSafe(True))
             .select(*searches.columns)
         )
 
-    def _unanswered_by(self, table: VersionedTable, rows: DataFrame) -> DataFrame:
-        parts = _parts_within(table, rows.where("search_keyword IS NOT NULL"), 0, self.wait)
-        return self._unanswered(rows, table.read(parts))
-
 
 def _seconds(count: int) -> Column:
     return F.expr(f"INTERVAL {count} SECONDS")

@@ -70,6 +70,19 @@ def test_state_stays_small_and_a_wrong_clock_makes_no_row_late(spark, tmp_path):
     assert_matches_sql(job.result(), data_dir, STREAM_ABANDONED_SEARCHES)
 
 
+def test_only_distinct_searches_enter_the_state(spark, tmp_path):
+    rows = [search(str(session), 7 * session) for session in range(100)] * 3
+    rows += [click(str(session), 600 + n) for session in range(100) for n in range(20)]
+    data_dir = write_tables(tmp_path, {ACTIONS: [*rows, click("much later", 2 * HOUR)]}, 2)
+    job = AbandonedSearches(spark, str(tmp_path / "output"))
+    (query,) = job.start(watch_folder(spark, f"{data_dir}/{ACTIONS}.parquet", ACTIONS))
+    query.awaitTermination()
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    assert sum(state.numRowsUpdated for state in states) == 100
+    assert job.reported.read().count() == sum(not 300 <= 7 * n < 620 for n in range(100))
+    assert_matches_sql(job.result(), data_dir, STREAM_ABANDONED_SEARCHES)
+
+
 def test_few_rows_of_the_played_back_sample_are_late(spark, data_root, tmp_path):
     streams.stream_abandoned_searches(spark, str(data_root / "sf0.01"), str(tmp_path))
     job = AbandonedSearches(spark, str(tmp_path))
