@@ -8,7 +8,7 @@ all views of the first page. This is not a strict funnel, so a rate can exceed 1
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,22 +16,27 @@ from pyspark.sql import functions as F
 from shoptrail.functions.columns import switch
 from shoptrail.functions.numbers import ratio_text, rounded_ratio
 from shoptrail.functions.text import concat_ordered
-from shoptrail.operators.ordered import along, greatest_before, previous
+from shoptrail.operators.ordered import along, greatest_before, previous, scan_groups
 from shoptrail.sources.actions import hot_sessions, session_actions
 from shoptrail.sources.tasks import Task, loaded_for, task_id_table
 
 # The order of a session's actions. Within one second, page ids decide.
 PATH_ORDER = ("action_time", "page_id")
 
+Finish = Callable[[DataFrame], DataFrame]
 
-def page_views(actions: DataFrame) -> DataFrame:
-    """Every session action with the ``from_page`` and ``from_time`` of the one before it."""
-    return along(
+
+def page_views(actions: DataFrame, finish: Finish = lambda rows: rows) -> DataFrame:
+    """Every session action with the ``from_page`` and ``from_time`` of the one before it.
+
+    ``finish`` is applied to the ordinary sessions and to the hot ones apart. The former are still
+    partitioned by session then, so it can aggregate them by session without another shuffle.
+    """
+    before = {"from_page": previous("page_id"), "from_time": previous("action_time")}
+    return scan_groups(
         session_actions(actions).select("session_id", *PATH_ORDER),
         hot_sessions(actions),
-        PATH_ORDER,
-        from_page=previous("page_id"),
-        from_time=previous("action_time"),
+        lambda part, scan: finish(scan(part, ["session_id"], PATH_ORDER, before)),
     )
 
 
@@ -56,10 +61,17 @@ def page_views_within(actions: DataFrame, label: str, subsets: Mapping[int, Colu
     )
 
 
-def transitions(actions: DataFrame) -> DataFrame:
-    """Adjacent actions that both have a page. An action without one separates its neighbours."""
-    views = page_views(actions).withColumnRenamed("page_id", "to_page")
-    return views.where("from_page IS NOT NULL AND to_page IS NOT NULL")
+def transitions(actions: DataFrame, finish: Finish = lambda rows: rows) -> DataFrame:
+    """Adjacent actions that both have a page. An action without one separates its neighbours.
+
+    For ``finish`` see ``page_views``.
+    """
+
+    def pair_up(views: DataFrame) -> DataFrame:
+        views = views.withColumnRenamed("page_id", "to_page")
+        return finish(views.where("from_page IS NOT NULL AND to_page IS NOT NULL"))
+
+    return page_views(actions, pair_up)
 
 
 def flow_column(flow: Sequence[int]) -> Column:

@@ -37,13 +37,22 @@ def _has_page() -> Column:
 
 def transition_matrix(actions: DataFrame) -> DataFrame:
     """For each pair of pages that follow each other: how often, in how many sessions, how fast."""
+
+    def count_pairs(moves: DataFrame) -> DataFrame:
+        return moves.groupBy("from_page", "to_page").agg(
+            F.count("*").alias("transitions"),
+            F.count_distinct("session_id").alias("sessions"),
+            F.sum(seconds_between("from_time", "action_time").cast("double")).alias("seconds"),
+        )
+
+    # A session is either hot or ordinary, so even the distinct counts add up.
     pairs = (
-        transitions(actions)
+        transitions(actions, count_pairs)
         .groupBy("from_page", "to_page")
         .agg(
-            F.count("*").alias("transitions"),
-            F.count_distinct("session_id").alias("sessions"),
-            F.avg(seconds_between("from_time", "action_time")).alias("avg_seconds"),
+            F.sum("transitions").alias("transitions"),
+            F.sum("sessions").alias("sessions"),
+            (F.sum("seconds") / F.sum("transitions")).alias("avg_seconds"),
         )
     )
     share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_page"))

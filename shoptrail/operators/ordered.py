@@ -1,9 +1,10 @@
 """Window functions over ordered groups, for groups of any size.
 
 A Spark window sends each group to one task, which stalls on a crawler's session or a shared
-account. Here ordinary groups take a plain window and one shuffle. Hot groups are cut into ranges
-of equal size; each range is scanned on its own, and a one-row summary per range carries across the
-cuts what its neighbours need to know. Both ways give the same rows.
+account. Here ordinary groups take a plain window and one shuffle, into as many tasks as their rows
+need. Hot groups are cut into ranges of equal size; each range is scanned on its own, and a one-row
+summary per range carries across the cuts what its neighbours need to know. Both ways give the same
+rows.
 
 Orders are ascending with nulls first. Rows that tie must be interchangeable for the lookups.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import ColumnOrName, as_column
-from shoptrail.operators.skew import HotKeys, broadcast_if_small
+from shoptrail.operators.skew import HotKeys, broadcast_if_small, in_bounded_tasks
 from shoptrail.runtime import materialize, shuffle_width
 
 _SLICE = "_slice"
@@ -148,9 +149,17 @@ def scan_groups(
     rows: DataFrame, hot: HotKeys, compute: Callable[[DataFrame, Scan], DataFrame]
 ) -> DataFrame:
     """Run ``compute`` on the ordinary groups and on the hot ones, each with the scan it needs."""
+
+    def scan_ordinary(
+        part: DataFrame, keys: Sequence[str], order: Sequence[str], lookups: Lookups
+    ) -> DataFrame:
+        # Spark drops this shuffle where an earlier scan has already partitioned the groups.
+        part = in_bounded_tasks(part, hot.columns, hot.row_estimate)
+        return scan_whole(part, keys, order, lookups)
+
     if not hot:
-        return compute(rows, scan_whole)
-    ordinary = compute(rows.where(~hot.matches()), scan_whole)
+        return compute(rows, scan_ordinary)
+    ordinary = compute(rows.where(~hot.matches()), scan_ordinary)
     return ordinary.unionByName(compute(rows.where(hot.matches()), scan_in_slices))
 
 
