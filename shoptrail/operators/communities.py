@@ -3,21 +3,28 @@
 This is the Louvain method (Blondel et al., 2008) with all nodes choosing at once, so that a sweep
 is two joins and two aggregates. Weights are whole numbers and modularity is summed exactly, so the
 same graph always gives the same division.
+
+A broadcast passes through the driver, and the division changes with every sweep. So it is broadcast
+only on levels with few nodes; on the others it stays on the executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.graph import both_ways
-from shoptrail.operators.skew import HotKeys, skew_join
-from shoptrail.runtime import materialize, materialize_with
+from shoptrail.operators.skew import HotKeys, in_bounded_tasks, salt, skew_join, split_join
+from shoptrail.runtime import fits_broadcast, materialize, materialize_with, shuffle_width
 
 MIN_GAIN = 1e-4
 _MOVING_SHARE = 0.75
+_MAX_BROADCAST_NODES = 20_000
+
+Join = Callable[[DataFrame, DataFrame, HotKeys], DataFrame]
 
 
 def find_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
@@ -31,44 +38,66 @@ def find_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     while True:
         graph = materialize(graph.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
         hubs = HotKeys(graph, "target")
-        division, has_moved = _divide(graph, hubs, min_gain)
+        degrees, totals = materialize_with(
+            graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree")),
+            nodes=F.count("*"),
+            weight=F.sum("degree"),
+        )
+        is_small = totals["nodes"] <= _MAX_BROADCAST_NODES and fits_broadcast(degrees)
+        join = _broadcast_join if is_small else _shuffled_join
+        division, has_moved = _divide(graph, hubs, degrees, totals["weight"] or 0, min_gain, join)
         if members is None:
             members = division
         elif has_moved:
-            members = materialize(_relabel(members, HotKeys(members, "community"), division))
+            members = materialize(_relabel(members, HotKeys(members, "community"), division, join))
         if not has_moved:
             break
         # The graph is symmetric, so the hubs among its targets are also those among its sources.
-        flipped = _relabel(graph, hubs, division).select("target", "source", "weight")
-        graph = _relabel(flipped.toDF("source", "target", "weight"), hubs, division)
+        flipped = _relabel(graph, hubs, division, join).select("target", "source", "weight")
+        graph = _relabel(flipped.toDF("source", "target", "weight"), hubs, division, join)
     names = materialize(members.groupBy("community").agg(F.min("node")).toDF("node", "community"))
-    return _relabel(members, HotKeys(members, "community"), names).select("node", "community")
+    named = _relabel(members, HotKeys(members, "community"), names, skew_join)
+    return named.select("node", "community")
+
 
+def _broadcast_join(rows: DataFrame, nodes: DataFrame, hot: HotKeys) -> DataFrame:
+    return rows.join(F.broadcast(nodes), list(hot.columns))
 
-def _relabel(rows: DataFrame, hot: HotKeys, division: DataFrame) -> DataFrame:
+
+def _shuffled_join(rows: DataFrame, nodes: DataFrame, hot: HotKeys) -> DataFrame:
+    return split_join(rows, nodes.hint("shuffle_hash"), hot)
+
+
+def _relabel(rows: DataFrame, hot: HotKeys, division: DataFrame, join: Join) -> DataFrame:
     """Replace the nodes in the column of ``hot`` by their communities."""
     (column,) = hot.columns
     labels = division.select(F.col("node").alias(column), F.col("community").alias("label"))
-    return skew_join(rows, labels, hot).withColumn(column, F.col("label")).drop("label")
+    return join(rows, labels, hot).withColumn(column, F.col("label")).drop("label")
 
 
-def _divide(graph: DataFrame, hubs: HotKeys, min_gain: float) -> tuple[DataFrame, bool]:
+def _divide(
+    graph: DataFrame,
+    hubs: HotKeys,
+    degrees: DataFrame,
+    total_weight: int,
+    min_gain: float,
+    join: Join,
+) -> tuple[DataFrame, bool]:
     """Start every node in a community of its own and sweep. Also says whether any node moved."""
-    degrees = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    alone = degrees.withColumn("community", F.col("node"))
-    state, totals = materialize_with(alone, weight=F.sum("degree"))
-    total_weight = totals["weight"] or 0
     between = graph.where(F.col("source") != F.col("target"))
+    # A link carries the degree of its node, which spares every sweep a join.
+    linked = join(between, degrees.withColumnRenamed("node", "target"), hubs)
+    links = materialize(linked.selectExpr("target AS node", "degree", "source AS target", "weight"))
 
     def weigh(state: DataFrame) -> tuple[DataFrame, dict]:
         return materialize_with(
-            _best_moves(between, hubs, state, total_weight),
+            _best_moves(links, hubs, state, total_weight, join),
             modularity=F.sum("modularity"),
             gain=F.sum("gain"),
             movers=F.count_if(F.col("gain") > 0),
         )
 
-    state, totals = weigh(state)
+    state, totals = weigh(degrees.withColumn("community", F.col("node")))
     share, has_moved = _MOVING_SHARE, False
     for sweep in count():
         if not totals["movers"] or totals["gain"] <= min_gain * total_weight**2:
@@ -86,28 +115,40 @@ def _divide(graph: DataFrame, hubs: HotKeys, min_gain: float) -> tuple[DataFrame
             share /= 2
 
 
-def _best_moves(graph: DataFrame, hubs: HotKeys, state: DataFrame, total_weight: int) -> DataFrame:
+def _best_moves(
+    links: DataFrame, hubs: HotKeys, state: DataFrame, total_weight: int, join: Join
+) -> DataFrame:
     """Add each node's best ``choice`` of community, its ``gain``, and its part in ``modularity``.
 
     Both figures are multiplied by the square of the total weight. Loops are left out of the
     modularity, since they add the same to every division.
     """
-    pulls = _relabel(graph, hubs, state).selectExpr("source AS node", "target AS choice", "weight")
-    staying = state.selectExpr("node", "community AS choice", "0 AS weight")
-    pull = F.sum("weight").cast("decimal(18,0)").alias("pull")
-    choices = pulls.unionByName(staying).groupBy(F.col("node").alias("target"), "choice").agg(pull)
     members = state.withColumnRenamed("community", "choice")
     volumes = members.groupBy("choice").agg(F.sum("degree").cast("decimal(18,0)").alias("volume"))
-    described = skew_join(choices, state.withColumnRenamed("node", "target"), hubs)
-    options = skew_join(described, volumes, HotKeys(members, "choice"))
+    members = join(members, volumes, HotKeys(members, "choice"))
+    pulls = join(links, members.selectExpr("node AS target", "choice", "volume"), hubs)
+    option = ["node AS target", "degree", "choice", "volume"]
+    staying = members.selectExpr(*option, "0 AS weight", "true AS stays")
+    offers = pulls.selectExpr(*option, "weight", "false AS stays").union(staying)
+    # One shuffle by node serves both aggregates. Only a hub's options are dealt out to many tasks.
+    place = ["target"]
+    if hubs:
+        lane = salt(["choice"], shuffle_width(links.sparkSession))
+        offers = offers.withColumn("lane", F.when(hubs.matches(), lane).otherwise(0))
+        place.append("lane")
+    options = (
+        in_bounded_tasks(offers.repartition(*place), place, hubs.row_estimate)
+        .groupBy(*place, "degree", "choice", "volume")
+        .agg(F.sum("weight").cast("decimal(18,0)").alias("pull"), F.max("stays").alias("stays"))
+    )
 
-    degree, volume, node = F.col("degree"), F.col("volume"), F.col("target")
-    stays = F.col("choice") == F.col("community")
+    degree, volume, node, stays = F.col("degree"), F.col("volume"), F.col("target"), F.col("stays")
     fit = F.col("pull") * total_weight - degree * volume
     merit = F.when(stays, fit + degree.cast("decimal(18,0)") * degree).otherwise(fit).alias("merit")
     is_uphill = (volume > degree) | ((volume == degree) & (F.col("choice") < node))
     best = F.max(F.struct(merit, stays, "choice", is_uphill.alias("is_uphill")))
-    return options.groupBy(node.alias("node"), "degree", "community").agg(
+    return options.groupBy(node.alias("node"), "degree").agg(
+        F.max(F.when(stays, F.col("choice"))).alias("community"),
         best["choice"].alias("choice"),
         best["is_uphill"].alias("is_uphill"),
         (2 * (best["merit"] - F.max(F.when(stays, merit)))).alias("gain"),

@@ -16,7 +16,7 @@ from shoptrail.operators.skew import HotKeys
 from shoptrail.operators.walks import absorption_chances, pagerank
 from shoptrail.plans import behaviour, pages
 from shoptrail.plans.common_sql import ALL_SESSIONS
-from tests.support import query, rows_of
+from tests.support import query, rows_of, written_plans
 
 MOVES = "source long, target long, success boolean, weight long"
 
@@ -195,6 +195,15 @@ def test_cliques_around_a_hub_are_found(spark, as_if_large):
     assert rows_of(found) == [*((n, n // 5 * 5) for n in range(40)), (99, 0)]
 
 
+def test_sweeps_over_many_nodes_broadcast_nothing(spark):
+    pairs = spark.range(0, 42_000, 2).selectExpr("id AS source", "id + 1 AS target", "1L AS weight")
+    with written_plans() as written:
+        found = find_communities(pairs)
+    sweeps = [plan for plan in written[None] if "modularity" in plan]
+    assert sweeps and not any("Broadcast" in plan for plan in sweeps)
+    assert rows_of(found) == [(node, node - node % 2) for node in range(42_000)]
+
+
 def test_frequent_sequences_are_counted_over_whole_sessions(spark, any_dir):
     paths = f"""WITH {ALL_SESSIONS} SELECT list(page_id ORDER BY action_time, page_id)
                 FROM used WHERE page_id IS NOT NULL GROUP BY session_id"""
