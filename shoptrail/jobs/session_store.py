@@ -13,16 +13,16 @@ from __future__ import annotations
 import json
 import math
 import uuid
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import files
 from shoptrail.analyses.sessions import summarize
-from shoptrail.operators.skew import broadcast_if_small, min_hot_rows, salt
+from shoptrail.operators.skew import HotKeys, broadcast_if_small, min_hot_rows, salt, tasks_for
 from shoptrail.sources.actions import hot_sessions, session_actions
 
-ACTIONS_PER_BUCKET = 5_000_000
 TABLES = ("actions", "sessions")
 
 _BUILD_PROPERTY = "shoptrail.build"
@@ -32,8 +32,9 @@ _LARGE_PROPERTY = "shoptrail.largeSessionActions"
 def build(actions: DataFrame, name: str, folder: str, buckets: int | None = None) -> None:
     """Store the actions that have a session and a valid time, in place of an earlier build's.
 
-    By default, the number of buckets follows from the number of actions. A session too large for
-    one task is written by many, as further files of its bucket.
+    A bucket is sorted, summarized and joined by one task, so by default there are enough of them
+    for each to fit in a task's memory. A session too large for one task is written by many, as
+    further files of its bucket.
     """
     spark = actions.sparkSession
     _check_ownership(spark, name)
@@ -43,14 +44,17 @@ def build(actions: DataFrame, name: str, folder: str, buckets: int | None = None
     writer = F.when(hot.matches(), anywhere).otherwise(own_bucket)
 
     def write(path: str) -> None:
-        stored = _write_buckets(session_actions(actions), f"{path}/actions", buckets, writer)
-        sessions = _write_buckets(summarize(stored), f"{path}/sessions", buckets, own_bucket)
-        layout = {
-            "buckets": buckets,
-            "large": max(math.ceil(stored.count() / buckets), min_hot_rows(spark)),
-            "actions": stored.schema.toDDL(),
-            "sessions": sessions.schema.toDDL(),
-        }
+        with ExitStack() as drafts:
+            rows, place = session_actions(actions), f"{path}/actions"
+            stored = _write_buckets(rows, place, buckets, writer, drafts)
+            summaries = _summarize_buckets(stored, place, hot)
+            sessions = _write_buckets(summaries, f"{path}/sessions", buckets, own_bucket, drafts)
+            layout = {
+                "buckets": buckets,
+                "large": max(math.ceil(stored.count() / buckets), min_hot_rows(spark)),
+                "actions": stored.schema.toDDL(),
+                "sessions": sessions.schema.toDDL(),
+            }
         files.create_text(spark, f"{path}/layout.json", json.dumps(layout))
 
     files.write_version(spark, folder, write)
@@ -103,18 +107,31 @@ def actions_with_sessions(spark: SparkSession, name: str) -> DataFrame:
 
 def _bucket_count(actions: DataFrame) -> int:
     spark = actions.sparkSession
-    wanted = max(actions.count() / ACTIONS_PER_BUCKET, spark.sparkContext.defaultParallelism)
-    return min(math.ceil(wanted), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    wanted = max(tasks_for(spark, actions.count()), spark.sparkContext.defaultParallelism)
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
-def _write_buckets(rows: DataFrame, path: str, buckets: int, writer: Column) -> DataFrame:
-    """Let the task numbered ``writer`` put each row in its bucket, and read the files back."""
+def _write_buckets(
+    rows: DataFrame, path: str, buckets: int, writer: Column, drafts: ExitStack
+) -> DataFrame:
+    """Let the task numbered ``writer`` put each row in its bucket.
+
+    Returns them as a bucketed table, which stays in the catalog until ``drafts`` ends.
+    """
     # Spark writes buckets only for a table. Dropping one that has its own path leaves the files.
     draft = f"shoptrail_draft_{uuid.uuid4().hex}"
     bucketed = rows.repartitionById(buckets, writer).write.bucketBy(buckets, "session_id")
     bucketed.sortBy("session_id").saveAsTable(draft, format="parquet", path=path)
-    rows.sparkSession.sql(f"DROP TABLE {draft}")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    drafts.callback(rows.sparkSession.sql, f"DROP TABLE {draft}")
+    return rows.sparkSession.table(draft)
+
+
+def _summarize_buckets(stored: DataFrame, path: str, hot: HotKeys) -> DataFrame:
+    """Summarize bucket by bucket, except the hot sessions, whose files are read by many tasks."""
+    if not hot:
+        return summarize(stored)
+    by_file = stored.sparkSession.read.schema(stored.schema).parquet(path)
+    return summarize(stored.where(~hot.matches())).union(summarize(by_file.where(hot.matches())))
 
 
 def _properties(spark: SparkSession, table: str) -> dict[str, str]:

@@ -58,6 +58,19 @@ def test_the_stored_tables_join_and_group_without_an_exchange(spark, data_root,
             assert ids == sorted(ids)
 
 
+def test_more_actions_get_more_buckets_and_not_larger_ones(spark, tmp_path):
+    buckets = 3 * spark.sparkContext.defaultParallelism
+    rows = [action(str(n // 2), n) for n in range(200 * buckets)]
+    with settings(spark, {"spark.shoptrail.task.rows": "200"}):
+        session_store.build(actions_frame(spark, rows), "grown", str(tmp_path))
+    stored, _ = session_store.open_tables(spark, "grown")
+    sizes = [pq.read_table(file).num_rows for file in stored.inputFiles()]
+    assert len(sizes) == buckets and max(sizes) < 400
+    joined = session_store.actions_with_sessions(spark, "grown")
+    assert rows_of(joined, "visit_length", "step_length") == [(1, 2)] * len(rows)
+    assert not spark.catalog.listTables(pattern="shoptrail_draft_*")
+
+
 def test_a_huge_session_is_written_and_read_by_many_tasks(spark, as_if_large, tmp_path):
     rows = [action("crawler" if n % 2 else str(n), n) for n in range(4000)]
     session_store.build(actions_frame(spark, rows), "skewed", str(tmp_path), 8)
